@@ -6,6 +6,14 @@ import re
 import numpy as np
 
 _PPM_HEADER = re.compile(rb"P6\s+(\d+)\s+(\d+)\s+255\s")
+_SIGNATURES = {b"\xff\xd8\xff": "JPEG", b"\x89PNG": "PNG"}
+
+# A pixelated region keeps at most this many tiles along a side, each at least this many pixels.
+_TILES = 4
+
+
+def _compressed_format(content: bytes) -> str | None:
+    return next((name for start, name in _SIGNATURES.items() if content.startswith(start)), None)
 
 
 def decode_picture(content: bytes) -> np.ndarray | None:
@@ -14,6 +22,8 @@ def decode_picture(content: bytes) -> np.ndarray | None:
         width, height = map(int, header.groups())
         pixels = np.frombuffer(content, np.uint8, offset=header.end())
         return pixels.reshape(height, width, 3) if pixels.size == width * height * 3 > 0 else None
+    if not _compressed_format(content):
+        return None
     from PIL import Image
 
     try:
@@ -24,10 +34,24 @@ def decode_picture(content: bytes) -> np.ndarray | None:
 
 def encode_like(pixels: np.ndarray, original: bytes) -> bytes:
     """Pixels in the format of `original`, without any of its metadata."""
-    if _PPM_HEADER.match(original):
+    if not _compressed_format(original):
         return b"P6 %d %d 255\n" % (pixels.shape[1], pixels.shape[0]) + pixels.tobytes()
     from PIL import Image
 
     encoded = io.BytesIO()
-    Image.fromarray(pixels).save(encoded, Image.open(io.BytesIO(original)).format)
+    Image.fromarray(pixels).save(encoded, _compressed_format(original))
     return encoded.getvalue()
+
+
+def pixelated(pixels: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """A copy in which each region (left, top, right, bottom) is a few tiles of their mean colour."""
+    result = pixels.copy()
+    outer = np.hstack([np.floor(regions[:, :2]), np.ceil(regions[:, 2:])]).clip(0).astype(int)
+    for left, top, right, bottom in outer.tolist():
+        region = result[top:bottom, left:right]
+        edge = max(_TILES, -(-max(region.shape[:2]) // _TILES))
+        for y in range(0, region.shape[0], edge):
+            for x in range(0, region.shape[1], edge):
+                tile = region[y : y + edge, x : x + edge]
+                tile[:] = tile.mean(axis=(0, 1))
+    return result

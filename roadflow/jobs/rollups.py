@@ -1,4 +1,4 @@
-"""Building the stored hourly rollup, and keeping it current without a rebuild."""
+"""Building the stored rollups, and keeping the hourly one current without a rebuild."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from roadflow.operators.detection import count_detections
 from roadflow.operators.frames import frame_totals
 from roadflow.operators.keys import first_by_key, unseen
-from roadflow.operators.rollups import HOURLY_KEY, combine_hourly_rollups, hourly_camera_rollup
+from roadflow.operators.rollups import (
+    HOURLY_KEY,
+    combine_hourly_rollups,
+    daily_traffic_rollup,
+    frame_sketches,
+    hourly_camera_rollup,
+)
 from roadflow.schemas import LONG, TEXT, TIME, record
 from roadflow.sources.table import Batch, Table
 from roadflow.sources.warehouse import Warehouse, by_day
@@ -25,19 +31,29 @@ HOURLY_ROLLUP = record(
 MERGED_FRAMES = record(event_id=TEXT, camera_id=TEXT, captured_at=TIME, total=LONG, batch=TEXT)
 
 
+def build_daily_rollup(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Write `daily_traffic_rollup`."""
+    return warehouse.save("daily_traffic_rollup", daily_traffic_rollup(facts))
+
+
+def build_sketches(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Write `frame_sketches`, from which any set of cameras and days can be estimated."""
+    return warehouse.save("frame_sketches", frame_sketches(facts))
+
+
 def hourly_rollup_table(warehouse: Warehouse) -> Table:
     """The table `hourly_camera_rollup`."""
     return warehouse.table("hourly_camera_rollup", HOURLY_ROLLUP, by_day("hour_start"))
 
 
-def build_hourly_rollup(warehouse: Warehouse, facts: DataFrame) -> Table:
+def build_hourly_rollup(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Write the rollup of all facts. It then holds none of the frames that were merged in."""
     rollup = hourly_rollup_table(warehouse)
     rollup.replace(hourly_camera_rollup(frame_totals(facts)))
     merged = warehouse.table("merged_frames", MERGED_FRAMES)
     if merged.exists():
         merged.replace(merged.read(partitions=[]))
-    return rollup
+    return rollup.read()
 
 
 def update_hourly_rollup(

@@ -10,12 +10,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.domain import HIGH_FROM, ROAD_USERS
+from roadflow.domain import COUNT_COLUMNS, HIGH_FROM, ROAD_USERS
 from roadflow.functions.times import hour_start, hours, moment
 from roadflow.functions.traffic import is_high
-from roadflow.operators.counting import unpivot_counts
+from roadflow.operators.counting import Imputer
 from roadflow.operators.detection import count_detections
-from roadflow.operators.frames import FRAME_KEY, frame_totals, traffic_by, type_counts
+from roadflow.operators.frames import FRAME_KEY, frame_parts, frame_totals, traffic_by
 from roadflow.sources.scratch import cut_lineage
 
 SLOT = ["hour_of_day", "weekend"]
@@ -176,33 +176,53 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
 
 
 def fit_fallback_counts(facts: DataFrame) -> DataFrame:
-    """The expected count per camera, vehicle type and slot. A null camera stands for any other."""
-    sums = F.sum("frames").alias("frames"), F.sum("vehicles").alias("vehicles")
+    """The five `expected` counts per camera and slot. The null camera stands for any other."""
+    keys = ["camera_id", *SLOT]
+    sums = [f"{how}_{name}" for name in COUNT_COLUMNS for how in ("count", "sum")]
     per_camera = (
-        type_counts(facts.where(F.col("vehicle_type_id").isin([u.type_id for u in ROAD_USERS])))
+        frame_parts(facts)
         .withColumns(slot_of("captured_at"))
-        .groupBy("camera_id", "vehicle_type_id", *SLOT)
-        .agg(F.count("*").alias("frames"), F.sum("vehicle_count").alias("vehicles"))
+        .groupBy(*keys)
+        .agg(*[F.expr(f"{how}({c}) {how}_{c}") for c in COUNT_COLUMNS for how in ("count", "sum")])
     )
-    keys = ["camera_id", "vehicle_type_id", *SLOT]
-    observed = per_camera.groupingSets([keys, keys[1:]], *keys).agg(*sums)
-    return fit_slots(cut_lineage(observed), "vehicle_type_id").select(*keys, "expected")
+    by_type = ", ".join(f"'{name}', count_{name}, sum_{name}" for name in COUNT_COLUMNS)
+    observed = (
+        per_camera.groupingSets([keys, SLOT], *keys)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .selectExpr(*keys, f"stack({len(COUNT_COLUMNS)}, {by_type}) (type, frames, vehicles)")
+        .where("frames > 0")
+    )
+    counts = ", ".join(f"max(if(type = '{name}', expected, NULL)) {name}" for name in COUNT_COLUMNS)
+    fitted = fit_slots(cut_lineage(observed), "type")
+    return fitted.groupBy(*keys).agg(F.expr(f"struct({counts}) AS expected"))
+
+
+def _with_expected(rows: DataFrame, model: DataFrame, time: Column | str) -> DataFrame:
+    """Add the five `expected` counts: the camera's own, or else the network's, or else zero."""
+    one_per_slot = model.where("camera_id IS NULL").selectExpr(*SLOT, "expected AS usual")
+    counts = ", ".join(f"coalesce(expected.{c}, usual.{c}, 0D) AS {c}" for c in COUNT_COLUMNS)
+    return (
+        rows.withColumns(slot_of(time))
+        .join(model, ["camera_id", *SLOT], "left")
+        .join(F.broadcast(one_per_slot), SLOT, "left")
+        .selectExpr(*rows.columns, f"struct({counts}) AS expected")
+    )
+
+
+def learned_imputer(model: DataFrame) -> Imputer:
+    """Lets a load without a detector fill in the model's counts, to the nearest whole number."""
+    counts = {name: F.rint(f"expected.{name}").cast("int") for name in COUNT_COLUMNS}
+    return lambda items: _with_expected(items, model, "captured_at").withColumns(counts)
 
 
 def estimate_counts(results: DataFrame, model: DataFrame) -> DataFrame:
     """What the fallback model would fill in for each detector result, next to what was observed."""
-    keys = ["vehicle_type_id", *SLOT]
-    any_camera = model.where("camera_id IS NULL").selectExpr(*keys, "expected AS usual")
-    slotted = count_detections(results).withColumns(slot_of(F.coalesce("captured_at", "scored_at")))
-    return (
-        unpivot_counts(slotted)
-        .join(model, ["camera_id", *keys], "left")
-        # Five types in 48 slots.
-        .join(F.broadcast(any_camera), keys, "left")
-        .selectExpr(
-            "result_seq",
-            "vehicle_type_id",
-            "if(failed, NULL, vehicle_count) AS observed_count",
-            "coalesce(expected, usual, 0D) AS estimated_count",
-        )
+    by_type = ", ".join(
+        f"{user.type_id}L, if(failed, NULL, {user.column}), expected.{user.column}"
+        for user in ROAD_USERS
+    )
+    taken_at = F.coalesce("captured_at", "scored_at")
+    return _with_expected(count_detections(results), model, taken_at).selectExpr(
+        "result_seq",
+        f"stack({len(ROAD_USERS)}, {by_type}) (vehicle_type_id, observed_count, estimated_count)",
     )

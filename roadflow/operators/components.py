@@ -66,7 +66,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         tasks = max(1, math.ceil(links.count() / links_per_task))
         # Ranges keep neighbouring ids together, yet split the links of a hub over several tasks.
         roots = _local_roots(links.repartitionByRange(tasks, "a", "b"), seed)
-        passes.append(cut_lineage(roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))))
+        moves = roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
+        passes.append(cut_lineage(moves))
         if tasks == 1:
             break
         links = _follow(_follow(links, "a", passes[-1]), "b", passes[-1])
@@ -74,3 +75,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while passes:
         components = _follow(passes.pop(), "component", components)
     return components
+
+
+def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`; a node without links is a component of its own."""
+    found = members.join(connected_components(links), "node", "left")
+    return found.withColumn("component", F.coalesce("component", "node"))

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # Takes work items and the lake; adds the five counts, `count_source` and `inference_time_ms`.
 Counter = Callable[[DataFrame, DataFrame], DataFrame]
+# Takes work items; adds the five counts without looking at any image.
+Imputer = Callable[[DataFrame], DataFrame]
 
 
 def zero_on_failure(detections: DataFrame) -> DataFrame:
@@ -32,9 +34,11 @@ def zero_on_failure(detections: DataFrame) -> DataFrame:
     ).drop("class_ids")
 
 
-def measure_counts(items: DataFrame, lake: DataFrame, make_detector: DetectorFactory) -> DataFrame:
+def measure_counts(
+    items: DataFrame, lake: DataFrame, make_detector: DetectorFactory, tasks: int | None = None
+) -> DataFrame:
     """Count each work item's image. An image that many messages name is scored only once."""
-    detections = detect_objects(read_images(items, lake), make_detector)
+    detections = detect_objects(read_images(items, lake, tasks), make_detector)
     failure = F.expr("if(inference_time_ms IS NULL, 'missing', failure)")
     return zero_on_failure(items.join(detections, ADDRESS, "left").withColumn("failure", failure))
 
@@ -77,11 +81,16 @@ def apply_calibration(frames: DataFrame, rules: DataFrame) -> DataFrame:
     return frames.join(per_camera, "camera_id", "left").withColumns(counts).drop("rules")
 
 
-def fallback_counts(items: DataFrame, lake: DataFrame, rules: DataFrame) -> DataFrame:
-    """Imputed and calibrated counts. A frame whose image cannot be fetched still gets zeros."""
+def range_imputer(rules: DataFrame) -> Imputer:
+    """Impute from the usual ranges of the day part, then apply each camera's calibration rules."""
+    return lambda items: apply_calibration(impute_counts(items), rules)
+
+
+def fallback_counts(items: DataFrame, lake: DataFrame, impute: Imputer) -> DataFrame:
+    """Imputed counts, marked as such. A frame whose image cannot be fetched still gets zeros."""
     readable = read_images(items, lake).where("content IS NOT NULL")
     sources = readable.select(*ADDRESS, F.lit("imputed").alias("count_source"))
-    frames = apply_calibration(impute_counts(items), rules).join(sources, ADDRESS, "left")
+    frames = impute(items).join(sources, ADDRESS, "left")
     return frames.withColumns(
         {
             **{u.column: F.expr(f"if(count_source IS NULL, 0, {u.column})") for u in ROAD_USERS},
@@ -91,18 +100,20 @@ def fallback_counts(items: DataFrame, lake: DataFrame, rules: DataFrame) -> Data
     )
 
 
-def counts_with_fallback(make_detector: DetectorFactory, rules: DataFrame | None = None) -> Counter:
+def counts_with_fallback(
+    make_detector: DetectorFactory, impute: Imputer | None = None, tasks: int | None = None
+) -> Counter:
     """Choose once how a load counts: with the detector or, if that fails to load, by imputation.
 
-    Imputing is opt-in. Without calibration `rules`, which may be empty, the failure is raised.
+    Imputing is opt-in: without `impute`, a detector that fails to load fails the load.
     """
-    if rules is not None:
+    if impute is not None:
         try:
             make_detector()
         except Exception as error:
             log.warning("the detector cannot be loaded (%s); counts will be imputed", error)
-            return partial(fallback_counts, rules=rules)
-    return partial(measure_counts, make_detector=make_detector)
+            return partial(fallback_counts, impute=impute)
+    return partial(measure_counts, make_detector=make_detector, tasks=tasks)
 
 
 def unpivot_counts(frames: DataFrame) -> DataFrame:

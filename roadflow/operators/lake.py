@@ -17,14 +17,16 @@ from roadflow.sources.inputs import Star
 ADDRESS = ["bucket", "s3_key"]
 
 
-def read_images(wanted: DataFrame, lake: DataFrame) -> DataFrame:
+def read_images(wanted: DataFrame, lake: DataFrame, tasks: int | None = None) -> DataFrame:
     """The lake objects that the rows of `wanted` address, each once however often it is named.
 
     Keys start with their upload date, so the range of the wanted keys lets Parquet skip the rest of
-    the lake unread. `wanted` is evaluated more than once and should be cached or stored.
+    the lake unread. `wanted` is evaluated more than once and should be cached or stored. A small
+    batch lies in few files; for a slow model it pays to shuffle it evenly over a number of `tasks`.
     """
-    rows, first, last = wanted.agg(F.count("*"), F.min("s3_key"), F.max("s3_key")).first()
-    return narrow_to(lake.where(F.col("s3_key").between(first, last)), wanted, ADDRESS, rows)
+    rows, first, last = wanted.selectExpr("count(*)", "min(s3_key)", "max(s3_key)").first()
+    objects = narrow_to(lake.where(F.col("s3_key").between(first, last)), wanted, ADDRESS, rows)
+    return objects.repartition(tasks, *ADDRESS) if tasks else objects
 
 
 def with_address(rows: DataFrame) -> DataFrame:

@@ -2,142 +2,110 @@
 
 Positions are points in space, indexed by nested cubes whose edges are set by the radius:
 
-    block   2 radii     the sphere around a point touches at most eight
-    cell    1/2 radius  all points in one are neighbours of each other
+    block   2 radii      the sphere around a point touches at most eight
+    cell    1/2 radius   all points in one are neighbours of each other
     patch   1/16 radius
     site    one exact position, with any number of cameras
 """
 
-from collections.abc import Sequence
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import AXES, chord_length, earth_position, surface_distance
-from roadflow.operators.components import connected_components
-from roadflow.sources.scratch import cut_lineage
+from roadflow.sources.scratch import materialize
 
-_LEVELS = ("block", "cell", "patch", "site")
+LEVELS = ("block", "cell", "patch", "site")
 _PATCHES_PER_RADIUS = 16
-_PATCH_BITS = {"block": 5, "cell": 3, "patch": 0}
-# The cameras of a crowded block are compared in this many separate shares.
+# A cube's edge is two to this power in patches.
+_EDGE_BITS = {"block": 5, "cell": 3, "patch": 0}
+# The cameras of a crowded block are paired in this many separate shares.
 _SHARES = 16
 
 
-def _located(cameras: DataFrame, reach: float) -> DataFrame:
-    """Add the position along `AXES` and the cubes that hold it."""
-    edge = reach / _PATCHES_PER_RADIUS
-    placed = cameras.withColumns(earth_position())
-    indexed = placed.withColumns({f"i{axis}": F.floor(F.col(axis) / edge) for axis in AXES})
-    cubes = [
-        f"array({', '.join(f'shiftright(i{axis}, {bits})' for axis in AXES)}) AS {level}"
-        for level, bits in _PATCH_BITS.items()
-    ]
-    located = indexed.selectExpr("*", *cubes, f"array({', '.join(AXES)}) AS site")
-    return located.drop(*[f"i{axis}" for axis in AXES])
+def _cube(level: str, radius_m: float, shift: tuple[int, ...] = (0, 0, 0)) -> str:
+    """SQL for the name of the cube that holds a point, after a shift by whole patches."""
+    patch_m = chord_length(radius_m) / _PATCHES_PER_RADIUS
+    index = ", ".join(
+        f"string(shiftright(floor({axis} / {patch_m!r}D) + {by}, {_EDGE_BITS[level]}))"
+        for axis, by in zip(AXES, shift)
+    )
+    return f"concat_ws(' ', '{level}', {index})"
 
 
-def _blocks_in_reach() -> Column:
-    """The eight blocks that hold all neighbours of a point."""
-    sides = [
-        [f"shiftright(patch[{axis}] {sign} {_PATCHES_PER_RADIUS}, {_PATCH_BITS['block']})" for sign in "-+"]
-        for axis in range(len(AXES))
-    ]
-    return F.array(*[F.expr(f"array({', '.join(corner)})") for corner in product(*sides)])
+def _blocks_in_reach(radius_m: float) -> Column:
+    corners = product((-_PATCHES_PER_RADIUS, _PATCHES_PER_RADIUS), repeat=len(AXES))
+    return F.expr(f"array({', '.join(_cube('block', radius_m, corner) for corner in corners)})")
 
 
 def _length(component: str) -> Column:
-    """The length of the vector that has `component`, with `#` for the axis, along each axis."""
-    return F.expr(f"sqrt({' + '.join(f'pow({component}, 2)'.replace('#', a) for a in AXES)})")
+    """The length of a vector, given SQL for its component along each `{axis}`."""
+    squares = [f"pow({component.format(axis=axis)}, 2)" for axis in AXES]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are few but fan out widely. A fixed count keeps Spark from merging tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def close_pairs(cameras: DataFrame, radius_m: float) -> DataFrame:
-    """Every pair `camera_a` < `camera_b` of placed cameras within the radius, with `distance_m`."""
-    reach = chord_length(radius_m)
-    located = _located(cameras, reach)
+def locate(cameras: DataFrame, radius_m: float) -> DataFrame:
+    """Each placed camera's position along `AXES`, and the names of its cubes at all `LEVELS`."""
+    return cameras.withColumns(earth_position()).selectExpr(
+        "camera_id",
+        *AXES,
+        *[f"{_cube(level, radius_m)} AS {level}" for level in _EDGE_BITS],
+        "concat_ws(' ', 'site', string(latitude), string(longitude)) AS site",
+    )
+
+
+def close_pairs(located: DataFrame, radius_m: float) -> DataFrame:
+    """Every pair `camera_a` < `camera_b` within the radius, with its `distance_m`."""
     others = located.selectExpr(
         "camera_id AS camera_b",
         "block",
         f"pmod(hash(camera_id), {_SHARES}) AS share",
         *[f"{axis} AS other_{axis}" for axis in AXES],
     )
-    seekers = (
-        located.withColumn("block", F.explode(_blocks_in_reach()))
-        .selectExpr("camera_id AS camera_a", "block", *AXES, f"explode(sequence(0, {_SHARES - 1})) share")
-        .repartition(_task_count(cameras), "block", "share")
+    seekers = located.withColumn("block", F.explode(_blocks_in_reach(radius_m))).selectExpr(
+        "camera_id AS camera_a", "block", *AXES, f"explode(sequence(0, {_SHARES - 1})) AS share"
     )
-    chord = _length("# - other_#")
+    chord = _length("{axis} - other_{axis}")
     return (
-        seekers.join(others, ["block", "share"])
-        .where(F.expr("camera_a < camera_b") & (chord <= reach))
+        _spread(seekers, "block", "share")
+        .join(others, ["block", "share"])
+        .where(F.expr("camera_a < camera_b") & (chord <= chord_length(radius_m)))
         .select("camera_a", "camera_b", surface_distance(chord).alias("distance_m"))
     )
 
 
-def _cells_in_reach(sites: DataFrame, scope: list[str], reach: float) -> DataFrame:
-    """Per site and `other_cell`, how many of that cell's cameras are within reach, if any.
+def cubes_in_reach(located: DataFrame, radius_m: float) -> DataFrame:
+    """Each site's neighbourhood, itself included, as disjoint cubes that lie wholly within reach.
 
-    A cube whose sites all lie within reach is counted as a whole, and one with none in reach is
-    dropped. Only those on the rim are opened, so a crowd of cameras is never taken apart into pairs.
+    A row has the `site` and its `cell`, and a `cube` with its `other_cell` and its `cameras`. Only
+    cubes on the rim of the radius are opened up, so a crowd of cameras is counted as one row and
+    never taken apart into pairs.
     """
-    seeker = [*scope, "seeker_site", "seeker_cell"]
-    on_rim = sites.repartition(_task_count(sites), *scope, "site").select(
-        *scope,
-        F.col("site").alias("seeker_site"),
-        F.col("cell").alias("seeker_cell"),
-        *AXES,
-        F.explode(_blocks_in_reach()).alias("block"),
-    )
+    nesting = ", ".join(f"{outer}, {inner}" for outer, inner in pairwise(LEVELS))
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
-    touches = _length("greatest(min_# - #, # - max_#, 0D)") <= reach
-    covers = _length("greatest(# - min_#, max_# - #)") <= reach
-    covered = []
-    for depth in range(1, len(_LEVELS)):
-        outer, inner = _LEVELS[:depth], _LEVELS[: depth + 1]
-        cubes = sites.groupBy(*scope, *inner).agg(F.sum("cameras").alias("cameras"), *bounds)
-        near = on_rim.join(cubes, [*scope, *outer]).where(touches)
-        covered.append(near.where(covers).select(*seeker, "cell", "cameras"))
-        on_rim = near.where(~covers).select(*seeker, *AXES, *inner)
-    return (
-        reduce(DataFrame.unionByName, covered)
-        .groupBy(*seeker, "cell")
-        .agg(F.sum("cameras"))
-        .toDF(*scope, "site", "cell", "other_cell", "cameras")
-    )
-
-
-def neighbourhoods(
-    cameras: DataFrame, radius_m: float, scope: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Reduce placed cameras to a graph with a bounded number of links per node.
-
-    Returns the rows of `cameras` with their `node` and their number of `neighbours`, and the links
-    between nodes. Cameras are connected through chains of neighbours exactly if their nodes are
-    connected. Only rows that agree in `scope` can be neighbours.
-    """
-    scope, reach = list(scope), chord_length(radius_m)
-
-    def node(cell: str) -> Column:
-        return F.expr(f"concat_ws(' ', {', '.join(f'string({name})' for name in (*scope, cell))})")
-
-    located = cut_lineage(_located(cameras, reach))
-    sites = located.groupBy(*scope, *_LEVELS, *AXES).agg(F.count("*").alias("cameras"))
-    in_reach = cut_lineage(_cells_in_reach(sites, scope, reach))
-    counts = in_reach.groupBy(*scope, "site").agg((F.sum("cameras") - 1).alias("neighbours"))
-    members = located.join(counts, [*scope, "site"], "left")
-    return (
-        members.select(*cameras.columns, node("cell").alias("node"), "neighbours"),
-        in_reach.select(node("cell").alias("a"), node("other_cell").alias("b")),
+    cubes = materialize(
+        located.selectExpr("cell AS other_cell", *AXES, f"stack(3, {nesting}) (parent, cube)")
+        .groupBy("parent", "cube", "other_cell")
+        .agg(F.count("*").alias("cameras"), *bounds),
+        "cubes",
     )
-
-
-def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the `component` of each row's `node`; a node without links is a component of its own."""
-    found = members.join(connected_components(links), "node", "left")
-    return found.withColumn("component", F.coalesce("component", "node"))
+    reach = chord_length(radius_m)
+    touches = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") <= reach
+    covers = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})") <= reach
+
+    seeker = ["site", "cell", *AXES]
+    sites = _spread(located.select(*seeker).distinct(), "site")
+    to_open = sites.withColumn("parent", F.explode(_blocks_in_reach(radius_m)))
+    found = []
+    for _ in LEVELS[1:]:
+        near = to_open.join(cubes, "parent").where(touches)
+        found.append(near.where(covers).select("site", "cell", "cube", "other_cell", "cameras"))
+        to_open = near.where(~covers).selectExpr(*seeker, "cube AS parent")
+    return reduce(DataFrame.unionByName, found)

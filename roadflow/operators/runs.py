@@ -14,26 +14,36 @@ MAX_FRAME_GAP_SECONDS = 5400
 
 
 def _chain(pieces: DataFrame, scope: str, max_gap: int | None, across_slices: bool) -> DataFrame:
-    """Join neighbouring pieces of a camera and `scope` into longer ones where they agree."""
+    """Join the neighbouring pieces of a camera and `scope` that match into longer ones.
+
+    A piece that does not match only separates runs, and is kept only at either end of the scope.
+    """
     along = Window.partitionBy("camera_id", scope).orderBy("started_at", "first_event_id")
-    continues = F.lag("matches").over(along) == F.col("matches")
+    continues = F.lag("matches").over(along) & F.col("matches")
     if max_gap is not None:
         continues &= F.col("started_at") - F.lag("ended_at").over(along) <= seconds(max_gap)
     if across_slices:
         continues &= F.lag(SLICE).over(along) != F.col(SLICE)
-    flagged = pieces.withColumns(
-        {"opens": ~continues.eqNullSafe(True), "is_last": F.isnull(F.lead(SLICE).over(along))}
-    )
+    flags = {
+        "opens": ~continues.eqNullSafe(True),
+        "is_first": F.isnull(F.lag(SLICE).over(along)),
+        "is_last": F.isnull(F.lead(SLICE).over(along)),
+    }
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.withColumn("run_no", F.sum(F.col("opens").cast("int")).over(so_far))
-    return numbered.groupBy("camera_id", scope, "run_no", "matches").agg(
-        F.min("started_at").alias("started_at"),
-        F.max(F.when(F.col("opens"), F.col("first_event_id"))).alias("first_event_id"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("frames").alias("frames"),
-        F.sum("vehicles").alias("vehicles"),
-        F.max("peak_total").alias("peak_total"),
-        F.max("is_last").alias("is_last"),
+    return (
+        pieces.withColumns(flags)
+        .where("matches OR is_first OR is_last")
+        .withColumn("run_no", F.count_if("opens").over(so_far))
+        .groupBy("camera_id", scope, "run_no", "matches")
+        .agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(if(opens, first_event_id, NULL)) AS first_event_id"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("sum(frames) AS frames"),
+            F.expr("sum(vehicles) AS vehicles"),
+            F.expr("max(peak_total) AS peak_total"),
+            F.expr("bool_or(is_last) AS is_last"),
+        )
     )
 
 

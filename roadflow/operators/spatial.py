@@ -1,16 +1,17 @@
 """Traffic on the map: grid cells, neighbouring cameras, corridors and jams."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.domain import NEIGHBOUR_RADIUS_M
 from roadflow.functions.geo import degrees
-from roadflow.functions.times import HOUR_SECONDS, seconds
+from roadflow.functions.times import HOUR_SECONDS, epoch_seconds
 from roadflow.functions.traffic import is_high
+from roadflow.operators.components import with_component
 from roadflow.operators.dimensions import placed_cameras
 from roadflow.operators.frames import frame_totals, hourly_traffic, traffic_by
-from roadflow.operators.proximity import close_pairs, neighbourhoods, with_component
-from roadflow.sources.scratch import materialize
+from roadflow.operators.proximity import LEVELS, close_pairs, cubes_in_reach, locate
+from roadflow.sources.scratch import cut_lineage, materialize
 
 
 def traffic_grid(facts: DataFrame, cameras: DataFrame, cells_per_degree: int = 100) -> DataFrame:
@@ -37,7 +38,8 @@ def neighbour_correlation(
 ) -> DataFrame:
     """For each pair of neighbours, Pearson's correlation of their mean totals over shared hours."""
     pair = ["camera_a", "camera_b"]
-    pairs = materialize(close_pairs(placed_cameras(cameras), radius_m), "neighbours")
+    located = locate(placed_cameras(cameras), radius_m)
+    pairs = materialize(close_pairs(located, radius_m), "neighbours")
     series = hourly_traffic(facts).select("camera_id", "hour_start", "avg_total")
     defined = F.expr(f"count(*) >= {min_hours:d} AND min(a) < max(a) AND min(b) < max(b)")
     # The built-in `corr` raises on a constant series in ANSI mode.
@@ -52,29 +54,60 @@ def neighbour_correlation(
 
 
 def camera_corridors(cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -> DataFrame:
-    """Group placed cameras into chains of neighbours, each named after its smallest camera id."""
-    members = with_component(*neighbourhoods(placed_cameras(cameras), radius_m))
+    """Group placed cameras into chains of neighbours, each named after its smallest camera id.
+
+    The cameras of a cell are all neighbours, so the chains are found in the graph of cells. Each
+    cell has a bounded number of links there, however many cameras it holds.
+    """
+    located = cut_lineage(locate(placed_cameras(cameras), radius_m))
+    in_reach = cut_lineage(
+        cubes_in_reach(located, radius_m)
+        .groupBy("site", "cell", "other_cell")
+        .agg(F.sum("cameras").alias("cameras"))
+    )
+    neighbours = in_reach.groupBy("site").agg((F.sum("cameras") - 1).alias("neighbours"))
+    members = with_component(
+        located.selectExpr("camera_id", "site", "cell AS node"),
+        in_reach.selectExpr("cell AS a", "other_cell AS b"),
+    )
     corridors = members.groupBy("component").agg(
         F.min("camera_id").alias("corridor_id"), F.count("*").alias("corridor_cameras")
     )
-    return members.join(corridors, "component").select(
-        "camera_id", "corridor_id", "corridor_cameras", "neighbours"
+    return (
+        members.join(corridors, "component")
+        .join(neighbours, "site")
+        .select("camera_id", "corridor_id", "corridor_cameras", "neighbours")
+    )
+
+
+def _jam_links(spots: DataFrame, in_reach: DataFrame) -> DataFrame:
+    """The links between nodes, a node being the spots of one cell in one hour."""
+    occupied = spots.select("at", F.explode(F.array(*LEVELS[1:])).alias("cube")).distinct()
+    side_by_side = (
+        spots.select("at", "site")
+        .join(in_reach.where("cell != other_cell"), "site")
+        .join(occupied, ["at", "cube"])
+        .selectExpr("concat(at, cell) AS a", "concat(at, other_cell) AS b")
+    )
+    in_succession = spots.selectExpr("camera_id", f"at + {HOUR_SECONDS} AS at", "node AS a").join(
+        spots.selectExpr("camera_id", "at", "node AS b"), ["camera_id", "at"]
     )
+    return side_by_side.unionByName(in_succession.select("a", "b"))
 
 
 def jam_clusters(
     facts: DataFrame, cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M
 ) -> DataFrame:
     """Merge congested camera-hours, called spots, that touch in space or in time into jams."""
-    congested = hourly_traffic(facts).where(is_high(F.col("avg_total")))
-    placed = congested.select("camera_id", "hour_start").join(placed_cameras(cameras), "camera_id")
-    spots, side_by_side = neighbourhoods(placed, radius_m, scope=["hour_start"])
-    along = Window.partitionBy("camera_id").orderBy("hour_start")
-    wait = F.lead("hour_start").over(along) - F.col("hour_start")
-    next_hour = F.when(wait == seconds(HOUR_SECONDS), F.lead("node").over(along))
-    in_succession = spots.select(F.col("node").alias("a"), next_hour.alias("b")).dropna()
+    located = cut_lineage(locate(placed_cameras(cameras), radius_m))
+    spots = cut_lineage(
+        hourly_traffic(facts)
+        .where(is_high(F.col("avg_total")))
+        .select("camera_id", "hour_start", epoch_seconds("hour_start").alias("at"))
+        .join(located.select("camera_id", *LEVELS[1:]), "camera_id")
+    ).withColumn("node", F.expr("concat(at, cell)"))
     return (
-        with_component(spots, side_by_side.unionByName(in_succession))
+        with_component(spots, _jam_links(spots, cubes_in_reach(located, radius_m)))
         .groupBy("component")
         .agg(
             F.min(F.struct("hour_start", "camera_id")).alias("origin"),

@@ -1,28 +1,30 @@
-"""Alerts from the stored history. Each run replaces its table, so no alert is ever repeated."""
+"""Alerts and delivery delays, from the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.jobs.alerts import refresh_alerts
 from roadflow.operators import alerts
-from roadflow.plans.common import stored
+from roadflow.plans.common import new_warehouse
 from roadflow.sources.inputs import Tables
 
 
+def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return refresh_alerts(new_warehouse(spark), Tables(spark, folder).star(), name).read()
+
+
 def stuck_zero_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cameras that keep reporting no road users."""
-    return stored(alerts.stuck_zero_alerts(Tables(spark, folder).facts), "stuck_zero_alerts")
+    """Write the alerts on cameras that keep reporting no road users."""
+    return _written(spark, folder, "stuck_zero_alerts")
 
 
 def high_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Episodes of sustained high congestion."""
-    episodes = alerts.high_congestion_alerts(Tables(spark, folder).facts)
-    return stored(episodes, "high_congestion_alerts")
+    """Write the alerts on episodes of sustained high congestion."""
+    return _written(spark, folder, "high_congestion_alerts")
 
 
 def silent_camera_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Registered cameras that fell silent or never sent a frame."""
-    tables = Tables(spark, folder)
-    silences = alerts.silent_camera_alerts(tables.facts, tables.images, tables.cameras)
-    return stored(silences, "silent_camera_alerts")
+    """Write the alerts on registered cameras that fell silent or never sent a frame."""
+    return _written(spark, folder, "silent_camera_alerts")
 
 
 def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,10 +28,3 @@ def new_run(spark: SparkSession) -> StreamRun:
 def new_feed(rows: DataFrame, position: Column, instalments: int = 2) -> Feed:
     """A replay of a table through a fresh inbox in the shared folder."""
     return Feed(rows, position, scratch_path(rows.sparkSession, "inbox"), instalments)
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write a result as the whole content of a table, and read it back."""
-    table = new_warehouse(rows.sparkSession).table(name)
-    table.replace(rows)
-    return table.read()

@@ -103,7 +103,8 @@ def process_queue_without_model(
     """Drain the queue while no model is installed, and give the counts that were imputed."""
     tables = Tables(spark, folder)
     not_installed = NeuralModel(f"{scratch_path(spark, 'models')}/detector.onnx")
-    count = counting.counts_with_fallback(not_installed.detector, tables.calibration_rules)
+    impute = counting.range_imputer(tables.calibration_rules)
+    count = counting.counts_with_fallback(not_installed.detector, impute)
     facts = _drain(_queue_load(tables, count, load_time=load_time), tables)
     message = ("delivery_seq", "event_id", "camera_id")
     day_parts = decode_events(spark, folder, load_time).select(

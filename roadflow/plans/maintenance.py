@@ -11,7 +11,7 @@ from roadflow.jobs import maintenance, setup
 from roadflow.jobs import rollups as rollup_jobs
 from roadflow.operators import frames, rollups
 from roadflow.operators.dimensions import merge_outcomes
-from roadflow.plans.common import LOAD_TIME, new_warehouse, stored
+from roadflow.plans.common import LOAD_TIME, new_warehouse
 from roadflow.sources.inputs import Tables
 from roadflow.sources.table import Batch
 
@@ -107,7 +107,7 @@ def frame_counts_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_camera_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rollup of frames per camera and hour."""
-    return rollup_jobs.build_hourly_rollup(new_warehouse(spark), Tables(spark, folder).facts).read()
+    return rollup_jobs.build_hourly_rollup(new_warehouse(spark), Tables(spark, folder).facts)
 
 
 def update_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,12 +121,12 @@ def update_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rollup per day, camera and vehicle type, with its subtotals."""
-    return stored(rollups.daily_traffic_rollup(Tables(spark, folder).facts), "daily_traffic_rollup")
+    return rollup_jobs.build_daily_rollup(new_warehouse(spark), Tables(spark, folder).facts)
 
 
 def approx_distinct_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Write a sketch per camera and day, and estimate distinct frames at four grains from them."""
-    sketches = stored(rollups.frame_sketches(Tables(spark, folder).facts), "frame_sketches")
+    sketches = rollup_jobs.build_sketches(new_warehouse(spark), Tables(spark, folder).facts)
     return rollups.approx_distinct_frames(sketches)
 
 

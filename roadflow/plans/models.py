@@ -1,53 +1,42 @@
 """Models learned from the warehouse."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.models import clustering, hour_adjustment, inference_cost, seasonal
-from roadflow.plans.common import TRAINING_CUT_OFF, stored
+from roadflow.jobs import training
+from roadflow.models import hour_adjustment, inference_cost, seasonal
+from roadflow.plans.common import TRAINING_CUT_OFF, new_warehouse
 from roadflow.sources.inputs import Tables
 
-log = logging.getLogger(__name__)
-
-
-def _report(errors: DataFrame, name: str) -> None:
-    log.info("%s: %s", name, stored(errors, name).first().asDict())
-
 
 def forecast_hourly_traffic(
     spark: SparkSession, folder: str, cut_off: datetime = TRAINING_CUT_OFF
 ) -> DataFrame:
-    """Each camera's forecast for three days; its error and the baseline's are stored and logged."""
-    forecast = seasonal.forecast_hourly_traffic(Tables(spark, folder).facts, cut_off)
-    forecast = stored(forecast, "hourly_forecast")
-    _report(seasonal.forecast_errors(forecast), "forecast_errors")
-    return forecast.drop("baseline_avg")
+    """Each camera's forecast for the three days from the cut-off, next to what happened."""
+    facts = Tables(spark, folder).facts
+    return training.write_forecast(new_warehouse(spark), facts, cut_off).drop("baseline_avg")
 
 
 def predict_next_congestion(
     spark: SparkSession, folder: str, cut_off: datetime = TRAINING_CUT_OFF
 ) -> DataFrame:
-    """Each later frame's chance of high congestion; the errors are stored and logged."""
-    predictions = seasonal.predict_congestion(Tables(spark, folder).facts, cut_off)
-    predictions = stored(predictions, "congestion_predictions")
-    _report(seasonal.prediction_errors(predictions), "prediction_errors")
+    """The chance of high congestion for each frame from the cut-off on."""
+    facts = Tables(spark, folder).facts
+    predictions = training.write_congestion_predictions(new_warehouse(spark), facts, cut_off)
     return predictions.drop("baseline_probability")
 
 
 def learn_fallback_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the counts to fill in for failed frames, and try them on new results."""
     tables = Tables(spark, folder)
-    model = stored(seasonal.fit_fallback_counts(tables.facts), "fallback_counts")
+    model = training.write_fallback_model(new_warehouse(spark), tables.facts)
     return seasonal.estimate_counts(tables.detector_results, model)
 
 
 def cluster_camera_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Cameras grouped by the shape of their day; each cluster's mean profile is stored."""
-    clusters = clustering.cluster_camera_profiles(Tables(spark, folder).facts)
-    stored(clusters.centres, "cluster_profiles")
-    return clusters.cameras
+    """Cameras grouped by the shape of their day."""
+    return training.write_camera_clusters(new_warehouse(spark), Tables(spark, folder).facts)
 
 
 def hour_adjusted_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,10 +26,9 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def names(self, inside: str = "") -> list[str]:
-        """The entries that Spark would read, that is all but hidden ones and markers."""
-        if not self.has(inside):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(inside)))
+        """The subfolders, without those that Spark treats as hidden."""
+        entries = self._files.listStatus(self._at(inside)) if self.has(inside) else []
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

@@ -19,6 +19,11 @@ class Star(NamedTuple):
     vehicle_types: DataFrame
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet file or folder at `path`."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 
 
 def _table(name: str, schema: StructType) -> property:
-    return property(lambda self: self.spark.read.schema(schema).parquet(self.path(name)))
+    return property(lambda self: read_parquet(self.spark, self.path(name), schema))
 
 
 class Tables:

@@ -134,9 +134,10 @@ class Table:
             self.replace(combine(self.read(touched).unionByName(rows)), batch, touched)
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer uses, for the storage's own clean-up to remove."""
-        stored = [leaf for name in self._folder.names() for leaf in self._leaves(name)]
+        """Folders that the table does not use, to be removed while no job is writing to it."""
         live = set(self._current().folders)
+        writes = [name for name in self._folder.names() if name not in live]
+        stored = [leaf for name in writes for leaf in self._partition_folders(name) or [name]]
         return [f"{self.path}/{leaf}" for leaf in stored if leaf not in live]
 
     def purge(self) -> None:
@@ -179,20 +180,19 @@ class Table:
         partition = [self.partitioning.name] if self.partitioning else []
         if partition:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            rows = rows.hint("rebalance", *partition) if self.partitioning.regroup else rows
+            if self.partitioning.regroup:
+                rows = rows.hint("rebalance", *partition, *self._sort_by[:1])
         rows = rows.selectExpr(*columns, *partition)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition, *self._sort_by)
         name = self._folder.fresh_name("write")
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition)
-        leaves = self._leaves(name)
-        self._written.update(leaves)
-        return leaves
-
-    def _leaves(self, name: str) -> list[str]:
-        if self.partitioning is None:
-            return [name]
-        return [f"{name}/{partition}" for partition in self._folder.names(name)]
+        folders = self._partition_folders(name) if partition else [name]
+        self._written.update(folders)
+        return folders
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in self._folder.names(write)]
 
     def _commit(self, base: _Version, schema: StructType, folders: list[str], marks: dict) -> None:
         version = _Version(base.number + 1, schema.jsonValue(), folders, {**base.marks, **marks})

@@ -1,13 +1,15 @@
 """The stored tables of an installation: the image lake, the event queue and the warehouse."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadflow import schemas
 from roadflow.functions.times import date_of, month_number
-from roadflow.sources.inputs import Star
+from roadflow.sources.folder import Folder
+from roadflow.sources.inputs import Star, read_parquet
 from roadflow.sources.queue import Queue
 from roadflow.sources.table import Dimension, Partitioning, Table
 
@@ -25,6 +27,12 @@ def image_lake(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.LAKE_OBJECTS, days)
 
 
+def read_lake(spark: SparkSession, path: str) -> DataFrame:
+    """The objects of an `image_lake` as of now, or those of a plain Parquet export."""
+    lake = image_lake(spark, path)
+    return lake.read() if lake.exists() else read_parquet(spark, path, schemas.LAKE_OBJECTS)
+
+
 class Warehouse:
     """The star schema under one location, and the tables that jobs derive from it."""
 
@@ -44,12 +52,31 @@ class Warehouse:
         self.dead_letters = self.table("dead_letters", schemas.DEAD_LETTERS)
         self.deliveries = self.table("deliveries", schemas.DELIVERIES)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """Open a warehouse, so that a mistyped location fails instead of looking empty."""
+        if not Folder(spark, location).names():
+            raise FileNotFoundError(f"there is no warehouse at {location}")
+        return cls(spark, location)
+
     def table(
         self, name: str, schema: StructType | None = None, partitioning: Partitioning | None = None
     ) -> Table:
         """A further table in the warehouse, such as a rollup or a list of alerts."""
         return Table(self.spark, f"{self.location}/{name}", schema, partitioning)
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of a table, and read them back from there."""
+        table = self.table(name, rows.schema)
+        table.replace(rows)
+        return table.read()
+
+    def tables(self, inside: str = "") -> Iterator[Table]:
+        """Every table under the location."""
+        for name in Folder(self.spark, self.location).names(inside):
+            table = self.table(inside + name)
+            yield from [table] if table.exists() else self.tables(f"{inside}{name}/")
+
     def star(self) -> Star:
         """The star schema as of now. Facts are read first, so none of them lacks its image."""
         return Star(

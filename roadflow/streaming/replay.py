@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.sources.folder import Folder
 from roadflow.sources.inputs import stream_parquet
 
 Result = TypeVar("Result")
@@ -18,18 +19,24 @@ Result = TypeVar("Result")
 class Feed:
     """A table cut into instalments of about equal size by a numeric `position`."""
 
-    def __init__(self, rows: DataFrame, position: Column, inbox: str, instalments: int):
+    def __init__(self, rows: DataFrame, position: Column, path: str, instalments: int):
         self.instalments = instalments
-        self._rows, self._inbox = rows, inbox
+        self._rows = rows
+        self._folder = Folder(rows.sparkSession, path)
         position = position.cast("double")
         quantiles = [index / instalments for index in range(1, instalments)]
         cuts = rows.select(position.alias("at")).approxQuantile("at", quantiles, 0.01)
-        self._instalment = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        instalment = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        numbered = rows.withColumn("instalment", instalment)
+        numbered.write.parquet(f"{path}/waiting", partitionBy="instalment")
+        Folder(rows.sparkSession, f"{path}/inbox").create()
 
     def deliver(self, index: int) -> DataFrame:
-        """Put one instalment into the inbox, and return the inbox as a stream."""
-        self._rows.where(self._instalment == index).write.parquet(f"{self._inbox}/{index}")
-        return stream_parquet(self._rows.sparkSession, self._inbox, self._rows.schema)
+        """Move one instalment into the inbox, and return the inbox as a stream."""
+        if self._folder.has(waiting := f"waiting/instalment={index}"):
+            self._folder.rename(waiting, f"inbox/{index}")
+        inbox = f"{self._folder.path}/inbox"
+        return stream_parquet(self._rows.sparkSession, inbox, self._rows.schema)
 
 
 def replay(job: Callable[..., Result], *feeds: Feed) -> Result:
