@@ -32,11 +32,12 @@ from roadflow.operators.counting import counts_with_fallback, range_imputer
 from roadflow.operators.lake import image_breakdown
 from roadflow.plans.catalog import named_queries
 from roadflow.session import build_session
+from roadflow.sources.external import loose_objects
 from roadflow.sources.inputs import Tables, read_parquet, stream_parquet
 from roadflow.sources.queue import Queue
 from roadflow.sources.scratch import release_scratch
 from roadflow.sources.table import Batch
-from roadflow.sources.warehouse import Landing, Warehouse, read_lake
+from roadflow.sources.warehouse import Landing, Warehouse, image_lake, read_lake
 from roadflow.streaming import alerts as live_alerts
 from roadflow.streaming import views
 from roadflow.streaming.run import StreamRun
@@ -64,6 +65,7 @@ OPTIONS = {
     "root": {"required": True, "help": "folder for lake, queue, warehouse and checkpoints"},
     "checkpoint": {"required": True, "help": "where this job records its progress"},
     "tables": {"required": True, "help": "folder of exported <table>.parquet files"},
+    "files": {"required": True, "help": "a bucket or folder with one file per image"},
     "requests": {"required": True, "help": "Parquet upload requests"},
     "cameras": {"required": True, "help": "Parquet rows of the first cameras"},
     "updates": {"required": True, "help": "Parquet camera updates"},
@@ -86,6 +88,8 @@ OPTIONS = {
     "output": {"help": "write Parquet to this new folder instead of printing"},
     "rows": {"type": int, "default": 100, "help": "print at most this many rows of a result"},
 }
+STREAM_OPTIONS = ("checkpoint", "interval", "batch-bytes")
+DETECTOR_OPTIONS = ("model", "tasks", "impute-by-rules", "impute-learned")
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 _COMMANDS: list[tuple[Command, Sequence[str]]] = []
@@ -124,7 +128,14 @@ def import_tables(spark, args):
     setup.import_star(Warehouse(spark, args.warehouse), Tables(spark, args.tables).star())
 
 
-@_command("requests", "lake", "queue", "receipts", "bucket", "checkpoint", "interval", "batch-bytes")
+@_command("files", "bucket", "lake")
+def import_images(spark, args):
+    """Pack a bucket of single image files into the lake, once."""
+    objects = loose_objects(spark, args.files, args.bucket)
+    image_lake(spark, args.lake).append(objects, Batch(f"import of {args.bucket}"))
+
+
+@_command("requests", "lake", "queue", "receipts", "bucket", *STREAM_OPTIONS)
 def ingest(spark, args):
     """Store uploaded images, publish their events and write their receipts."""
     requests = stream_parquet(spark, args.requests, schemas.UPLOAD_REQUESTS, args.batch_bytes)
@@ -133,8 +144,7 @@ def ingest(spark, args):
 
 
 @_command(
-    *("queue", "lake", "warehouse", "model", "checkpoint", "interval", "batch-bytes", "tasks"),
-    *("impute-by-rules", "impute-learned", "once-per-event", "now"),
+    "queue", "lake", "warehouse", "once-per-event", "now", *DETECTOR_OPTIONS, *STREAM_OPTIONS
 )
 def process_queue(spark, args):
     """Count the road users in the queued images and load the star schema."""
@@ -164,7 +174,7 @@ def run_all(spark, args):
     _print("vehicle_summary", summary, args.rows)
 
 
-@_command("job", "sources", "warehouse", "checkpoint", "interval", "batch-bytes")
+@_command("job", "sources", "warehouse", *STREAM_OPTIONS)
 def live(spark, args):
     """Keep a live view or alert table current."""
     job, declared = LIVE_JOBS[args.job]

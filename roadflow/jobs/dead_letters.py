@@ -32,9 +32,8 @@ def replay_dead_letters(dead_letters: Table, lake: DataFrame, queue: Queue) -> D
     `delivery_seq`, so the queue itself shows what was replayed: after a stop between the two
     writes, nothing is published twice.
     """
-    letters = dead_letters.read()
-    objects = letters.where(F.col("reason").isin(*REPAIRABLE_REASONS)).drop("reason", "missing_fields")
-    with cached(decode_event(objects)) as rejected:
+    objects = dead_letters.read().where(F.col("reason").isin(*REPAIRABLE_REASONS))
+    with cached(decode_event(objects.drop("reason", "missing_fields"))) as rejected:
         attempts = materialize(repair_events(rejected, lake), "repairs")
 
     def not_replayed(rows: DataFrame) -> DataFrame:
@@ -43,5 +42,5 @@ def replay_dead_letters(dead_letters: Table, lake: DataFrame, queue: Queue) -> D
     pending = not_replayed(attempts.where("repaired"))
     if not pending.isEmpty():
         queue.publish(pending.withColumn("body", encode_event()), f"{_REPLAY}{uuid4().hex}")
-    dead_letters.replace(not_replayed(letters))
+    dead_letters.replace(not_replayed(dead_letters.read()))
     return attempts

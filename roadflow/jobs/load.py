@@ -17,7 +17,7 @@ from roadflow.operators.events import (
     valid_events,
     work_items,
 )
-from roadflow.operators.keys import unseen
+from roadflow.operators.keys import lookup, unseen
 from roadflow.sources.table import Batch
 from roadflow.sources.warehouse import Warehouse
 from roadflow.streaming.run import StreamRun, cached
@@ -53,7 +53,8 @@ def delivery_outcomes(items: DataFrame, facts: DataFrame, item_count: int) -> Da
         .otherwise("repeat")
     )
     new_events = unseen(firsts, facts, ["event_id"], item_count)
-    return items.join(new_events, "event_id", "left").withColumn("outcome", outcome).drop("first_seq")
+    judged = lookup(items, new_events, "event_id", how="left")
+    return judged.withColumn("outcome", outcome).drop("first_seq")
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.detection import count_detections
+from roadflow.operators.detection import scored_frames
 from roadflow.operators.frames import frame_totals
 from roadflow.operators.keys import first_by_key, unseen
 from roadflow.operators.rollups import (
@@ -68,12 +68,8 @@ def update_hourly_rollup(
     merged = warehouse.table("merged_frames", MERGED_FRAMES)
     label = f"{batch.writer}#{batch.number}"
     if not merged.has(batch):
-        scored = count_detections(results).selectExpr(
-            "event_id",
-            "result_seq",
-            "camera_id",
-            "coalesce(captured_at, scored_at) AS captured_at",
-            "total_vehicles AS total",
+        scored = scored_frames(results).selectExpr(
+            "event_id", "result_seq", "camera_id", "captured_at", "total_vehicles AS total"
         )
         known = facts.select("event_id").union(merged.read().select("event_id"))
         with cached(first_by_key(scored, "event_id", "result_seq")) as firsts:

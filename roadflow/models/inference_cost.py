@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.dimensions import image_join
+from roadflow.operators.dimensions import current_images
 from roadflow.operators.frames import frame_parts, sum_of_parts
+from roadflow.operators.keys import lookup
 
 # Size and total count as collinear if their squared correlation is this close to one.
 COLLINEARITY = 1e-12
@@ -18,9 +19,10 @@ def inference_cost_model(facts: DataFrame, images: DataFrame) -> DataFrame:
     """
     key = ("event_id", "image_id")
     fastest = F.min("inference_time_ms").alias("inference_time_ms")
-    timed = frame_parts(facts, fastest, key=key).groupBy(*key).agg(fastest, sum_of_parts().alias("v"))
-    observations = image_join(timed, images, "file_size_bytes").selectExpr(
-        "file_size_bytes AS s", "v", "inference_time_ms AS t"
+    total = sum_of_parts().alias("total")
+    timed = frame_parts(facts, fastest, key=key).groupBy(*key).agg(fastest, total)
+    observations = lookup(timed, current_images(images, "file_size_bytes"), "image_id").selectExpr(
+        "file_size_bytes AS s", "total AS v", "inference_time_ms AS t"
     )
     moments = observations.selectExpr(
         "count(*) AS observations",

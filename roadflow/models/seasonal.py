@@ -14,8 +14,9 @@ from roadflow.domain import COUNT_COLUMNS, HIGH_FROM, ROAD_USERS
 from roadflow.functions.times import hour_start, hours, moment
 from roadflow.functions.traffic import is_high
 from roadflow.operators.counting import Imputer
-from roadflow.operators.detection import count_detections
+from roadflow.operators.detection import scored_frames
 from roadflow.operators.frames import FRAME_KEY, frame_parts, frame_totals, traffic_by
+from roadflow.operators.keys import lookup
 from roadflow.sources.scratch import cut_lineage
 
 SLOT = ["hour_of_day", "weekend"]
@@ -31,7 +32,7 @@ BAND_WIDTH = 4
 LAST_BAND = 25
 
 
-def slot_of(time: Column | str) -> dict[str, Column]:
+def slot_of(time: str) -> dict[str, Column]:
     """The `SLOT` columns for a time."""
     return {"hour_of_day": F.hour(time), "weekend": F.weekday(time) >= 5}
 
@@ -147,22 +148,22 @@ def predict_congestion(facts: DataFrame, cut_off: datetime) -> DataFrame:
         .fillna(0, ["high_frames"])
         .withColumns({"band": band, "baseline_probability": _plain_mean("high_frames")})
     )
-    bands = slots.groupBy("band").agg(
+    one_per_band = slots.groupBy("band").agg(
         F.expr(
             f"(sum(high_frames) + int(avg(expected) >= {HIGH_FROM})) / (sum(frames) + 1) AS usual"
         )
     )
-    model = slots.join(F.broadcast(bands), "band").selectExpr(
+    model = slots.join(F.broadcast(one_per_band), "band").selectExpr(
         "camera_id",
         *SLOT,
         f"(high_frames + {HIGH_SHARE_PRIOR}D * usual) / (frames + {HIGH_SHARE_PRIOR}D) AS chance",
         "baseline_probability",
     )
-    return (
-        frame_totals(facts.where(F.col("captured_at") >= moment(cut_off)))
-        .withColumns({**slot_of("captured_at"), "is_high": is_high(F.col("total"))})
-        .join(model, ["camera_id", *SLOT])
-        .selectExpr(*FRAME_KEY, "is_high", "chance AS high_probability", "baseline_probability")
+    later = frame_totals(facts.where(F.col("captured_at") >= moment(cut_off))).withColumns(
+        {**slot_of("captured_at"), "is_high": is_high(F.col("total"))}
+    )
+    return lookup(later, model, "camera_id", *SLOT).selectExpr(
+        *FRAME_KEY, "is_high", "chance AS high_probability", "baseline_probability"
     )
 
 
@@ -197,13 +198,12 @@ def fit_fallback_counts(facts: DataFrame) -> DataFrame:
     return fitted.groupBy(*keys).agg(F.expr(f"struct({counts}) AS expected"))
 
 
-def _with_expected(rows: DataFrame, model: DataFrame, time: Column | str) -> DataFrame:
+def _with_expected(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the five `expected` counts: the camera's own, or else the network's, or else zero."""
     one_per_slot = model.where("camera_id IS NULL").selectExpr(*SLOT, "expected AS usual")
     counts = ", ".join(f"coalesce(expected.{c}, usual.{c}, 0D) AS {c}" for c in COUNT_COLUMNS)
     return (
-        rows.withColumns(slot_of(time))
-        .join(model, ["camera_id", *SLOT], "left")
+        lookup(rows.withColumns(slot_of("captured_at")), model, "camera_id", *SLOT, how="left")
         .join(F.broadcast(one_per_slot), SLOT, "left")
         .selectExpr(*rows.columns, f"struct({counts}) AS expected")
     )
@@ -212,7 +212,7 @@ def _with_expected(rows: DataFrame, model: DataFrame, time: Column | str) -> Dat
 def learned_imputer(model: DataFrame) -> Imputer:
     """Lets a load without a detector fill in the model's counts, to the nearest whole number."""
     counts = {name: F.rint(f"expected.{name}").cast("int") for name in COUNT_COLUMNS}
-    return lambda items: _with_expected(items, model, "captured_at").withColumns(counts)
+    return lambda items: _with_expected(items, model).withColumns(counts)
 
 
 def estimate_counts(results: DataFrame, model: DataFrame) -> DataFrame:
@@ -221,8 +221,7 @@ def estimate_counts(results: DataFrame, model: DataFrame) -> DataFrame:
         f"{user.type_id}L, if(failed, NULL, {user.column}), expected.{user.column}"
         for user in ROAD_USERS
     )
-    taken_at = F.coalesce("captured_at", "scored_at")
-    return _with_expected(count_detections(results), model, taken_at).selectExpr(
+    return _with_expected(scored_frames(results), model).selectExpr(
         "result_seq",
         f"stack({len(ROAD_USERS)}, {by_type}) (vehicle_type_id, observed_count, estimated_count)",
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from roadflow.functions.numbers import floor_div
 from roadflow.functions.times import HOUR_SECONDS, epoch_seconds, seconds_between
 from roadflow.functions.traffic import is_high
-from roadflow.operators.dimensions import camera_ids, current_images, image_join
+from roadflow.operators.dimensions import camera_ids, current_images
 from roadflow.operators.frames import FRAME_KEY, frame_totals
+from roadflow.operators.keys import lookup
 from roadflow.operators.ranks import histogram, nearest_rank_percentiles, with_median
 from roadflow.operators.runs import MAX_FRAME_GAP_SECONDS, find_runs
 
@@ -73,7 +74,7 @@ def traffic_anomalies(facts: DataFrame, min_frames: int = 5, max_score: float =
         .withColumn("score", F.expr("(total - median_total) / greatest(mad, 1D)"))
         .where((F.col("frames") >= min_frames) & (F.abs("score") > max_score))
     )
-    return frames.join(odd_totals, [*group, "total"]).selectExpr(
+    return lookup(frames, odd_totals, *group, "total").selectExpr(
         *FRAME_KEY, "total AS total_vehicles", "median_total", "mad", "score"
     )
 
@@ -81,7 +82,7 @@ def traffic_anomalies(facts: DataFrame, min_frames: int = 5, max_score: float =
 def frame_lags(facts: DataFrame, images: DataFrame) -> DataFrame:
     """The seconds from capture to upload of each catalogued image; negative for a fast clock."""
     captures = facts.select("camera_id", "image_id", "captured_at").distinct()
-    uploads = image_join(captures, images, "uploaded_at")
+    uploads = lookup(captures, current_images(images, "uploaded_at"), "image_id")
     return uploads.withColumn("lag_seconds", seconds_between("captured_at", "uploaded_at"))
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.keys import lookup
 from roadflow.sources.scratch import cut_lineage
 
 LINKS_PER_TASK = 250_000
@@ -48,8 +49,7 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in a column with what they were contracted into."""
-    targets = moves.toDF(column, "target")
-    moved = rows.join(targets, column, "left")
+    moved = lookup(rows, moves.toDF(column, "target"), column, how="left")
     return moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
@@ -79,5 +79,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`; a node without links is a component of its own."""
-    found = members.join(connected_components(links), "node", "left")
+    found = lookup(members, connected_components(links), "node", how="left")
     return found.withColumn("component", F.coalesce("component", "node"))

@@ -13,6 +13,7 @@ from roadflow.domain import ROAD_USERS, USUAL_COUNTS, RoadUser
 from roadflow.functions.traffic import calibrated, congestion_level, day_part, map_classes
 from roadflow.operators.detection import detect_objects, with_congestion
 from roadflow.operators.frames import FRAME_KEY, type_counts
+from roadflow.operators.keys import lookup
 from roadflow.operators.lake import ADDRESS, read_images
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ def measure_counts(
     """Count each work item's image. An image that many messages name is scored only once."""
     detections = detect_objects(read_images(items, lake, tasks), make_detector)
     failure = F.expr("if(inference_time_ms IS NULL, 'missing', failure)")
-    return zero_on_failure(items.join(detections, ADDRESS, "left").withColumn("failure", failure))
+    scored = lookup(items, detections, *ADDRESS, how="left")
+    return zero_on_failure(scored.withColumn("failure", failure))
 
 
 def impute_counts(
@@ -78,7 +80,7 @@ def apply_calibration(frames: DataFrame, rules: DataFrame) -> DataFrame:
         return calibrated(F.col(name), own["factor_pct"], own["count_delta"]).cast("int")
 
     counts = {user.column: corrected(user.column) for user in ROAD_USERS}
-    return frames.join(per_camera, "camera_id", "left").withColumns(counts).drop("rules")
+    return lookup(frames, per_camera, "camera_id", how="left").withColumns(counts).drop("rules")
 
 
 def range_imputer(rules: DataFrame) -> Imputer:
@@ -90,7 +92,7 @@ def fallback_counts(items: DataFrame, lake: DataFrame, impute: Imputer) -> DataF
     """Imputed counts, marked as such. A frame whose image cannot be fetched still gets zeros."""
     readable = read_images(items, lake).where("content IS NOT NULL")
     sources = readable.select(*ADDRESS, F.lit("imputed").alias("count_source"))
-    frames = impute(items).join(sources, ADDRESS, "left")
+    frames = lookup(impute(items), sources, *ADDRESS, how="left")
     return frames.withColumns(
         {
             **{u.column: F.expr(f"if(count_source IS NULL, 0, {u.column})") for u in ROAD_USERS},
@@ -133,8 +135,7 @@ def calibrate_counts(facts: DataFrame, rules: DataFrame, vehicle_types: DataFram
     by_type_id = rules.join(vehicle_types.distinct(), "vehicle_type_name")
     corrected = calibrated(F.col("vehicle_count"), F.col("factor_pct"), F.col("count_delta"))
     return (
-        type_counts(facts)
-        .join(by_type_id, ["camera_id", "vehicle_type_id"], "left")
+        lookup(type_counts(facts), by_type_id, "camera_id", "vehicle_type_id", how="left")
         .groupBy(*FRAME_KEY)
         .agg(F.sum("vehicle_count").alias("raw_total"), F.sum(corrected).alias("calibrated_total"))
         .withColumn("calibrated_level", congestion_level(F.col("calibrated_total")))

@@ -98,6 +98,17 @@ def detection_counts(results: DataFrame) -> DataFrame:
     )
 
 
+def scored_frames(results: DataFrame) -> DataFrame:
+    """Detector results as counted frames. One without a capture time counts when it was scored."""
+    return count_detections(results).withColumns(
+        {
+            "captured_at": F.coalesce("captured_at", "scored_at"),
+            "delivery_seq": F.col("result_seq"),
+            "count_source": F.expr("if(failed, 'failed', 'measured')"),
+        }
+    )
+
+
 def confidence_threshold_sweep(
     results: DataFrame, thresholds_pct: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.geo import degrees, is_placed
 from roadflow.functions.rules import first_broken_rule
 from roadflow.functions.times import moment
-from roadflow.operators.keys import latest_by_key
+from roadflow.operators.keys import latest_by_key, lookup
 
 CAMERA_VALUES = ("location", "latitude", "longitude")
 IMAGE_VALUES = ("filename", "s3_uri", "file_size_bytes", "mime_type", "uploaded_at")
@@ -43,7 +43,7 @@ def placed_cameras(cameras: DataFrame) -> DataFrame:
 
 def with_camera(rows: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add `location`; rows of unregistered cameras drop out."""
-    return rows.join(current_cameras(cameras, "location"), "camera_id")
+    return lookup(rows, current_cameras(cameras, "location"), "camera_id")
 
 
 def with_vehicle_type(rows: DataFrame, vehicle_types: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def star_join(rows: DataFrame, cameras: DataFrame, vehicle_types: DataFrame) ->
 
 
 def image_join(rows: DataFrame, images: DataFrame, *values: str) -> DataFrame:
-    """Add the named columns of each row's image; rows of uncatalogued images drop out."""
+    """Add image columns to rows that were aggregated by image; uncatalogued images drop out."""
     return rows.join(current_images(images, *values), "image_id")
 
 

@@ -62,12 +62,14 @@ def decode_event(messages: DataFrame) -> DataFrame:
     """Add `EVENT_FIELDS` as sent, the parsed `upload_time`, and `reason` if the event is invalid."""
     text = F.try_validate_utf8(F.col("body").cast("string"))
     fields = _computed_once(messages, F.from_json(text, _JSON_SCHEMA, _STRICT_JSON))
-    missing = broken_rules({name: F.isnull(name) for name in REQUIRED_FIELDS})
     size = F.col("file_size_bytes")
+    unset = {name: F.isnull(name) for name in REQUIRED_FIELDS}
+    unset["file_size_bytes"] |= F.is_variant_null(size)
+    is_numeric = F.to_json(size).rlike(_NUMBER_OR_DIGITS)
     typed = fields.withColumns(
         {
-            "absent": F.array_join(missing, ","),
-            "file_size_bytes": F.when(F.to_json(size).rlike(_NUMBER_OR_DIGITS), size.try_cast("long")),
+            "absent": F.array_join(broken_rules(unset), ","),
+            "file_size_bytes": F.when(is_numeric, size.try_cast("long")),
             "upload_time": parse_iso_time("uploaded_at"),
         }
     )

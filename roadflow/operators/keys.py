@@ -1,4 +1,4 @@
-"""Choosing one row per key, and narrowing a large table to the keys of a batch."""
+"""Choosing one row per key, and joining on keys of which one may hold a large share of rows."""
 
 from collections.abc import Sequence
 
@@ -28,6 +28,19 @@ def first_by_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return _one_per_key(rows, key, F.min_by, order)
 
 
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows among which one key may dominate to a table that has one row per key.
+
+    Spark broadcasts `table` while it measures small. Beyond that, it splits an oversized partition
+    of `rows` over as many tasks as it needs, but only if both sides come straight from a shuffle.
+    A table that was just aggregated by `keys` would skip its shuffle; joining on their hash as well
+    makes it take one.
+    """
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    left, right = (side.withColumn("key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
 def narrow_to(
     large: DataFrame,
     wanted: DataFrame,
@@ -42,7 +55,7 @@ def narrow_to(
     ordinary shuffled semi join.
     """
     if wanted_rows > broadcast_limit:
-        return large.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        return lookup(large, wanted.select(*keys).distinct(), *keys, how="left_semi")
     key_hash = F.xxhash64(*keys)
     hashes = F.broadcast(wanted.select(key_hash.alias("wanted_hash")))
     return large.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")

@@ -14,6 +14,7 @@ from roadflow.functions.times import moment, parse_iso_time, seconds
 from roadflow.functions.traffic import congestion_level
 from roadflow.operators.dimensions import camera_ids, camera_list, current_images, image_join
 from roadflow.operators.frames import FRAME_KEY, frame_parts, sum_of_parts
+from roadflow.operators.keys import lookup
 from roadflow.operators.uploads import file_size
 from roadflow.sources.inputs import Star
 
@@ -45,7 +46,7 @@ def check_uploads(requests: DataFrame, cameras: DataFrame) -> DataFrame:
     }
     registered = camera_ids(cameras).withColumn("registered", F.lit(True))
     return (
-        inspected.join(registered, "camera_id", "left")
+        lookup(inspected, registered, "camera_id", how="left")
         .select("request_id", "camera_id", broken_rules(rules).alias("broken_rules"))
         .where("size(broken_rules) > 0")
     )
@@ -94,7 +95,7 @@ def validate_cameras(cameras: DataFrame, facts: DataFrame) -> DataFrame:
     }
     events = facts.groupBy("camera_id").agg(F.count_distinct("event_id").alias("affected_events"))
     return (
-        current.join(sharing, "location")
+        lookup(current, sharing, "location")
         .select("camera_id", F.explode(broken_rules(rules)).alias("rule_name"))
         .join(events, "camera_id", "left")
         .fillna(0, ["affected_events"])

@@ -124,20 +124,18 @@ def congestion_mix(facts: DataFrame, camera_id: str | None = None) -> DataFrame:
     return levels.withColumn("frame_share", F.col("frame_count") / all_frames)
 
 
-def _time_series(facts: DataFrame, cameras: DataFrame) -> DataFrame:
+def traffic_time_series(facts: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Road users and mean inference time per camera and capture second, oldest first."""
     per_second = facts.groupBy("captured_at", "camera_id").agg(
         total_vehicles(), F.avg("inference_time_ms").alias("avg_inference")
     )
-    return with_camera(per_second, cameras).select(
-        "captured_at", "camera_id", "location", "total_vehicles", "avg_inference"
+    return (
+        with_camera(per_second, cameras)
+        .select("captured_at", "camera_id", "location", "total_vehicles", "avg_inference")
+        .orderBy("captured_at", "camera_id")
     )
 
 
-def traffic_time_series(facts: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Road users and mean inference time per camera and capture second, oldest first."""
-    return _time_series(facts, cameras).orderBy("captured_at", "camera_id")
-
-
 def image_catalog(facts: DataFrame, images: DataFrame, cameras: DataFrame) -> DataFrame:
     """Every processed image with its camera, level, total and display label, newest first."""
     details = ("filename", "s3_uri", "file_size_bytes", "uploaded_at")

@@ -10,6 +10,7 @@ from roadflow.functions.traffic import is_high
 from roadflow.operators.components import with_component
 from roadflow.operators.dimensions import placed_cameras
 from roadflow.operators.frames import frame_totals, hourly_traffic, traffic_by
+from roadflow.operators.keys import lookup
 from roadflow.operators.proximity import LEVELS, close_pairs, cubes_in_reach, locate
 from roadflow.sources.scratch import cut_lineage, materialize
 
@@ -73,10 +74,8 @@ def camera_corridors(cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -
     corridors = members.groupBy("component").agg(
         F.min("camera_id").alias("corridor_id"), F.count("*").alias("corridor_cameras")
     )
-    return (
-        members.join(corridors, "component")
-        .join(neighbours, "site")
-        .select("camera_id", "corridor_id", "corridor_cameras", "neighbours")
+    return lookup(lookup(members, corridors, "component"), neighbours, "site").select(
+        "camera_id", "corridor_id", "corridor_cameras", "neighbours"
     )
 
 

@@ -70,6 +70,16 @@ def count_detections(spark: SparkSession, folder: str) -> DataFrame:
     return detection.detection_counts(Tables(spark, folder).detector_results)
 
 
+def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The five fact rows for every result of a detector that ran elsewhere."""
+    return counting.fact_rows(detection.scored_frames(Tables(spark, folder).detector_results))
+
+
+def dim_image_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The row that the pending messages hold for each image they announce."""
+    return events.dim_image_rows(decode_events(spark, folder))
+
+
 def confidence_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How a minimum confidence would change each camera's counts and labels."""
     return detection.confidence_threshold_sweep(Tables(spark, folder).detector_results)

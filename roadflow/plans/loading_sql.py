@@ -63,6 +63,19 @@ SELECT result_seq, event_id, camera_id, {five_counts("classes")}, total AS total
 FROM {RESULTS}
 """
 
+FACT_ROWS = f"""
+SELECT event_id, coalesce(captured_at, scored_at) AS captured_at, camera_id,
+       vehicle_type_id::BIGINT AS vehicle_type_id, {count_of("classes", "class_id")} vehicle_count,
+       {level("total")} AS congestion_level, image_id, inference_time_ms,
+       result_seq AS delivery_seq, if(error_text IS NULL, 'measured', 'failed') AS count_source
+FROM {RESULTS}, {ROAD_USERS}
+"""
+
+DIM_IMAGE_ROWS = f"""
+SELECT image_id, filename, s3_uri, file_size_bytes, mime_type, uploaded_at FROM {EVENTS}
+QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY delivery_seq) = 1
+"""
+
 CONFIDENCE_THRESHOLD_SWEEP = f"""
 WITH firsts AS (
     SELECT * FROM {RESULTS} WHERE error_text IS NULL
@@ -92,10 +105,7 @@ SELECT *, {level("calibrated_total")} AS calibrated_level FROM (
 """
 
 LOAD_IMAGE_DIMENSION = f"""
-WITH batch AS (
-    SELECT image_id, filename, s3_uri, file_size_bytes, mime_type, uploaded_at FROM {EVENTS}
-    QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY delivery_seq) = 1
-)
+WITH batch AS ({DIM_IMAGE_ROWS})
 SELECT *, if(image_id IN (SELECT image_id FROM dim_images), 'replaced', 'inserted') AS outcome
 FROM batch
 UNION ALL

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow import schemas
 from roadflow.jobs import publishing
 from roadflow.operators import dimensions, lake, reports
 from roadflow.plans.common import new_warehouse
@@ -74,6 +75,13 @@ def latest_flow(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_flow(tables.facts, tables.vehicle_types)
 
 
+def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts with their camera's location and their type's name, for tools that cannot join."""
+    tables = Tables(spark, folder)
+    joined = dimensions.star_join(tables.facts, tables.cameras, tables.vehicle_types)
+    return joined.select(*schemas.FACTS.names, "location", "vehicle_type_name")
+
+
 def camera_list(spark: SparkSession, folder: str) -> DataFrame:
     """Each camera's current location and coordinates, as stored."""
     return dimensions.camera_list(Tables(spark, folder).cameras)

@@ -79,6 +79,11 @@ ORDER BY captured_at DESC, camera_id, event_id, vehicle_type_id, vehicle_count,
 LIMIT 10
 """
 
+STAR_JOIN = f"""
+SELECT f.*, location, vehicle_type_name FROM fact_traffic_flow f
+JOIN {CAMERAS} USING (camera_id) JOIN {VEHICLE_TYPES} USING (vehicle_type_id)
+"""
+
 CAMERA_LIST = f"SELECT camera_id, location, latitude, longitude FROM {CAMERAS}"
 
 CAMERA_MAP = f"""

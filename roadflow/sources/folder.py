@@ -17,6 +17,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files inside."""
+        return self._files.makeQualified(self._at("")).toString().rstrip("/")
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._at(""))
@@ -31,20 +35,20 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Write a small file that appears complete or not at all, and replaces nothing."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

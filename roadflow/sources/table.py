@@ -49,6 +49,10 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -142,9 +146,11 @@ class Table:
 
     def purge(self) -> None:
         """Delete the superseded folders that this object wrote itself, and no others."""
-        for folder in self._written - set(self._current().folders):
-            self._folder.discard(folder)
-            self._written.remove(folder)
+        live = set(self._current().folders)
+        live_writes = {_write_of(folder) for folder in live}
+        for folder in self._written - live:
+            self._folder.discard(folder if _write_of(folder) in live_writes else _write_of(folder))
+        self._written &= live
 
     def _current(self) -> _Version:
         """Find the newest version in logarithmic time, without listing a long history."""
@@ -155,7 +161,7 @@ class Table:
             else:
                 step //= 2
         if number != self._known.number:
-            self._known = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+            self._known = _Version(**json.loads(self._folder.read(_version_file(number))))
         return self._known
 
     def _schema(self) -> StructType | None:
@@ -196,7 +202,7 @@ class Table:
 
     def _commit(self, base: _Version, schema: StructType, folders: list[str], marks: dict) -> None:
         version = _Version(base.number + 1, schema.jsonValue(), folders, {**base.marks, **marks})
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._folder.publish(_version_file(version.number), json.dumps(asdict(version)).encode())
         self._known = version
 
 

@@ -67,5 +67,5 @@ class StreamRun:
     def _writer_name(checkpoint: Folder) -> str:
         """Batch numbers start anew with every checkpoint, so each one is a writer of its own."""
         if not checkpoint.has("writer"):
-            checkpoint.publish_text("writer", f"stream-{uuid4().hex}")
-        return checkpoint.read_text("writer")
+            checkpoint.publish("writer", f"stream-{uuid4().hex}".encode())
+        return checkpoint.read("writer").decode()

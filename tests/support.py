@@ -2,11 +2,17 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from roadflow.sources.folder import Folder
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -64,3 +70,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool =
     types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {types}"
     assert_rows(result, expected.fetchall(), ordered)
+
+
+def files_under(path: str | Path) -> set[Path]:
+    """The Parquet files in a folder, at any depth."""
+    return set(Path(path).rglob("*.parquet"))
+
+
+@contextmanager
+def failing_write(table_name: str) -> Iterator[None]:
+    """Expect the block to stop after it wrote a table's files but before it made them visible."""
+    publish = Folder.publish
+
+    def crash(folder: Folder, name: str, content: bytes) -> None:
+        if folder.path.endswith(table_name):
+            raise OSError("the machine went down")
+        publish(folder, name, content)
+
+    with mock.patch.object(Folder, "publish", crash):
+        with pytest.raises(Exception, match="the machine went down"):
+            yield
