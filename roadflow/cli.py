@@ -209,6 +209,14 @@ def compact_images(spark, args):
     maintenance.compact_image_dimension(images.read(), images)
 
 
+@_command("warehouse")
+def compact_files(spark, args):
+    """Merge the small files that frequent loads leave in the facts and the image dimension."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    for table in (warehouse.facts, warehouse.images, warehouse.dead_letters, warehouse.deliveries):
+        table.compact()
+
+
 @_command("warehouse")
 def dedupe_facts(spark, args):
     """Remove the fact rows that repeated loads left behind."""

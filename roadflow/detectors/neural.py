@@ -16,6 +16,17 @@ Locator = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 _PADDING_GREY = 114
 
 
+def _letterboxed(pixels: np.ndarray, side: int) -> tuple[np.ndarray, float]:
+    """The model's input, with the picture in its top left corner, and the pixels per input unit."""
+    height, width = pixels.shape[:2]
+    scale = max(height, width) / side
+    nearest = (np.arange(side) * scale).astype(int)
+    resized = pixels[nearest[nearest < height]][:, nearest[nearest < width]]
+    square = np.full((1, 3, side, side), _PADDING_GREY, np.float32)
+    square[0, :, : resized.shape[0], : resized.shape[1]] = resized.transpose(2, 0, 1)
+    return square / 255, scale
+
+
 def _unsuppressed(classes: np.ndarray, corners: np.ndarray, max_overlap: float) -> list[int]:
     """Of boxes in falling order of confidence, those that no kept box of their class overlaps."""
     areas = (corners[:, 2:] - corners[:, :2]).prod(axis=1)
@@ -58,16 +69,14 @@ class NeuralModel:
         side = entry.shape[-1] if isinstance(entry.shape[-1], int) else self.default_side
 
         def locate(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scale = max(pixels.shape[:2]) / side
-            rows, columns = (np.arange(0, n, scale)[:side].astype(int).clip(0, n - 1) for n in pixels.shape[:2])
-            square = np.full((1, 3, side, side), _PADDING_GREY, np.float32)
-            square[0, :, : len(rows), : len(columns)] = pixels[rows][:, columns].transpose(2, 0, 1)
-            boxes = session.run(None, {entry.name: square / 255})[0][0].T
+            square, scale = _letterboxed(pixels, side)
+            boxes = session.run(None, {entry.name: square})[0][0].T
             confidence = boxes[:, 4:].max(axis=1)
             best_first = np.argsort(-confidence, kind="stable")
             boxes = boxes[best_first[confidence[best_first] >= self.min_confidence]]
             centre, half = boxes[:, :2], boxes[:, 2:4] / 2
-            classes, corners = boxes[:, 4:].argmax(axis=1), np.hstack([centre - half, centre + half])
+            corners = np.hstack([centre - half, centre + half])
+            classes = boxes[:, 4:].argmax(axis=1)
             kept = _unsuppressed(classes, corners, self.max_overlap)
             return classes[kept], corners[kept] * scale
 

@@ -44,7 +44,7 @@ def encode_like(pixels: np.ndarray, original: bytes) -> bytes:
 
 
 def pixelated(pixels: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """A copy in which each region (left, top, right, bottom) is a few tiles of their mean colour."""
+    """A copy in which each region (left, top, right, bottom) is a few tiles of flat colour."""
     result = pixels.copy()
     outer = np.hstack([np.floor(regions[:, :2]), np.ceil(regions[:, 2:])]).clip(0).astype(int)
     for left, top, right, bottom in outer.tolist():

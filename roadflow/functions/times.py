@@ -64,11 +64,6 @@ def iso_text(time: Column | str) -> Column:
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
-def whole_second(time: Column | str) -> Column:
-    """The time without its fraction."""
-    return second_text(time).cast("timestamp_ntz")
-
-
 def date_of(time: Column | str) -> Column:
     """The time's calendar date."""
     return _column(time).cast("date")

@@ -19,7 +19,8 @@ def image_archive(spark: SparkSession, path: str) -> Table:
 def archive_blurred(
     lake: DataFrame, archive: Table, make_locator: Callable[[], Locator], tasks: int | None = None
 ) -> None:
-    """Blur and archive the lake's objects that the archive lacks. The lake itself is not changed."""
-    pending = materialize(lake.select(*ADDRESS).join(archive.read(), ADDRESS, "left_anti"), "pending")
+    """Blur and archive the lake's objects that the archive lacks. The lake is not changed."""
+    unarchived = lake.select(*ADDRESS).join(archive.read(), ADDRESS, "left_anti")
+    pending = materialize(unarchived, "unarchived")
     if not pending.isEmpty():
         archive.append(blur_regions(read_images(pending, lake, tasks), make_locator))

@@ -20,7 +20,9 @@ from roadflow.streaming.run import cached
 _REPLAY = "replay-"
 
 
-def quarantine_messages(messages: DataFrame, dead_letters: Table, batch: Batch | None = None) -> None:
+def quarantine_messages(
+    messages: DataFrame, dead_letters: Table, batch: Batch | None = None
+) -> None:
     """Keep each invalid message with its reason and its original bytes."""
     dead_letters.append(reject_malformed(decode_event(messages))[1], batch)
 

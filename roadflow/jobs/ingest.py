@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.domain import DEFAULT_BUCKET
+from roadflow.operators.keys import spread
 from roadflow.operators.uploads import (
     FAILED,
     PARTIAL_SUCCESS,
@@ -38,7 +39,7 @@ def ingest_batch(
     The receipts tell how far the batch got, also if a step raises. A retry skips the finished
     steps, assigns the same ids, and writes receipts that replace the earlier ones.
     """
-    uploads = describe_uploads(requests, bucket)
+    uploads = describe_uploads(spread(requests, "request_id"), bucket)
     with cached(uploads.drop("image_data")) as events:
         if events.isEmpty():
             return

@@ -83,7 +83,7 @@ class QueueLoad:
             return
         with cached(decode_event(messages)) as decoded:
             received, invalid = decoded.agg(F.count("*"), F.count("reason")).first()
-            log.info("batch %d has %d messages, %d of them invalid", batch.number, received, invalid)
+            log.info("batch %d: %d messages, %d invalid", batch.number, received, invalid)
             events, rejected = reject_malformed(decoded)
             if invalid:
                 self.warehouse.dead_letters.append(rejected, batch)

@@ -83,7 +83,9 @@ def update_hourly_rollup(
         rollup.replace(combine_hourly_rollups(before.unionByName(gains)), batch, touched)
 
     def figures(rows: DataFrame, when: str) -> DataFrame:
-        return rows.selectExpr(*HOURLY_KEY, f"frames frames_{when}", f"total_vehicles vehicles_{when}")
+        return rows.selectExpr(
+            *HOURLY_KEY, f"frames AS frames_{when}", f"total_vehicles AS vehicles_{when}"
+        )
 
     return (
         gains.select(*HOURLY_KEY)

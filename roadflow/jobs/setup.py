@@ -25,7 +25,8 @@ def seed_vehicle_types(warehouse: Warehouse) -> None:
 
 def seed_cameras(warehouse: Warehouse, cameras: DataFrame, load_time: datetime) -> None:
     """Load the current row of each of the first cameras, once, stamped with the load time."""
-    warehouse.cameras.upsert(camera_list(cameras).withColumn("created_at", moment(load_time)), _SEED)
+    stamped = camera_list(cameras).withColumn("created_at", moment(load_time))
+    warehouse.cameras.upsert(stamped, _SEED)
 
 
 def create_warehouse(warehouse: Warehouse, cameras: DataFrame, load_time: datetime) -> None:

@@ -35,7 +35,7 @@ def validate_uploads(warehouse: Warehouse, requests: DataFrame, cameras: DataFra
 def validate_facts(
     warehouse: Warehouse, facts: DataFrame, vehicle_types: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Sort fact rows into `checked_facts` by their frame; returns one row per frame and broken rule.
+    """Sort fact rows into `checked_facts` by frame; returns one row per frame and broken rule.
 
     `failing_frames_per_rule` gets the totals.
     """

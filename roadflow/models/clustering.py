@@ -123,7 +123,8 @@ def cluster_camera_profiles(facts: DataFrame, max_passes: int = 100) -> Clusteri
     """Group the cameras that were seen in every block of the day into `CLUSTERS` clusters."""
     profiles = cut_lineage(camera_profiles(facts))
     if seeds := _seeds(profiles):
-        cluster, centres = _lloyd(profiles, [_nearest(seeds), _rush_hour_split(profiles)], max_passes)
+        starts = [_nearest(seeds), _rush_hour_split(profiles)]
+        cluster, centres = _lloyd(profiles, starts, max_passes)
     else:
         cluster, centres = F.lit(0), [[0.0] * len(BLOCKS)]
     assigned = profiles.withColumn("cluster_id", cluster)

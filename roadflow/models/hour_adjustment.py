@@ -1,9 +1,9 @@
 """Camera volumes corrected for the hours that each camera happened to see.
 
 The model is `total = level(camera) * factor(hour)`, fitted so that it reproduces the summed totals
-of every camera and of every hour: the maximum of a Poisson likelihood. Given the factors, each level
-has a closed form, which leaves 24 unknowns for any number of cameras. Newton's method finds them in
-a few passes, also where cameras barely overlap in time and alternate scaling would take thousands.
+of every camera and of every hour: the maximum of a Poisson likelihood. Given the factors, each
+level has a closed form, which leaves 24 unknowns for any number of cameras. Newton's method finds
+them in a few passes, also where cameras barely overlap in time and alternate scaling would crawl.
 """
 
 import logging
@@ -71,7 +71,8 @@ def _hour_factors(cameras: DataFrame, tolerance: float, max_passes: int) -> np.n
     for _ in range(max_passes):
         if (np.abs(fit.gradient) <= tolerance * hour_totals).all():
             break
-        inverse = np.linalg.pinv(fit.curvature * np.outer(scale, scale), rcond=1e-13, hermitian=True)
+        # The factors' common scale is free, so the curvature has only a pseudo-inverse.
+        inverse = np.linalg.pinv(fit.curvature * np.outer(scale, scale), 1e-13, hermitian=True)
         step = scale * (inverse @ (scale * fit.gradient))
         trial_factors = factors * np.exp(step * damping / max(1.0, np.abs(step).max() / MAX_STEP))
         trial = _evaluate(cameras, hour_totals, trial_factors)
@@ -84,7 +85,9 @@ def _hour_factors(cameras: DataFrame, tolerance: float, max_passes: int) -> np.n
     return factors / factors[hour_frames > 0].mean()
 
 
-def hour_adjusted_volume(facts: DataFrame, tolerance: float = 1e-11, max_passes: int = 60) -> DataFrame:
+def hour_adjusted_volume(
+    facts: DataFrame, tolerance: float = 1e-11, max_passes: int = 60
+) -> DataFrame:
     """Each camera's mean total, raw and as it would be had it watched all hours alike."""
     frames = frame_totals(facts).withColumn("total", F.greatest("total", F.lit(0)))
 

@@ -91,7 +91,7 @@ def fit_slots(observed: DataFrame, *series: str) -> DataFrame:
         )
         .selectExpr(
             *[name for name in observed.columns if name != "counted"],
-            f"(counted + {SLOT_PRIOR}D * level * day_effect) / (frames + {SLOT_PRIOR}D) AS expected",
+            f"(counted + {SLOT_PRIOR}D * level * day_effect) / (frames + {SLOT_PRIOR}D) expected",
         )
     )
 

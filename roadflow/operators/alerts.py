@@ -87,7 +87,7 @@ def frame_lags(facts: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def late_frames(facts: DataFrame, images: DataFrame, late_after: int = HOUR_SECONDS) -> DataFrame:
-    """The frames that arrived late. They are stored at their capture time, and so change the past."""
+    """The frames that arrived late. Being stored at their capture time, they change the past."""
     return frame_lags(facts, images).where(F.col("lag_seconds") > late_after)
 
 

@@ -25,7 +25,7 @@ LINKS_PER_TASK = 250_000
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """For every node in a task, the lowest-ranked node that the task's own links connect it to."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
         if not parts:
             return
@@ -44,7 +44,7 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
     ranked = links.selectExpr("*", *[f"xxhash64({end}, {seed}) AS rank_{end}" for end in "ab"])
-    return ranked.mapInPandas(contract, "node string, root string, rank long")
+    return ranked.mapInPandas(find_roots, "node string, root string, rank long")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

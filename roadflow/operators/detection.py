@@ -35,8 +35,10 @@ def detect_objects(objects: DataFrame, make_detector: DetectorFactory) -> DataFr
             if content is None:
                 return None, "unreadable"
             try:
-                found = detector(content)
-                return (None, "undecodable") if found is None else (list(array("i", iter(found))), None)
+                if (found := detector(content)) is None:
+                    return None, "undecodable"
+                # The typed array rejects anything but class ids here, where only this image fails.
+                return array("i", iter(found)).tolist(), None
             except Exception:
                 logging.getLogger("roadflow").exception("the detector failed on an image")
                 return None, "detector_error"
@@ -132,6 +134,7 @@ def confidence_threshold_sweep(
         )
     )
     kept, total = F.col("kept"), F.col("total")
+    relabelled = congestion_level(kept) != congestion_level(total)
     return (
         first_by_key(totals, "event_id", "result_seq")
         .select("camera_id", "total", F.inline("sweep"))
@@ -140,6 +143,6 @@ def confidence_threshold_sweep(
             F.count("*").alias("frames"),
             F.sum(kept).alias("kept_vehicles"),
             F.sum(total - kept).alias("dropped_vehicles"),
-            F.count_if(congestion_level(kept) != congestion_level(total)).alias("relabelled_frames"),
+            F.count_if(relabelled).alias("relabelled_frames"),
         )
     )

@@ -11,7 +11,7 @@ from roadflow.functions.names import default_filename, object_uri, parse_object_
 from roadflow.functions.rules import broken_rules, first_broken_rule
 from roadflow.functions.times import capture_hour, iso_text, parse_capture_time, parse_iso_time
 from roadflow.operators.dimensions import IMAGE_VALUES
-from roadflow.operators.keys import first_by_key
+from roadflow.operators.keys import first_by_key, spread
 from roadflow.operators.lake import ADDRESS, object_sizes, read_images
 
 # The keys of an event, in the order in which they are written.
@@ -59,28 +59,27 @@ def _computed_once(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def decode_event(messages: DataFrame) -> DataFrame:
-    """Add `EVENT_FIELDS` as sent, the parsed `upload_time`, and `reason` if the event is invalid."""
-    text = F.try_validate_utf8(F.col("body").cast("string"))
-    fields = _computed_once(messages, F.from_json(text, _JSON_SCHEMA, _STRICT_JSON))
-    size = F.col("file_size_bytes")
+    """Add `EVENT_FIELDS` as sent, the parsed `upload_time`, and a `reason` if they are invalid."""
+    text = "try_validate_utf8(string(body))"
+    parsed = F.from_json(F.expr(text), _JSON_SCHEMA, _STRICT_JSON)
     unset = {name: F.isnull(name) for name in REQUIRED_FIELDS}
-    unset["file_size_bytes"] |= F.is_variant_null(size)
-    is_numeric = F.to_json(size).rlike(_NUMBER_OR_DIGITS)
-    typed = fields.withColumns(
+    unset["file_size_bytes"] |= F.is_variant_null("file_size_bytes")
+    is_numeric = F.to_json("file_size_bytes").rlike(_NUMBER_OR_DIGITS)
+    typed = _computed_once(spread(messages, "delivery_seq"), parsed).withColumns(
         {
             "absent": F.array_join(broken_rules(unset), ","),
-            "file_size_bytes": F.when(is_numeric, size.try_cast("long")),
+            "file_size_bytes": F.when(is_numeric, F.expr("try_cast(file_size_bytes AS bigint)")),
             "upload_time": parse_iso_time("uploaded_at"),
         }
     )
     # A body of white space alone parses to nothing, and without complaint.
-    is_blank = F.isnull("event_id") & ~text.contains("{")
+    is_blank = f"event_id IS NULL AND NOT contains({text}, '{{')"
     reasons = {
         "empty": F.expr("coalesce(octet_length(body), 0) = 0"),
-        "not_utf8": F.isnull(text),
-        "not_object": F.isnotnull("_unparsed") | is_blank,
-        "missing_field": F.col("absent") != "",
-        "bad_size": F.isnull(size),
+        "not_utf8": F.expr(f"event_id IS NULL AND {text} IS NULL"),
+        "not_object": F.expr(f"_unparsed IS NOT NULL OR ({is_blank})"),
+        "missing_field": F.expr("absent != ''"),
+        "bad_size": F.isnull("file_size_bytes"),
         "bad_upload_time": F.isnull("upload_time"),
     }
     judged = _computed_once(typed, F.struct(first_broken_rule(reasons).alias("reason")))
@@ -127,7 +126,8 @@ def dedupe_images(items: DataFrame) -> DataFrame:
 
 def dim_image_rows(items: DataFrame) -> DataFrame:
     """The rows that a batch of work items adds to the image dimension."""
-    return dedupe_images(items.select("image_id", *IMAGE_VALUES, "delivery_seq")).drop("delivery_seq")
+    announced = items.select("image_id", *IMAGE_VALUES, "delivery_seq")
+    return dedupe_images(announced).drop("delivery_seq")
 
 
 def repair_events(rejected: DataFrame, lake: DataFrame) -> DataFrame:
@@ -150,4 +150,4 @@ def repair_events(rejected: DataFrame, lake: DataFrame) -> DataFrame:
         }
     )
     complete = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
-    return mended.selectExpr("delivery_seq", "enqueued_at", *EVENT_FIELDS, f"{complete} AS repaired")
+    return mended.selectExpr("delivery_seq", "enqueued_at", *EVENT_FIELDS, f"{complete} repaired")

@@ -1,4 +1,4 @@
-"""Choosing one row per key, and joining on keys of which one may hold a large share of rows."""
+"""Working by key: choosing one row per key, spreading rows, and joins that survive a hot key."""
 
 from collections.abc import Sequence
 
@@ -28,6 +28,18 @@ def first_by_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return _one_per_key(rows, key, F.min_by, order)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a small input by a unique `key` ahead of costly work on each row.
+
+    A micro-batch is often a single file, which one task would process alone. An input that already
+    has a split for every core is left as it is, so nothing large is ever shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.hint("rebalance", key)
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows among which one key may dominate to a table that has one row per key.
 

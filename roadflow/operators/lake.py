@@ -41,8 +41,8 @@ def object_sizes(lake: DataFrame, name: str) -> DataFrame:
 
 def image_by_uri(lake: DataFrame, uri: str) -> DataFrame:
     """The one object that a URI names, or no row. The lookup is a filter on the scan."""
-    address = parse_object_uri(F.lit(uri))
-    return lake.where((F.col("bucket") == address["bucket"]) & (F.col("s3_key") == address["s3_key"]))
+    bucket, key = parse_object_uri(F.lit(uri)).values()
+    return lake.where((F.col("bucket") == bucket) & (F.col("s3_key") == key))
 
 
 def fetch_images_by_uri(images: DataFrame, lake: DataFrame) -> DataFrame:
@@ -132,6 +132,7 @@ def reconcile_lake(lake: DataFrame, events: DataFrame, images: DataFrame) -> Dat
     }
     return (
         addresses.join(catalog, object_uri("bucket", "s3_key") == F.col("s3_uri"), "left")
-        .select(*ADDRESS, first_broken_rule(issues).alias("issue"), "declared_bytes", "stored_bytes")
+        .withColumn("issue", first_broken_rule(issues))
         .where("issue IS NOT NULL")
+        .select(*ADDRESS, "issue", "declared_bytes", "stored_bytes")
     )

@@ -46,7 +46,7 @@ def _length(component: str) -> Column:
     return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+def _fanned_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are few but fan out widely. A fixed count keeps Spark from merging tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
@@ -74,7 +74,7 @@ def close_pairs(located: DataFrame, radius_m: float) -> DataFrame:
     )
     chord = _length("{axis} - other_{axis}")
     return (
-        _spread(seekers, "block", "share")
+        _fanned_out(seekers, "block", "share")
         .join(others, ["block", "share"])
         .where(F.expr("camera_a < camera_b") & (chord <= chord_length(radius_m)))
         .select("camera_a", "camera_b", surface_distance(chord).alias("distance_m"))
@@ -101,7 +101,7 @@ def cubes_in_reach(located: DataFrame, radius_m: float) -> DataFrame:
     covers = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})") <= reach
 
     seeker = ["site", "cell", *AXES]
-    sites = _spread(located.select(*seeker).distinct(), "site")
+    sites = _fanned_out(located.select(*seeker).distinct(), "site")
     to_open = sites.withColumn("parent", F.explode(_blocks_in_reach(radius_m)))
     found = []
     for _ in LEVELS[1:]:

@@ -12,7 +12,7 @@ from roadflow.functions.geo import at_origin, degrees, in_range
 from roadflow.functions.rules import broken_rules
 from roadflow.functions.times import moment, parse_iso_time, seconds
 from roadflow.functions.traffic import congestion_level
-from roadflow.operators.dimensions import camera_ids, camera_list, current_images, image_join
+from roadflow.operators.dimensions import camera_ids, camera_list, current_images
 from roadflow.operators.frames import FRAME_KEY, frame_parts, sum_of_parts
 from roadflow.operators.keys import lookup
 from roadflow.operators.uploads import file_size
@@ -179,6 +179,9 @@ def review_sample(
     drawn = members.withColumn("place", F.row_number().over(lottery))
     sample = drawn.where(F.col("place") <= per_stratum).join(sizes, stratum)
     weight = F.col("stratum_images") / F.least("stratum_images", F.lit(per_stratum))
-    return image_join(sample, images, "s3_uri").select(
-        *stratum, "image_id", "s3_uri", "stratum_images", weight.alias("sample_weight")
+    return (
+        sample.join(images, "image_id")
+        .groupBy(*stratum, "image_id", "stratum_images")
+        .agg(F.max_by("s3_uri", "load_seq").alias("s3_uri"))
+        .select(*stratum, "image_id", "s3_uri", "stratum_images", weight.alias("sample_weight"))
     )

@@ -46,7 +46,7 @@ def nearest_rank_percentiles(
 
 
 def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each group's median to a `histogram` of values that repeat a lot, such as frame totals."""
+    """Add each group's median to a `histogram` of much-repeated values, such as totals."""
     group = Window.partitionBy(*keys)
     ranked = counts.withColumns(
         {"reached": _up_to(keys, value), "size": F.sum("weight").over(group)}

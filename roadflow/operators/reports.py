@@ -50,7 +50,8 @@ def avg_inference() -> Column:
 
 def kpis(facts: DataFrame, images: DataFrame, cameras: DataFrame) -> DataFrame:
     """The dashboard's four headline figures, in one row."""
-    parts = [camera_count(cameras), total_images(images), facts.agg(total_vehicles(), avg_inference())]
+    traffic = facts.agg(total_vehicles(), avg_inference())
+    parts = [camera_count(cameras), total_images(images), traffic]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
@@ -160,7 +161,7 @@ def latest_flow(
     limit: int = 10,
     tie_break: tuple[str, ...] = ("event_id", "vehicle_type_id"),
 ) -> DataFrame:
-    """The newest fact rows with their type names. `tie_break` orders a camera's rows of a second."""
+    """The newest fact rows with their type names; `tie_break` follows time and camera."""
     measures = ("vehicle_count", "congestion_level", "inference_time_ms")
     return (
         with_vehicle_type(facts, vehicle_types)

@@ -1,6 +1,6 @@
 """Pre-aggregates that spare the dashboard a scan of the raw facts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,17 @@ _LEVEL_COUNTS = {f"{level.lower()}_frames": level for level in CONGESTION_LEVELS
 SKETCH_PRECISION = 14
 
 
-def _at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
+def _at_grains(rows: DataFrame, grains: Mapping[str, tuple], *measures: Column) -> DataFrame:
     """Aggregate at several named grains, the finest first. No input gives no rows."""
     columns = list(next(iter(grains.values())))
+
+    def grouping_id(grain: tuple) -> int:
+        return int("".join("0" if column in grain else "1" for column in columns), 2)
+
     sets = [list(grain) for grain in grains.values()]
-    grouped = rows.groupingSets(sets, *columns).agg(F.grouping_id().alias("grain"), *measures)
-    cases = " ".join(
-        f"WHEN {sum(1 << bit for bit, c in enumerate(reversed(columns)) if c not in grain)} THEN '{name}'"
-        for name, grain in grains.items()
-    )
-    rest = [name for name in grouped.columns if name != "grain"]
-    return grouped.selectExpr(f"CASE grain {cases} END AS grain", *rest)
+    grouped = rows.groupingSets(sets, *columns).agg(*measures, F.grouping_id().alias("grain"))
+    names = " ".join(f"WHEN {grouping_id(grain)} THEN '{name}'" for name, grain in grains.items())
+    return grouped.selectExpr(f"CASE grain {names} END AS grain", *grouped.columns[:-1])
 
 
 def hourly_camera_rollup(frames: DataFrame) -> DataFrame:

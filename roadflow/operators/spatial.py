@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.domain import NEIGHBOUR_RADIUS_M
 from roadflow.functions.geo import degrees
-from roadflow.functions.times import HOUR_SECONDS, epoch_seconds
+from roadflow.functions.times import HOUR_SECONDS, date_of, epoch_seconds
 from roadflow.functions.traffic import is_high
 from roadflow.operators.components import with_component
 from roadflow.operators.dimensions import placed_cameras
@@ -37,17 +37,28 @@ def traffic_grid(facts: DataFrame, cameras: DataFrame, cells_per_degree: int = 1
 def neighbour_correlation(
     facts: DataFrame, cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, min_hours: int = 3
 ) -> DataFrame:
-    """For each pair of neighbours, Pearson's correlation of their mean totals over shared hours."""
+    """For each pair of neighbours, Pearson's correlation of their mean totals over shared hours.
+
+    The series travel as one row per day and are unpacked only after the joins, straight into the
+    partial aggregate.
+    """
     pair = ["camera_a", "camera_b"]
     located = locate(placed_cameras(cameras), radius_m)
     pairs = materialize(close_pairs(located, radius_m), "neighbours")
-    series = hourly_traffic(facts).select("camera_id", "hour_start", "avg_total")
+    by_hour = ", ".join(f"max(if(hour = {hour}, avg_total, NULL))" for hour in range(24))
+    days = (
+        traffic_by(frame_totals(facts), day=date_of("captured_at"), hour=F.hour("captured_at"))
+        .groupBy("camera_id", "day")
+        .agg(F.expr(f"array({by_hour}) AS means"))
+    )
     defined = F.expr(f"count(*) >= {min_hours:d} AND min(a) < max(a) AND min(b) < max(b)")
     # The built-in `corr` raises on a constant series in ANSI mode.
     pearson = F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
     shared = (
-        pairs.join(series.toDF("camera_a", "hour_start", "a"), "camera_a")
-        .join(series.toDF("camera_b", "hour_start", "b"), ["camera_b", "hour_start"])
+        pairs.join(days.toDF("camera_a", "day", "a"), "camera_a")
+        .join(days.toDF("camera_b", "day", "b"), ["camera_b", "day"])
+        .selectExpr(*pair, "inline(arrays_zip(a, b))")
+        .dropna()
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_hours"), F.when(defined, pearson).alias("correlation"))
     )

@@ -96,6 +96,7 @@ def most_congested_cameras(
     facts: DataFrame, cameras: DataFrame, places: int = 10, min_frames: int = 3
 ) -> DataFrame:
     """Each day's registered cameras with the largest share of highly congested frames."""
+    figures = ("frames", "high_frames", "high_share")
     ranking = Window.partitionBy("capture_date").orderBy(
         F.desc("high_share"), F.desc("high_frames"), "camera_id"
     )
@@ -103,9 +104,7 @@ def most_congested_cameras(
         with_camera(_daily_traffic(facts).where(F.col("frames") >= min_frames), cameras)
         .withColumn("day_rank", F.row_number().over(ranking))
         .where(F.col("day_rank") <= places)
-        .select(
-            "capture_date", "day_rank", "camera_id", "location", "frames", "high_frames", "high_share"
-        )
+        .select("capture_date", "day_rank", "camera_id", "location", *figures)
     )
 
 
@@ -134,9 +133,8 @@ def rolling_traffic_average(facts: DataFrame, span: int = HOUR_SECONDS) -> DataF
         _by_date_reached(_per_second(frame_totals(facts)), span)
         .withColumns({"window_frames": trailing("frames"), "window_total": trailing("vehicles")})
         .where("clock >= 0")
-        .selectExpr(
-            "camera_id", "captured_at", "window_frames", "window_total / window_frames AS rolling_avg"
-        )
+        .withColumn("rolling_avg", F.expr("window_total / window_frames"))
+        .select("camera_id", "captured_at", "window_frames", "rolling_avg")
     )
 
 

@@ -18,7 +18,18 @@ from roadflow.plans import (
     trends,
 )
 
-MODULES = (ingestion, loading, reports, maintenance, quality, alerts, trends, spatial, streams, models)
+MODULES = (
+    ingestion,
+    loading,
+    reports,
+    maintenance,
+    quality,
+    alerts,
+    trends,
+    spatial,
+    streams,
+    models,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

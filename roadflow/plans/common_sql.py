@@ -81,13 +81,14 @@ def five_counts(classes: str) -> str:
 def uri_part(uri: str, part: int) -> str:
     """The bucket (1) or key (2) of an object URI; null for any other text."""
     pattern = "'(?s)^s3://([^/]*)/(.*)'"
-    return f"CASE WHEN regexp_matches({uri}, {pattern}) THEN regexp_extract({uri}, {pattern}, {part}) END"
+    return f"if(regexp_matches({uri}, {pattern}), regexp_extract({uri}, {pattern}, {part}), NULL)"
 
 
 SCORED_LAKE = f"(SELECT *, {image_classes('content')} AS classes FROM lake_objects)"
 
 RESULTS = f"""(
-    SELECT * REPLACE (coalesce(camera_id, 'CAM-UNKNOWN') AS camera_id), {count_of("classes")} AS total
+    SELECT * REPLACE (coalesce(camera_id, 'CAM-UNKNOWN') AS camera_id),
+           {count_of("classes")} AS total
     FROM (
         SELECT *, CASE WHEN error_text IS NULL THEN [b.class_id FOR b IN boxes] END AS classes
         FROM detector_results
@@ -96,6 +97,8 @@ RESULTS = f"""(
 
 _REQUIRED = "event_id image_id filename s3_uri bucket s3_key file_size_bytes mime_type uploaded_at"
 _FIELDS = f"{_REQUIRED} source camera_id capture_timestamp"
+_FIELD_TEXTS = ", ".join(f"document ->> '{name}' AS {name}" for name in _FIELDS.split())
+_ABSENT_NAMES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _REQUIRED.split())
 
 MESSAGES = rf"""(
     WITH texts AS (SELECT *, try(decode(body)) AS text FROM queue_messages),
@@ -103,14 +106,12 @@ MESSAGES = rf"""(
         SELECT *, CASE WHEN json_valid(text) THEN text ELSE 'null' END::JSON AS document FROM texts
     ),
     fields AS (
-        SELECT *, {", ".join(f"document ->> '{name}' AS {name}" for name in _FIELDS.split())},
-               json_type(document, '$.file_size_bytes') AS size_type
+        SELECT *, {_FIELD_TEXTS}, json_type(document, '$.file_size_bytes') AS size_type
         FROM documents
     ),
     typed AS (
         SELECT *, {iso_time("uploaded_at")} AS upload_time,
-               concat_ws(',', {", ".join(f"if({n} IS NULL, '{n}', NULL)" for n in _REQUIRED.split())})
-                   AS absent,
+               concat_ws(',', {_ABSENT_NAMES}) AS absent,
                CASE WHEN size_type = 'DOUBLE'
                     THEN try_cast(trunc(try_cast(file_size_bytes AS DOUBLE)) AS BIGINT)
                     WHEN size_type LIKE '%BIGINT' OR regexp_full_match(file_size_bytes, '\d+')

@@ -26,7 +26,8 @@ from roadflow.streaming.replay import replay
 
 def _queue_load(tables: Tables, count: counting.Counter | None = None, **options) -> load.QueueLoad:
     count = count or counting.counts_with_fallback(stand_in_detector)
-    return load.QueueLoad(new_warehouse(tables.spark), lambda: tables.lake_objects, count, **options)
+    warehouse = new_warehouse(tables.spark)
+    return load.QueueLoad(warehouse, lambda: tables.lake_objects, count, **options)
 
 
 def _drain(job: load.QueueLoad, tables: Tables) -> DataFrame:
@@ -146,7 +147,9 @@ def resume_queue_load(
     )
 
 
-def merge_new_events(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def merge_new_events(
+    spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Load only the queue's new events into a copy of the facts, and tell what each message did."""
     tables = Tables(spark, folder)
     job = _queue_load(tables, once_per_event=True, load_time=load_time)

@@ -127,7 +127,8 @@ FROM {_SCORED_EVENTS} GROUP BY ALL
 """
 
 MERGE_NEW_EVENTS = f"""
-SELECT delivery_seq, event_id, outcome, if(outcome = 'loaded', total::BIGINT, NULL) AS total_vehicles
+SELECT delivery_seq, event_id, outcome,
+       if(outcome = 'loaded', total::BIGINT, NULL) AS total_vehicles
 FROM (
     SELECT *, CASE WHEN event_id IN (SELECT event_id FROM fact_traffic_flow) THEN 'already_stored'
                    WHEN delivery_seq = min(delivery_seq) OVER (PARTITION BY event_id) THEN 'loaded'

@@ -16,7 +16,9 @@ from roadflow.sources.inputs import Tables
 from roadflow.sources.table import Batch
 
 
-def create_warehouse(spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def create_warehouse(
+    spark: SparkSession, folder: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Set up a new warehouse, twice to show that this is harmless, and list the rows it holds."""
     warehouse, first_cameras = new_warehouse(spark), Tables(spark, folder).cameras
     for _ in range(2):

@@ -36,7 +36,8 @@ CONGESTION_DISTRIBUTION = f"""
 SELECT camera_id, congestion_level, frame_count AS total_frames,
        printf('%g%%', {half_even("100::DOUBLE * frame_count / all_frames", 100)}) AS percentage
 FROM (
-    SELECT *, sum(frame_count) OVER (PARTITION BY camera_id) AS all_frames FROM ({CONGESTION_FRAMES})
+    SELECT *, sum(frame_count) OVER (PARTITION BY camera_id) AS all_frames
+    FROM ({CONGESTION_FRAMES})
 )
 ORDER BY camera_id, total_frames DESC, congestion_level
 """

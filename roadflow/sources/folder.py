@@ -61,7 +61,7 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def fresh_name(self, prefix: str) -> str:
-        """A name that nothing has used before, for a subfolder that the caller is about to write."""
+        """A name that was never used, for a subfolder that the caller is about to write."""
         name = f"{prefix}-{uuid4().hex}"
         self._made.add(name)
         return name

@@ -26,8 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="roadflow-")
         atexit.register(shutil.rmtree, path, ignore_errors=True)
-    if not context.getCheckpointDir():
         context.setCheckpointDir(path)
+        path = context.getCheckpointDir()
     return path
 
 
@@ -58,5 +58,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for use in the passes of an iteration."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark)).qualified_path()
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{shared}/"):
+        spark.sparkContext.setCheckpointDir(shared)
     return rows.checkpoint()

@@ -7,6 +7,7 @@ keep the version that they started with. A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -54,7 +55,8 @@ def _write_of(folder: str) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The partition's value; a table without partitioning has the one partition ''."""
+    return folder.partition("=")[2]
 
 
 class Table:
@@ -122,12 +124,13 @@ class Table:
         self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
     ) -> None:
         """Put `rows` in the place of the whole table, or of the named partitions only."""
-        self._change(rows, batch, keep=lambda name: partitions is not None and name not in partitions)
+        whole = partitions is None
+        self._change(rows, batch, keep=lambda partition: not whole and partition not in partitions)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
-        """Rewrite the partitions that `rows` fall into as `combine(their rows and the new ones)`."""
+        """Rewrite the partitions that `rows` fall into as `combine(old and new rows)`."""
         if self.has(batch):
             return
         if not self._current().folders:
@@ -137,6 +140,12 @@ class Table:
         elif touched := self.partitions_of(rows):
             self.replace(combine(self.read(touched).unionByName(rows)), batch, touched)
 
+    def compact(self, max_writes: int = 16) -> None:
+        """Rewrite each partition that many small batches have left in more than so many pieces."""
+        pieces = Counter(_partition_of(folder) for folder in self._current().folders)
+        if scattered := [partition for partition, count in pieces.items() if count > max_writes]:
+            self.replace(self.read(scattered), partitions=scattered)
+
     def superseded(self) -> list[str]:
         """Folders that the table does not use, to be removed while no job is writing to it."""
         live = set(self._current().folders)

@@ -123,26 +123,27 @@ def watch_unqueued_uploads(
     """Keep the requests that no log row shows as queued in time in `unqueued_uploads`.
 
     A timely publish clears its alert whenever its log row arrives. One that arrives before its
-    request waits in `early_publishes`. Matched pairs leave no state behind.
+    request waits in `early_publishes`. A batch rewrites only the days within its rows' deadlines.
     """
-    alerts = warehouse.table("unqueued_uploads", UNQUEUED_UPLOADS)
-    early = warehouse.table("early_publishes", EARLY_PUBLISHES)
-    confirms = F.expr("request_id = published_id") & F.expr("logged_at - received_at").between(
-        seconds(0), seconds(deadline)
-    )
+    alerts = warehouse.table("unqueued_uploads", UNQUEUED_UPLOADS, by_day("received_at"))
+    early = warehouse.table("early_publishes", EARLY_PUBLISHES, by_day("logged_at"))
+    in_time = F.expr("logged_at - received_at").between(seconds(0), seconds(deadline))
+    confirms = F.expr("request_id = published_id") & in_time
+    time = F.coalesce("received_at", "logged_at")
+    days_in_reach = F.sequence(date_of(time - seconds(deadline)), date_of(time + seconds(deadline)))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        days = alerts.partitions_of(rows.select(F.explode(days_in_reach).alias("received_at")))
         arrived = rows.where("received_at IS NOT NULL").select(*UNQUEUED_UPLOADS.names)
         logged = rows.where("logged_at IS NOT NULL").select(*EARLY_PUBLISHES.names)
-        waiting = alerts.read().unionByName(arrived)
-        publishes = early.read().unionByName(logged).distinct()
+        waiting = alerts.read(days).unionByName(arrived)
+        publishes = early.read(days).unionByName(logged).distinct()
         proofs = publishes.withColumnRenamed("request_id", "published_id")
-        alerts.replace(waiting.join(proofs, confirms, "left_anti"), batch)
-        early.replace(publishes.join(waiting, "request_id", "left_anti"), batch)
+        alerts.replace(waiting.join(proofs, confirms, "left_anti"), batch, days)
+        early.replace(publishes.join(waiting, "request_id", "left_anti"), batch, days)
 
-    both = requests.select("request_id", sending_camera().alias("camera_id"), "received_at").unionByName(
-        log.where("stage = 'publish' AND succeeded").select(*EARLY_PUBLISHES.names),
-        allowMissingColumns=True,
-    )
+    received = requests.withColumn("camera_id", sending_camera()).select(*UNQUEUED_UPLOADS.names)
+    published = log.where("stage = 'publish' AND succeeded").select(*EARLY_PUBLISHES.names)
+    both = received.unionByName(published, allowMissingColumns=True)
     run.consume(both, handle, rewrites=[alerts, early])
     return alerts

@@ -53,7 +53,7 @@ CAMERA_SESSIONS = record(
 
 
 def pass_first_deliveries(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -> Table:
-    """Append each event's first valid delivery to `first_deliveries`, however late it is repeated."""
+    """Append each event's first valid delivery to `first_deliveries`; no repeat is too late."""
     passed = warehouse.table("first_deliveries", FIRST_DELIVERIES)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

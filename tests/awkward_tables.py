@@ -41,6 +41,7 @@ TIME_TEXTS = [
     *("2025-03-30T08:00:00\n", " 2025-03-30", "20250330T080000", "2025", "0000-01-01", "", " "),
     *("2025-03-30T08:00.5", "2025-3-30", "2025-03-30t08:00", "２０２５-03-30", None),
 ]
+BAD_SIZES = ["12.9", "-3", "", " 1", True, [1], 2**63, 1e30]
 PLACES = [
     *[(10 + step * 0.004, 20.0) for step in range(6)],
     *[(10.0, 20.0), (10.001, 20.001), (10.0005, 20.004), (-33.005, -141.0)],
@@ -104,11 +105,12 @@ def _facts_and_images(random: Random) -> tuple[list, list]:
                 del counts[random.choice([1, 5])]
             level = random.choice(["Low", "Medium", "High", "high"])
             event, ms = f"e{random.choice([*[number] * 30, 7])}", random.choice([0, 20, 35, 9000])
-            facts += [(event, captured_at, camera, t, n, level, image, ms) for t, n in counts.items()]
+            facts += [(event, captured_at, camera, *c, level, image, ms) for c in counts.items()]
         for _ in range(random.choice([0, *[1] * 10, 2])):
             uploaded_at = _after(clocks[camera], random.choice([0, 0, 0, -1, 3600, 3601]))
             name, size = random.choice(["a.jpg", "", "ü/'%s'"]), random.choice([0, 99, 120000])
-            images.append((f"i{number}", name, _uri(random, number), size, "image/png", uploaded_at))
+            uri = _uri(random, number)
+            images.append((f"i{number}", name, uri, size, "image/png", uploaded_at))
     random.shuffle(facts)
     return facts, _numbered(random, images)
 
@@ -136,7 +138,7 @@ def _body(random: Random, number: int) -> bytes | None:
         elif damage == 1:
             event[name] = None
         elif damage == 2:
-            event["file_size_bytes"] = random.choice(["12.9", "-3", "", " 1", True, [1], 2**63, 1e30])
+            event["file_size_bytes"] = random.choice(BAD_SIZES)
         else:
             event["uploaded_at"] = random.choice(TIME_TEXTS)
     text = json.dumps(event, ensure_ascii=number % 2 == 0, indent=random.choice([None, 1])).encode()
@@ -170,7 +172,8 @@ def _results(random: Random) -> list[tuple]:
     for number in range(700):
         scored_at = _after(START, random.randrange(40) * 450)
         lead = random.choice([0, 0, 0, -1, -3600, -3601, 300, 301, 86400, 86401, None])
-        classes = random.choices([0, 2, 3, 5, 7, 7, 1, None], k=random.choice([0, 0, 0, 20, 60, 170]))
+        crowd = random.choice([0, 0, 0, 20, 60, 170])
+        classes = random.choices([0, 2, 3, 5, 7, 7, 1, None], k=crowd)
         confidences = [0.1, 0.25, 0.5, 0.75, 0.9, NAN, None]
         boxes = [{"class_id": c, "confidence": random.choice(confidences)} for c in classes]
         result = (

@@ -60,7 +60,7 @@ def lake_of(spark: SparkSession, **contents: bytes | None) -> DataFrame:
 
 def cameras_at(spark: SparkSession, places: dict[str, tuple]) -> DataFrame:
     """A camera dimension from ids and coordinates."""
-    rows = [(n, name, f"{name} road", *place, DAY) for n, (name, place) in enumerate(places.items())]
+    rows = [(n, name, f"{name} road", *places[name], DAY) for n, name in enumerate(places)]
     return literal_rows(spark, rows, schemas.CAMERAS)
 
 

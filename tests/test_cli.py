@@ -53,6 +53,7 @@ def test_looking_after_an_imported_warehouse(roadflow):
         "import-tables --tables @",
         "upsert-cameras --updates @camera_updates --batch monday",
         "compact-images",
+        "compact-files",
         "dedupe-facts",
         "build-rollups",
         "update-rollup --results @detector_results --batch monday",

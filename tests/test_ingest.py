@@ -93,8 +93,10 @@ def test_crashes_heal_with_the_same_ids_and_receipts_tell_the_truth(spark, tmp_p
 
 
 def test_the_whole_flow_loads_no_request_twice(spark, tmp_path, requests):
+    cameras = cameras_at(spark, {"north": (1.0, 2.0)})
+    count = counts_with_fallback(stand_in_detector)
+
     def cars():
-        cameras, count = cameras_at(spark, {"north": (1.0, 2.0)}), counts_with_fallback(stand_in_detector)
         return uploads_to_summary(requests, cameras, str(tmp_path), count, LOAD_TIME).first()
 
     with failing_write("receipts"):

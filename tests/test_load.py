@@ -85,8 +85,9 @@ def test_a_crash_at_any_write_heals_and_a_further_run_adds_nothing(
             (LOAD_TIME, 0, "Low", "failed"),
         ],
     )
-    assert_rows(warehouse.images.read().select("filename"), [("busy.jpg",), ("torn.jpg",), ("gone.jpg",)])
-    assert_rows(warehouse.dead_letters.read().select("reason", "body"), [("not_object", MESSAGES[4][2])])
+    images, dead_letters = warehouse.images.read(), warehouse.dead_letters.read()
+    assert_rows(images.select("filename"), [("busy.jpg",), ("torn.jpg",), ("gone.jpg",)])
+    assert_rows(dead_letters.select("reason", "body"), [("not_object", MESSAGES[4][2])])
 
 
 def test_with_nothing_pending_nothing_is_written(spark, warehouse, lake):
@@ -100,15 +101,16 @@ def test_redelivered_events_add_no_facts_even_under_a_new_checkpoint(
     spark, tmp_path, warehouse, lake, queue, run
 ):
     import_facts(warehouse, facts_of(spark, frame("torn", "north", at(-5000), 7)))
-    stored = files_under(warehouse.facts.path)
+    stored = set(warehouse.facts.read().inputFiles())
     job = queue_load(warehouse, lake, once_per_event=True)
     with failing_write("fact_traffic_flow"):
         job.run(queue, run)
     job.run(queue, run)
     job.run(queue, StreamRun(str(tmp_path / "other-progress")))
 
-    assert_rows(cars(warehouse, "event_id", "vehicle_count"), [("torn", 7), ("busy", 14), ("gone", 0)])
-    assert {file.as_uri().replace("%3D", "=") for file in stored} < set(warehouse.facts.read().inputFiles())
+    loaded = cars(warehouse, "event_id", "vehicle_count")
+    assert_rows(loaded, [("torn", 7), ("busy", 14), ("gone", 0)])
+    assert stored < set(loaded.inputFiles())
 
 
 def test_a_later_batch_replaces_an_image_and_a_repeat_changes_nothing(spark, warehouse):
@@ -128,8 +130,9 @@ def test_a_custom_detector_is_loaded_once_per_task_and_fails_image_by_image(spar
         return lambda content: {b"a": [2, 9], b"b": None, b"c": ["car"]}[content]
 
     objects = lake_of(spark, a=b"a", b=b"b", c=b"c", d=b"raises", e=None).coalesce(1)
+    detections = detect_objects(objects, make_detector)
     assert_rows(
-        detect_objects(objects, make_detector).selectExpr("class_ids", "failure", "inference_time_ms >= 0"),
+        detections.selectExpr("class_ids", "failure", "inference_time_ms >= 0"),
         [
             ([2, 9], None, True),
             (None, "undecodable", True),
@@ -150,7 +153,8 @@ def test_a_missing_model_fails_the_load_unless_imputing_was_asked_for(
     history = facts_of(spark, *[frame(f"e{hour}", "north", at(hour), 6) for hour in range(48)])
     impute = learned_imputer(write_fallback_model(warehouse, history))
     queue_load(warehouse, lake, counts_with_fallback(missing, impute)).run(queue, run)
-    assert_rows(cars(warehouse, "count_source", "vehicle_count"), [*[("imputed", 6)] * 3, ("failed", 0)])
+    loaded = cars(warehouse, "count_source", "vehicle_count")
+    assert_rows(loaded, [*[("imputed", 6)] * 3, ("failed", 0)])
 
 
 @pytest.mark.parametrize(("hour", "part"), [(8, "peak"), (3, "night"), (12, "normal")])

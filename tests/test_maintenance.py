@@ -97,7 +97,10 @@ def test_the_merged_rollup_equals_a_rebuild_however_often_frames_are_offered(spa
     old = [frame("a", "c", at(8), 20), frame("b", "c", at(50), 50)]
     new = [frame("late", "c", at(8.5), 3), frame("next", "c", at(99), 3)]
     boxes = [{"class_id": 2, "confidence": 0.5}] * 3
-    scored = [(n, rows[0][0], "i", "c", rows[0][1], boxes, 1, None, at()) for n, rows in enumerate(old + new)]
+    scored = [
+        (number, event, "i", "c", captured_at, boxes, 1, None, at())
+        for number, [(event, captured_at, *_), *_] in enumerate(old + new)
+    ]
     results, facts = literal_rows(spark, scored, schemas.DETECTOR_RESULTS), facts_of(spark, *old)
 
     rollups.build_hourly_rollup(warehouse, facts)
@@ -112,7 +115,8 @@ def test_the_merged_rollup_equals_a_rebuild_however_often_frames_are_offered(spa
 
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
 def test_sketches_estimate_distinct_frames_at_every_grain(spark, folders, tables):
-    exact = {row[:4]: row[4] for row in connect(folders[tables]).sql(EXACT_DISTINCT_FRAMES).fetchall()}
+    counted = connect(folders[tables]).sql(EXACT_DISTINCT_FRAMES).fetchall()
+    exact = {row[:4]: row[4] for row in counted}
     estimates = plans.approx_distinct_frames(spark, folders[tables]).collect()
     assert len(estimates) == len(exact)
     for *group, estimate in estimates:

@@ -9,6 +9,7 @@ import pytest
 from roadflow import schemas
 from roadflow.jobs import training
 from roadflow.models import clustering, hour_adjustment, inference_cost, seasonal
+from roadflow.operators.frames import FRAME_KEY
 from roadflow.plans import models
 from roadflow.plans.catalog import named_queries
 from roadflow.plans.common import TRAINING_CUT_OFF
@@ -62,11 +63,11 @@ def test_the_forecast_beats_the_hourly_mean(spark, warehouse, folders):
 def test_congestion_predictions_beat_the_hourly_share(spark, warehouse, folders):
     frames = frames_in(folders["generated"]).eval("high = total >= 45")
     history = frames[frames.captured_at < TRAINING_CUT_OFF]
-    later = frames[(frames.captured_at >= TRAINING_CUT_OFF) & frames.camera_id.isin(history.camera_id)]
+    later = frames[frames.camera_id.isin(history.camera_id)].drop(history.index)
     facts = Tables(spark, folders["generated"]).facts
     rows = training.write_congestion_predictions(warehouse, facts, TRAINING_CUT_OFF).toPandas()
 
-    rows = rows.merge(later, on=["event_id", "camera_id", "captured_at"], how="outer", validate="1:1")
+    rows = rows.merge(later, on=list(FRAME_KEY), how="outer", validate="1:1")
     assert (rows.is_high == rows.high).all() and rows.high_probability.between(0, 1).all()
     baseline = plain_mean(rows, history, "high", ["camera_id", "hour"], ["camera_id"])
     errors = warehouse.table("models/prediction_errors").read().first()
@@ -81,7 +82,8 @@ def test_frames_from_the_cut_off_on_never_leak_into_a_prediction(spark):
     def predictions(later_total):
         facts = facts_of(spark, *history, *history, frame("z", "c", at(24), later_total))
         forecast = seasonal.forecast_hourly_traffic(facts, at(24)).drop("actual_avg").collect()
-        return sorted(forecast), seasonal.predict_congestion(facts, at(24)).drop("is_high").collect()
+        chances = seasonal.predict_congestion(facts, at(24)).drop("is_high").collect()
+        return sorted(forecast), chances
 
     forecast, chances = predictions(0)
     assert (forecast, chances) == predictions(900)
@@ -145,7 +147,8 @@ def test_there_is_a_cluster_for_each_distinct_profile_up_to_four(spark, shapes,
 def test_adjusted_volumes_agree_with_alternate_scaling(spark, folders, tables):
     frames = frames_in(folders[tables]).assign(total=lambda rows: rows.total.clip(lower=0))
     seen = pd.crosstab(frames.camera_id, frames.hour)
-    by_camera, by_hour = (frames.groupby(key).total.sum().to_numpy() for key in ("camera_id", "hour"))
+    by_camera = frames.groupby("camera_id").total.sum().to_numpy()
+    by_hour = frames.groupby("hour").total.sum().to_numpy()
     factors = np.ones(len(by_hour))
     for _ in range(2000):
         levels = by_camera / (seen.to_numpy() @ factors)

@@ -46,7 +46,7 @@ def compare(session, name, folder):
 @pytest.fixture(scope="module")
 def comparisons(request, spark, scattered, folders):
     """The selected comparisons, run side by side since each one leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -41,7 +41,9 @@ def test_boxes_are_filtered_suppressed_and_scaled_back(tmp_path, monkeypatch):
         get_inputs=lambda: [SimpleNamespace(name="images", shape=[1, 3, 20, 20])],
         run=lambda _, inputs: fed.update(inputs) or [np.array(boxes).T[None]],
     )
-    runtime = SimpleNamespace(SessionOptions=SimpleNamespace, InferenceSession=lambda *a, **k: session)
+    runtime = SimpleNamespace(
+        SessionOptions=SimpleNamespace, InferenceSession=lambda *args, **options: session
+    )
     monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
     (tmp_path / "model.onnx").touch()
     model = NeuralModel(str(tmp_path / "model.onnx"))

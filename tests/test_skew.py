@@ -46,7 +46,8 @@ def test_a_dominant_camera_is_split_when_the_dimension_is_too_large_to_broadcast
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(0, 9000, 1, 8).selectExpr("id", "if(id % 9 > 0, 'hub', string(id)) camera_id")
+    camera = F.expr("if(id % 9 > 0, 'hub', string(id))")
+    rows = session.range(9000, numPartitions=8).withColumn("camera_id", camera)
     joined = with_camera(rows, cameras_at(session, {"hub": (1.0, 1.0), "9": (1.0, 1.0)}))
     assert len(joined.collect()) == 8001
     assert "skew=true" in plan_of(joined, capsys)
@@ -81,20 +82,20 @@ def test_corridors_in_a_dense_town_anywhere_on_earth(spark, tmp_path, latitude,
 
 def test_a_crowd_of_cameras_is_not_taken_apart_into_pairs(spark):
     random = Random(4)
-    places = {f"c{n}": (48 + random.random() / 1000, 11 + random.random() / 1000) for n in range(3000)}
+    places = {f"c{n}": (random.uniform(8, 8.001), random.uniform(1, 1.001)) for n in range(3000)}
     located = proximity.locate(cameras_at(spark, places), 500)
     assert proximity.cubes_in_reach(located, 500).count() <= 8 * len(places)
 
 
 def test_percentiles_are_exact_for_widely_spread_values(scattered):
     random = Random(5)
-    groups = {n: sorted(random.randint(-50_000, 50_000) for _ in range(n)) for n in (1, 2, 20, 3001)}
+    groups = {n: sorted(random.choices(range(-50_000, 50_000), k=n)) for n in (1, 2, 20, 3001)}
     pairs = [(key, value) for key, values in groups.items() for value in values]
     rows = literal_rows(scattered, pairs, schemas.record(key=schemas.INT, value=schemas.LONG))
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     assert_rows(
         nearest_rank_percentiles(histogram(rows, ["key"], "value"), "key", "value", percents),
-        [(n, *[values[-(-p * n // 100) - 1] for p in percents.values()]) for n, values in groups.items()],
+        [(n, *[groups[n][(p * n - 1) // 100] for p in percents.values()]) for n in groups],
     )
 
 
@@ -129,7 +130,7 @@ def test_daily_rankings_are_cut_before_the_shuffle(spark, folders, capsys):
 
 
 @pytest.mark.parametrize("module", [reports, trends], ids=["reports", "trends"])
-def test_reports_stay_in_the_jvm_and_need_no_broadcast_or_cross_join(scattered, folders, capsys, module):
+def test_reports_need_no_python_broadcast_or_cross_join(scattered, folders, capsys, module):
     writing = {"refresh_dashboard", "warehouse_report", "frame_drilldown"}
     for name, query in named_queries().items():
         if query.__module__ == module.__name__ and name not in writing:

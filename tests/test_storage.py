@@ -70,6 +70,15 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, open_table)
     assert [Path(folder).name for folder in table.superseded()] == ["tens=1"]
 
 
+def test_compaction_joins_only_scattered_partitions_and_remembers_batches(spark, open_table):
+    table = open_table()
+    for number, value in enumerate((1, 2, 3, 10)):
+        table.append(spark.range(value, value + 1), Batch("stream", number))
+    table.compact(max_writes=2)
+    assert ids(table.read()) == [1, 2, 3, 10] and len(table.read().inputFiles()) == 2
+    assert len(table.superseded()) == 3 and table.has(Batch("stream", 3))
+
+
 def test_purging_spares_what_another_run_wrote(spark, open_table):
     open_table().append(spark.range(1))
     earlier = files_under(open_table().path)

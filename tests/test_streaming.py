@@ -79,7 +79,7 @@ def test_the_final_table_is_the_batch_answer(spark, tmp_path, warehouse, run, jo
     assert_matches_sql(table.read(), statement, write_tables(tmp_path / "all", tables))
 
 
-def test_a_batch_that_was_written_but_not_recorded_comes_again_under_its_name(spark, tmp_path, warehouse, run):
+def test_a_written_but_unrecorded_batch_is_not_written_again(spark, tmp_path, warehouse, run):
     schema = schemas.record(id=schemas.LONG)
     write_rows(tmp_path / "source" / "0.parquet", schema, [(1,)])
     stream, table = stream_parquet(spark, str(tmp_path / "source"), schema), warehouse.table("t")
