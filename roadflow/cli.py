@@ -34,10 +34,11 @@ from roadflow.plans.catalog import named_queries
 from roadflow.session import build_session
 from roadflow.sources.external import loose_objects
 from roadflow.sources.inputs import Tables, read_parquet, stream_parquet
+from roadflow.sources.lake import Lake, Landing
 from roadflow.sources.queue import Queue
 from roadflow.sources.scratch import release_scratch
 from roadflow.sources.table import Batch
-from roadflow.sources.warehouse import Landing, Warehouse, image_lake, read_lake
+from roadflow.sources.warehouse import Warehouse
 from roadflow.streaming import alerts as live_alerts
 from roadflow.streaming import views
 from roadflow.streaming.run import StreamRun
@@ -132,7 +133,7 @@ def import_tables(spark, args):
 def import_images(spark, args):
     """Pack a bucket of single image files into the lake, once."""
     objects = loose_objects(spark, args.files, args.bucket)
-    image_lake(spark, args.lake).append(objects, Batch(f"import of {args.bucket}"))
+    Lake(spark, args.lake).table.append(objects, Batch(f"import of {args.bucket}"))
 
 
 @_command("requests", "lake", "queue", "receipts", "bucket", *STREAM_OPTIONS)
@@ -148,15 +149,13 @@ def ingest(spark, args):
 )
 def process_queue(spark, args):
     """Count the road users in the queued images and load the star schema."""
-    warehouse, impute = Warehouse(spark, args.warehouse), None
+    warehouse, impute = Warehouse.existing(spark, args.warehouse), None
     if args.impute_learned:
         impute = learned_imputer(warehouse.table(training.FALLBACK_MODEL).read())
     elif args.impute_by_rules:
         impute = range_imputer(read_parquet(spark, args.impute_by_rules, schemas.CALIBRATION_RULES))
     count = counts_with_fallback(_detector(args.model), impute, args.tasks)
-    load = QueueLoad(
-        warehouse, lambda: read_lake(spark, args.lake), count, args.once_per_event, args.now
-    )
+    load = QueueLoad(warehouse, Lake(spark, args.lake), count, args.once_per_event, args.now)
     messages = Queue(spark, args.queue).stream(args.batch_bytes)
     load.run(messages, StreamRun(args.checkpoint, args.interval))
 
@@ -191,7 +190,7 @@ def live(spark, args):
 def replay_dead_letters(spark, args):
     """Repair rejected events and queue them again."""
     table = Warehouse.existing(spark, args.warehouse).dead_letters
-    dead_letters.replay_dead_letters(table, read_lake(spark, args.lake), Queue(spark, args.queue))
+    dead_letters.replay_dead_letters(table, Lake(spark, args.lake).read(), Queue(spark, args.queue))
 
 
 @_command("warehouse", "updates", "batch", "now")
@@ -243,7 +242,7 @@ def superseded(spark, args):
 @_command("warehouse", "lake", "model")
 def rescore(spark, args):
     """Count again, with another detector, the frames whose images are still in the lake."""
-    warehouse, lake = Warehouse.existing(spark, args.warehouse), read_lake(spark, args.lake)
+    warehouse, lake = Warehouse.existing(spark, args.warehouse), Lake(spark, args.lake).read()
     images = warehouse.images.read()
     maintenance.rescore_stored_frames(warehouse.facts, images, lake, _detector(args.model))
 
@@ -251,7 +250,7 @@ def rescore(spark, args):
 @_command("lake", "archive", "model", "tasks")
 def archive_images(spark, args):
     """Archive the lake's images, pixelating whatever a face and licence plate model finds."""
-    lake, target = read_lake(spark, args.lake), archive.image_archive(spark, args.archive)
+    lake, target = Lake(spark, args.lake).read(), archive.image_archive(spark, args.archive)
     archive.archive_blurred(lake, target, NeuralModel(args.model).locator, args.tasks)
 
 
@@ -324,7 +323,7 @@ def report(spark, args):
 @_command("warehouse", "lake", "image-id", "rows")
 def show_image(spark, args):
     """Print one image's counts by vehicle type."""
-    star, lake = Warehouse.existing(spark, args.warehouse).star(), read_lake(spark, args.lake)
+    star, lake = Warehouse.existing(spark, args.warehouse).star(), Lake(spark, args.lake).read()
     _print(args.image_id, image_breakdown(star, lake, args.image_id), args.rows)
 
 
@@ -359,5 +358,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session() as spark:
         try:
             args.command(spark, args)
+        except FileNotFoundError as error:
+            raise SystemExit(f"roadflow: {error}") from error
         finally:
             release_scratch(spark)

@@ -14,6 +14,7 @@ from roadflow.detectors.pictures import decode_picture
 Locator = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _PADDING_GREY = 114
+_BOXES_AT_ONCE = 256
 
 
 def _letterboxed(pixels: np.ndarray, side: int) -> tuple[np.ndarray, float]:
@@ -27,17 +28,19 @@ def _letterboxed(pixels: np.ndarray, side: int) -> tuple[np.ndarray, float]:
     return square / 255, scale
 
 
-def _unsuppressed(classes: np.ndarray, corners: np.ndarray, max_overlap: float) -> list[int]:
+def _unsuppressed(classes: np.ndarray, corners: np.ndarray, max_overlap: float) -> np.ndarray:
     """Of boxes in falling order of confidence, those that no kept box of their class overlaps."""
     areas = (corners[:, 2:] - corners[:, :2]).prod(axis=1)
-    kept, rest = [], np.arange(len(classes))
-    while rest.size:
-        best, rest = rest[0], rest[1:]
-        kept.append(best)
-        low = np.maximum(corners[best, :2], corners[rest, :2])
-        shared = (np.minimum(corners[best, 2:], corners[rest, 2:]) - low).clip(0).prod(axis=1)
-        apart = shared <= max_overlap * (areas[best] + areas[rest] - shared)
-        rest = rest[apart | (classes[rest] != classes[best])]
+    kept, order = np.ones(len(classes), bool), np.arange(len(classes))
+    for start in range(0, len(order), _BOXES_AT_ONCE):
+        rows = order[start : start + _BOXES_AT_ONCE, None]
+        low = np.maximum(corners[rows, :2], corners[:, :2])
+        shared = (np.minimum(corners[rows, 2:], corners[:, 2:]) - low).clip(0).prod(axis=2)
+        overlaps = shared > max_overlap * (areas[rows] + areas - shared)
+        beats = overlaps & (classes[rows] == classes) & (rows < order)
+        for row in np.flatnonzero(beats.any(axis=1)):
+            if kept[start + row]:
+                kept &= ~beats[row]
     return kept
 
 

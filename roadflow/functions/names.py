@@ -50,6 +50,12 @@ def object_key(uploaded_at: Column | str, image_id: Column | str, filename: Colu
     return F.concat(F.lit("uploads/"), day, F.lit("/"), image_id, F.lit("_"), filename)
 
 
+def upload_day(key: Column | str) -> Column:
+    """The date in an `object_key` as `YYYY-MM-DD`, and `undated` for any other key."""
+    day = F.regexp_extract(key, r"^uploads/(\d{4}/\d\d/\d\d)/", 1)
+    return F.when(day != "", F.translate(day, "/", "-")).otherwise("undated")
+
+
 def object_uri(bucket: Column | str, key: Column | str) -> Column:
     """`s3://<bucket>/<key>`."""
     return F.concat(F.lit(URI_SCHEME), bucket, F.lit("/"), key)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from roadflow.operators import alerts
-from roadflow.sources.inputs import Star
+from roadflow.sources.inputs import Star, Tables
 from roadflow.sources.table import Table
 from roadflow.sources.warehouse import Warehouse
 
-ALERTS: dict[str, Callable[[Star], DataFrame]] = {
+ALERTS: dict[str, Callable[[Star | Tables], DataFrame]] = {
     "stuck_zero_alerts": lambda star: alerts.stuck_zero_alerts(star.facts),
     "high_congestion_alerts": lambda star: alerts.high_congestion_alerts(star.facts),
     "silent_camera_alerts": lambda star: alerts.silent_camera_alerts(
@@ -18,7 +18,7 @@ ALERTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 
-def refresh_alerts(warehouse: Warehouse, star: Star, name: str) -> Table:
+def refresh_alerts(warehouse: Warehouse, star: Star | Tables, name: str) -> Table:
     """Replace one of the `ALERTS` tables.
 
     A late frame can lengthen, join or cancel earlier alerts. Replacing the table corrects those,

@@ -9,7 +9,8 @@ from roadflow.jobs.load import QueueLoad
 from roadflow.jobs.setup import create_warehouse
 from roadflow.operators.counting import Counter
 from roadflow.operators.reports import vehicle_summary
-from roadflow.sources.warehouse import Landing, Warehouse
+from roadflow.sources.lake import Landing
+from roadflow.sources.warehouse import Warehouse
 from roadflow.streaming.run import StreamRun
 
 
@@ -24,7 +25,7 @@ def uploads_to_summary(
     landing, warehouse = Landing.under(spark, root), Warehouse(spark, f"{root}/warehouse")
     create_warehouse(warehouse, cameras, load_time)
     ingest_uploads(requests, landing, StreamRun(f"{root}/checkpoints/ingest"))
-    load = QueueLoad(warehouse, landing.lake.read, count, load_time=load_time)
+    load = QueueLoad(warehouse, landing.lake, count, load_time=load_time)
     load.run(landing.queue.stream(), StreamRun(f"{root}/checkpoints/load"))
     star = warehouse.star()
     return vehicle_summary(star.facts, star.cameras, star.vehicle_types)

@@ -16,14 +16,14 @@ from roadflow.operators.uploads import (
     queue_messages,
     receipts,
 )
+from roadflow.sources.lake import Landing
 from roadflow.sources.table import Batch
-from roadflow.sources.warehouse import Landing
 from roadflow.streaming.run import StreamRun, cached
 
 
 def write_images(uploads: DataFrame, landing: Landing, batch: Batch) -> None:
     """Store the bytes and content type of each upload under its key."""
-    landing.lake.append(lake_objects(uploads), batch)
+    landing.lake.table.append(lake_objects(uploads), batch)
 
 
 def write_events(uploads: DataFrame, landing: Landing, batch: Batch) -> None:
@@ -58,6 +58,6 @@ def ingest_uploads(
     requests: DataFrame, landing: Landing, run: StreamRun, bucket: str = DEFAULT_BUCKET
 ) -> None:
     """Take in a stream of upload requests, each exactly once across restarts."""
-    landing.lake.create()
+    landing.lake.table.create()
     landing.queue.create()
     run.consume(requests, partial(ingest_batch, landing=landing, bucket=bucket))

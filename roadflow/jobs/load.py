@@ -1,7 +1,6 @@
 """The main job: from queued events to counted frames in the star schema."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,6 +17,7 @@ from roadflow.operators.events import (
     work_items,
 )
 from roadflow.operators.keys import lookup, unseen
+from roadflow.sources.lake import Lake
 from roadflow.sources.table import Batch
 from roadflow.sources.warehouse import Warehouse
 from roadflow.streaming.run import StreamRun, cached
@@ -61,14 +61,13 @@ def delivery_outcomes(items: DataFrame, facts: DataFrame, item_count: int) -> Da
 class QueueLoad:
     """Loads queue messages into a warehouse.
 
-    `read_lake` is called for every batch, so that it sees the images stored since the last one.
     Every valid message loads a frame, unless `once_per_event` is set: then redelivered events are
     skipped, and the table `deliveries` tells what became of each message. `load_time` stands in for
     malformed capture times and defaults to the time of each batch.
     """
 
     warehouse: Warehouse
-    read_lake: Callable[[], DataFrame]
+    lake: Lake
     count: Counter
     once_per_event: bool = False
     load_time: datetime | None = None
@@ -104,4 +103,4 @@ class QueueLoad:
 
     def _load(self, items: DataFrame, batch: Batch) -> None:
         load_dim_images(self.warehouse, items, batch)
-        load_facts(self.warehouse, self.count(items, self.read_lake()), batch)
+        load_facts(self.warehouse, self.count(items, self.lake.read(items)), batch)

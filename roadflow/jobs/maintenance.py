@@ -16,7 +16,7 @@ from roadflow.operators.dimensions import (
     current_images,
 )
 from roadflow.operators.frames import frame_parts, sum_of_parts
-from roadflow.operators.keys import narrow_to
+from roadflow.operators.keys import narrow_to, spread
 from roadflow.operators.lake import ADDRESS, with_address
 from roadflow.operators.quality import dedupe_facts
 from roadflow.sources.scratch import materialize
@@ -73,8 +73,9 @@ def rescore_stored_frames(
     rewritten, and all of them change in one step.
     """
     key = ("event_id", "image_id", "camera_id", "captured_at")
-    detections = zero_on_failure(detect_objects(lake, make_detector).where("failure IS NULL"))
-    counted = with_address(current_images(images, "s3_uri")).join(detections, ADDRESS)
+    detections = detect_objects(spread(lake, "s3_key"), make_detector).where("failure IS NULL")
+    catalog = with_address(current_images(images, "s3_uri"))
+    counted = catalog.join(zero_on_failure(detections), ADDRESS)
     counted = materialize(counted.drop("s3_uri", "failure", *ADDRESS), "recounted")
 
     affected = narrow_to(facts.read(), counted, ["image_id"], counted.count())

@@ -4,6 +4,7 @@ MLlib's `KMeans` cannot be given its starting point. Here the search starts from
 groupings, one of them a plain split by morning and evening traffic, and so never ends worse.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,18 @@ from pyspark.sql import functions as F
 from roadflow.operators.frames import frame_totals
 from roadflow.sources.scratch import cut_lineage
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 4
 BLOCKS = {f"hours_{first:02d}_{first + 3:02d}": first for first in range(0, 24, 4)}
 MORNING, EVENING = "hours_04_07", "hours_16_19"
 
-SEED_CANDIDATES = 256
+# Only the starting centres come from this many profiles. Every pass covers all cameras.
+SEED_PROFILES = 256
 # The search has settled when no more than this share of the cameras would still change cluster.
 SETTLED_SHARE = 0.001
+# Profiles closer than this differ only by floating-point noise.
+SAME_PROFILE = 1e-12
 
 
 class Clustering(NamedTuple):
@@ -81,12 +87,12 @@ def _rush_hour_split(profiles: DataFrame) -> Column:
 
 
 def _seeds(profiles: DataFrame) -> list:
-    """The profiles that best stand for a repeatable set of candidates, each chosen twice over."""
-    candidates = profiles.select(*BLOCKS).orderBy(F.xxhash64(*BLOCKS)).take(SEED_CANDIDATES)
-    points = np.array(candidates).reshape(-1, len(BLOCKS))
+    """Starting centres: each is picked greedily, then picked again in view of the other three."""
+    drawn = profiles.select(*BLOCKS).orderBy(F.xxhash64(*BLOCKS)).take(SEED_PROFILES)
+    points = np.array(drawn).reshape(-1, len(BLOCKS))
     distances = ((points[:, None] - points) ** 2).sum(axis=2)
     chosen: list[int] = []
-    for _ in range(2 * CLUSTERS if candidates else 0):
+    for _ in range(2 * CLUSTERS if drawn else 0):
         chosen = chosen[-(CLUSTERS - 1) :]
         to_chosen = distances[chosen].min(axis=0, initial=np.inf)
         chosen.append(np.minimum(distances, to_chosen).sum(axis=1).argmin())
@@ -94,10 +100,11 @@ def _seeds(profiles: DataFrame) -> list:
 
 
 def _with_empty_clusters_refilled(profiles: DataFrame, centres: list) -> list:
+    """Start each missing cluster at the profile that is farthest from all centres, if any is."""
     while len(centres) < CLUSTERS:
         gaps = profiles.select(F.array_min(_squared_distances(centres)).alias("gap"), *BLOCKS)
         gap, *farthest = gaps.orderBy(F.desc("gap"), *BLOCKS).first()
-        if gap < np.finfo(float).eps ** 1.5:
+        if gap < SAME_PROFILE**2:
             break
         centres = [*centres, farthest]
     return centres
@@ -116,6 +123,8 @@ def _lloyd(profiles: DataFrame, starts: list[Column], max_passes: int) -> tuple[
         moving = sum(group.arrivals for group in groups) / sum(group.cameras for group in groups)
         if moving <= SETTLED_SHARE and len(groups) <= len(centres):
             break
+    else:
+        log.warning("the clusters had not settled after %d passes", max_passes)
     return cluster, centres
 
 

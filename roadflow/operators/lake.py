@@ -15,6 +15,7 @@ from roadflow.operators.keys import narrow_to
 from roadflow.sources.inputs import Star
 
 ADDRESS = ["bucket", "s3_key"]
+_BUNDLE_ROWS = 1000
 
 
 def read_images(wanted: DataFrame, lake: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -81,17 +82,25 @@ def newest_image_per_camera(star: Star) -> DataFrame:
 
 
 def open_images(selection: DataFrame, star: Star, lake: DataFrame) -> DataFrame:
-    """The fact rows of the selected images, with the size of each image if it can be fetched.
+    """The fact rows of each camera's selected image, largest count first, with the image's size.
 
-    `selection` has `image_id` and `s3_uri`, and should be cached or stored.
+    `selection` has `camera_id`, `image_id` and `s3_uri`, and should be cached or stored. Equal rows
+    pass the join and the sort in bundles, so an image that was loaded very often weighs little.
     """
     addressed = with_address(selection)
     sizes = object_sizes(read_images(addressed, lake), "image_bytes")
-    facts = star.facts.select("image_id", "vehicle_type_id", "vehicle_count")
-    counts = narrow_to(facts, selection, ["image_id"], selection.count())
+    bundles = (
+        narrow_to(star.facts, selection, ["image_id"], selection.count())
+        .groupBy("image_id", "vehicle_type_id", "vehicle_count")
+        .count()
+        .selectExpr("*", f"explode(sequence(1, count, {_BUNDLE_ROWS})) AS first_copy")
+    )
+    copies = f"explode(sequence(first_copy, least(first_copy + {_BUNDLE_ROWS - 1}, count)))"
     return (
         addressed.join(sizes, ADDRESS, "left")
-        .join(with_vehicle_type(counts, star.vehicle_types), "image_id")
+        .join(with_vehicle_type(bundles, star.vehicle_types), "image_id")
+        .orderBy("camera_id", F.desc("vehicle_count"), "vehicle_type_name", "first_copy")
+        .selectExpr("*", copies)
         .select(*selection.columns, "vehicle_type_name", "vehicle_count", "image_bytes")
     )
 

@@ -9,7 +9,7 @@ from roadflow.sources.inputs import Tables
 
 
 def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return refresh_alerts(new_warehouse(spark), Tables(spark, folder).star(), name).read()
+    return refresh_alerts(new_warehouse(spark), Tables(spark, folder), name).read()
 
 
 def stuck_zero_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from roadflow.operators.events import EVENT_FIELDS, valid_events
 from roadflow.operators.lake import ADDRESS, object_sizes
 from roadflow.plans.common import LOAD_TIME, new_feed, new_run
 from roadflow.sources.inputs import Tables, stream_parquet
+from roadflow.sources.lake import Landing
 from roadflow.sources.scratch import scratch_path
-from roadflow.sources.warehouse import Landing
 from roadflow.streaming.replay import replay
 
 

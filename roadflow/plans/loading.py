@@ -16,8 +16,10 @@ from roadflow.jobs import dead_letters, load, setup
 from roadflow.operators import counting, detection, events
 from roadflow.operators.dimensions import merge_outcomes
 from roadflow.operators.frames import frame_parts
+from roadflow.operators.keys import spread
 from roadflow.plans.common import LOAD_TIME, new_feed, new_run, new_warehouse
 from roadflow.sources.inputs import Tables, stream_parquet
+from roadflow.sources.lake import Lake
 from roadflow.sources.queue import Queue
 from roadflow.sources.scratch import scratch_path
 from roadflow.sources.table import Batch
@@ -26,8 +28,8 @@ from roadflow.streaming.replay import replay
 
 def _queue_load(tables: Tables, count: counting.Counter | None = None, **options) -> load.QueueLoad:
     count = count or counting.counts_with_fallback(stand_in_detector)
-    warehouse = new_warehouse(tables.spark)
-    return load.QueueLoad(warehouse, lambda: tables.lake_objects, count, **options)
+    lake = Lake(tables.spark, tables.path("lake_objects"))
+    return load.QueueLoad(new_warehouse(tables.spark), lake, count, **options)
 
 
 def _drain(job: load.QueueLoad, tables: Tables) -> DataFrame:
@@ -63,7 +65,8 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_objects(spark: SparkSession, folder: str) -> DataFrame:
     """The detector's classes, or its failure, for every object in the lake."""
-    return detection.detect_objects(Tables(spark, folder).lake_objects, stand_in_detector)
+    objects = spread(Tables(spark, folder).lake_objects, "s3_key")
+    return detection.detect_objects(objects, stand_in_detector)
 
 
 def count_detections(spark: SparkSession, folder: str) -> DataFrame:

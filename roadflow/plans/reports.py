@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.jobs import publishing
@@ -111,8 +110,7 @@ def frame_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     star = tables.star()
     newest = materialize(lake.newest_image_per_camera(star), "newest-images")
-    opened = lake.open_images(newest, star, tables.lake_objects)
-    return opened.orderBy("camera_id", F.desc("vehicle_count"), "vehicle_type_name")
+    return lake.open_images(newest, star, tables.lake_objects)
 
 
 def fetch_images_by_uri(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,13 @@ class Partitioning(NamedTuple):
 
     With `regroup`, a write gathers small partitions into few files and spreads large ones over
     many. That takes a shuffle, which is not worth it for image bytes or for very few partitions.
+    `salt` is an expression with a few even values that lets as many tasks share any partition.
     """
 
     name: str
     value: Column
     regroup: bool = True
+    salt: str = "0"
 
 
 @dataclass
@@ -194,15 +196,15 @@ class Table:
         columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in schema]
         partition = [self.partitioning.name] if self.partitioning else []
         if partition:
-            rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            if self.partitioning.regroup:
-                rows = rows.hint("rebalance", *partition, *self._sort_by[:1])
+            name, value, regroup, salt = self.partitioning
+            rows = rows.withColumns({name: value, "salt": F.expr(salt)})
+            rows = rows.hint("rebalance", name, "salt") if regroup else rows
         rows = rows.selectExpr(*columns, *partition)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*partition, *self._sort_by)
-        name = self._folder.fresh_name("write")
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition)
-        folders = self._partition_folders(name) if partition else [name]
+        write = self._folder.fresh_name("write")
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=partition)
+        folders = self._partition_folders(write) if partition else [write]
         self._written.update(folders)
         return folders
 

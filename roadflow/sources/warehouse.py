@@ -1,7 +1,6 @@
-"""The stored tables of an installation: the image lake, the event queue and the warehouse."""
+"""The warehouse: the stored star schema and everything derived from it."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,8 +8,7 @@ from pyspark.sql.types import StructType
 from roadflow import schemas
 from roadflow.functions.times import date_of, month_number
 from roadflow.sources.folder import Folder
-from roadflow.sources.inputs import Star, read_parquet
-from roadflow.sources.queue import Queue
+from roadflow.sources.inputs import Star
 from roadflow.sources.table import Dimension, Partitioning, Table
 
 FACT_ORDER = ("camera_id", "captured_at", "vehicle_type_id")
@@ -21,18 +19,6 @@ def by_day(time: str) -> Partitioning:
     return Partitioning("day", date_of(time))
 
 
-def image_lake(spark: SparkSession, path: str) -> Table:
-    """The images, packed into Parquet files by day, since a file per frame would not scale."""
-    days = Partitioning("day", date_of("stored_at"), regroup=False)
-    return Table(spark, path, schemas.LAKE_OBJECTS, days)
-
-
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The objects of an `image_lake` as of now, or those of a plain Parquet export."""
-    lake = image_lake(spark, path)
-    return lake.read() if lake.exists() else read_parquet(spark, path, schemas.LAKE_OBJECTS)
-
-
 class Warehouse:
     """The star schema under one location, and the tables that jobs derive from it."""
 
@@ -46,7 +32,7 @@ class Warehouse:
             spark,
             f"{location}/fact_traffic_flow",
             schemas.STORED_FACTS,
-            Partitioning("capture_month", month_number("captured_at")),
+            Partitioning("capture_month", month_number("captured_at"), salt="hash(event_id) & 31"),
             FACT_ORDER,
         )
         self.dead_letters = self.table("dead_letters", schemas.DEAD_LETTERS)
@@ -82,26 +68,3 @@ class Warehouse:
         return Star(
             self.facts.read(), self.images.read(), self.cameras.read(), self.vehicle_types.read()
         )
-
-
-@dataclass(frozen=True)
-class Landing:
-    """Where uploads go: their bytes, their events and the receipts for their senders."""
-
-    lake: Table
-    queue: Queue
-    receipts: Dimension
-
-    @classmethod
-    def at(cls, spark: SparkSession, lake: str, queue: str, receipts: str) -> "Landing":
-        """Open the three at locations of their own."""
-        return cls(
-            image_lake(spark, lake),
-            Queue(spark, queue),
-            Dimension(spark, receipts, schemas.RECEIPTS),
-        )
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "Landing":
-        """Open the three side by side in one folder."""
-        return cls.at(spark, f"{root}/lake", f"{root}/queue", f"{root}/receipts")

@@ -11,6 +11,7 @@ from roadflow.functions.times import HOUR_SECONDS, date_of, moment, seconds
 from roadflow.functions.traffic import is_high
 from roadflow.operators.alerts import STUCK_ZERO_FRAMES
 from roadflow.operators.detection import count_detections
+from roadflow.operators.keys import lookup
 from roadflow.operators.quality import CLOCK_TOLERANCE_SECONDS
 from roadflow.operators.runs import empty_streaks
 from roadflow.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
@@ -128,7 +129,6 @@ def watch_unqueued_uploads(
     alerts = warehouse.table("unqueued_uploads", UNQUEUED_UPLOADS, by_day("received_at"))
     early = warehouse.table("early_publishes", EARLY_PUBLISHES, by_day("logged_at"))
     in_time = F.expr("logged_at - received_at").between(seconds(0), seconds(deadline))
-    confirms = F.expr("request_id = published_id") & in_time
     time = F.coalesce("received_at", "logged_at")
     days_in_reach = F.sequence(date_of(time - seconds(deadline)), date_of(time + seconds(deadline)))
 
@@ -137,10 +137,11 @@ def watch_unqueued_uploads(
         arrived = rows.where("received_at IS NOT NULL").select(*UNQUEUED_UPLOADS.names)
         logged = rows.where("logged_at IS NOT NULL").select(*EARLY_PUBLISHES.names)
         waiting = alerts.read(days).unionByName(arrived)
-        publishes = early.read(days).unionByName(logged).distinct()
-        proofs = publishes.withColumnRenamed("request_id", "published_id")
-        alerts.replace(waiting.join(proofs, confirms, "left_anti"), batch, days)
-        early.replace(publishes.join(waiting, "request_id", "left_anti"), batch, days)
+        publishes = early.read(days).unionByName(logged)
+        matched = lookup(publishes, waiting, "request_id", how="left")
+        confirmed = matched.where(in_time).select("request_id").distinct()
+        alerts.replace(waiting.join(confirmed, "request_id", "left_anti"), batch, days)
+        early.replace(matched.where("received_at IS NULL").distinct(), batch, days)
 
     received = requests.withColumn("camera_id", sending_camera()).select(*UNQUEUED_UPLOADS.names)
     published = log.where("stage = 'publish' AND succeeded").select(*EARLY_PUBLISHES.names)

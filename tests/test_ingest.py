@@ -15,8 +15,8 @@ from roadflow.operators.events import EVENT_FIELDS
 from roadflow.operators.keys import latest_by_key
 from roadflow.plans import ingestion
 from roadflow.sources.inputs import Tables, stream_parquet
+from roadflow.sources.lake import Landing
 from roadflow.sources.queue import Queue
-from roadflow.sources.warehouse import Landing
 from tests.awkward_tables import write_rows
 from tests.samples import LOAD_TIME, at, cameras_at, picture
 from tests.support import assert_rows, failing_write
@@ -60,7 +60,7 @@ def test_each_request_gets_the_event_that_its_fields_call_for(spark, folders, ta
 
 def test_crashes_heal_with_the_same_ids_and_receipts_tell_the_truth(spark, tmp_path, requests, run):
     landing = Landing.under(spark, str(tmp_path))
-    landing.lake.create()
+    landing.lake.table.create()
 
     def receipts():
         return latest_by_key(landing.receipts.read(), "request_id").collect()

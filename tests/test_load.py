@@ -20,6 +20,7 @@ from roadflow.operators.dimensions import current_images
 from roadflow.operators.events import valid_events
 from roadflow.plans import loading, loading_sql
 from roadflow.sources.inputs import literal_rows, stream_parquet
+from roadflow.sources.lake import Lake
 from roadflow.sources.queue import Queue
 from roadflow.sources.table import Batch
 from roadflow.streaming.run import StreamRun
@@ -43,8 +44,10 @@ RANGES = {
 
 
 @pytest.fixture
-def lake(spark):
-    return lake_of(spark, busy=picture(*[2] * 14, 0, 1), torn=picture(2)[:-1], lost=None)
+def lake(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.table.append(lake_of(spark, busy=picture(*[2] * 14, 0, 1), torn=b"\xff\xd8", lost=None))
+    return lake
 
 
 @pytest.fixture
@@ -55,7 +58,7 @@ def queue(spark, tmp_path):
 
 def queue_load(warehouse, lake, count=None, **options):
     count = count or counts_with_fallback(stand_in_detector)
-    return QueueLoad(warehouse, lambda: lake, count, load_time=LOAD_TIME, **options)
+    return QueueLoad(warehouse, lake, count, load_time=LOAD_TIME, **options)
 
 
 def cars(warehouse, *columns):
@@ -197,9 +200,9 @@ def test_repaired_messages_are_published_once_and_the_rest_stay(spark, tmp_path,
     table, queue = warehouse.dead_letters, Queue(spark, str(tmp_path / "queue"))
     quarantine_messages(literal_rows(spark, letters, schemas.QUEUE_MESSAGES), table)
     with failing_write("dead_letters"):
-        replay_dead_letters(table, lake, queue)
+        replay_dead_letters(table, lake.read(), queue)
     for _ in range(2):
-        replay_dead_letters(table, lake, queue)
+        replay_dead_letters(table, lake.read(), queue)
 
     [published] = [json.loads(row.body) for row in queue.read().collect()]
     assert (published["bucket"], published["file_size_bytes"]) == ("b", 20)

@@ -132,7 +132,7 @@ def test_clusters_are_settled_and_tighter_than_a_plain_split(spark, folders, tab
 
 @pytest.mark.parametrize("shapes", [1, 3, 4])
 def test_there_is_a_cluster_for_each_distinct_profile_up_to_four(spark, shapes, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_CANDIDATES", 1)
+    monkeypatch.setattr(clustering, "SEED_PROFILES", 1)
     frames = [
         frame(f"e{block}", f"c{shape}-{copy}", at(4 * block), 10 + shape * (block == 0))
         for shape in range(shapes)

@@ -12,14 +12,14 @@ from roadflow.operators.components import connected_components
 from roadflow.operators.dimensions import with_camera
 from roadflow.operators.frames import sliced_frame_totals
 from roadflow.operators.keys import narrow_to
-from roadflow.operators.lake import read_images
+from roadflow.operators.lake import newest_image_per_camera, open_images, read_images
 from roadflow.operators.ranks import histogram, nearest_rank_percentiles
 from roadflow.operators.slices import SLICE
 from roadflow.plans import reports, spatial_sql, trends
 from roadflow.plans.catalog import named_queries
 from roadflow.sources.inputs import Tables, literal_rows
 from tests.awkward_tables import write_tables
-from tests.samples import DAY, cameras_at, facts_of, frame
+from tests.samples import DAY, cameras_at, facts_of, frame, lake_of, small_star
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -53,6 +53,13 @@ def test_a_dominant_camera_is_split_when_the_dimension_is_too_large_to_broadcast
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_an_image_that_was_loaded_very_often_keeps_all_its_rows(spark):
+    facts = facts_of(spark, *[frame("e1", "north", DAY, [2, 1])] * 2001)
+    star = small_star(spark)._replace(facts=facts)
+    opened = open_images(newest_image_per_camera(star), star, lake_of(spark, e1=b"ab"))
+    assert [row[-2:] for row in opened.collect()] == [(2, 2)] * 2001 + [(1, 2)] * 2001
+
+
 def test_components_of_long_chains_and_hubs_over_many_small_tasks(spark):
     random = Random(2)
     names = [str(n) for n in random.sample(range(10**6), 3000)]

@@ -13,10 +13,11 @@ from roadflow.sources import scratch
 from roadflow.sources.external import kafka_messages, loose_objects
 from roadflow.sources.folder import Folder
 from roadflow.sources.inputs import literal_rows
+from roadflow.sources.lake import Lake
 from roadflow.sources.queue import Queue
 from roadflow.sources.table import Batch, Dimension, Partitioning, Table
 from roadflow.sources.warehouse import Warehouse
-from tests.samples import message
+from tests.samples import lake_of, message
 from tests.support import assert_rows, failing_write, files_under
 
 
@@ -128,6 +129,16 @@ def test_the_queue_publishes_a_name_once(spark, tmp_path):
     assert_rows(queue.read().select("delivery_seq"), [(0,), (2,)])
 
 
+def test_the_lake_opens_only_the_days_of_the_wanted_keys(spark, tmp_path):
+    keys = ["uploads/2026/01/05/a", "uploads/2026/01/06/b", "scans/c"]
+    objects = lake_of(spark, **dict.fromkeys(keys, b""))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.table.append(objects)
+    wanted = objects.where(F.col("s3_key") != keys[1])
+    assert_rows(lake.read(wanted), wanted.collect())
+    assert lake.read().count() == 3
+
+
 def test_loose_image_files_become_lake_objects(spark, tmp_path):
     image = tmp_path / "my bucket" / "uploads" / "a=1" / "ü 5%.jpg"
     image.parent.mkdir(parents=True)
