@@ -71,7 +71,11 @@ OPTIONS = {
     "cameras": {"required": True, "help": "Parquet rows of the first cameras"},
     "updates": {"required": True, "help": "Parquet camera updates"},
     "results": {"required": True, "help": "Parquet detector results"},
-    "batch": {"required": True, "help": "a name for this input; it is applied only once"},
+    "batch": {
+        "required": True,
+        "type": lambda name: Batch(f"batch {name}"),
+        "help": "a name for this input; it is applied only once",
+    },
     "image-id": {"required": True},
     "job": {"required": True, "choices": LIVE_JOBS},
     "sources": {"required": True, "nargs": "+", "help": "Parquet folders to follow"},
@@ -198,7 +202,7 @@ def upsert_cameras(spark, args):
     """Merge new and changed cameras into the camera dimension."""
     updates = read_parquet(spark, args.updates, schemas.CAMERA_UPDATES)
     warehouse = Warehouse.existing(spark, args.warehouse)
-    maintenance.upsert_cameras(warehouse, updates, args.now or load_time(), Batch(args.batch))
+    maintenance.upsert_cameras(warehouse, updates, args.now or load_time(), args.batch)
 
 
 @_command("warehouse")
@@ -267,7 +271,7 @@ def update_rollup(spark, args):
     """Merge newly scored frames into the hourly rollup."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     results = read_parquet(spark, args.results, schemas.DETECTOR_RESULTS)
-    rollups.update_hourly_rollup(warehouse, results, warehouse.facts.read(), Batch(args.batch))
+    rollups.update_hourly_rollup(warehouse, results, warehouse.facts.read(), args.batch)
 
 
 @_command("warehouse", "requests")

@@ -17,19 +17,18 @@ from roadflow.domain import (
 from roadflow.functions.numbers import floor_div
 
 
-def map_classes(class_ids: Column) -> dict[str, Column]:
+def map_classes(class_ids: str) -> dict[str, Column]:
     """The five count columns for a list of detected classes. Other classes count for nothing.
 
     A null list gives zeros. Counting by removal keeps the work in generated code, which a lambda
     in `filter` would not.
     """
-    boxes = F.array_size(class_ids)
-    return {
-        user.column: F.coalesce(
-            boxes - F.array_size(F.array_remove(class_ids, user.class_id)), F.lit(0)
-        )
-        for user in ROAD_USERS
-    }
+
+    def count(class_id: int) -> Column:
+        others = f"array_remove({class_ids}, {class_id})"
+        return F.expr(f"coalesce(array_size({class_ids}) - array_size({others}), 0)")
+
+    return {user.column: count(user.class_id) for user in ROAD_USERS}
 
 
 def frame_total() -> Column:

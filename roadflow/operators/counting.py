@@ -28,7 +28,7 @@ def zero_on_failure(detections: DataFrame) -> DataFrame:
     """Count `class_ids`. A frame without any list is kept, with zeros, and marked as failed."""
     return detections.withColumns(
         {
-            **map_classes(F.col("class_ids")),
+            **map_classes("class_ids"),
             "count_source": F.expr("if(class_ids IS NULL, 'failed', 'measured')"),
             "inference_time_ms": F.expr("coalesce(inference_time_ms, 0)"),
         }

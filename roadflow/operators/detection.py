@@ -83,7 +83,7 @@ def count_detections(results: DataFrame) -> DataFrame:
             "class_ids": F.expr("if(error_text IS NULL, boxes.class_id, NULL)"),
         }
     )
-    counted = sorted_out.withColumns(map_classes(F.col("class_ids")))
+    counted = sorted_out.withColumns(map_classes("class_ids"))
     return with_congestion(counted).drop("boxes", "class_ids")
 
 
