@@ -14,9 +14,10 @@ from roadflow.operators.slices import SLICE, even_slices
 
 FRAME_KEY = ("event_id", "camera_id", "captured_at")
 FRAME_ORDER = ("captured_at", "event_id")
+PART_COUNTS = (*COUNT_COLUMNS, "other_count")
 
 _IS_OTHER = f"vehicle_type_id NOT IN {tuple(user.type_id for user in ROAD_USERS)}"
-_PART_TOTAL = " + ".join(f"coalesce({name}, 0L)" for name in (*COUNT_COLUMNS, "other_count"))
+_PART_TOTAL = " + ".join(f"coalesce({name}, 0L)" for name in PART_COUNTS)
 
 
 def frame_parts(facts: DataFrame, *extra: Column, key: tuple[str, ...] = FRAME_KEY) -> DataFrame:

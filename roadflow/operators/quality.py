@@ -146,17 +146,25 @@ def dedupe_facts(facts: DataFrame) -> DataFrame:
 
 def duplicate_load_impact(facts: DataFrame) -> DataFrame:
     """How much repeated loads inflate each camera's reported totals."""
-    measurements = facts.groupBy("camera_id", "event_id", "vehicle_type_id").agg(
-        F.count("*").alias("loads"),
-        F.sum("vehicle_count").alias("reported"),
-        F.max("vehicle_count").alias("clean"),
+    key = ("camera_id", "event_id")
+    measurements = " + ".join(f"count({name})" for name in PART_COUNTS)
+    loaded = F.count("*").alias("fact_rows"), F.sum("vehicle_count").alias("reported")
+    events = (
+        frame_parts(facts, *loaded, key=key)
+        .groupBy(*key)
+        .agg(
+            F.expr("sum(fact_rows) AS fact_rows"),
+            F.expr(f"sum(fact_rows) - ({measurements}) AS surplus_rows"),
+            F.expr("sum(reported) AS reported"),
+            sum_of_parts().alias("clean"),
+        )
     )
     return (
-        measurements.groupBy("camera_id")
+        events.groupBy("camera_id")
         .agg(
-            F.expr("sum(loads) AS fact_rows"),
-            F.expr("sum(loads - 1) AS surplus_rows"),
-            F.expr("count(DISTINCT if(loads > 1, event_id, NULL)) AS repeated_events"),
+            F.expr("sum(fact_rows) AS fact_rows"),
+            F.expr("sum(surplus_rows) AS surplus_rows"),
+            F.expr("count_if(surplus_rows > 0) AS repeated_events"),
             F.expr("sum(reported) AS reported_total"),
             F.expr("sum(clean) AS clean_total"),
         )

@@ -13,6 +13,13 @@ from roadflow.operators.ranks import histogram, nearest_rank_percentiles
 HOURLY_KEY = ["camera_id", "hour_start"]
 _LEVEL_COUNTS = {f"{level.lower()}_frames": level for level in CONGESTION_LEVELS}
 
+DAILY_GRAINS = {
+    "type": ("capture_date", "camera_id", "vehicle_type_id"),
+    "camera": ("capture_date", "camera_id"),
+    "day": ("capture_date",),
+    "all": (),
+}
+
 # 2 ** 14 registers: a sketch takes 16 KB at most and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -50,21 +57,47 @@ def combine_hourly_rollups(rollups: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_events(dated: DataFrame) -> DataFrame:
+    """Rows whose `distinct_events` add up to the exact number in each group of `DAILY_GRAINS`.
+
+    A distinct count by type would shuffle every fact row. Instead each event carries its types as
+    bits, which makes its usual five rows one.
+    """
+    day = DAILY_GRAINS["camera"]
+    events = dated.groupBy(*day, "event_id", F.expr("vehicle_type_id & ~7 AS first_type")).agg(
+        F.expr("bit_or(shiftleft(1, int(vehicle_type_id & 7))) AS types")
+    )
+    by_type = (
+        events.groupBy(*day, "first_type", "types")
+        .agg(F.count("*").alias("distinct_events"))
+        .withColumn("bit", F.expr("explode(sequence(0, 7))"))
+        .where("getbit(types, bit) = 1")
+        .selectExpr("'type' grain", *day, "first_type + bit vehicle_type_id", "distinct_events")
+    )
+    coarser = {name: grain for name, grain in DAILY_GRAINS.items() if name != "type"}
+    counted = F.count_distinct("event_id").alias("distinct_events")
+    # The filter passes every row. It keeps `types` in this branch, so both share one shuffle.
+    subtotals = _at_grains(events.where("types > 0"), coarser, counted)
+    return by_type.unionByName(subtotals, allowMissingColumns=True)
+
+
 def daily_traffic_rollup(facts: DataFrame) -> DataFrame:
     """Fact rows per day, camera and vehicle type, with subtotals and a grand total."""
-    grains = {
-        "type": ("capture_date", "camera_id", "vehicle_type_id"),
-        "camera": ("capture_date", "camera_id"),
-        "day": ("capture_date",),
-        "all": (),
-    }
-    return _at_grains(
-        facts.withColumn("capture_date", date_of("captured_at")),
-        grains,
+    dated = facts.withColumn("capture_date", date_of("captured_at"))
+    finest = dated.groupBy(*DAILY_GRAINS["type"]).agg(
         F.count("*").alias("fact_rows"),
-        F.count_distinct("event_id").alias("distinct_events"),
         F.sum("vehicle_count").alias("total_count"),
-        F.avg("inference_time_ms").alias("avg_inference"),
+        F.sum("inference_time_ms").alias("total_ms"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("fact_rows", "total_count", "total_ms")]
+    return (
+        _at_grains(finest, DAILY_GRAINS, *sums)
+        .unionByName(_distinct_events(dated), allowMissingColumns=True)
+        .groupBy("grain", *DAILY_GRAINS["type"])
+        .agg(
+            *[F.sum(name).alias(name) for name in ("fact_rows", "distinct_events", "total_count")],
+            F.expr("sum(total_ms) / sum(fact_rows) AS avg_inference"),
+        )
     )
 
 
