@@ -48,22 +48,22 @@ def _plain_mean(column: str, *series: str) -> Column:
     return F.coalesce(_ratio(column, "frames", *own, "hour_of_day"), _ratio(column, "frames", *own))
 
 
-def fit_slots(observed: DataFrame, *series: str) -> DataFrame:
-    """All 48 slots of each camera and `series`, with the `expected` count per frame.
+def _network_effects(observed: DataFrame, *series: str) -> DataFrame:
+    """Two factors per slot, each pulled towards 1 where the network has few frames.
 
-    `observed` has `frames` and `vehicles` for the slots that were seen, and is read three times.
+    `hour_effect` leads from a camera's overall mean to its mean at that hour, and `day_effect` from
+    there to its mean on that kind of day. Six decimals keep the order of summing out of the model.
     """
-    own = ["camera_id", *series]
-    observed = observed.withColumn("counted", F.greatest("vehicles", F.lit(0)))
-    camera_mean = _ratio("counted", "frames", *own)
 
     def effect(actual: str, without: str) -> Column:
         seen = F.expr(f"coalesce(try_divide(sum({actual}), sum(frames * {without})), 1D)")
-        return (seen * F.sum("frames") + NETWORK_PRIOR) / (F.sum("frames") + NETWORK_PRIOR)
+        frames = F.sum("frames")
+        return round_half_even((seen * frames + NETWORK_PRIOR) / (frames + NETWORK_PRIOR), 6)
 
-    network = (
+    own = ["camera_id", *series]
+    return (
         observed.where("camera_id IS NOT NULL")
-        .withColumn("camera_mean", camera_mean)
+        .withColumn("camera_mean", _ratio("counted", "frames", *own))
         .withColumn("hour_mean", _ratio("counted", "frames", *own, "hour_of_day"))
         .groupBy(*series, *SLOT)
         .agg(
@@ -71,28 +71,34 @@ def fit_slots(observed: DataFrame, *series: str) -> DataFrame:
             effect("counted", "hour_mean").alias("day_effect"),
         )
     )
-    return (
+
+
+def fit_slots(observed: DataFrame, *series: str) -> DataFrame:
+    """All 48 slots of each camera and `series`, with the `expected` count per frame.
+
+    `observed` has `frames` and `vehicles` for the slots that were seen, and is read three times.
+    """
+    own = ["camera_id", *series]
+    counted = observed.withColumn("counted", F.greatest("vehicles", F.lit(0)))
+    all_slots = (
         observed.select(*own)
         .distinct()
         .withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
         .withColumn("weekend", F.expr("explode(array(false, true))"))
-        .join(observed, [*own, *SLOT], "left")
-        .join(network, [*series, *SLOT], "left")
+        .join(counted, [*own, *SLOT], "left")
+        .join(_network_effects(counted, *series), [*series, *SLOT], "left")
         .fillna({"frames": 0, "counted": 0, "hour_effect": 1.0, "day_effect": 1.0})
-        .withColumn("hour_prior", camera_mean * F.col("hour_effect"))
-        .withColumn(
-            "level",
-            _ratio(
-                f"counted + {HOUR_PRIOR / 2}D * hour_prior",
-                f"frames * day_effect + {HOUR_PRIOR / 2}D",
-                *own,
-                "hour_of_day",
-            ),
-        )
-        .selectExpr(
-            *[name for name in observed.columns if name != "counted"],
-            f"(counted + {SLOT_PRIOR}D * level * day_effect) / (frames + {SLOT_PRIOR}D) expected",
-        )
+    )
+    # An hour has two slots, and each brings half of the prior's weight.
+    half = f"{HOUR_PRIOR / 2}D"
+    hour_level = _ratio(
+        f"counted + {half} * hour_prior", f"frames * day_effect + {half}", *own, "hour_of_day"
+    )
+    expected = f"(counted + {SLOT_PRIOR}D * hour_level * day_effect) / (frames + {SLOT_PRIOR}D)"
+    return (
+        all_slots.withColumn("hour_prior", _ratio("counted", "frames", *own) * F.col("hour_effect"))
+        .withColumn("hour_level", hour_level)
+        .selectExpr(*observed.columns, f"{expected} AS expected")
     )
 
 

@@ -32,7 +32,8 @@ def silent_camera_alerts(
     facts: DataFrame, images: DataFrame, cameras: DataFrame, max_silence: int = 3 * HOUR_SECONDS
 ) -> DataFrame:
     """Silences of registered cameras, measured by upload times up to the newest upload of all."""
-    uploads = current_images(images, "uploaded_at")
+    # The join below implies this filter. Stating it lets both uses of `uploads` share one shuffle.
+    uploads = current_images(images.where("image_id IS NOT NULL"), "uploaded_at")
     now = uploads.agg(F.max("uploaded_at")).scalar()
     # No reportable silence fits inside a period this long, so its first and last upload suffice.
     period = floor_div(epoch_seconds("uploaded_at"), max_silence)

@@ -13,7 +13,7 @@ from roadflow.functions.rules import broken_rules
 from roadflow.functions.times import moment, parse_iso_time, seconds
 from roadflow.functions.traffic import congestion_level
 from roadflow.operators.dimensions import camera_ids, camera_list, current_images, image_join
-from roadflow.operators.frames import FRAME_KEY, frame_parts, sum_of_parts
+from roadflow.operators.frames import FRAME_KEY, PART_COUNTS, frame_parts, sum_of_parts
 from roadflow.operators.keys import lookup
 from roadflow.operators.uploads import file_size
 from roadflow.sources.inputs import Star

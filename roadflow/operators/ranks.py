@@ -22,27 +22,29 @@ def _up_to(keys: Sequence[str], order: str) -> Column:
 def nearest_rank_percentiles(
     counts: DataFrame, key: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per `key`, the integers at rank `ceil(percent * n / 100)` of a `histogram`.
+    """Per `key` of a `histogram`, its `size` and the integers at rank `ceil(percent * size / 100)`.
 
-    A coarse histogram first finds the block of values that holds each rank, and only that block is
-    then put in order. So even a group whose values are all different is never sorted as a whole.
+    A coarse histogram first finds the blocks of values that hold the ranks, and only those are then
+    put in order. So even a group whose values are all different is never sorted as a whole.
     """
     counts = counts.withColumn("block", F.shiftright(value, _BLOCK_BITS))
-    wanted = ", ".join(f"'{name}', ({pct} * size + 99) div 100" for name, pct in percents.items())
+    ranks = {name: f"({percent} * size + 99) div 100" for name, percent in percents.items()}
+    holds_a_rank = [f"{rank} BETWEEN before + 1 AND before + weight" for rank in ranks.values()]
     blocks = (
         counts.groupBy(key, "block")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("before", _up_to([key], "block") - F.col("weight"))
         .withColumn("size", F.sum("weight").over(Window.partitionBy(key)))
-        .selectExpr("*", f"stack({len(percents)}, {wanted}) (percentile, rank)")
-        .where("rank > before AND rank <= before + weight")
-        .selectExpr(key, "block", "percentile", "rank - before AS rank_in_block")
+        .where(" OR ".join(holds_a_rank))
+        .drop("weight")
     )
-    ranked = counts.join(blocks, [key, "block"]).withColumn(
-        "reached", _up_to([key, "block", "percentile"], value)
+    picks = [F.expr(f"min(if(reached >= {r}, {value}, NULL)) {name}") for name, r in ranks.items()]
+    return (
+        counts.join(blocks, [key, "block"])
+        .withColumn("reached", F.col("before") + _up_to([key, "block"], value))
+        .groupBy(key, "size")
+        .agg(*picks)
     )
-    picks = [F.expr(f"min(if(percentile = '{name}', {value}, NULL)) {name}") for name in percents]
-    return ranked.where("reached >= rank_in_block").groupBy(key).agg(*picks)
 
 
 def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

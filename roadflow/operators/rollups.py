@@ -9,6 +9,7 @@ from roadflow.domain import CONGESTION_LEVELS
 from roadflow.functions.times import date_of, hour_start
 from roadflow.functions.traffic import congestion_level
 from roadflow.operators.ranks import histogram, nearest_rank_percentiles
+from roadflow.sources.scratch import cut_lineage
 
 HOURLY_KEY = ["camera_id", "hour_start"]
 _LEVEL_COUNTS = {f"{level.lower()}_frames": level for level in CONGESTION_LEVELS}
@@ -132,20 +133,15 @@ def inference_percentiles(facts: DataFrame) -> DataFrame:
     """
     per_camera = histogram(facts, ["camera_id"], "inference_time_ms")
     scopes = "array(named_struct('camera_id', camera_id), named_struct('camera_id', NULL))"
-    counts = (
+    counts = cut_lineage(
         per_camera.selectExpr(f"explode({scopes}) AS scope", "inference_time_ms", "weight")
         .groupBy("scope", "inference_time_ms")
         .agg(F.sum("weight").alias("weight"))
     )
     percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
-    sizes = counts.groupBy("scope").agg(F.sum("weight").alias("fact_rows"))
-    return (
-        nearest_rank_percentiles(counts, "scope", "inference_time_ms", percents)
-        .join(sizes, "scope")
-        .selectExpr(
-            "if(scope.camera_id IS NULL, 'all', 'camera') AS grain",
-            "scope.camera_id",
-            "fact_rows",
-            *percents,
-        )
+    return nearest_rank_percentiles(counts, "scope", "inference_time_ms", percents).selectExpr(
+        "if(scope.camera_id IS NULL, 'all', 'camera') AS grain",
+        "scope.camera_id",
+        "size AS fact_rows",
+        *percents,
     )

@@ -57,7 +57,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, for use in the passes of an iteration."""
+    """Compute `rows` once into a reliable checkpoint, for several branches or passes to read."""
     spark = rows.sparkSession
     shared = Folder(spark, shared_folder(spark)).qualified_path()
     if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{shared}/"):
