@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.domain import COUNT_COLUMNS, HIGH_FROM, ROAD_USERS
+from roadflow.functions.numbers import round_half_even
 from roadflow.functions.times import hour_start, hours, moment
 from roadflow.functions.traffic import is_high
 from roadflow.operators.counting import Imputer

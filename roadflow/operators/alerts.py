@@ -102,4 +102,4 @@ def upload_lag(facts: DataFrame, images: DataFrame, late_after: int = HOUR_SECON
     )
     percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
     percentiles = nearest_rank_percentiles(lags, "camera_id", "lag_seconds", percents)
-    return counts.join(percentiles, "camera_id")
+    return counts.join(percentiles.drop("size"), "camera_id")

@@ -102,7 +102,7 @@ def test_percentiles_are_exact_for_widely_spread_values(scattered):
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     assert_rows(
         nearest_rank_percentiles(histogram(rows, ["key"], "value"), "key", "value", percents),
-        [(n, *[groups[n][(p * n - 1) // 100] for p in percents.values()]) for n in groups],
+        [(n, n, *[groups[n][(p * n - 1) // 100] for p in percents.values()]) for n in groups],
     )
 
 
