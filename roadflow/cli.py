@@ -65,7 +65,7 @@ OPTIONS = {
     "archive": {"required": True, "help": "location of the blurred images"},
     "root": {"required": True, "help": "folder for lake, queue, warehouse and checkpoints"},
     "checkpoint": {"required": True, "help": "where this job records its progress"},
-    "tables": {"required": True, "help": "folder of exported <table>.parquet files"},
+    "tables": {"required": True, "help": "a warehouse, or a folder of <table>.parquet exports"},
     "files": {"required": True, "help": "a bucket or folder with one file per image"},
     "requests": {"required": True, "help": "Parquet upload requests"},
     "cameras": {"required": True, "help": "Parquet rows of the first cameras"},
@@ -333,7 +333,7 @@ def show_image(spark, args):
 
 @_command("name", "tables", "output", "rows")
 def query(spark, args):
-    """Run a named query over exported tables."""
+    """Run a named query over a warehouse or over exported tables."""
     result = named_queries()[args.name](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)

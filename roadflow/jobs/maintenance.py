@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roadflow.detectors import DetectorFactory
 from roadflow.functions.times import moment
-from roadflow.operators.counting import fact_rows, zero_on_failure
-from roadflow.operators.detection import detect_objects, with_congestion
+from roadflow.operators.counting import count_objects, fact_rows, zero_on_failure
+from roadflow.operators.detection import with_congestion
 from roadflow.operators.dimensions import (
     accepted_camera_updates,
     check_camera_updates,
@@ -73,9 +73,9 @@ def rescore_stored_frames(
     rewritten, and all of them change in one step.
     """
     key = ("event_id", "image_id", "camera_id", "captured_at")
-    detections = detect_objects(spread(lake, "s3_key"), make_detector).where("failure IS NULL")
+    decoded = count_objects(spread(lake, "s3_key"), make_detector).where("failure IS NULL")
     catalog = with_address(current_images(images, "s3_uri"))
-    counted = catalog.join(zero_on_failure(detections), ADDRESS)
+    counted = catalog.join(zero_on_failure(decoded), ADDRESS)
     counted = materialize(counted.drop("s3_uri", "failure", *ADDRESS), "recounted")
 
     affected = narrow_to(facts.read(), counted, ["image_id"], counted.count())

@@ -4,7 +4,7 @@ In each pass the links are spread over tasks of bounded size, each task finds th
 own share, and every node moves to the best-ranked root that any task found for it. Ranks are drawn
 anew for each pass, which shrinks the graph by a constant factor in expectation whatever its shape
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A chain of any length
-thus needs a logarithmic number of passes, and in practice two or three.
+thus needs a logarithmic number of passes.
 """
 
 import math
@@ -33,6 +33,7 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
         codes, nodes = pd.factorize(pd.concat([share["a"], share["b"]]))
         ranks = np.empty(len(nodes), np.int64)
         ranks[codes] = np.concatenate([share["rank_a"], share["rank_b"]])
+        # Number the nodes by rank, then hook higher roots onto lower ones and flatten the trees.
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[codes], 2)
         root = np.arange(len(nodes))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.detectors import DetectorFactory
-from roadflow.domain import ROAD_USERS, USUAL_COUNTS, RoadUser
+from roadflow.domain import COUNT_COLUMNS, ROAD_USERS, USUAL_COUNTS, RoadUser
 from roadflow.functions.traffic import calibrated, congestion_level, day_part, map_classes
 from roadflow.operators.detection import detect_objects, with_congestion
 from roadflow.operators.frames import FRAME_KEY, type_counts
@@ -24,24 +24,26 @@ Counter = Callable[[DataFrame, DataFrame], DataFrame]
 Imputer = Callable[[DataFrame], DataFrame]
 
 
-def zero_on_failure(detections: DataFrame) -> DataFrame:
-    """Count `class_ids`. A frame without any list is kept, with zeros, and marked as failed."""
-    return detections.withColumns(
-        {
-            **map_classes("class_ids"),
-            "count_source": F.expr("if(class_ids IS NULL, 'failed', 'measured')"),
-            "inference_time_ms": F.expr("coalesce(inference_time_ms, 0)"),
-        }
-    ).drop("class_ids")
+def count_objects(objects: DataFrame, make_detector: DetectorFactory) -> DataFrame:
+    """The five counts of each lake object, so that no list of detections has to be joined."""
+    detections = detect_objects(objects, make_detector)
+    return detections.withColumns(map_classes("class_ids")).drop("class_ids")
+
+
+def zero_on_failure(frames: DataFrame) -> DataFrame:
+    """A frame with a `failure` is kept, with zeros. `count_source` tells it from an empty road."""
+    source = F.expr("if(failure IS NULL, 'measured', 'failed')")
+    zeroed = frames.fillna(0, [*COUNT_COLUMNS, "inference_time_ms"])
+    return zeroed.withColumn("count_source", source)
 
 
 def measure_counts(
     items: DataFrame, lake: DataFrame, make_detector: DetectorFactory, tasks: int | None = None
 ) -> DataFrame:
     """Count each work item's image. An image that many messages name is scored only once."""
-    detections = detect_objects(read_images(items, lake, tasks), make_detector)
+    counts = count_objects(read_images(items, lake, tasks), make_detector)
     failure = F.expr("if(inference_time_ms IS NULL, 'missing', failure)")
-    scored = lookup(items, detections, *ADDRESS, how="left")
+    scored = lookup(items, counts, *ADDRESS, how="left")
     return zero_on_failure(scored.withColumn("failure", failure))
 
 
@@ -79,7 +81,7 @@ def apply_calibration(frames: DataFrame, rules: DataFrame) -> DataFrame:
         own = F.col("rules")[name]
         return calibrated(F.col(name), own["factor_pct"], own["count_delta"]).cast("int")
 
-    counts = {user.column: corrected(user.column) for user in ROAD_USERS}
+    counts = {name: corrected(name) for name in COUNT_COLUMNS}
     return lookup(frames, per_camera, "camera_id", how="left").withColumns(counts).drop("rules")
 
 
@@ -95,7 +97,7 @@ def fallback_counts(items: DataFrame, lake: DataFrame, impute: Imputer) -> DataF
     frames = lookup(impute(items), sources, *ADDRESS, how="left")
     return frames.withColumns(
         {
-            **{u.column: F.expr(f"if(count_source IS NULL, 0, {u.column})") for u in ROAD_USERS},
+            **{name: F.expr(f"if(count_source IS NULL, 0, {name})") for name in COUNT_COLUMNS},
             "count_source": F.coalesce("count_source", F.lit("failed")),
             "inference_time_ms": F.lit(0).cast("long"),
         }
@@ -122,7 +124,7 @@ def unpivot_counts(frames: DataFrame) -> DataFrame:
     """Five rows per frame, zeros included, with `vehicle_type_id` and `vehicle_count`."""
     pairs = ", ".join(f"{user.type_id}L, {user.column}" for user in ROAD_USERS)
     rows = f"stack({len(ROAD_USERS)}, {pairs}) (vehicle_type_id, vehicle_count)"
-    return frames.selectExpr("*", rows).drop(*[user.column for user in ROAD_USERS])
+    return frames.selectExpr("*", rows).drop(*COUNT_COLUMNS)
 
 
 def fact_rows(frames: DataFrame) -> DataFrame:

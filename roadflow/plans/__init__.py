@@ -1,4 +1,4 @@
-"""Named queries: each takes a session and a folder of exported tables, and returns a DataFrame.
+"""Named queries: each takes a session and a folder of tables, and returns a DataFrame.
 
 A query that runs a writing job does so in a fresh place inside the cluster's shared folder, and
 answers from what was stored there. Beside each module, `<module>_sql` states the same results in

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadflow import schemas
+from roadflow.sources.table import Table
 
 
 class Star(NamedTuple):
@@ -42,11 +43,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 
 
 def _table(name: str, schema: StructType) -> property:
-    return property(lambda self: read_parquet(self.spark, self.path(name), schema))
+    return property(lambda self: self.read(name, schema))
 
 
 class Tables:
-    """A folder of exported tables, each a file or folder called `<table>.parquet`."""
+    """A folder of tables: Parquet exports called `<table>.parquet`, or those of a warehouse."""
 
     facts = _table("fact_traffic_flow", schemas.FACTS)
     images = _table("dim_images", schemas.IMAGES)
@@ -65,9 +66,16 @@ class Tables:
         self._folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where the named table lies."""
+        """Where the named table's export lies."""
         return f"{self._folder}/{name}.parquet"
 
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The declared columns of the named table."""
+        stored = Table(self.spark, f"{self._folder}/{name}", schema)
+        if stored.exists():
+            return stored.read()
+        return read_parquet(self.spark, self.path(name), schema)
+
     def star(self) -> Star:
-        """The exported star schema."""
+        """The star schema."""
         return Star(self.facts, self.images, self.cameras, self.vehicle_types)

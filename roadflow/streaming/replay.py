@@ -15,6 +15,9 @@ from roadflow.sources.inputs import stream_parquet
 
 Result = TypeVar("Result")
 
+# Narrow rows compress so well that one file could otherwise hold most of an instalment.
+_ROWS_PER_FILE = 1_000_000
+
 
 class Feed:
     """A table cut into instalments of about equal size by a numeric `position`."""
@@ -27,8 +30,8 @@ class Feed:
         quantiles = [index / instalments for index in range(1, instalments)]
         cuts = rows.select(position.alias("at")).approxQuantile("at", quantiles, 0.01)
         instalment = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        numbered = rows.withColumn("instalment", instalment)
-        numbered.write.parquet(f"{path}/waiting", partitionBy="instalment")
+        writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(f"{path}/waiting")
         Folder(rows.sparkSession, f"{path}/inbox").create()
 
     def deliver(self, index: int) -> DataFrame:

@@ -65,6 +65,7 @@ def test_looking_after_an_imported_warehouse(roadflow):
         roadflow(f"{line} --warehouse ~w")
     assert "202503" in roadflow(f"expire-facts --warehouse ~w --retention-days 12 {now}")
     assert "image_catalog" in roadflow("refresh-dashboard --warehouse ~w")
+    assert "peak_ratio" in roadflow("query --name daily_peak_hour --tables ~w")
     unused = roadflow("superseded --warehouse ~w")
     assert "capture_month=202503" in unused and "dim_images" in unused and "dashboard" not in unused
 
