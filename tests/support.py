@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
@@ -31,8 +30,11 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
+def connect(folder: str):
     """An in-process DuckDB with a view for each table in the folder."""
+    # Imported here: Spark's threads can keep this module alive, and DuckDB then warns at exit.
+    import duckdb
+
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
