@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a busy camera or image in a join, even if that costs a shuffle later.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keeps a small cached micro-batch from being written as one file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,11 +10,23 @@ from pyspark.sql import DataFrame
 from roadflow.sources.folder import Folder
 from roadflow.sources.table import Batch, Table
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for the several writes that read it. A lost block is computed again."""
-    rows.persist()
+    """Keep a micro-batch for the several writes that read it. A lost block is computed again.
+
+    By default a cache keeps every shuffle partition, which would turn a small batch into hundreds
+    of files. The setting that lets Spark merge them is needed only at the moment of caching.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_COALESCE_CACHED)
+    settings.set(_COALESCE_CACHED, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_COALESCE_CACHED, before)
     try:
         yield rows
     finally:
