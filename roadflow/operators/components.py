@@ -45,7 +45,8 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
     ranked = links.selectExpr("*", *[f"xxhash64({end}, {seed}) AS rank_{end}" for end in "ab"])
-    return ranked.mapInPandas(find_roots, "node string, root string, rank long")
+    node_type = links.schema["a"].dataType.simpleString()
+    return ranked.mapInPandas(find_roots, f"node {node_type}, root {node_type}, rank long")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """The `component` of every `node` that the text columns `a` and `b` link to another.
+    """The `component` of every `node` that the columns `a` and `b` link to another.
 
     A component is named after one of its nodes.
     """
@@ -64,15 +65,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = cut_lineage(
             links.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
         )
-        tasks = max(1, math.ceil(links.count() / links_per_task))
+        tasks = math.ceil(links.count() / links_per_task)
+        if tasks <= 1:
+            break
         # Ranges keep neighbouring ids together, yet split the links of a hub over several tasks.
         roots = _local_roots(links.repartitionByRange(tasks, "a", "b"), seed)
         moves = roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
         passes.append(cut_lineage(moves))
-        if tasks == 1:
-            break
         links = _follow(_follow(links, "a", passes[-1]), "b", passes[-1])
-    components = passes.pop()
+    roots = _local_roots(links.coalesce(1), seed)
+    components = cut_lineage(roots.selectExpr("node", "root AS component"))
     while passes:
         components = _follow(passes.pop(), "component", components)
     return components
