@@ -1,0 +1,50 @@
+"""Files that tasks write and read themselves, on any store that PyArrow reaches."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from roadflow.sources.folder import Folder
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet, and return its address for the tasks."""
+    folder = Folder(spark, path)
+    if folder.has(""):
+        raise FileExistsError(f"{path} exists already")
+    folder.create()
+    return folder.qualified_path()
+
+
+def partition_file(suffix: str) -> str:
+    """The name of the file that the running task writes. Names sort in partition order."""
+    return f"part-{TaskContext.get().partitionId():08d}{suffix}"
+
+
+@contextmanager
+def publishing(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that takes its name only when complete.
+
+    A task that is lost leaves a hidden draft at most, and its retry writes the same bytes again.
+    """
+    store, path = _locate(folder)
+    draft = f"{path}/.{name}.{uuid4().hex}"
+    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    store.move(draft, f"{path}/{name}")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file's raw bytes, for reading at any offset."""
+    store, path = _locate(uri)
+    return store.open_input_file(path)
