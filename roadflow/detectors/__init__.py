@@ -4,13 +4,7 @@ A detector takes an image's bytes and returns the class id of every object that
 the bytes are not an image. Jobs take a factory instead, so that each task loads its model once.
 """
 
-import sys
 from collections.abc import Callable, Sequence
 
-from pyspark import cloudpickle
-
 Detector = Callable[[bytes], Sequence[int] | None]
 DetectorFactory = Callable[[], Detector]
-
-# Send this package's code along with the tasks, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from roadflow import schemas
 from roadflow.detectors.neural import Locator
 from roadflow.detectors.pictures import decode_picture, encode_like, pixelated
+from roadflow.sources.files import send_library
 
 BLURRED_OBJECTS = StructType(
     [*schemas.LAKE_OBJECTS, *schemas.record(blurred_regions=schemas.INT, failure=schemas.TEXT)]
@@ -50,4 +51,5 @@ def blur_regions(objects: DataFrame, make_locator: Callable[[], Locator]) -> Dat
                 }
             )
 
+    send_library(objects.sparkSession)
     return objects.select(*schemas.LAKE_OBJECTS.names).mapInArrow(blur, BLURRED_OBJECTS)

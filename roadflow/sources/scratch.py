@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="roadflow-")
         atexit.register(shutil.rmtree, path, ignore_errors=True)
@@ -48,14 +50,28 @@ def release_scratch(spark: SparkSession) -> None:
         shared.discard(run)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table. Later joins then know its true size."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def one_after_another(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """The union of one or more parts. Several are computed in turn, each into a scratch table, so
+    that their broadcasts need not fit in memory together."""
+    parts = iter(parts)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return first
+    spark, paths = first.sparkSession, []
+    for part in chain([first, second], parts):
+        paths.append(scratch_path(spark, label))
+        part.write.parquet(paths[-1])
+    return spark.read.schema(first.schema).parquet(*paths)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for several branches or passes to read."""
     spark = rows.sparkSession
