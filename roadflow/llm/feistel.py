@@ -42,7 +42,9 @@ class Cipher:
                 def shift(digit: Column, place: Column) -> Column:
                     hashed = F.sha2(F.concat_ws("|", seed, place.cast("string")), 256)
                     amount = F.conv(F.substring(hashed, 1, 14), 16, 10).cast("long")
-                    moved = F.pmod(digit - amount if self.inverse else digit + amount, radices[place])
+                    moved = F.pmod(
+                        digit - amount if self.inverse else digit + amount, radices[place]
+                    )
                     return F.when(moves(place), moved).otherwise(digit)
 
                 return F.transform(state, shift)

@@ -49,7 +49,9 @@ def _close_sketches(
     for band in np.unique(bands[is_host]).tolist():
         hosts = np.flatnonzero(is_host & (bands == band))
         smallest, largest = sizes[hosts].min(), sizes[hosts].max()
-        near = np.flatnonzero((100 * sizes >= percent * smallest) & (percent * sizes <= 100 * largest))
+        near = np.flatnonzero(
+            (100 * sizes >= percent * smallest) & (percent * sizes <= 100 * largest)
+        )
         sketches = bit_sketches(sets.take(near), 4 << band)
         for host, row in zip(hosts.tolist(), np.searchsorted(near, hosts).tolist()):
             waiting[host] = False
@@ -134,7 +136,7 @@ class JaccardJoin:
         self._texts = texts
 
     def representatives(self) -> DataFrame:
-        """Every `doc_id` with `n_shingles` and its `representative`: the first with the same set."""
+        """Every `doc_id` with `n_shingles` and its `representative`: the first with that set."""
         return self._profiles.select("doc_id", "n_shingles", "representative")
 
     def pairs(self) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.arrays import bounds_of, owners_of, ranges, text_bytes
+from roadflow.llm.arrays import bounds_of, ranges, text_bytes
 from roadflow.llm.corpus import filter_ids
 from roadflow.llm.tasks import Columns, even_slices, map_partitions, sliced
 from roadflow.llm.words import NOT_ALPHABETIC, Words, split_words
@@ -73,7 +73,11 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 totals[language.as_py()] += np.bincount(buckets, weights, 1 << _BUCKET_BITS)
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
-        yield {"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen].astype(int)}
+        yield {
+            "lang": pa.repeat(language, len(seen)),
+            "bucket": seen,
+            "n": counts[seen].astype(int),
+        }
 
 
 def _fit_proportions(likelihoods: np.ndarray, lengths: np.ndarray, start: np.ndarray):
@@ -106,7 +110,8 @@ def _select_languages(evidence: np.ndarray, lengths: np.ndarray, log_priors: np.
     The set starts with the best single language. The others are tried in the order of their shares
     in a mixture of all, for as long as they pay their penalty.
     """
-    likelihoods, firsts, documents = np.exp(evidence), bounds_of(lengths)[:-1], np.arange(len(lengths))
+    likelihoods = np.exp(evidence)
+    firsts, documents = bounds_of(lengths)[:-1], np.arange(len(lengths))
     alone = np.add.reduceat(evidence, firsts, axis=1, dtype=float)
     best = (alone + log_priors[:, None]).argmax(axis=0)
     proportions = np.zeros_like(alone)
@@ -186,7 +191,9 @@ class LanguageModel:
             "doc_id": batch["doc_id"],
             "lang_pred": names.take(main),
             "score": scores,
-            "proportions": pa.MapArray.from_arrays(bounds, names.take(present), shares[rows, present]),
+            "proportions": pa.MapArray.from_arrays(
+                bounds, names.take(present), shares[rows, present]
+            ),
         }
 
     def predict(self, documents: DataFrame) -> DataFrame:
@@ -206,7 +213,9 @@ class LanguageModel:
                 for part in even_slices(sizes, _LIKELIHOODS_AT_ONCE // (len(model.languages) + 1)):
                     yield model._identify(batch[part])
 
-        texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        texts = documents.select(
+            F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")
+        )
         return map_partitions(texts, identify, _PREDICTIONS)
 
 

@@ -42,7 +42,9 @@ def _chunked(records: DataFrame, fields: dict[str, Column], chunk_bytes: int) ->
         "http_head": F.format_string(_HTTP_HEAD, "size").cast("binary"),
         "payload_bytes": F.octet_length("payload").cast("long"),
     }
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("payload"), F.lit(1)), F.lit(chunk_bytes))
+    starts = F.sequence(
+        F.lit(1), F.greatest(F.octet_length("payload"), F.lit(1)), F.lit(chunk_bytes)
+    )
     return records.select("*", F.posexplode(starts).alias("chunk_no", "start")).select(
         _record_id("page_id").alias("record_id"),
         F.col("chunk_no").cast("long"),

@@ -94,7 +94,9 @@ class _Segment:
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where each term next occurs from its position on; beyond the segment if it does not."""
         base = terms.astype(np.int64) << 32
-        return self.postings.take(np.searchsorted(self.postings, base + positions), mode="clip") - base
+        return self.postings.take(
+            np.searchsorted(self.postings, base + positions), mode="clip"
+        ) - base
 
     def _intersect(self, terms: np.ndarray, rarest_first: np.ndarray, slop: int):
         """The phrase, start and end of each occurrence, which may still cross documents."""

@@ -159,7 +159,9 @@ def _date(to_iso: str, from_iso: str) -> Callable[[Column, Cipher], Column]:
         first, last = F.lit(_FIRST_DAY).cast("date"), F.lit(_LAST_DAY).cast("date")
         day = F.regexp_replace(value, three_numbers, to_iso).try_cast("date")
         number, base = F.datediff(day, first), _DAY_RADICES[1]
-        digits = cipher.permute(F.array(F.floor(number / base), number % base), F.lit([*_DAY_RADICES]))
+        digits = cipher.permute(
+            F.array(F.floor(number / base), number % base), F.lit([*_DAY_RADICES])
+        )
         new = bind(digits, lambda pair: F.date_add(first, (pair[0] * base + pair[1]).cast("int")))
         spelled = F.regexp_replace(new.cast("string"), three_numbers, from_iso)
         return F.when(day.between(first, last), spelled)
@@ -168,7 +170,7 @@ def _date(to_iso: str, from_iso: str) -> Callable[[Column, Cipher], Column]:
 
 
 class Format(NamedTuple):
-    """What values of a `kind` look like, and the rule that gives a pseudonym, or null if invalid."""
+    """What values of a `kind` look like, and the rule for their pseudonyms: null if invalid."""
 
     kind: str
     pattern: str
@@ -178,7 +180,11 @@ class Format(NamedTuple):
 # Where two formats match at the same place, the earlier one wins.
 FORMATS = (
     Format("secret", rf"{_SECRET_LABEL}[\w+/~.-]{{5,}}[\w+/~-](?![\w.+-]*@)", _labelled_secret),
-    Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}", _email),
+    Format(
+        "email",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}",
+        _email,
+    ),
     Format("secret", rf"{_KEY_PREFIX}[A-Za-z0-9-]{{16,}}", _after(_KEY_PREFIX, _SECRET)),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     Format("card", r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", _card),
@@ -191,9 +197,8 @@ FORMATS = (
 )
 
 # A value is not part of a longer word or number. The time of an ISO timestamp may follow it.
-_ANY_FORMAT = (
-    rf"(?<![A-Za-z\d])(?:{'|'.join(each.pattern for each in FORMATS)})(?![A-Za-z\d](?<!T)|T(?!\d\d:))"
-)
+_BEFORE, _AFTER = r"(?<![A-Za-z\d])", r"(?:(?![A-Za-z\d])|(?=T\d\d:))"
+_ANY_FORMAT = f"{_BEFORE}(?:{'|'.join(each.pattern for each in FORMATS)}){_AFTER}"
 
 
 def _replacement(value: Column, cipher: Cipher) -> Column:

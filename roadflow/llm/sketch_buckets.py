@@ -93,7 +93,9 @@ def _shared_cells(texts: DataFrame, width: int, percent: int, shards: int) -> Da
         }
 
     def keep_shared(shard: pa.RecordBatch) -> Columns:
-        flagged, doc_ids = (text_bytes(shard[name])[0].view(np.int64) for name in ("keys", "doc_ids"))
+        flagged, doc_ids = (
+            text_bytes(shard[name])[0].view(np.int64) for name in ("keys", "doc_ids")
+        )
         order = np.argsort(flagged & ~SPARE_BIT)
         flagged = flagged[order]
         keys = flagged & ~SPARE_BIT
@@ -113,8 +115,8 @@ def bucket_members(
 ) -> DataFrame:
     """A stored table of `bucket` and `doc_id` in which any two similar representatives meet.
 
-    If a partner must have `overlap` of a set's keys, then the rarest key that both have is not among
-    the set's `overlap - 1` commonest, so those are left out. Each row also carries the text's
+    If a partner must have `overlap` of a set's keys, then the rarest key that both have is not
+    among the set's `overlap - 1` commonest, so those are left out. Each row also carries the text's
     `n_bytes` and its `novelty`, the share of its cells that no other text has.
     """
     copies = profiles.where("doc_id != representative").select("doc_id")

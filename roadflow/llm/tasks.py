@@ -1,47 +1,31 @@
 """Running array code inside Spark tasks, on slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadflow.llm.arrays import run_starts
-from roadflow.sources.folder import Folder
-from roadflow.sources.scratch import shared_folder
+from roadflow.sources.files import send_library
 
 SLICE_BYTES = 4 << 20
 
 Columns = Mapping[str, object]
 
 
-@cache
-def _send_library(context: SparkContext, folder: str) -> None:
-    """Make this library importable in the tasks, unless it was itself submitted as an archive."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    shared, name = Folder(SparkSession.active(), folder), f"{package.name}-{uuid4().hex}.zip"
-    shared.publish(name, archive.getvalue())
-    context.addPyFile(f"{shared.qualified_path()}/{name}")
+def partition_file(suffix: str) -> str:
+    """The name of the file that the running task writes. Names sort in partition order."""
+    return f"part-{TaskContext.get().partitionId():08d}{suffix}"
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _send_library(rows.sparkSession.sparkContext, shared_folder(rows.sparkSession))
+    send_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -30,7 +30,7 @@ _SUM = np.dtype("<i4")
 
 
 def _leaves(marks: np.ndarray, count: int | None = None) -> np.ndarray:
-    """The characters and tokens of even runs of pre-tokens, given the running sums at their ends."""
+    """The characters and tokens of even runs of pre-tokens, from their running sums."""
     pre_tokens = len(marks) - 1
     count = count or max(1, -(-pre_tokens // _PRE_TOKENS_PER_LEAF))
     ends = marks[np.arange(count + 1) * pre_tokens // count]
@@ -81,7 +81,7 @@ class SegmentTree:
             np.add(children[::2], children[1::2], out=self.nodes[low:high])
 
     def replace(self, first: int, last: int, marks: np.ndarray) -> None:
-        """Give leaves `first` to `last` new content. If they would grow too long, more are added."""
+        """Give leaves `first` to `last` new content. More are added if they get too long."""
         slots = last - first + 1
         if len(marks) <= 2 * _PRE_TOKENS_PER_LEAF * slots:
             self._assign(first, _leaves(marks, slots))

@@ -22,8 +22,15 @@ from roadflow.llm.arrays import binary_array, bounds_of
 from roadflow.llm.corpus import one_per_id
 from roadflow.llm.crc32c import masked_crc32c
 from roadflow.llm.encoding import TOKEN_ID, load_encoder
-from roadflow.llm.files import new_folder, open_file, partition_file, publishing
-from roadflow.llm.tasks import SLICE_BYTES, Columns, even_slices, map_partitions, sliced
+from roadflow.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    even_slices,
+    map_partitions,
+    partition_file,
+    sliced,
+)
+from roadflow.sources.files import new_folder, open_file, publishing
 from roadflow.sources.folder import Folder
 from roadflow.sources.scratch import materialize
 
@@ -114,7 +121,7 @@ class TokenRecords:
             if (first := next(batches, None)) is None:
                 return
             name, offset, start = partition_file(".tfrecord"), 0, 0
-            with publishing(folder, name) as file:
+            with publishing(f"{folder}/{name}") as file:
                 for batch in sliced(chain([first], batches)):
                     payloads, counts = _serialise(batch, tokenizer, end_id)
                     frames = frame(payloads)
@@ -138,7 +145,8 @@ class TokenRecords:
         earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
         bases = entries.groupBy("file").agg(F.sum(F.sum("n_tokens")).over(earlier).alias("base"))
         index = entries.join(bases, "file").withColumn("start", F.expr("start + nvl(base, 0)"))
-        index.select(*entries.columns).sortWithinPartitions("doc_id").write.parquet(f"{folder}/index")
+        index = index.select(*entries.columns).sortWithinPartitions("doc_id")
+        index.write.parquet(f"{folder}/index")
         return cls(documents.sparkSession, folder)
 
     def index(self) -> DataFrame:

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.files import new_folder, open_file, partition_file, publishing
-from roadflow.llm.tasks import SLICE_BYTES, Columns, map_partitions, sliced
+from roadflow.llm.tasks import SLICE_BYTES, Columns, map_partitions, partition_file, sliced
 from roadflow.operators.keys import lookup
+from roadflow.sources.files import new_folder, open_file, publishing
 from roadflow.sources.scratch import materialize
 
 CHUNK_BYTES = 64 << 10
@@ -52,7 +52,8 @@ def _header_block(first: dict) -> bytes:
     digest = fields.get("WARC-Payload-Digest", "")
     if digest.startswith("sha1:") and len(digest) == _HEX_DIGEST_LENGTH:
         # Replay tools expect base 32.
-        fields["WARC-Payload-Digest"] = f"sha1:{base64.b32encode(bytes.fromhex(digest[5:])).decode()}"
+        encoded = base64.b32encode(bytes.fromhex(digest.removeprefix("sha1:")))
+        fields["WARC-Payload-Digest"] = f"sha1:{encoded.decode()}"
     fields["Content-Length"] = len(first["http_head"] or b"") + first["payload_bytes"]
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return f"WARC/1.1\r\n{lines}\r\n".encode()
@@ -91,7 +92,7 @@ def write_archives(
         rows = (row for batch in sliced(batches, "data") for row in batch.to_pylist())
         if first := next(rows, None):
             name, records = partition_file(".warc.gz"), 0
-            with publishing(folder, name) as archive:
+            with publishing(f"{folder}/{name}") as archive:
                 for _, record in groupby(chain([first], rows), itemgetter("record_id")):
                     _write_record(record, archive, level)
                     records += 1
@@ -147,7 +148,9 @@ def _stream_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
     for record_no, headers in enumerate(iter(lambda: _read_headers(stream), None)):
         if not headers.get("Content-Length", "").isdigit():
             raise ValueError("a record does not state its length")
-        record_id, left = headers.get("WARC-Record-ID", "").strip("<>"), int(headers["Content-Length"])
+        record_id, left = headers.get("WARC-Record-ID", "").strip("<>"), int(
+            headers["Content-Length"]
+        )
         is_http = headers.get("Content-Type", "").startswith("application/http")
         http_head = _read_head(stream, min(left, _MAX_HEAD_BYTES)) if is_http else b""
         left -= len(http_head)
@@ -167,7 +170,9 @@ def _read_archive(uri: str, chunk_bytes: int) -> Iterator[Columns]:
     with open_file(uri) as raw:
         zipped = raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         raw.seek(0)
-        stream = io.BufferedReader(pa.CompressedInputStream(raw, "gzip") if zipped else raw, 1 << 20)
+        stream = io.BufferedReader(
+            pa.CompressedInputStream(raw, "gzip") if zipped else raw, 1 << 20
+        )
         rows, size = [], 0
         for row in _stream_chunks(stream, chunk_bytes):
             rows.append((uri, *row))
@@ -233,6 +238,8 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to"))
     revisits = records.where(is_revisit).drop("payload")
-    revisits = lookup(revisits, stored.agg(F.max("payload").alias("payload")), "refers_to", how="left")
+    revisits = lookup(
+        revisits, stored.agg(F.max("payload").alias("payload")), "refers_to", how="left"
+    )
     resolved = records.where(~is_revisit).unionByName(revisits)
     return resolved.select("record_id", *described, "n_chunks", "payload.*")
