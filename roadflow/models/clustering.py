@@ -1,27 +1,24 @@
 """Cameras grouped by the shape of their day, with Lloyd's k-means.
 
-MLlib's `KMeans` cannot be given its starting point. Here the search starts from the better of two
-groupings, one of them a plain split by morning and evening traffic, and so never ends worse.
+The search starts from the best of three groupings of all cameras: MLlib's, seeded by k-means||; one
+around the most distant profiles, which finds a rare shape; and a plain split by morning and evening
+traffic. MLlib's `KMeans` cannot be given such a start, so the passes from there on are made here.
 """
 
-import logging
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadflow.operators.frames import frame_totals
 from roadflow.sources.scratch import cut_lineage
 
-log = logging.getLogger(__name__)
-
 CLUSTERS = 4
 BLOCKS = {f"hours_{first:02d}_{first + 3:02d}": first for first in range(0, 24, 4)}
 MORNING, EVENING = "hours_04_07", "hours_16_19"
 
-# Only the starting centres come from this many profiles. Every pass covers all cameras.
-SEED_PROFILES = 256
 # The search has settled when no more than this share of the cameras would still change cluster.
 SETTLED_SHARE = 0.001
 # Profiles closer than this differ only by floating-point noise.
@@ -87,16 +84,9 @@ def _rush_hour_split(profiles: DataFrame) -> Column:
 
 
 def _seeds(profiles: DataFrame) -> list:
-    """Starting centres: each is picked greedily, then picked again in view of the other three."""
-    drawn = profiles.select(*BLOCKS).orderBy(F.xxhash64(*BLOCKS)).take(SEED_PROFILES)
-    points = np.array(drawn).reshape(-1, len(BLOCKS))
-    distances = ((points[:, None] - points) ** 2).sum(axis=2)
-    chosen: list[int] = []
-    for _ in range(2 * CLUSTERS if drawn else 0):
-        chosen = chosen[-(CLUSTERS - 1) :]
-        to_chosen = distances[chosen].min(axis=0, initial=np.inf)
-        chosen.append(np.minimum(distances, to_chosen).sum(axis=1).argmin())
-    return list(points[chosen])
+    """Starting centres that k-means|| draws from all profiles."""
+    features = profiles.select(array_to_vector(F.array(*BLOCKS)).alias("features"))
+    return KMeans(k=CLUSTERS, seed=0, maxIter=3).fit(features).clusterCenters()
 
 
 def _with_empty_clusters_refilled(profiles: DataFrame, centres: list) -> list:
@@ -122,17 +112,20 @@ def _lloyd(profiles: DataFrame, starts: list[Column], max_passes: int) -> tuple[
         groups = _summarise(profiles, proposal, cluster)
         moving = sum(group.arrivals for group in groups) / sum(group.cameras for group in groups)
         if moving <= SETTLED_SHARE and len(groups) <= len(centres):
-            break
-    else:
-        log.warning("the clusters had not settled after %d passes", max_passes)
-    return cluster, centres
+            return cluster, centres
+    raise RuntimeError(f"the clusters had not settled after {max_passes} passes")
+
 
+def cluster_camera_profiles(facts: DataFrame, max_passes: int = 1000) -> Clustering:
+    """Group the cameras that were seen in every block of the day into `CLUSTERS` clusters.
 
-def cluster_camera_profiles(facts: DataFrame, max_passes: int = 100) -> Clustering:
-    """Group the cameras that were seen in every block of the day into `CLUSTERS` clusters."""
+    Raises rather than return clusters that have not settled within `max_passes`.
+    """
     profiles = cut_lineage(camera_profiles(facts))
-    if seeds := _seeds(profiles):
-        starts = [_nearest(seeds), _rush_hour_split(profiles)]
+    if not profiles.isEmpty():
+        seeds = _seeds(profiles)
+        distant = _with_empty_clusters_refilled(profiles, seeds[:1])
+        starts = [_nearest(seeds), _nearest(distant), _rush_hour_split(profiles)]
         cluster, centres = _lloyd(profiles, starts, max_passes)
     else:
         cluster, centres = F.lit(0), [[0.0] * len(BLOCKS)]

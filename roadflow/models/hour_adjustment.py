@@ -6,7 +6,6 @@ level has a closed form, which leaves 24 unknowns for any number of cameras. New
 them in a few passes, also where cameras barely overlap in time and alternate scaling would crawl.
 """
 
-import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from roadflow.operators.frames import frame_totals, traffic_by
 from roadflow.sources.scratch import cut_lineage
 
-log = logging.getLogger(__name__)
-
 HOURS = 24
 # No pass changes the logarithm of a factor by more than this.
 MAX_STEP = 3.0
@@ -70,7 +67,7 @@ def _hour_factors(cameras: DataFrame, tolerance: float, max_passes: int) -> np.n
     fit, damping = _evaluate(cameras, hour_totals, factors), 1.0
     for _ in range(max_passes):
         if (np.abs(fit.gradient) <= tolerance * hour_totals).all():
-            break
+            return factors / factors[hour_frames > 0].mean()
         # The factors' common scale is free, so the curvature has only a pseudo-inverse.
         inverse = np.linalg.pinv(fit.curvature * np.outer(scale, scale), 1e-13, hermitian=True)
         step = scale * (inverse @ (scale * fit.gradient))
@@ -80,15 +77,16 @@ def _hour_factors(cameras: DataFrame, tolerance: float, max_passes: int) -> np.n
             factors, fit, damping = trial_factors, trial, 1.0
         else:
             damping /= 2
-    else:
-        log.warning("the hour factors had not settled after %d passes", max_passes)
-    return factors / factors[hour_frames > 0].mean()
+    raise RuntimeError(f"the hour factors had not settled after {max_passes} passes")
 
 
 def hour_adjusted_volume(
-    facts: DataFrame, tolerance: float = 1e-11, max_passes: int = 60
+    facts: DataFrame, tolerance: float = 1e-11, max_passes: int = 1000
 ) -> DataFrame:
-    """Each camera's mean total, raw and as it would be had it watched all hours alike."""
+    """Each camera's mean total, raw and as it would be had it watched all hours alike.
+
+    Raises rather than return a fit that has not reached `tolerance` within `max_passes`.
+    """
     frames = frame_totals(facts).withColumn("total", F.greatest("total", F.lit(0)))
 
     def by_hour(column: str):

@@ -131,8 +131,7 @@ def test_clusters_are_settled_and_tighter_than_a_plain_split(spark, folders, tab
 
 
 @pytest.mark.parametrize("shapes", [1, 3, 4])
-def test_there_is_a_cluster_for_each_distinct_profile_up_to_four(spark, shapes, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_PROFILES", 1)
+def test_there_is_a_cluster_for_each_distinct_profile_up_to_four(spark, shapes):
     frames = [
         frame(f"e{block}", f"c{shape}-{copy}", at(4 * block), 10 + shape * (block == 0))
         for shape in range(shapes)
@@ -143,6 +142,27 @@ def test_there_is_a_cluster_for_each_distinct_profile_up_to_four(spark, shapes,
     assert_rows(result.centres.select("cluster_id", "cameras"), [(n, 3) for n in range(shapes)])
 
 
+def test_one_rare_shape_among_many_cameras_gets_its_own_cluster(spark):
+    noise = np.random.default_rng(0).integers(0, 2, (1501, 6)).tolist()
+    busiest = [number % 3 for number in range(1500)] + [5]
+    frames = [
+        frame(f"e{block}", f"c{n}", at(4 * block), [20 + 200 * (block == peak) + noise[n][block]])
+        for n, peak in enumerate(busiest)
+        for block in range(6)
+    ]
+    result = clustering.cluster_camera_profiles(facts_of(spark, *frames))
+    assert_rows(result.centres.select("cameras"), [(1,), (500,), (500,), (500,)])
+
+
+@pytest.mark.parametrize(
+    "fit", [clustering.cluster_camera_profiles, hour_adjustment.hour_adjusted_volume]
+)
+def test_a_fit_that_has_not_settled_is_never_returned(spark, folders, fit, monkeypatch):
+    monkeypatch.setattr(clustering, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="had not settled"):
+        fit(Tables(spark, folders["generated"]).facts, max_passes=1)
+
+
 @both_folders
 def test_adjusted_volumes_agree_with_alternate_scaling(spark, folders, tables):
     frames = frames_in(folders[tables]).assign(total=lambda rows: rows.total.clip(lower=0))
