@@ -48,7 +48,7 @@ def with_camera(rows: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def with_vehicle_type(rows: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Add `vehicle_type_name`; rows of unknown type ids drop out."""
-    return rows.join(vehicle_types.distinct(), "vehicle_type_id")
+    return lookup(rows, vehicle_types.distinct(), "vehicle_type_id")
 
 
 def star_join(rows: DataFrame, cameras: DataFrame, vehicle_types: DataFrame) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import AXES, chord_length, earth_position, surface_distance
+from roadflow.operators.keys import lookup
 from roadflow.sources.scratch import materialize
 
 LEVELS = ("block", "cell", "patch", "site")
 _PATCHES_PER_RADIUS = 16
 # A cube's edge is two to this power in patches.
 _EDGE_BITS = {"block": 5, "cell": 3, "patch": 0}
-# The cameras of a crowded block are paired in this many separate shares.
-_SHARES = 16
+# The cameras of a crowded block are paired in separate shares of about this many.
+_CAMERAS_PER_SHARE = 256
 
 
 def _cube(level: str, radius_m: float, shift: tuple[int, ...] = (0, 0, 0)) -> str:
@@ -61,23 +62,37 @@ def locate(cameras: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
-def close_pairs(located: DataFrame, radius_m: float) -> DataFrame:
-    """Every pair `camera_a` < `camera_b` within the radius, with its `distance_m`."""
-    others = located.selectExpr(
+def close_pairs(located: DataFrame, radius_m: float, cargo: DataFrame) -> DataFrame:
+    """Every pair `camera_a` < `camera_b` within the radius, with its `distance_m`.
+
+    `cargo` has a `camera_id` and one more column, which the pairs get as `a` and `b`. It travels
+    with the cameras to their blocks, so the pairs are formed after the last shuffle.
+    """
+    shares = located.groupBy("block").agg(F.ceil(F.count("*") / _CAMERAS_PER_SHARE).alias("shares"))
+    loaded = located.join(cargo.toDF("camera_id", "cargo"), "camera_id", "left")
+    others = lookup(loaded, shares, "block").selectExpr(
         "camera_id AS camera_b",
+        "cargo AS b",
         "block",
-        f"pmod(hash(camera_id), {_SHARES}) AS share",
+        "pmod(xxhash64(camera_id), shares) AS share",
         *[f"{axis} AS other_{axis}" for axis in AXES],
     )
-    seekers = located.withColumn("block", F.explode(_blocks_in_reach(radius_m))).selectExpr(
-        "camera_id AS camera_a", "block", *AXES, f"explode(sequence(0, {_SHARES - 1})) AS share"
+    seekers = lookup(
+        loaded.withColumn("block", F.explode(_blocks_in_reach(radius_m))), shares, "block"
+    )
+    seekers = seekers.selectExpr(
+        "camera_id AS camera_a",
+        "cargo AS a",
+        "block",
+        "explode(sequence(0, shares - 1)) AS share",
+        *AXES,
     )
     chord = _length("{axis} - other_{axis}")
     return (
         _fanned_out(seekers, "block", "share")
         .join(others, ["block", "share"])
         .where(F.expr("camera_a < camera_b") & (chord <= chord_length(radius_m)))
-        .select("camera_a", "camera_b", surface_distance(chord).alias("distance_m"))
+        .select("camera_a", "camera_b", surface_distance(chord).alias("distance_m"), "a", "b")
     )
 
 

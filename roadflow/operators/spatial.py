@@ -39,30 +39,30 @@ def neighbour_correlation(
 ) -> DataFrame:
     """For each pair of neighbours, Pearson's correlation of their mean totals over shared hours.
 
-    The series travel as one row per day and are unpacked only after the joins, straight into the
-    partial aggregate.
+    A camera's series travels as one map of days, whose size the calendar bounds. Pairs are formed
+    and their series unpacked straight into the partial aggregate, so one row per pair is shuffled.
     """
-    pair = ["camera_a", "camera_b"]
-    located = locate(placed_cameras(cameras), radius_m)
-    pairs = materialize(close_pairs(located, radius_m), "neighbours")
     by_hour = ", ".join(f"max(if(hour = {hour}, avg_total, NULL))" for hour in range(24))
-    days = (
+    series = (
         traffic_by(frame_totals(facts), day=date_of("captured_at"), hour=F.hour("captured_at"))
         .groupBy("camera_id", "day")
         .agg(F.expr(f"array({by_hour}) AS means"))
+        .groupBy("camera_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(day, means))) AS days"))
     )
-    defined = F.expr(f"count(*) >= {min_hours:d} AND min(a) < max(a) AND min(b) < max(b)")
+    located = locate(placed_cameras(cameras), radius_m)
+    pair = ["camera_a", "camera_b", "distance_m"]
+    shared_days = "array_compact(map_values(map_zip_with(a, b, (day, a, b) -> arrays_zip(a, b))))"
+    defined = F.expr(f"count(a) >= {min_hours:d} AND min(a) < max(a) AND min(b) < max(b)")
     # The built-in `corr` raises on a constant series in ANSI mode.
     pearson = F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
-    shared = (
-        pairs.join(days.toDF("camera_a", "day", "a"), "camera_a")
-        .join(days.toDF("camera_b", "day", "b"), ["camera_b", "day"])
-        .selectExpr(*pair, "inline(arrays_zip(a, b))")
-        .dropna()
+    return (
+        close_pairs(located, radius_m, materialize(series, "hourly-series"))
+        .selectExpr(*pair, f"inline_outer(flatten({shared_days})) AS (x, y)")
+        .selectExpr(*pair, "nvl2(y, x, NULL) AS a", "nvl2(x, y, NULL) AS b")
         .groupBy(*pair)
-        .agg(F.count("*").alias("shared_hours"), F.when(defined, pearson).alias("correlation"))
+        .agg(F.count("a").alias("shared_hours"), F.when(defined, pearson).alias("correlation"))
     )
-    return pairs.join(shared, pair, "left").fillna(0, ["shared_hours"])
 
 
 def camera_corridors(cameras: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M) -> DataFrame:

@@ -1,5 +1,6 @@
 """The paths that only large or lopsided data takes, against brute force, and the shape of plans."""
 
+import re
 from itertools import groupby, pairwise
 from random import Random
 
@@ -19,7 +20,7 @@ from roadflow.plans import reports, spatial_sql, trends
 from roadflow.plans.catalog import named_queries
 from roadflow.sources.inputs import Tables, literal_rows
 from tests.awkward_tables import write_tables
-from tests.samples import DAY, cameras_at, facts_of, frame, lake_of, small_star
+from tests.samples import DAY, at, cameras_at, facts_of, frame, lake_of, small_star
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -94,6 +95,26 @@ def test_a_crowd_of_cameras_is_not_taken_apart_into_pairs(spark):
     assert proximity.cubes_in_reach(located, 500).count() <= 8 * len(places)
 
 
+def test_the_pairs_of_a_crowd_are_formed_in_shares_and_shuffled_without_series(
+    scattered, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr(proximity, "_CAMERAS_PER_SHARE", 8)
+    random = Random(6)
+    cameras = [(n, f"c{n}", "", random.uniform(8, 8.006), 1.0, DAY) for n in range(120)]
+    facts = [
+        row
+        for number in range(110)
+        for hour in random.sample(range(20, 30), 5)
+        for row in frame("e", f"c{number}", at(hour), [random.randrange(3)])
+    ]
+    folder = write_tables(tmp_path, {"dim_cameras": cameras, "fact_traffic_flow": facts})
+    tables = Tables(scattered, folder)
+    pairs = spatial.neighbour_correlation(tables.facts, tables.cameras)
+    shuffles = re.findall(r"\) Exchange\nInput .*camera_a#.*camera_b#.*", plan_of(pairs, capsys))
+    assert len(shuffles) == 1 and not re.search(r"\b[ab]#", shuffles[0])
+    assert_matches_sql(pairs, spatial_sql.NEIGHBOUR_CORRELATION, folder)
+
+
 def test_percentiles_are_exact_for_widely_spread_values(scattered):
     random = Random(5)
     groups = {n: sorted(random.choices(range(-50_000, 50_000), k=n)) for n in (1, 2, 20, 3001)}
