@@ -47,12 +47,14 @@ def hourly_rollup_table(warehouse: Warehouse) -> Table:
 
 
 def build_hourly_rollup(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Write the rollup of all facts. It then holds none of the frames that were merged in."""
-    rollup = hourly_rollup_table(warehouse)
-    rollup.replace(hourly_camera_rollup(frame_totals(facts)))
+    """Write the rollup of all facts, and of the merged-in frames that the facts still lack."""
+    rollup, frames = hourly_rollup_table(warehouse), frame_totals(facts)
     merged = warehouse.table("merged_frames", MERGED_FRAMES)
     if merged.exists():
-        merged.replace(merged.read(partitions=[]))
+        waiting = merged.read()
+        merged.replace(unseen(waiting, facts, ["event_id"], waiting.count()))
+        frames = frames.unionByName(merged.read().drop("batch"))
+    rollup.rebuild(hourly_camera_rollup(frames), merged.batches())
     return rollup.read()
 
 
@@ -62,7 +64,7 @@ def update_hourly_rollup(
     """Add newly scored frames to the rollup of `facts`; returns the changed groups.
 
     The frames are first recorded in `merged_frames`. That fixes what a retry of the batch adds, and
-    keeps a later batch from adding the same event again.
+    keeps a later batch from adding the same event again. Of `facts`, only `event_id` is read.
     """
     rollup = hourly_rollup_table(warehouse)
     merged = warehouse.table("merged_frames", MERGED_FRAMES)
@@ -78,18 +80,14 @@ def update_hourly_rollup(
 
     gains = hourly_camera_rollup(merged.read().where(F.col("batch") == label))
     touched = rollup.partitions_of(gains)
-    before = rollup.read(touched)
     if touched:
-        rollup.replace(combine_hourly_rollups(before.unionByName(gains)), batch, touched)
-
-    def figures(rows: DataFrame, when: str) -> DataFrame:
-        return rows.selectExpr(
-            *HOURLY_KEY, f"frames AS frames_{when}", f"total_vehicles AS vehicles_{when}"
-        )
-
-    return (
-        gains.select(*HOURLY_KEY)
-        .join(figures(before, "before"), HOURLY_KEY, "left")
-        .join(figures(rollup.read(touched), "after"), HOURLY_KEY)
-        .fillna(0)
+        combined = combine_hourly_rollups(rollup.read(touched).unionByName(gains))
+        rollup.replace(combined, batch, touched)
+    gained = gains.selectExpr(*HOURLY_KEY, "frames AS new_frames", "total_vehicles AS new_vehicles")
+    return gained.join(rollup.read(touched), HOURLY_KEY).selectExpr(
+        *HOURLY_KEY,
+        "frames - new_frames AS frames_before",
+        "total_vehicles - new_vehicles AS vehicles_before",
+        "frames AS frames_after",
+        "total_vehicles AS vehicles_after",
     )

@@ -8,7 +8,7 @@ keep the version that they started with. A table has one writer at a time.
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -61,6 +61,12 @@ def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _as_stored(folder: str) -> Partitioning:
+    """Keeps each row that is read from a table with such folders in the partition of its file."""
+    name = folder.partition("/")[2].partition("=")[0]
+    return Partitioning(name, F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1))
+
+
 class Table:
     """A stored table. Without a declared schema it takes that of the first rows written."""
 
@@ -98,6 +104,10 @@ class Table:
         """Whether the table has taken in this batch."""
         return batch is not None and self._current().marks.get(batch.writer, -1) >= batch.number
 
+    def batches(self) -> dict[str, int]:
+        """The number of each writer's last batch."""
+        return dict(self._current().marks)
+
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted({_partition_of(folder) for folder in self._current().folders})
@@ -112,6 +122,15 @@ class Table:
         folders = self._current().folders
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._read(folders)
+
+    def added_since(self, version: int) -> tuple[DataFrame, int]:
+        """The rows of the files that came after a version, and the number of the current one."""
+        current = self._current()
+        old = set(self._version(version).folders if version > 0 else [])
+        return self._read([name for name in current.folders if name not in old]), current.number
+
+    def _read(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -129,6 +148,10 @@ class Table:
         whole = partitions is None
         self._change(rows, batch, keep=lambda partition: not whole and partition not in partitions)
 
+    def rebuild(self, rows: DataFrame, batches: Mapping[str, int]) -> None:
+        """Replace the whole table with rows that already account for these writers' batches."""
+        self._change(rows, None, keep=lambda partition: False, marks=batches)
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
@@ -144,9 +167,13 @@ class Table:
 
     def compact(self, max_writes: int = 16) -> None:
         """Rewrite each partition that many small batches have left in more than so many pieces."""
-        pieces = Counter(_partition_of(folder) for folder in self._current().folders)
+        folders = self._current().folders
+        pieces = Counter(map(_partition_of, folders))
         if scattered := [partition for partition, count in pieces.items() if count > max_writes]:
-            self.replace(self.read(scattered), partitions=scattered)
+            table = self
+            if self.partitioning is None and any(scattered):
+                table = Table(self.spark, self.path, partitioning=_as_stored(folders[0]))
+            table.replace(table.read(scattered), partitions=scattered)
 
     def superseded(self) -> list[str]:
         """Folders that the table does not use, to be removed while no job is writing to it."""
@@ -172,15 +199,22 @@ class Table:
             else:
                 step //= 2
         if number != self._known.number:
-            self._known = _Version(**json.loads(self._folder.read(_version_file(number))))
+            self._known = self._version(number)
         return self._known
 
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(self._folder.read(_version_file(number))))
+
     def _schema(self) -> StructType | None:
         stored = self._known.schema
         return self._declared or (stored and StructType.fromJson(stored))
 
     def _change(
-        self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool], **marks: int
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        keep: Callable[[str], bool],
+        marks: Mapping[str, int] | None = None,
     ) -> None:
         if self.has(batch):
             return
@@ -188,9 +222,8 @@ class Table:
         schema = self._schema() or rows.schema
         kept = [folder for folder in base.folders if keep(_partition_of(folder))]
         added = self._write(rows, schema)
-        if batch:
-            marks[batch.writer] = batch.number
-        self._commit(base, schema, kept + added, marks)
+        taken = {batch.writer: batch.number} if batch else {}
+        self._commit(base, schema, kept + added, {**(marks or {}), **taken})
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         columns = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in schema]
@@ -224,7 +257,7 @@ class Dimension(Table):
         """Load one row per key, to outrank all stored rows. Costs no rewrite of the stored ones."""
         load_seq = self.last_load_seq() + 1
         numbered = rows.withColumn("load_seq", F.lit(load_seq))
-        self._change(numbered, batch, keep=lambda partition: True, load_seq=load_seq)
+        self._change(numbered, batch, keep=lambda partition: True, marks={"load_seq": load_seq})
 
     def last_load_seq(self) -> int:
         """The highest `load_seq` so far. Only rows that brought their own numbers need a scan."""

@@ -1,15 +1,18 @@
 """The warehouse: the stored star schema and everything derived from it."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow import schemas
-from roadflow.functions.times import date_of, month_number
+from roadflow.functions.times import date_of, moment, month_number
+from roadflow.operators.keys import unseen
 from roadflow.sources.folder import Folder
 from roadflow.sources.inputs import Star
-from roadflow.sources.table import Dimension, Partitioning, Table
+from roadflow.sources.table import Batch, Dimension, Partitioning, Table
 
 FACT_ORDER = ("camera_id", "captured_at", "vehicle_type_id")
 
@@ -63,8 +66,37 @@ class Warehouse:
             table = self.table(inside + name)
             yield from [table] if table.exists() else self.tables(f"{inside}{name}/")
 
-    def star(self) -> Star:
+    def facts_between(self, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The facts captured from `since` up to but not at `until`. Other months stay unopened."""
+        if since is None and until is None:
+            return self.facts.read()
+        first, last = since or datetime.min, until - datetime.resolution if until else datetime.max
+        months = range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
+        facts = self.facts.read([name for name in self.facts.partitions() if int(name) in months])
+        return facts.where(F.col("captured_at").between(moment(first), moment(last)))
+
+    def stored_events(self) -> DataFrame:
+        """The `event_id` of every frame that the facts hold, or held when this was last asked.
+
+        They are kept in the narrow table `stored_events`, one row per event. It is brought up to
+        date from just the fact files that were added since, whichever job wrote them.
+        """
+        events = self.table("stored_events", schemas.record(event_id=schemas.TEXT))
+        covered = events.batches().get("facts", 0)
+        added, version = self.facts.added_since(covered)
+        if version > covered:
+            ids = added.select("event_id").distinct()
+            if covered:
+                ids = unseen(ids, events.read(), ["event_id"], added.count())
+            events.append(ids, Batch("facts", version))
+        return events.read()
+
+    def compact(self, max_writes: int) -> None:
+        """Merge the small files that frequent batches have left in any table."""
+        for table in self.tables():
+            (self.facts if table.path == self.facts.path else table).compact(max_writes)
+
+    def star(self, since: datetime | None = None, until: datetime | None = None) -> Star:
         """The star schema as of now. Facts are read first, so none of them lacks its image."""
-        return Star(
-            self.facts.read(), self.images.read(), self.cameras.read(), self.vehicle_types.read()
-        )
+        facts = self.facts_between(since, until)
+        return Star(facts, self.images.read(), self.cameras.read(), self.vehicle_types.read())

@@ -65,6 +65,32 @@ def test_facts_are_stored_by_month_in_the_order_of_camera_time_and_type(spark, w
         assert {f"capture_month={key[1]:%Y%m}" for key in keys} == {file.parent.name}
 
 
+def test_a_read_of_one_day_opens_one_month(spark, warehouse):
+    days = [
+        datetime(2025, 11, 30),
+        datetime(2025, 12, 30),
+        datetime(2025, 12, 31),
+        datetime(2026, 1, 1),
+    ]
+    setup.import_facts(warehouse, facts_of(spark, *[frame("e", "c", day, [1]) for day in days]))
+    one_day = warehouse.facts_between(days[2], days[3])
+    assert_rows(one_day.select("captured_at"), [(days[2],)])
+    assert {file.split("/")[-2] for file in one_day.inputFiles()} == {"capture_month=202512"}
+    assert [
+        warehouse.facts_between(*ends).count() for ends in ((None, days[1]), (days[1], None))
+    ] == [1, 3]
+
+
+def test_known_events_are_looked_up_without_reading_old_facts(spark, warehouse, star):
+    assert warehouse.stored_events().count() == 6
+    more = warehouse.facts.read().where("event_id < 'e3'").replace("e1", "e7").collect()
+    # Garbled on purpose: reading any of these files again would fail.
+    for file in files_under(warehouse.facts.path):
+        file.write_bytes(b"garbled")
+    warehouse.facts.append(literal_rows(spark, more, schemas.STORED_FACTS))
+    assert warehouse.stored_events().count() == warehouse.stored_events().distinct().count() == 7
+
+
 def test_expiry_touches_only_months_with_expired_rows(spark, warehouse):
     days = [datetime(2025, 11, 30), datetime(2025, 12, 9), datetime(2025, 12, 10), at()]
     setup.import_facts(warehouse, facts_of(spark, *[frame("e", "c", day, 1) for day in days]))
@@ -93,7 +119,10 @@ def test_rescoring_replaces_just_the_frames_whose_images_decode(spark, warehouse
         )
 
 
-def test_the_merged_rollup_equals_a_rebuild_however_often_frames_are_offered(spark, warehouse):
+@pytest.mark.parametrize("rebuild_after_the_crash", [False, True])
+def test_the_merged_rollup_equals_a_rebuild_however_often_frames_are_offered(
+    spark, warehouse, rebuild_after_the_crash
+):
     old = [frame("a", "c", at(8), 20), frame("b", "c", at(50), 50)]
     new = [frame("late", "c", at(8.5), 3), frame("next", "c", at(99), 3)]
     boxes = [{"class_id": 2, "confidence": 0.5}] * 3
@@ -106,10 +135,16 @@ def test_the_merged_rollup_equals_a_rebuild_however_often_frames_are_offered(spa
     rollups.build_hourly_rollup(warehouse, facts)
     with failing_write("hourly_camera_rollup"):
         rollups.update_hourly_rollup(warehouse, results, facts, Batch("first"))
-    for name in ("first", "first", "second"):
-        rollups.update_hourly_rollup(warehouse, results, facts, Batch(name))
+    if rebuild_after_the_crash:
+        rollups.build_hourly_rollup(warehouse, facts)
+    changes = [("c", at(8), 1, 20, 2, 23), ("c", at(99), 0, 0, 1, 3)]
+    for name, expected in (("first", changes), ("first", changes), ("second", [])):
+        assert_rows(rollups.update_hourly_rollup(warehouse, results, facts, Batch(name)), expected)
 
     merged = rollups.hourly_rollup_table(warehouse).read().collect()
+    assert_rows(rollups.build_hourly_rollup(warehouse, facts), merged)
+    rollups.update_hourly_rollup(warehouse, results, facts, Batch("first"))
+    assert_rows(rollups.hourly_rollup_table(warehouse).read(), merged)
     assert_rows(rollups.build_hourly_rollup(warehouse, facts_of(spark, *old, *new)), merged)
 
 
