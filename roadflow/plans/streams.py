@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import epoch_seconds
+from roadflow.operators.uploads import file_size
 from roadflow.plans.common import new_feed, new_run, new_warehouse
 from roadflow.sources.inputs import Tables
 from roadflow.sources.table import Table
@@ -44,8 +45,10 @@ def stream_camera_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_camera_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each camera's online sessions."""
-    requests = new_feed(Tables(spark, folder).upload_requests, F.col("request_id"))
-    return _backfilled(spark, views.track_camera_sessions, requests)
+    sized = Tables(spark, folder).upload_requests.select(
+        "request_id", "camera_id", "received_at", file_size().alias("uploaded_bytes")
+    )
+    return _backfilled(spark, views.track_camera_sessions, new_feed(sized, F.col("request_id")))
 
 
 def stream_congestion_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from roadflow import schemas
 from roadflow.sources.table import Table
 
+# By default a stream ignores files that are a week older than the newest one it has seen.
+_ANY_AGE = "3650000d"
+
 
 class Star(NamedTuple):
     """The four tables that reports read. The dimensions may still hold replaced rows."""
@@ -28,8 +31,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files under `path`, taking in about `batch_bytes` at a time if given."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Follow the Parquet files under `path`, taking in about `batch_bytes` at a time if given.
+
+    No file is too old to be taken. A stored `Table` cannot be followed, as its folder also holds
+    the files of unfinished and superseded writes.
+    """
+    if Table(spark, path).exists():
+        raise ValueError(
+            f"{path} is a table whose files get rewritten; follow an append-only folder"
+        )
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)

@@ -17,7 +17,7 @@ from roadflow.operators.runs import empty_streaks
 from roadflow.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
 from roadflow.sources.table import Batch, Table
 from roadflow.sources.warehouse import Warehouse, by_day
-from roadflow.streaming.run import StreamRun, cached
+from roadflow.streaming.run import StreamRun, cached, require_order
 
 FRESH_FRAMES = record(event_id=TEXT, camera_id=TEXT, captured_at=TIME, total_vehicles=INT)
 CONGESTION_ALERTS = record(
@@ -96,12 +96,16 @@ def watch_stuck_zeros(
 ) -> Table:
     """Append to `live_stuck_zero_alerts` when a camera's `length`-th empty result in a row comes.
 
-    Batches must follow `result_seq`. Each camera's last results are carried in `recent_results`.
+    Each camera's last results are carried in `recent_results`. A result that arrives after a later
+    one of its camera fails the job, since alerts that were raised cannot be taken back.
     """
     alerts = warehouse.table("live_stuck_zero_alerts", STUCK_ZERO_ALERTS)
     recent = warehouse.table("recent_results", RECENT_RESULTS)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
+        if recent.has(batch):
+            return
+        require_order(rows, recent.read(), "camera_id", "result_seq")
         carried = recent.read().withColumn("is_new", F.lit(False))
         timeline = rows.withColumn("is_new", F.lit(True)).unionByName(carried)
         with cached(empty_streaks(timeline, length)) as judged:

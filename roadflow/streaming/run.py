@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadflow.sources.folder import Folder
 from roadflow.sources.table import Batch, Table
@@ -33,6 +34,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def require_order(batch: DataFrame, taken: DataFrame, key: str, number: str) -> None:
+    """Fail if a batch has a row that comes, by its `number`, before one that its key already had.
+
+    A file stream takes files by age, which need not be the order of their rows.
+    """
+    earliest = batch.groupBy(key).agg(F.min(number).alias("arrived"))
+    latest = taken.groupBy(key).agg(F.max(number).alias("taken"))
+    if late := earliest.join(latest, key).where("arrived < taken").first():
+        raise ValueError(
+            f"{number} {late.arrived} of {key} {late[key]!r} arrived after {late.taken}; "
+            "deliver the files in order, or replay the table through a Feed"
+        )
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a job records its progress, and how often it looks for input.

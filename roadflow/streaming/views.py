@@ -15,12 +15,12 @@ from roadflow.functions.numbers import floor_div
 from roadflow.functions.times import DAY_SECONDS, HOUR_SECONDS, epoch_seconds, hour_start, seconds
 from roadflow.operators.detection import count_detections
 from roadflow.operators.events import valid_events
-from roadflow.operators.keys import first_by_key, latest_by_key, unseen
+from roadflow.operators.keys import first_by_key, latest_by_key, narrow_to
 from roadflow.operators.uploads import file_size
 from roadflow.schemas import INT, LONG, TEXT, TIME, record
 from roadflow.sources.table import Batch, Table
 from roadflow.sources.warehouse import Warehouse, by_day
-from roadflow.streaming.run import StreamRun, cached
+from roadflow.streaming.run import StreamRun, cached, require_order
 
 FIRST_DELIVERIES = record(
     event_id=TEXT,
@@ -53,14 +53,21 @@ CAMERA_SESSIONS = record(
 
 
 def pass_first_deliveries(messages: DataFrame, warehouse: Warehouse, run: StreamRun) -> Table:
-    """Append each event's first valid delivery to `first_deliveries`; no repeat is too late."""
+    """Append each event's first valid delivery to `first_deliveries`; no repeat is too late.
+
+    A delivery that arrives after a later one of its event was passed on fails the job.
+    """
     passed = warehouse.table("first_deliveries", FIRST_DELIVERIES)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         events = valid_events(rows).select(*FIRST_DELIVERIES.names)
         with cached(first_by_key(events, "event_id", "delivery_seq")) as firsts:
-            if size := firsts.count():
-                passed.append(unseen(firsts, passed.read(), ["event_id"], size), batch)
+            if passed.has(batch) or not (size := firsts.count()):
+                return
+            history = passed.read().select("event_id", "delivery_seq")
+            with cached(narrow_to(history, firsts, ["event_id"], size)) as seen:
+                require_order(firsts, seen, "event_id", "delivery_seq")
+                passed.append(firsts.join(seen, "event_id", "left_anti"), batch)
 
     run.consume(messages, handle)
     return passed
@@ -146,17 +153,28 @@ def _summed_spans(spans: DataFrame) -> DataFrame:
 def track_camera_sessions(
     requests: DataFrame, warehouse: Warehouse, run: StreamRun, max_gap: int = HOUR_SECONDS
 ) -> Table:
-    """Keep each camera's online sessions in `camera_sessions`. A late upload can join two."""
+    """Keep each camera's online sessions in `camera_sessions`. A late upload can join two.
+
+    Requests may bring their `uploaded_bytes` in place of their image. A batch rewrites only the
+    days on which a session that it changes ends.
+    """
     sessions = warehouse.table("camera_sessions", CAMERA_SESSIONS, by_day("ended_at"))
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(_summed_spans(rows)) as spans:
-            if earliest := spans.agg(F.min("started_at")).first()[0]:
-                since = str((earliest - timedelta(seconds=max_gap)).date())
-                days = [day for day in sessions.partitions() if day >= since]
-                merged = merge_sessions(sessions.read(days).unionByName(spans), max_gap)
-                sessions.replace(merged, batch, days)
-
+            earliest = spans.agg(F.min("started_at")).first()[0]
+            if sessions.has(batch) or not earliest:
+                return
+            since = str((earliest - timedelta(seconds=max_gap)).date())
+            stored = sessions.read([day for day in sessions.partitions() if day >= since])
+            own = stored.join(spans.select("camera_id").distinct(), "camera_id")
+            with cached(merge_sessions(own.unionByName(spans), max_gap)) as merged:
+                gone, new = own.subtract(merged), merged.subtract(own)
+                days = sessions.partitions_of(gone.union(new))
+                sessions.replace(sessions.read(days).subtract(gone).union(new), batch, days)
+
+    if "uploaded_bytes" not in requests.columns:
+        requests = requests.withColumn("uploaded_bytes", file_size())
     # No gap fits into so short a part, so its uploads can be summed up before they are ordered.
     part = floor_div(epoch_seconds("received_at"), max(1, max_gap // 2))
     singles = requests.select(
@@ -165,7 +183,7 @@ def track_camera_sessions(
         F.col("received_at").alias("started_at"),
         F.col("received_at").alias("ended_at"),
         F.lit(1).alias("uploads"),
-        file_size().alias("uploaded_bytes"),
+        "uploaded_bytes",
     )
     run.consume(singles, handle, rewrites=[sessions])
     return sessions

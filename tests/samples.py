@@ -52,6 +52,18 @@ def message(seq: int, event: str, **changes) -> tuple:
     return seq, at(9), json.dumps(body).encode()
 
 
+def request(number: int, time: datetime, camera="c", image=b"ab", captured=None) -> tuple:
+    """An upload request."""
+    return number, time, None, image, None, None, camera, captured
+
+
+def result(number: int, cars: int, time=DAY, lead=0, error=None, confidence=0.9) -> tuple:
+    """A detector result of camera `c`, captured at `time`, `lead` seconds after it was scored."""
+    boxes = [{"class_id": 2, "confidence": confidence}] * cars
+    scored_at = time - timedelta(seconds=lead)
+    return number, f"e{number}", f"i-e{number}", "c", time, boxes, 1, error, scored_at
+
+
 def lake_of(spark: SparkSession, **contents: bytes | None) -> DataFrame:
     """A lake with one object per keyword."""
     rows = [(key, "b", content, "image/jpeg", DAY) for key, content in contents.items()]

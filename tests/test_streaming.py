@@ -1,5 +1,7 @@
 """Live views and alerts end up equal to the batch answer, despite disorder and crashes."""
 
+import os
+import time
 from random import Random
 
 import pytest
@@ -10,7 +12,7 @@ from roadflow.sources.inputs import stream_parquet
 from roadflow.streaming import alerts, views
 from roadflow.streaming.run import StreamRun
 from tests.awkward_tables import SCHEMAS, awkward_tables, write_rows, write_tables
-from tests.samples import at
+from tests.samples import at, request
 from tests.support import assert_matches_sql, assert_rows, failing_write
 
 BATCHES = 3
@@ -120,3 +122,23 @@ def test_a_late_upload_joins_two_sessions_across_midnight(spark, tmp_path, wareh
         stream = stream_parquet(spark, str(tmp_path / "source"), schemas.UPLOAD_REQUESTS)
         sessions = views.track_camera_sessions(stream, warehouse, run)
     assert_rows(sessions.read(), [("c", at(-30), at(-30), 1, 2), ("c", at(23.5), at(25.5), 3, 6)])
+
+
+def test_a_very_late_upload_rewrites_only_the_day_of_its_session(spark, tmp_path, warehouse, run):
+    files = []
+    for index, hours in enumerate([(1, 30, 60), (1.5,)]):
+        requests = [request(index, at(hour)) for hour in hours]
+        write_rows(tmp_path / "source" / f"{index}.parquet", schemas.UPLOAD_REQUESTS, requests)
+        stream = stream_parquet(spark, str(tmp_path / "source"), schemas.UPLOAD_REQUESTS)
+        files.append(set(views.track_camera_sessions(stream, warehouse, run).read().inputFiles()))
+    assert {file.split("/")[-2] for file in files[0] ^ files[1]} == {f"day={at().date()}"}
+
+
+def test_a_file_from_a_year_ago_is_taken_after_a_restart(spark, tmp_path, warehouse, run):
+    schema, table = schemas.record(id=schemas.LONG), warehouse.table("t")
+    for days_old in (0, 365):
+        path, modified = tmp_path / "source" / f"{days_old}.parquet", time.time() - days_old * 86400
+        write_rows(path, schema, [(days_old,)])
+        os.utime(path, (modified, modified))
+        run.consume(stream_parquet(spark, str(tmp_path / "source"), schema), table.append)
+    assert_rows(table.read(), [(0,), (365,)])
