@@ -8,7 +8,7 @@ import numpy as np
 from pyspark import SparkFiles
 
 from roadflow.detectors import Detector
-from roadflow.detectors.pictures import decode_picture
+from roadflow.detectors.pictures import codec, decode_picture
 
 # Takes pixels; gives a class id and the corners (left, top, right, bottom) of each object.
 Locator = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -50,19 +50,23 @@ class NeuralModel:
 
     It takes a square RGB image of values 0 to 1 as `[1, 3, side, side]`, and gives
     `[1, 4 + classes, boxes]`: centre, size and class scores. `path` is a file on every machine, or
-    the name of one sent along with `spark-submit --files`.
+    the name of one sent along with `spark-submit --files`. Loading fails without a codec for JPEG
+    and PNG, unless `compressed_images` says that none will come.
     """
 
     path: str
     min_confidence: float = 0.25
     max_overlap: float = 0.7
     default_side: int = 640
+    compressed_images: bool = True
 
     def locator(self) -> Locator:
         """Load the model for use in one task."""
         path = self.path if os.path.exists(self.path) else SparkFiles.get(self.path)
         if not os.path.exists(path):
             raise FileNotFoundError(f"there is no model at {self.path}")
+        if self.compressed_images:
+            codec()
         import onnxruntime
 
         options = onnxruntime.SessionOptions()

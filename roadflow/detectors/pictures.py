@@ -2,6 +2,8 @@
 
 import io
 import re
+from importlib import import_module
+from types import ModuleType
 
 import numpy as np
 
@@ -12,6 +14,11 @@ _SIGNATURES = {b"\xff\xd8\xff": "JPEG", b"\x89PNG": "PNG"}
 _TILES = 4
 
 
+def codec() -> ModuleType:
+    """The module that reads and writes JPEG and PNG. Raises if it is not installed."""
+    return import_module("PIL.Image")
+
+
 def _compressed_format(content: bytes) -> str | None:
     return next((name for start, name in _SIGNATURES.items() if content.startswith(start)), None)
 
@@ -24,10 +31,8 @@ def decode_picture(content: bytes) -> np.ndarray | None:
         return pixels.reshape(height, width, 3) if pixels.size == width * height * 3 > 0 else None
     if not _compressed_format(content):
         return None
-    from PIL import Image
-
     try:
-        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+        return np.asarray(codec().open(io.BytesIO(content)).convert("RGB"))
     except OSError:
         return None
 
@@ -36,10 +41,8 @@ def encode_like(pixels: np.ndarray, original: bytes) -> bytes:
     """Pixels in the format of `original`, without any of its metadata."""
     if not _compressed_format(original):
         return b"P6 %d %d 255\n" % (pixels.shape[1], pixels.shape[0]) + pixels.tobytes()
-    from PIL import Image
-
     encoded = io.BytesIO()
-    Image.fromarray(pixels).save(encoded, _compressed_format(original))
+    codec().fromarray(pixels).save(encoded, _compressed_format(original))
     return encoded.getvalue()
 
 

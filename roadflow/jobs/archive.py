@@ -3,24 +3,31 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.detectors.neural import Locator
-from roadflow.operators.lake import ADDRESS, read_images
+from roadflow.operators.lake import ADDRESS, image_ranges, shared_out
 from roadflow.operators.redaction import BLURRED_OBJECTS, blur_regions
 from roadflow.sources.scratch import materialize
-from roadflow.sources.table import Table
+from roadflow.sources.table import Partitioning, Table
 
 
 def image_archive(spark: SparkSession, path: str) -> Table:
-    """The table of blurred images."""
-    return Table(spark, path, BLURRED_OBJECTS)
+    """The table of blurred images. Those on which the model failed lie apart, to be tried again."""
+    state = F.expr("if(failure = 'detector_error', 'retry', 'settled')")
+    return Table(spark, path, BLURRED_OBJECTS, Partitioning("state", state, regroup=False))
 
 
 def archive_blurred(
     lake: DataFrame, archive: Table, make_locator: Callable[[], Locator], tasks: int | None = None
 ) -> None:
     """Blur and archive the lake's objects that the archive lacks. The lake is not changed."""
-    unarchived = lake.select(*ADDRESS).join(archive.read(), ADDRESS, "left_anti")
+    unarchived = lake.select(*ADDRESS).join(archive.read(["settled"]), ADDRESS, "left_anti")
     pending = materialize(unarchived, "unarchived")
-    if not pending.isEmpty():
-        archive.append(blur_regions(read_images(pending, lake, tasks), make_locator))
+    if pending.isEmpty():
+        return
+    if "retry" in archive.partitions():
+        gone = archive.read(["retry"]).join(pending, ADDRESS, "left_anti")
+        archive.replace(gone, partitions=["retry"])
+    for objects in image_ranges(pending, lake):
+        archive.append(blur_regions(shared_out(objects, tasks), make_locator))

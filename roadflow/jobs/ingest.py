@@ -36,22 +36,25 @@ def ingest_batch(
 ) -> None:
     """Take in one batch of requests. Events are published only once their images are stored.
 
-    The receipts tell how far the batch got, also if a step raises. A retry skips the finished
+    The receipts tell how far the batch got, and why a step raised. A retry skips the finished
     steps, assigns the same ids, and writes receipts that replace the earlier ones.
     """
     uploads = describe_uploads(spread(requests, "request_id"), bucket)
     with cached(uploads.drop("image_data")) as events:
         if events.isEmpty():
             return
-        status = FAILED
+        status, cause = FAILED, None
         try:
             write_images(uploads, landing, batch)
             status = PARTIAL_SUCCESS
             write_events(events, landing, batch)
             status = SUCCESS
+        except Exception as error:
+            cause = str(error).partition("\n\tat ")[0]
+            raise
         finally:
             final = batch if status == SUCCESS else None
-            landing.receipts.upsert(receipts(events, F.lit(status)), final)
+            landing.receipts.upsert(receipts(events, F.lit(status), cause), final)
 
 
 def ingest_uploads(

@@ -17,6 +17,7 @@ from roadflow.operators.events import (
     work_items,
 )
 from roadflow.operators.keys import lookup, unseen
+from roadflow.sources.buckets import Buckets
 from roadflow.sources.lake import Lake
 from roadflow.sources.table import Batch
 from roadflow.sources.warehouse import Warehouse
@@ -44,7 +45,7 @@ def load_image_dimension(
             load_dim_images(warehouse, items, batch)
 
 
-def delivery_outcomes(items: DataFrame, facts: DataFrame, item_count: int) -> DataFrame:
+def delivery_outcomes(items: DataFrame, stored: DataFrame, item_count: int) -> DataFrame:
     """Add `outcome`: an event is `loaded` from its first message, unless it is `already_stored`."""
     firsts = items.groupBy("event_id").agg(F.min("delivery_seq").alias("first_seq"))
     outcome = (
@@ -52,7 +53,7 @@ def delivery_outcomes(items: DataFrame, facts: DataFrame, item_count: int) -> Da
         .when(F.expr("delivery_seq = first_seq"), "loaded")
         .otherwise("repeat")
     )
-    new_events = unseen(firsts, facts, ["event_id"], item_count)
+    new_events = unseen(firsts, stored, ["event_id"], item_count)
     judged = lookup(items, new_events, "event_id", how="left")
     return judged.withColumn("outcome", outcome).drop("first_seq")
 
@@ -67,7 +68,7 @@ class QueueLoad:
     """
 
     warehouse: Warehouse
-    lake: Lake
+    lake: Lake | Buckets
     count: Counter
     once_per_event: bool = False
     load_time: datetime | None = None
@@ -95,7 +96,8 @@ class QueueLoad:
                 self._load(items, batch)
 
     def _load_new(self, items: DataFrame, item_count: int, batch: Batch) -> None:
-        with cached(delivery_outcomes(items, self.warehouse.facts.read(), item_count)) as judged:
+        outcomes = delivery_outcomes(items, self.warehouse.stored_events(), item_count)
+        with cached(outcomes) as judged:
             self.warehouse.deliveries.append(judged, batch)
             new_items = judged.where("outcome = 'loaded'")
             if not new_items.isEmpty():

@@ -13,11 +13,11 @@ from roadflow.operators.dimensions import (
     accepted_camera_updates,
     check_camera_updates,
     compact_images,
-    current_images,
+    image_join,
 )
 from roadflow.operators.frames import frame_parts, sum_of_parts
-from roadflow.operators.keys import narrow_to, spread
-from roadflow.operators.lake import ADDRESS, with_address
+from roadflow.operators.keys import narrow_to
+from roadflow.operators.lake import ADDRESS, read_images, with_address
 from roadflow.operators.quality import dedupe_facts
 from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Batch, Table
@@ -64,6 +64,20 @@ def expire_facts(facts: Table, before: datetime) -> DataFrame:
     return losses
 
 
+def recount_images(
+    facts: DataFrame, images: DataFrame, lake: DataFrame, make_detector: DetectorFactory
+) -> DataFrame:
+    """A stored table of new counts for each `image_id` that has facts and whose image decodes.
+
+    The detector sees no other object of the lake.
+    """
+    catalog = image_join(facts.select("image_id").distinct(), images, "s3_uri")
+    catalog = materialize(with_address(catalog).drop("s3_uri"), "counted-images")
+    counts = read_images(catalog, lake, lambda objects: count_objects(objects, make_detector))
+    decoded = zero_on_failure(counts.where("failure IS NULL"))
+    return materialize(catalog.join(decoded, ADDRESS).drop(*ADDRESS), "recounted")
+
+
 def rescore_stored_frames(
     facts: Table, images: DataFrame, lake: DataFrame, make_detector: DetectorFactory
 ) -> DataFrame:
@@ -73,11 +87,7 @@ def rescore_stored_frames(
     rewritten, and all of them change in one step.
     """
     key = ("event_id", "image_id", "camera_id", "captured_at")
-    decoded = count_objects(spread(lake, "s3_key"), make_detector).where("failure IS NULL")
-    catalog = with_address(current_images(images, "s3_uri"))
-    counted = catalog.join(zero_on_failure(decoded), ADDRESS)
-    counted = materialize(counted.drop("s3_uri", "failure", *ADDRESS), "recounted")
-
+    counted = recount_images(facts.read(), images, lake, make_detector)
     affected = narrow_to(facts.read(), counted, ["image_id"], counted.count())
     source = F.min("delivery_seq").alias("delivery_seq")
     old_frames = (

@@ -39,7 +39,7 @@ def create_warehouse(warehouse: Warehouse, cameras: DataFrame, load_time: dateti
 
 def import_facts(warehouse: Warehouse, facts: DataFrame) -> None:
     """Take over exported fact rows, once, stored by capture month and in the order of reading."""
-    unsourced = facts.selectExpr("*", "NULL AS delivery_seq", "NULL AS count_source")
+    unsourced = facts.selectExpr("*", "NULL delivery_seq", "NULL count_source", "NULL failure")
     warehouse.facts.append(unsourced, _IMPORT)
 
 

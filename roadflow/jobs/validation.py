@@ -26,9 +26,9 @@ def checked_table(warehouse: Warehouse, name: str) -> Table:
 
 def validate_uploads(warehouse: Warehouse, requests: DataFrame, cameras: DataFrame) -> DataFrame:
     """Sort requests into `checked_uploads`; returns one row per request and broken rule."""
-    failing = materialize(check_uploads(requests, cameras), "failing-uploads")
-    marked = requests.join(failing.select("request_id", "broken_rules"), "request_id", "left")
-    checked_table(warehouse, "checked_uploads").replace(marked)
+    checked = checked_table(warehouse, "checked_uploads")
+    checked.replace(check_uploads(requests, cameras))
+    failing = checked.read([QUARANTINE])
     return failing.select("request_id", F.explode("broken_rules").alias("rule_name"), "camera_id")
 
 

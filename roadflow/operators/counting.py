@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +10,19 @@ from roadflow import schemas
 from roadflow.detectors import DetectorFactory
 from roadflow.domain import COUNT_COLUMNS, ROAD_USERS, USUAL_COUNTS, RoadUser
 from roadflow.functions.traffic import calibrated, congestion_level, day_part, map_classes
-from roadflow.operators.detection import detect_objects, with_congestion
+from roadflow.operators.detection import (
+    detect_objects,
+    fetch_failures,
+    loading_error,
+    with_congestion,
+)
 from roadflow.operators.frames import FRAME_KEY, type_counts
 from roadflow.operators.keys import lookup
-from roadflow.operators.lake import ADDRESS, read_images
+from roadflow.operators.lake import ADDRESS, read_images, shared_out
 
 log = logging.getLogger(__name__)
 
-# Takes work items and the lake; adds the five counts, `count_source` and `inference_time_ms`.
+# Takes work items and the lake; adds the counts, `count_source`, `failure` and `inference_time_ms`.
 Counter = Callable[[DataFrame, DataFrame], DataFrame]
 # Takes work items; adds the five counts without looking at any image.
 Imputer = Callable[[DataFrame], DataFrame]
@@ -41,7 +45,9 @@ def measure_counts(
     items: DataFrame, lake: DataFrame, make_detector: DetectorFactory, tasks: int | None = None
 ) -> DataFrame:
     """Count each work item's image. An image that many messages name is scored only once."""
-    counts = count_objects(read_images(items, lake, tasks), make_detector)
+    counts = read_images(
+        items, lake, lambda objects: count_objects(shared_out(objects, tasks), make_detector)
+    )
     failure = F.expr("if(inference_time_ms IS NULL, 'missing', failure)")
     scored = lookup(items, counts, *ADDRESS, how="left")
     return zero_on_failure(scored.withColumn("failure", failure))
@@ -92,13 +98,13 @@ def range_imputer(rules: DataFrame) -> Imputer:
 
 def fallback_counts(items: DataFrame, lake: DataFrame, impute: Imputer) -> DataFrame:
     """Imputed counts, marked as such. A frame whose image cannot be fetched still gets zeros."""
-    readable = read_images(items, lake).where("content IS NOT NULL")
-    sources = readable.select(*ADDRESS, F.lit("imputed").alias("count_source"))
-    frames = lookup(impute(items), sources, *ADDRESS, how="left")
+    fetched = read_images(items, lake, fetch_failures).withColumn("stored", F.lit(True))
+    frames = lookup(impute(items), fetched, *ADDRESS, how="left")
+    frames = frames.withColumn("failure", F.expr("if(stored, failure, 'missing')")).drop("stored")
     return frames.withColumns(
         {
-            **{name: F.expr(f"if(count_source IS NULL, 0, {name})") for name in COUNT_COLUMNS},
-            "count_source": F.coalesce("count_source", F.lit("failed")),
+            **{name: F.expr(f"if(failure IS NULL, {name}, 0)") for name in COUNT_COLUMNS},
+            "count_source": F.expr("if(failure IS NULL, 'imputed', 'failed')"),
             "inference_time_ms": F.lit(0).cast("long"),
         }
     )
@@ -107,17 +113,18 @@ def fallback_counts(items: DataFrame, lake: DataFrame, impute: Imputer) -> DataF
 def counts_with_fallback(
     make_detector: DetectorFactory, impute: Imputer | None = None, tasks: int | None = None
 ) -> Counter:
-    """Choose once how a load counts: with the detector or, if that fails to load, by imputation.
+    """Count each batch with the detector or, while that fails to load in a task, by imputation.
 
     Imputing is opt-in: without `impute`, a detector that fails to load fails the load.
     """
-    if impute is not None:
-        try:
-            make_detector()
-        except Exception as error:
+
+    def count(items: DataFrame, lake: DataFrame) -> DataFrame:
+        if impute and (error := loading_error(items.sparkSession, make_detector)):
             log.warning("the detector cannot be loaded (%s); counts will be imputed", error)
-            return partial(fallback_counts, impute=impute)
-    return partial(measure_counts, make_detector=make_detector, tasks=tasks)
+            return fallback_counts(items, lake, impute)
+        return measure_counts(items, lake, make_detector, tasks)
+
+    return count
 
 
 def unpivot_counts(frames: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.detectors import DetectorFactory
@@ -14,26 +14,40 @@ from roadflow.domain import COUNT_COLUMNS, ROAD_USERS
 from roadflow.functions.names import reported_camera
 from roadflow.functions.traffic import congestion_level, frame_total, map_classes
 from roadflow.operators.keys import first_by_key
+from roadflow.sources.files import read_file, send_library
 
 _DETECTIONS = (
     "bucket string, s3_key string, class_ids array<int>, failure string, inference_time_ms bigint"
 )
 
 
+def _fetch(path: str | None) -> tuple[bytes | None, str | None]:
+    """A file's content, or the failure that stands for it."""
+    try:
+        return (read_file(path), None) if path else (None, "missing")
+    except (FileNotFoundError, NotADirectoryError):
+        return None, "missing"
+    except OSError:
+        return None, "unreadable"
+
+
 def detect_objects(objects: DataFrame, make_detector: DetectorFactory) -> DataFrame:
     """Run a detector over lake objects, in the tasks that read them.
 
     `failure` is `unreadable` for an object without content, `undecodable` if the detector does not
     take it for an image and `detector_error` if the detector raises. No failure affects another
-    image.
+    image. Objects may have a `path` in place of their content: each file is then fetched within
+    `inference_time_ms`, and is `missing` if it does not exist.
     """
+    source = "content" if "content" in objects.columns else "path"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         detector = None
 
-        def detect(content: bytes | None) -> tuple[list[int] | None, str | None]:
+        def detect(stored: bytes | str | None) -> tuple[list[int] | None, str | None]:
+            content, failure = _fetch(stored) if source == "path" else (stored, "unreadable")
             if content is None:
-                return None, "unreadable"
+                return None, failure
             try:
                 if (found := detector(content)) is None:
                     return None, "undecodable"
@@ -46,9 +60,9 @@ def detect_objects(objects: DataFrame, make_detector: DetectorFactory) -> DataFr
         for batch in batches:
             detector = make_detector() if detector is None else detector
             class_ids, failures, times = [], [], []
-            for content in batch["content"]:
+            for stored in batch[source]:
                 started = time.perf_counter()
-                found, failure = detect(content.as_py())
+                found, failure = detect(stored.as_py())
                 class_ids.append(found)
                 failures.append(failure)
                 times.append(int((time.perf_counter() - started) * 1000))
@@ -62,7 +76,32 @@ def detect_objects(objects: DataFrame, make_detector: DetectorFactory) -> DataFr
                 }
             )
 
-    return objects.select("bucket", "s3_key", "content").mapInArrow(score, _DETECTIONS)
+    send_library(objects.sparkSession)
+    return objects.select("bucket", "s3_key", source).mapInArrow(score, _DETECTIONS)
+
+
+def fetch_failures(objects: DataFrame) -> DataFrame:
+    """Each object's address, with the `failure` that keeps any detector from seeing it, if any."""
+    if "content" in objects.columns:
+        checked = objects.withColumn("failure", F.when(F.isnull("content"), "unreadable"))
+    else:
+        checked = detect_objects(objects, lambda: lambda content: [])
+    return checked.select("bucket", "s3_key", "failure")
+
+
+def loading_error(spark: SparkSession, make_detector: DetectorFactory) -> str | None:
+    """Why the detector does not load, tried in a task, where its files and packages count."""
+
+    def try_loading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            try:
+                make_detector()
+            except Exception as error:
+                yield pa.record_batch({"error": [repr(error)]})
+
+    send_library(spark)
+    failed = spark.range(1, numPartitions=1).mapInArrow(try_loading, "error string").collect()
+    return failed[0].error if failed else None
 
 
 def with_congestion(frames: DataFrame) -> DataFrame:
@@ -107,6 +146,7 @@ def scored_frames(results: DataFrame) -> DataFrame:
             "captured_at": F.coalesce("captured_at", "scored_at"),
             "delivery_seq": F.col("result_seq"),
             "count_source": F.expr("if(failed, 'failed', 'measured')"),
+            "failure": F.col("error_text"),
         }
     )
 

@@ -12,7 +12,7 @@ from roadflow.functions.rules import broken_rules, first_broken_rule
 from roadflow.functions.times import capture_hour, iso_text, parse_capture_time, parse_iso_time
 from roadflow.operators.dimensions import IMAGE_VALUES
 from roadflow.operators.keys import first_by_key, spread
-from roadflow.operators.lake import ADDRESS, object_sizes, read_images
+from roadflow.operators.lake import ADDRESS, image_sizes
 
 # The keys of an event, in the order in which they are written.
 EVENT_FIELDS = (
@@ -45,7 +45,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
-_NUMBER_OR_DIGITS = r'\A(?:-?\d|"\d+"\z)'
+# The double 2^63 is left out: it is too large, yet a cast would take it for the largest bigint.
+_NUMBER_OR_DIGITS = r'\A(?!9\.223372036854776E18)(?:-?\d|"\d+"\z)'
 
 
 def encode_event() -> Column:
@@ -138,7 +139,7 @@ def repair_events(rejected: DataFrame, lake: DataFrame) -> DataFrame:
     named = parse_object_uri(F.col("s3_uri"))
     addressed = rejected.withColumns({name: F.coalesce(name, named[name]) for name in ADDRESS})
     unsized = addressed.where("file_size_bytes IS NULL")
-    sizes = object_sizes(read_images(unsized, lake), "stored_bytes")
+    sizes = image_sizes(unsized, lake, "stored_bytes")
     sent_time = F.when(F.isnotnull("upload_time"), F.col("uploaded_at"))
     mended = addressed.join(sizes, ADDRESS, "left").withColumns(
         {

@@ -4,6 +4,8 @@ Image bytes are the bulk of all data. Whatever is needed from them is computed w
 and only those small results are joined.
 """
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,51 @@ from roadflow.functions.names import object_uri, parse_object_uri
 from roadflow.functions.rules import first_broken_rule
 from roadflow.functions.times import epoch_seconds
 from roadflow.operators.dimensions import camera_ids, current_images, image_join, with_vehicle_type
-from roadflow.operators.keys import narrow_to
+from roadflow.operators.keys import MAX_BROADCAST_KEYS, narrow_to
 from roadflow.sources.inputs import Star
+from roadflow.sources.scratch import materialize, one_after_another
 
 ADDRESS = ["bucket", "s3_key"]
 _BUNDLE_ROWS = 1000
 
 
-def read_images(wanted: DataFrame, lake: DataFrame, tasks: int | None = None) -> DataFrame:
-    """The lake objects that the rows of `wanted` address, each once however often it is named.
+def image_ranges(wanted: DataFrame, lake: DataFrame) -> Iterator[DataFrame]:
+    """The lake objects that `wanted` addresses, in consecutive ranges of keys, never shuffled.
 
-    Keys start with their upload date, so the range of the wanted keys lets Parquet skip the rest of
-    the lake unread. `wanted` is evaluated more than once and should be cached or stored. A small
-    batch lies in few files; for a slow model it pays to shuffle it evenly over a number of `tasks`.
+    A range has so few keys that their hashes can be broadcast to the tasks that read the lake. Keys
+    start with their upload date, so Parquet skips what lies outside the range unread. `wanted` is
+    evaluated more than once and should be cached or stored.
     """
-    rows, first, last = wanted.selectExpr("count(*)", "min(s3_key)", "max(s3_key)").first()
-    objects = narrow_to(lake.where(F.col("s3_key").between(first, last)), wanted, ADDRESS, rows)
+    addresses = wanted.select("s3_key", "bucket").dropna()
+    rows, first, last = addresses.selectExpr("count(*)", "min(s3_key)", "max(s3_key)").first()
+    if rows <= MAX_BROADCAST_KEYS:
+        yield narrow_to(lake.where(F.col("s3_key").between(first, last)), addresses, ADDRESS, rows)
+        return
+    # The cuts come from a sample, so aim well below the limit. A range above it is cut again.
+    cut = addresses.distinct().repartitionByRange(
+        2 * rows // MAX_BROADCAST_KEYS, "s3_key", "bucket"
+    )
+    cut = materialize(cut.withColumn("range", F.spark_partition_id()), "key-ranges", "range")
+    for (number,) in sorted(cut.select("range").distinct().collect()):
+        yield from image_ranges(cut.where(F.col("range") == number), lake)
+
+
+def read_images(
+    wanted: DataFrame,
+    lake: DataFrame,
+    extract: Callable[[DataFrame], DataFrame] = lambda objects: objects,
+) -> DataFrame:
+    """What `extract` makes of the objects in `image_ranges`, which holds each of them once."""
+    return one_after_another(map(extract, image_ranges(wanted, lake)), "images")
+
+
+def image_sizes(wanted: DataFrame, lake: DataFrame, name: str) -> DataFrame:
+    """`object_sizes` of just the objects that `wanted` addresses."""
+    return read_images(wanted, lake, lambda objects: object_sizes(objects, name))
+
+
+def shared_out(objects: DataFrame, tasks: int | None) -> DataFrame:
+    """A small batch lies in few files. For a slow model it pays to shuffle it over more `tasks`."""
     return objects.repartition(tasks, *ADDRESS) if tasks else objects
 
 
@@ -88,7 +119,7 @@ def open_images(selection: DataFrame, star: Star, lake: DataFrame) -> DataFrame:
     pass the join and the sort in bundles, so an image that was loaded very often weighs little.
     """
     addressed = with_address(selection)
-    sizes = object_sizes(read_images(addressed, lake), "image_bytes")
+    sizes = image_sizes(addressed, lake, "image_bytes")
     bundles = (
         narrow_to(star.facts, selection, ["image_id"], selection.count())
         .groupBy("image_id", "vehicle_type_id", "vehicle_count")

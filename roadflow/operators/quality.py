@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.detectors.stand_in import JPEG_END, JPEG_START
@@ -17,46 +17,57 @@ from roadflow.operators.frames import FRAME_KEY, PART_COUNTS, frame_parts, sum_o
 from roadflow.operators.keys import lookup
 from roadflow.operators.uploads import file_size
 from roadflow.sources.inputs import Star
+from roadflow.sources.scratch import materialize, one_after_another
 
 # No camera ran before this, so an earlier capture time comes from a broken clock.
 EARLIEST_CAPTURE = datetime(2020, 1, 1)
 # How far a camera's clock may run ahead of the server's.
 CLOCK_TOLERANCE_SECONDS = 300
 
+_BROADCAST_CAMERAS = 500_000
+
+
+def is_whole_jpeg(image: Column) -> Column:
+    """Whether the bytes start and end as a JPEG file does."""
+    return (F.substring(image, 1, 2) == JPEG_START) & (F.substring(image, -2, 2) == JPEG_END)
+
 
 def check_uploads(requests: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The requests that break a rule, with `camera_id` and the list of their `broken_rules`."""
-    image = F.col("image_data")
-    is_jpeg = (F.substring(image, 1, 2) == JPEG_START) & (F.substring(image, -2, 2) == JPEG_END)
-    inspected = requests.select(
-        "request_id",
-        "camera_id",
-        "capture_timestamp",
-        (file_size() > 0).alias("has_image"),
-        is_jpeg.alias("is_jpeg"),
-        (parse_iso_time("capture_timestamp") - F.col("received_at")).alias("lead"),
+    """Add the list of each request's `broken_rules`, null if it has none. No image is shuffled.
+
+    The unregistered senders are found from the ids alone and broadcast to the requests. If they are
+    too many for that, the requests are checked in as many passes as it takes.
+    """
+    senders = requests.select("camera_id").where("camera_id != ''").distinct()
+    strangers = materialize(
+        senders.join(camera_ids(cameras), "camera_id", "left_anti"), "strangers"
     )
+    passes = strangers.count() // _BROADCAST_CAMERAS + 1
+    lead = parse_iso_time("capture_timestamp") - F.col("received_at")
     rules = {
-        "no_image": F.expr("NOT has_image"),
-        "bad_image": F.expr("has_image AND NOT is_jpeg"),
+        "no_image": file_size() == 0,
+        "bad_image": (file_size() > 0) & ~is_whole_jpeg(F.col("image_data")),
         "no_camera": F.expr("coalesce(camera_id, '') = ''"),
-        "unregistered_camera": F.expr("camera_id != '' AND registered IS NULL"),
-        "bad_capture_time": F.expr("capture_timestamp != '' AND lead IS NULL"),
-        "future_capture": F.col("lead") > seconds(CLOCK_TOLERANCE_SECONDS),
+        "unregistered_camera": F.col("is_stranger"),
+        "bad_capture_time": (F.col("capture_timestamp") != "") & F.isnull(lead),
+        "future_capture": lead > seconds(CLOCK_TOLERANCE_SECONDS),
     }
-    registered = camera_ids(cameras).withColumn("registered", F.lit(True))
-    return (
-        lookup(inspected, registered, "camera_id", how="left")
-        .select("request_id", "camera_id", broken_rules(rules).alias("broken_rules"))
-        .where("size(broken_rules) > 0")
-    )
+
+    def check_share(number: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("camera_id"), F.lit(passes)) == number
+        marks = F.broadcast(strangers.where(own).withColumn("is_stranger", F.lit(True)))
+        marked = requests.where(own).join(marks, "camera_id", "left")
+        checked = marked.select(*requests.columns, broken_rules(rules).alias("broken_rules"))
+        return checked.withColumn("broken_rules", F.expr("nullif(broken_rules, array())"))
+
+    return one_after_another(map(check_share, range(passes)), "checked-uploads")
 
 
 def check_frames(facts: DataFrame, vehicle_types: DataFrame, run_time: datetime) -> DataFrame:
     """The frames that break a rule, with their `fact_rows` and the list of their `broken_rules`."""
     known = vehicle_types.select("vehicle_type_id", F.lit(True).alias("known")).distinct()
     parts = frame_parts(
-        facts.join(known, "vehicle_type_id", "left"),
+        lookup(facts, known, "vehicle_type_id", how="left"),
         F.count("*").alias("fact_rows"),
         F.min("vehicle_count").alias("lowest"),
         F.expr("bool_or(known IS NULL) AS unknown"),

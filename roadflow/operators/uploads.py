@@ -59,14 +59,13 @@ def upload_defaults(requests: DataFrame) -> DataFrame:
 def _with_object(uploads: DataFrame, bucket: str) -> DataFrame:
     key = object_key("received_at", "image_id", "filename")
     addressed = uploads.withColumns({"bucket": F.lit(bucket), "s3_key": key})
-    return addressed.withColumns(
-        {"s3_uri": object_uri("bucket", "s3_key"), "file_size_bytes": file_size()}
-    )
+    return addressed.withColumn("s3_uri", object_uri("bucket", "s3_key"))
 
 
 def describe_uploads(requests: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Each request with all twelve fields of its event."""
-    return _with_object(upload_defaults(assign_ids(requests)), bucket)
+    described = _with_object(upload_defaults(assign_ids(requests)), bucket)
+    return described.withColumn("file_size_bytes", file_size())
 
 
 def lake_objects(uploads: DataFrame) -> DataFrame:
@@ -89,35 +88,52 @@ def queue_messages(uploads: DataFrame) -> DataFrame:
     )
 
 
-def receipts(uploads: DataFrame, status: Column) -> DataFrame:
-    """The answer to each upload's sender. A failed upload is told no id and no URI."""
+def receipts(uploads: DataFrame, status: Column, cause: Column | str | None = None) -> DataFrame:
+    """The answer to each upload's sender, quoting any `cause`. A failure gets no id and no URI."""
     messages = F.create_map(*[F.lit(text) for pair in RECEIPT_MESSAGES.items() for text in pair])
     failed = F.col("status") == FAILED
+    quoted = F.when(F.col("status") != SUCCESS, F.lit(cause).cast("string"))
     return uploads.withColumn("status", status).select(
         "request_id",
         *[F.when(failed, "").otherwise(F.col(name)).alias(name) for name in ("image_id", "s3_uri")],
         "status",
-        messages[F.col("status")].alias("message"),
+        F.concat_ws(" Cause: ", messages[F.col("status")], quoted).alias("message"),
     )
 
 
-def upload_receipts(requests: DataFrame, log: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Each request's receipt, from an upload server's log of storing and publishing."""
-    progress = (
-        log.where("succeeded")
-        .groupBy("request_id")
-        .agg(
-            F.expr("min(if(stage = 'store', image_id, NULL)) AS image_id"),
-            F.expr("bool_or(stage = 'publish') AS published"),
-        )
+def _as_logged(requests: DataFrame, log: DataFrame, bucket: str) -> DataFrame:
+    """Described uploads under the server's own `image_id`, with their `status` and last `cause`."""
+
+    def last_error(stage: str) -> Column:
+        explained = f"stage = '{stage}' AND NOT succeeded AND error_text IS NOT NULL"
+        return F.expr(f"max_by(error_text, if({explained}, logged_at, NULL)) AS {stage}_error")
+
+    progress = log.groupBy("request_id").agg(
+        F.expr("min(if(succeeded AND stage = 'store', image_id, NULL)) AS image_id"),
+        F.expr("bool_or(succeeded AND stage = 'publish') AS published"),
+        last_error("store"),
+        last_error("publish"),
     )
     status = (
         F.when(F.isnull("image_id"), FAILED)
         .when(F.col("published"), SUCCESS)
         .otherwise(PARTIAL_SUCCESS)
     )
+    cause = F.expr("coalesce(nvl2(image_id, publish_error, NULL), store_error, publish_error)")
     logged = upload_defaults(requests.join(progress, "request_id", "left"))
-    return receipts(_with_object(logged, bucket), status)
+    return _with_object(logged, bucket).withColumns({"status": status, "cause": cause})
+
+
+def upload_receipts(requests: DataFrame, log: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Each request's receipt, from an upload server's log of storing and publishing."""
+    return receipts(_as_logged(requests, log, bucket), F.col("status"), F.col("cause"))
+
+
+def unqueued_uploads(requests: DataFrame, log: DataFrame, bucket: str) -> DataFrame:
+    """The uploads that were stored but never queued, each with the twelve fields of a new event."""
+    sized = assign_ids(requests).withColumn("file_size_bytes", file_size())
+    logged = _as_logged(sized.drop("image_id", "image_data"), log, bucket)
+    return logged.where(F.col("status") == PARTIAL_SUCCESS)
 
 
 def standard_frame_filenames(requests: DataFrame) -> DataFrame:

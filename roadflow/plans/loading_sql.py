@@ -67,7 +67,8 @@ FACT_ROWS = f"""
 SELECT event_id, coalesce(captured_at, scored_at) AS captured_at, camera_id,
        vehicle_type_id::BIGINT AS vehicle_type_id, {count_of("classes", "class_id")} vehicle_count,
        {level("total")} AS congestion_level, image_id, inference_time_ms,
-       result_seq AS delivery_seq, if(error_text IS NULL, 'measured', 'failed') AS count_source
+       result_seq AS delivery_seq, if(error_text IS NULL, 'measured', 'failed') AS count_source,
+       error_text AS failure
 FROM {RESULTS}, {ROAD_USERS}
 """
 

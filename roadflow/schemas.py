@@ -88,6 +88,6 @@ FACTS = record(
     inference_time_ms=LONG,
 )
 
-# Stored facts also tell which message loaded them and whether their counts were measured,
-# imputed or zeroed by a failure. Both are null for imported rows.
-STORED_FACTS = StructType([*FACTS, *record(delivery_seq=LONG, count_source=TEXT)])
+# Stored facts also tell which message loaded them, whether their counts were measured, imputed or
+# zeroed by a failure, and that failure's cause. All three are null for imported rows.
+STORED_FACTS = StructType([*FACTS, *record(delivery_seq=LONG, count_source=TEXT, failure=TEXT)])

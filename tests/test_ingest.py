@@ -74,6 +74,7 @@ def test_crashes_heal_with_the_same_ids_and_receipts_tell_the_truth(spark, tmp_p
         with pytest.raises(Exception, match="no queue"):
             ingest_uploads(requests, landing, run, "frames")
     assert {row.status for row in receipts()} == {"PARTIAL_SUCCESS"}
+    assert all(row.message.endswith("no queue") for row in receipts())
 
     for _ in range(2):
         ingest_uploads(requests, landing, run, "frames")

@@ -1,9 +1,12 @@
 """Loading the queue: failures of images, of the detector and of the job itself."""
 
 import json
+import sys
 from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from roadflow import schemas
 from roadflow.detectors.neural import NeuralModel
@@ -19,12 +22,14 @@ from roadflow.operators.detection import detect_objects
 from roadflow.operators.dimensions import current_images
 from roadflow.operators.events import valid_events
 from roadflow.plans import loading, loading_sql
+from roadflow.sources.buckets import Buckets
 from roadflow.sources.inputs import literal_rows, stream_parquet
 from roadflow.sources.lake import Lake
 from roadflow.sources.queue import Queue
 from roadflow.sources.table import Batch
 from roadflow.streaming.run import StreamRun
 from tests.awkward_tables import write_rows
+from tests.colour_network import colour_network
 from tests.samples import LOAD_TIME, at, facts_of, frame, lake_of, message, picture
 from tests.support import assert_rows, connect, failing_write, files_under
 
@@ -88,6 +93,7 @@ def test_a_crash_at_any_write_heals_and_a_further_run_adds_nothing(
             (LOAD_TIME, 0, "Low", "failed"),
         ],
     )
+    assert_rows(cars(warehouse, "failure").dropna(), [("undecodable",), ("missing",)])
     images, dead_letters = warehouse.images.read(), warehouse.dead_letters.read()
     assert_rows(images.select("filename"), [("busy.jpg",), ("torn.jpg",), ("gone.jpg",)])
     assert_rows(dead_letters.select("reason", "body"), [("not_object", MESSAGES[4][2])])
@@ -160,6 +166,43 @@ def test_a_missing_model_fails_the_load_unless_imputing_was_asked_for(
     assert_rows(loaded, [*[("imputed", 6)] * 3, ("failed", 0)])
 
 
+def test_a_model_without_a_codec_in_the_tasks_counts_as_not_loaded(
+    spark, tmp_path, warehouse, lake, queue, run
+):
+    (tmp_path / "model.onnx").write_bytes(colour_network(cells=2))
+    model = NeuralModel(str(tmp_path / "model.onnx"))
+
+    def make_detector():
+        if TaskContext.get() is None:
+            return stand_in_detector()
+        with mock.patch.dict(sys.modules, {"PIL.Image": None}):
+            return model.detector()
+
+    with pytest.raises(Exception, match="PIL"):
+        queue_load(warehouse, lake, counts_with_fallback(make_detector)).run(queue, run)
+    assert warehouse.facts.read().isEmpty()
+    queue_load(warehouse, lake, counts_with_fallback(make_detector, impute_counts)).run(queue, run)
+    loaded = cars(warehouse, "count_source", "failure")
+    assert_rows(loaded, [*[("imputed", None)] * 3, ("failed", "missing")])
+
+
+@pytest.mark.parametrize(
+    ("make_detector", "source"), [(stand_in_detector, "measured"), (None, "imputed")]
+)
+def test_no_key_leads_out_of_its_bucket_or_fails_another(
+    spark, tmp_path, warehouse, make_detector, source
+):
+    for name in ("b/a 1%/ü.jpg", "private"):
+        (tmp_path / "buckets" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "buckets" / name).write_bytes(picture(2))
+    keys = ["a 1%/ü.jpg", "../private", "a 1%//ü.jpg", "a 1%", "a 1%/ü.jpg/x", "x" * 999, "", "\0"]
+    messages = literal_rows(spark, map(message, range(len(keys)), keys), schemas.QUEUE_MESSAGES)
+    count = counts_with_fallback(make_detector, impute_counts)
+    buckets = Buckets(spark, f"{tmp_path}/buckets")
+    queue_load(warehouse, buckets, count).load_batch(messages, Batch("x"))
+    assert_rows(cars(warehouse, "event_id", "count_source"), zip(keys, [source] + ["failed"] * 7))
+
+
 @pytest.mark.parametrize(("hour", "part"), [(8, "peak"), (3, "night"), (12, "normal")])
 def test_imputed_counts_cover_their_range_evenly(spark, hour, part):
     items = spark.range(8000).selectExpr("string(id) AS event_id", f"{hour} AS capture_hour")

@@ -9,6 +9,7 @@ import pytest
 from roadflow.detectors.neural import NeuralModel
 from roadflow.detectors.pictures import decode_picture, encode_like, pixelated
 from roadflow.jobs.archive import archive_blurred, image_archive
+from tests.colour_network import CELL, CLASS_COLOURS, colour_network
 from tests.samples import lake_of
 from tests.support import assert_rows
 
@@ -46,7 +47,7 @@ def test_boxes_are_filtered_suppressed_and_scaled_back(tmp_path, monkeypatch):
     )
     monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
     (tmp_path / "model.onnx").touch()
-    model = NeuralModel(str(tmp_path / "model.onnx"))
+    model = NeuralModel(str(tmp_path / "model.onnx"), compressed_images=False)
 
     classes, corners = model.locator()(NOISE)
     assert classes.tolist() == model.detector()(NOISE_FILE) == [0, 1, 0]
@@ -57,6 +58,17 @@ def test_boxes_are_filtered_suppressed_and_scaled_back(tmp_path, monkeypatch):
     assert model.detector()(b"text") is None
 
 
+def test_a_real_runtime_finds_the_squares_that_a_small_network_looks_for(tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "model.onnx").write_bytes(colour_network(cells=2))
+    squares = np.array(
+        [[CLASS_COLOURS[2], (0, 0, 0)], [CLASS_COLOURS[7], CLASS_COLOURS[2]]], np.uint8
+    )
+    picture = encode_like(255 * squares.repeat(CELL, 0).repeat(CELL, 1), b"")
+    model = NeuralModel(str(tmp_path / "model.onnx"), compressed_images=False)
+    assert sorted(model.detector()(picture)) == [2, 2, 7]
+
+
 def test_pixelation_flattens_its_region_and_nothing_else():
     result = pixelated(NOISE, np.array([[-5.0, 8.2, 31.5, 99.0], [200.0, 0.0, 300.0, 9.0]]))
     assert (result[:8] == NOISE[:8]).all() and (result[:, 32:] == NOISE[:, 32:]).all()
@@ -82,3 +94,9 @@ def test_the_archive_gets_each_image_once_and_never_an_unprocessed_one(spark, tm
             ("lost", None, None, "unreadable"),
         ],
     )
+
+    archive_blurred(lake_of(spark, **images), archive, lambda: lambda pixels: ([], region[:0]))
+    assert_rows(
+        archive.read().select("s3_key", "blurred_regions"),
+        [("face", 1), ("torn", None), ("odd", 0), ("lost", None)],
+    )
