@@ -1,9 +1,11 @@
 """The command line. Every command is safe to schedule and to run again after a failure."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +21,15 @@ from roadflow.jobs import (
     dead_letters,
     end_to_end,
     maintenance,
+    pictures,
     publishing,
+    repairs,
     rollups,
     setup,
     training,
     validation,
 )
+from roadflow.jobs import lake as lake_jobs
 from roadflow.jobs.ingest import ingest_uploads
 from roadflow.jobs.load import QueueLoad
 from roadflow.models.seasonal import learned_imputer
@@ -32,12 +37,12 @@ from roadflow.operators.counting import counts_with_fallback, range_imputer
 from roadflow.operators.lake import image_breakdown
 from roadflow.plans.catalog import named_queries
 from roadflow.session import build_session
-from roadflow.sources.external import loose_objects
+from roadflow.sources.buckets import Buckets
 from roadflow.sources.inputs import Tables, read_parquet, stream_parquet
 from roadflow.sources.lake import Lake, Landing
 from roadflow.sources.queue import Queue
 from roadflow.sources.scratch import release_scratch
-from roadflow.sources.table import Batch
+from roadflow.sources.table import Batch, Dimension
 from roadflow.sources.warehouse import Warehouse
 from roadflow.streaming import alerts as live_alerts
 from roadflow.streaming import views
@@ -91,16 +96,28 @@ OPTIONS = {
     "retention-days": {"type": int, "default": 90},
     "now": {"type": datetime.fromisoformat, "help": "the run's time; by default the current one"},
     "output": {"help": "write Parquet to this new folder instead of printing"},
-    "rows": {"type": int, "default": 100, "help": "print at most this many rows of a result"},
+    "rows": {"type": int, "help": "print at most this many rows of a result; by default all"},
+    "since": {"type": datetime.fromisoformat, "help": "leave out facts captured before this"},
+    "until": {"type": datetime.fromisoformat, "help": "leave out facts captured from this on"},
+    "camera-id": {"help": "only this camera"},
+    "pictures": {"required": True, "help": "folder to save the pictures and their index in"},
+    "log": {"required": True, "help": "the upload server's Parquet log"},
+    "buckets": {"help": "instead of a lake: a folder of buckets with a file per image, or 's3://'"},
+    "hashed-names": {"action": "store_true", "help": "those files are named by SHA-256"},
+    "max-writes": {"type": int, "default": 16, "help": "merge what is in more pieces than this"},
 }
 STREAM_OPTIONS = ("checkpoint", "interval", "batch-bytes")
+LOAD_OPTIONS = ("queue", "lake?", "buckets", "hashed-names", "warehouse", "once-per-event", "now")
 DETECTOR_OPTIONS = ("model", "tasks", "impute-by-rules", "impute-learned")
+PAGE_ROWS = 1000
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 _COMMANDS: list[tuple[Command, Sequence[str]]] = []
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
+    """Register a command with its options. A question mark makes a required one optional."""
+
     def register(command: Command) -> Command:
         _COMMANDS.append((command, options))
         return command
@@ -112,12 +129,20 @@ def _detector(model: str) -> DetectorFactory:
     return stand_in_detector if model == "stand-in" else NeuralModel(model).detector
 
 
-def _print(title: str, rows: DataFrame, limit: int) -> None:
+def _print(title: str, rows: DataFrame, limit: int | None) -> None:
+    """Print a result page by page, fetching one partition at a time."""
     print(f"\n{title}")
-    if rows.isEmpty():
+    texts = rows.select([rows[position].cast("string") for position in range(len(rows.columns))])
+    pending, empty = (texts if limit is None else texts.limit(limit)).toLocalIterator(), True
+    while page := list(islice(pending, PAGE_ROWS)):
+        lines = [
+            rows.columns, *[["NULL" if cell is None else cell for cell in row] for row in page]
+        ]
+        widths, empty = [max(map(len, column)) for column in zip(*lines)], False
+        for line in lines:
+            print(" | ".join(map(str.ljust, line, widths)).rstrip())
+    if empty:
         print("(empty)")
-    else:
-        rows.show(limit, truncate=False)
 
 
 @_command("warehouse", "cameras", "now")
@@ -135,9 +160,9 @@ def import_tables(spark, args):
 
 @_command("files", "bucket", "lake")
 def import_images(spark, args):
-    """Pack a bucket of single image files into the lake, once."""
-    objects = loose_objects(spark, args.files, args.bucket)
-    Lake(spark, args.lake).table.append(objects, Batch(f"import of {args.bucket}"))
+    """Pack those files of a bucket of single images that the lake lacks into it."""
+    added = lake_jobs.import_images(Lake(spark, args.lake), args.files, args.bucket)
+    print(f"{added} new image(s)")
 
 
 @_command("requests", "lake", "queue", "receipts", "bucket", *STREAM_OPTIONS)
@@ -148,18 +173,21 @@ def ingest(spark, args):
     ingest_uploads(requests, landing, StreamRun(args.checkpoint, args.interval), args.bucket)
 
 
-@_command(
-    "queue", "lake", "warehouse", "once-per-event", "now", *DETECTOR_OPTIONS, *STREAM_OPTIONS
-)
+@_command(*LOAD_OPTIONS, *DETECTOR_OPTIONS, *STREAM_OPTIONS)
 def process_queue(spark, args):
     """Count the road users in the queued images and load the star schema."""
+    if bool(args.lake) == bool(args.buckets):
+        raise SystemExit("give either --lake or --buckets")
+    images = Lake(spark, args.lake) if args.lake else Buckets(
+        spark, args.buckets, args.hashed_names
+    )
     warehouse, impute = Warehouse.existing(spark, args.warehouse), None
     if args.impute_learned:
         impute = learned_imputer(warehouse.table(training.FALLBACK_MODEL).read())
     elif args.impute_by_rules:
         impute = range_imputer(read_parquet(spark, args.impute_by_rules, schemas.CALIBRATION_RULES))
     count = counts_with_fallback(_detector(args.model), impute, args.tasks)
-    load = QueueLoad(warehouse, Lake(spark, args.lake), count, args.once_per_event, args.now)
+    load = QueueLoad(warehouse, images, count, args.once_per_event, args.now)
     messages = Queue(spark, args.queue).stream(args.batch_bytes)
     load.run(messages, StreamRun(args.checkpoint, args.interval))
 
@@ -212,12 +240,16 @@ def compact_images(spark, args):
     maintenance.compact_image_dimension(images.read(), images)
 
 
-@_command("warehouse")
+@_command("warehouse", "lake?", "receipts?", "archive?", "max-writes")
 def compact_files(spark, args):
-    """Merge the small files that frequent loads leave in the facts and the image dimension."""
-    warehouse = Warehouse.existing(spark, args.warehouse)
-    for table in (warehouse.facts, warehouse.images, warehouse.dead_letters, warehouse.deliveries):
-        table.compact()
+    """Merge the small files that frequent batches leave in the warehouse and the other tables."""
+    Warehouse.existing(spark, args.warehouse).compact(args.max_writes)
+    if args.lake:
+        Lake(spark, args.lake).table.compact(args.max_writes)
+    if args.receipts:
+        Dimension(spark, args.receipts, schemas.RECEIPTS).compact(args.max_writes)
+    if args.archive:
+        archive.image_archive(spark, args.archive).compact(args.max_writes)
 
 
 @_command("warehouse")
@@ -235,14 +267,52 @@ def expire_facts(spark, args):
     _print("expired", expired.orderBy("capture_month"), args.rows)
 
 
-@_command("warehouse")
+@_command("warehouse", "lake", "queue", "retention-days", "now", "rows")
+def expire_images(spark, args):
+    """Take the images past their retention out of the lake, unless a message still needs them."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    before = (args.now or load_time()) - timedelta(days=args.retention_days)
+    loaded = warehouse.facts.read().select("delivery_seq").distinct()
+    pending = Queue(spark, args.queue).read().join(loaded, "delivery_seq", "left_anti")
+    lake, deletions = Lake(spark, args.lake), warehouse.table("deleted_images")
+    outcomes = lake_jobs.expire_images(lake, pending, warehouse.images.read(), deletions, before)
+    _print("images", outcomes.groupBy("outcome").count().orderBy("outcome"), args.rows)
+
+
+@_command("warehouse", "lake?")
 def superseded(spark, args):
     """List the folders that no table uses any more, for the storage's own clean-up."""
-    for table in Warehouse.existing(spark, args.warehouse).tables():
+    lake = [Lake(spark, args.lake).table] if args.lake else []
+    for table in (*Warehouse.existing(spark, args.warehouse).tables(), *lake):
         for folder in table.superseded():
             print(folder)
 
 
+@_command("requests", "log", "queue", "receipts", "bucket")
+def requeue_uploads(spark, args):
+    """Publish the missing events of uploads that were stored but never queued."""
+    requests = read_parquet(spark, args.requests, schemas.UPLOAD_REQUESTS)
+    log = read_parquet(spark, args.log, schemas.UPLOAD_LOG)
+    receipts = Dimension(spark, args.receipts, schemas.RECEIPTS)
+    repairs.requeue_stored_uploads(requests, log, Queue(spark, args.queue), receipts, args.bucket)
+
+
+@_command("warehouse", "tables", "model")
+def record_failures(spark, args):
+    """Keep the cause of every failed store, publish, image load and detection."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    repairs.record_failure_causes(warehouse, Tables(spark, args.tables), _detector(args.model))
+
+
+@_command("warehouse", "lake", "model")
+def fit_calibration(spark, args):
+    """Learn each camera's correction rules from a recount of the images still in the lake."""
+    warehouse, lake = Warehouse.existing(spark, args.warehouse), Lake(spark, args.lake).read()
+    star = warehouse.star()
+    recounts = maintenance.recount_images(star.facts, star.images, lake, _detector(args.model))
+    training.write_calibration_rules(warehouse, star.facts, recounts)
+
+
 @_command("warehouse", "lake", "model")
 def rescore(spark, args):
     """Count again, with another detector, the frames whose images are still in the lake."""
@@ -271,7 +341,7 @@ def update_rollup(spark, args):
     """Merge newly scored frames into the hourly rollup."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     results = read_parquet(spark, args.results, schemas.DETECTOR_RESULTS)
-    rollups.update_hourly_rollup(warehouse, results, warehouse.facts.read(), args.batch)
+    rollups.update_hourly_rollup(warehouse, results, warehouse.stored_events(), args.batch)
 
 
 @_command("warehouse", "requests")
@@ -316,25 +386,47 @@ def refresh_dashboard(spark, args):
     _print("dashboard", publishing.refresh_dashboard(warehouse, warehouse.star()), args.rows)
 
 
-@_command("warehouse", "rows")
+@_command("warehouse", "since", "until", "rows")
 def report(spark, args):
     """Write and print the five reports of the warehouse check."""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    for name, table in publishing.write_warehouse_report(warehouse, warehouse.star()).items():
+    star = warehouse.star(args.since, args.until)
+    for name, table in publishing.write_warehouse_report(warehouse, star).items():
         _print(name, publishing.in_written_order(table), args.rows)
 
 
-@_command("warehouse", "lake", "image-id", "rows")
+@_command("warehouse", "lake", "image-id", "pictures?", "rows")
 def show_image(spark, args):
-    """Print one image's counts by vehicle type."""
+    """Print one image's counts by vehicle type, and save its picture if a folder is given."""
     star, lake = Warehouse.existing(spark, args.warehouse).star(), Lake(spark, args.lake).read()
     _print(args.image_id, image_breakdown(star, lake, args.image_id), args.rows)
+    if args.pictures:
+        saved = pictures.export_pictures(star, lake, args.pictures, image_id=args.image_id)
+        _print(args.pictures, saved.select("status", "file_name").distinct(), args.rows)
+
+
+@_command("warehouse", "lake", "pictures", "camera-id", "image-id?", "rows")
+def export_pictures(spark, args):
+    """Save the pictures of one image, one camera or all, with an index of their counts."""
+    star, lake = Warehouse.existing(spark, args.warehouse).star(), Lake(spark, args.lake).read()
+    entries = pictures.export_pictures(star, lake, args.pictures, args.camera_id, args.image_id)
+    _print(args.pictures, entries.groupBy("status").count().orderBy("status"), args.rows)
 
 
-@_command("name", "tables", "output", "rows")
+@_command("name", "tables", "camera-id", "now", "output", "rows")
 def query(spark, args):
-    """Run a named query over a warehouse or over exported tables."""
-    result = named_queries()[args.name](spark, args.tables)
+    """Run a named query over a warehouse or exported tables, for a given camera or moment."""
+    function = named_queries()[args.name]
+    parameters = inspect.signature(function).parameters
+    moment = next(
+        (name for name in parameters if parameters[name].annotation is datetime), "moment"
+    )
+    given = {
+        name: value for name, value in (("camera_id", args.camera_id), (moment, args.now)) if value
+    }
+    if unknown := sorted(given.keys() - parameters.keys()):
+        raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
+    result = function(spark, args.tables, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -350,7 +442,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(f"--{option}", **OPTIONS[option])
+            flag, optional = option.rstrip("?"), {"required": False} if "?" in option else {}
+            subparser.add_argument(f"--{flag}", **OPTIONS[flag] | optional)
     return parser
 
 

@@ -4,8 +4,11 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadflow.models import clustering, seasonal
+from roadflow import schemas
+from roadflow.domain import ROAD_USERS
+from roadflow.models import calibration, clustering, seasonal
 from roadflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,3 +48,16 @@ def write_camera_clusters(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     clusters = clustering.cluster_camera_profiles(facts)
     warehouse.save("models/cluster_profiles", clusters.centres)
     return warehouse.save("models/camera_clusters", clusters.cameras)
+
+
+def write_calibration_rules(
+    warehouse: Warehouse, facts: DataFrame, recounts: DataFrame
+) -> DataFrame:
+    """Write `calibration_rules` that match the facts to a recount; returns the whole fit."""
+    fit = warehouse.save("models/calibration", calibration.fit_calibration_rules(facts, recounts))
+    names = F.create_map(
+        *[F.lit(part) for user in ROAD_USERS for part in (user.type_id, user.name)]
+    )
+    rules = fit.withColumn("vehicle_type_name", names[F.col("vehicle_type_id").cast("int")])
+    warehouse.table("calibration_rules", schemas.CALIBRATION_RULES).replace(rules)
+    return fit

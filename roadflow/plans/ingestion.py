@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadflow import schemas
 from roadflow.detectors.stand_in import stand_in_detector
 from roadflow.functions.times import date_of
-from roadflow.jobs import end_to_end, ingest
+from roadflow.jobs import end_to_end, ingest, repairs
 from roadflow.operators import uploads
 from roadflow.operators.counting import counts_with_fallback
 from roadflow.operators.events import EVENT_FIELDS, valid_events
@@ -55,6 +55,15 @@ def upload_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.upload_receipts(tables.upload_requests, tables.upload_log)
 
 
+def requeue_stored_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the missing event of each upload that was stored but never queued, and give those."""
+    tables, landing = Tables(spark, folder), Landing.under(spark, scratch_path(spark, "landing"))
+    messages = repairs.requeue_stored_uploads(
+        tables.upload_requests, tables.upload_log, landing.queue, landing.receipts
+    )
+    return valid_events(messages).selectExpr("delivery_seq request_id", *EVENT_FIELDS)
+
+
 def standard_frame_filenames(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's standard file name, and whether it came under that name."""
     return uploads.standard_frame_filenames(Tables(spark, folder).upload_requests)

@@ -33,6 +33,28 @@ FROM upload_requests LEFT JOIN (
 ) USING (request_id)
 """
 
+# Leaves out the new event's id, which is a hash.
+REQUEUED_EVENTS = f"""
+WITH stranded AS (
+    SELECT * REPLACE (coalesce(nullif(filename, ''), 'image_' || image_id || '.jpg') AS filename),
+           replace(strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS uploaded_at,
+           strftime(received_at, 'uploads/%Y/%m/%d/') || image_id || '_' AS key_start
+    FROM upload_requests JOIN (
+        SELECT request_id, min(image_id) FILTER (stage = 'store') AS image_id FROM upload_log
+        WHERE succeeded GROUP BY request_id
+        HAVING bool_or(stage = 'store') AND NOT bool_or(stage = 'publish')
+    ) USING (request_id)
+)
+SELECT request_id, image_id, filename, 's3://raw-images/' || key_start || filename AS s3_uri,
+       'raw-images' AS bucket, key_start || filename AS s3_key,
+       coalesce(octet_length(image_data), 0) AS file_size_bytes,
+       coalesce(nullif(mime_type, ''), 'image/jpeg') AS mime_type,
+       coalesce(nullif(source, ''), 'grpc_client') AS source, uploaded_at,
+       {SENDING_CAMERA} AS camera_id,
+       coalesce(nullif(capture_timestamp, ''), uploaded_at) AS capture_timestamp
+FROM stranded
+"""
+
 STANDARD_FRAME_FILENAMES = f"""
 SELECT request_id, {SENDING_CAMERA} || strftime(taken, '_%Y%m%d_%H%M%S.jpg') AS standard_name,
        coalesce(filename = standard_name, false) AS is_standard

@@ -9,10 +9,13 @@ from roadflow.detectors.stand_in import stand_in_detector
 from roadflow.domain import COUNT_COLUMNS
 from roadflow.jobs import maintenance, setup
 from roadflow.jobs import rollups as rollup_jobs
+from roadflow.jobs.lake import expire_images
 from roadflow.operators import frames, rollups
 from roadflow.operators.dimensions import merge_outcomes
 from roadflow.plans.common import LOAD_TIME, new_warehouse
 from roadflow.sources.inputs import Tables
+from roadflow.sources.lake import Lake
+from roadflow.sources.scratch import scratch_path
 from roadflow.sources.table import Batch
 
 
@@ -83,6 +86,17 @@ def partition_and_expire_facts(
     return kept.join(expired, "capture_month", "full").withColumn("outcome", outcome).fillna(0)
 
 
+def expire_lake_images(
+    spark: SparkSession, folder: str, as_of: datetime = LOAD_TIME, retention_days: int = 3
+) -> DataFrame:
+    """Apply the retention to a copy of the lake, and tell what became of each object."""
+    tables, lake = Tables(spark, folder), Lake(spark, scratch_path(spark, "lake"))
+    lake.table.append(tables.lake_objects)
+    deletions = new_warehouse(spark).table("deleted_images")
+    before = as_of - timedelta(days=retention_days)
+    return expire_images(lake, tables.queue_messages, tables.images, deletions, before)
+
+
 def rescore_stored_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Recount, in a copy of the facts, the frames whose images are still in the lake."""
     tables, warehouse = Tables(spark, folder), new_warehouse(spark)

@@ -6,6 +6,7 @@ from roadflow.plans.common_sql import (
     HOURS,
     IMAGES,
     LOAD_TIME,
+    MESSAGES,
     RESULTS,
     ROAD_USERS,
     SCORED_LAKE,
@@ -68,6 +69,19 @@ FROM (
 )
 """
 
+EXPIRE_LAKE_IMAGES = f"""
+WITH named AS (SELECT bucket, s3_key, s3_uri FROM {MESSAGES} WHERE json_type(document) = 'OBJECT'),
+objects AS (SELECT *, 's3://' || bucket || '/' || s3_key AS uri FROM lake_objects)
+SELECT bucket, s3_key,
+       CASE WHEN stored_at >= {LOAD_TIME} - INTERVAL 3 DAYS THEN 'kept'
+            WHEN uri IN (SELECT s3_uri FROM named) OR EXISTS (
+                FROM named WHERE named.bucket = objects.bucket AND named.s3_key = objects.s3_key
+            ) THEN 'held' ELSE 'deleted' END AS outcome,
+       coalesce(octet_length(content), 0) AS content_bytes,
+       (SELECT count(*) FROM {IMAGES} WHERE s3_uri = uri) AS catalog_images
+FROM objects
+"""
+
 RESCORE_STORED_FRAMES = f"""
 WITH frames AS (
     SELECT event_id, image_id, camera_id, captured_at, sum(n)::BIGINT AS old_total FROM (

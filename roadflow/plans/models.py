@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.detectors.stand_in import stand_in_detector
 from roadflow.jobs import training
+from roadflow.jobs.maintenance import recount_images
 from roadflow.models import hour_adjustment, inference_cost, seasonal
 from roadflow.plans.common import TRAINING_CUT_OFF, new_warehouse
 from roadflow.sources.inputs import Tables
@@ -48,3 +50,10 @@ def inference_cost_model(spark: SparkSession, folder: str) -> DataFrame:
     """How inference time grows with image size and crowding."""
     tables = Tables(spark, folder)
     return inference_cost.inference_cost_model(tables.facts, tables.images)
+
+
+def fit_calibration_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each camera's correction rules, learned from a recount of the images still stored."""
+    tables = Tables(spark, folder)
+    recounts = recount_images(tables.facts, tables.images, tables.lake_objects, stand_in_detector)
+    return training.write_calibration_rules(new_warehouse(spark), tables.facts, recounts)

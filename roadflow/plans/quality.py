@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.jobs import validation
+from roadflow.detectors.stand_in import stand_in_detector
+from roadflow.jobs import repairs, validation
 from roadflow.operators import lake, quality
 from roadflow.operators.events import valid_events
 from roadflow.plans.common import LOAD_TIME, new_warehouse
@@ -50,3 +51,9 @@ def review_sample(spark: SparkSession, folder: str, salt: str = "review:") -> Da
     """A repeatable sample of images per camera and level, for checking counts by eye."""
     tables = Tables(spark, folder)
     return quality.review_sample(tables.facts, tables.images, salt=salt)
+
+
+def record_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The cause of every failed store, publish, image load and detection, written to one table."""
+    tables = Tables(spark, folder)
+    return repairs.record_failure_causes(new_warehouse(spark), tables, stand_in_detector)

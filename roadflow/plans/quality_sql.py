@@ -1,6 +1,16 @@
 """The results of the quality checks, in DuckDB SQL."""
 
-from roadflow.plans.common_sql import CAMERAS, EVENTS, FRAMES, IMAGES, iso_time, level
+from roadflow.plans.common_sql import (
+    CAMERAS,
+    EVENTS,
+    FRAMES,
+    IMAGES,
+    RESULTS,
+    SCORED_LAKE,
+    SENDING_CAMERA,
+    iso_time,
+    level,
+)
 
 
 def _each_rule(columns: str, source: str, **rules: str) -> str:
@@ -120,3 +130,20 @@ SELECT *, stratum_images / least(stratum_images, 5) AS sample_weight FROM (
     ) <= 5
 )
 """
+
+RECORD_FAILURE_CAUSES = f"""
+SELECT stage, source_id, image_id, cause, camera_id, min(failed_at) AS failed_at FROM (
+    SELECT stage, request_id AS source_id, image_id, coalesce(error_text, 'unknown') AS cause,
+           {SENDING_CAMERA} AS camera_id, logged_at AS failed_at
+    FROM upload_log LEFT JOIN upload_requests USING (request_id)
+    WHERE NOT succeeded AND stage IN ('store', 'publish')
+    UNION ALL
+    SELECT 'detect', result_seq, image_id, error_text, camera_id, scored_at
+    FROM {RESULTS} WHERE error_text IS NOT NULL
+    UNION ALL
+    SELECT 'load', delivery_seq, image_id,
+           CASE WHEN stored_at IS NULL THEN 'missing' WHEN content IS NULL THEN 'unreadable'
+                ELSE 'undecodable' END, camera_id, enqueued_at
+    FROM {EVENTS} LEFT JOIN {SCORED_LAKE} USING (bucket, s3_key) WHERE classes IS NULL
+) GROUP BY ALL
+"""

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import schemas
-from roadflow.jobs import publishing
+from roadflow.jobs import pictures, publishing
 from roadflow.operators import dimensions, lake, reports
 from roadflow.plans.common import new_warehouse
 from roadflow.sources.inputs import Tables
-from roadflow.sources.scratch import materialize
+from roadflow.sources.scratch import materialize, scratch_path
 
 
 def traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +113,14 @@ def frame_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return lake.open_images(newest, star, tables.lake_objects)
 
 
+def export_frame_pictures(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every image of the viewer as a file, and tell what became of each."""
+    tables, path = Tables(spark, folder), scratch_path(spark, "pictures")
+    entries = pictures.export_pictures(tables.star(), tables.lake_objects, path)
+    file = ("file_name", "file_bytes", "file_sha256")
+    return entries.select("camera_id", "image_id", "s3_uri", "total_vehicles", "status", *file)
+
+
 def fetch_images_by_uri(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogued image's URI resolved against the lake."""
     tables = Tables(spark, folder)

@@ -1,6 +1,13 @@
 """The results of the dashboard's panels and the printed reports, in DuckDB SQL."""
 
-from roadflow.plans.common_sql import CAMERAS, IMAGES, VEHICLE_TYPES, half_even, uri_part
+from roadflow.plans.common_sql import (
+    CAMERAS,
+    IMAGES,
+    SCORED_LAKE,
+    VEHICLE_TYPES,
+    half_even,
+    uri_part,
+)
 
 TRAFFIC_KPIS = f"""
 SELECT (SELECT count(DISTINCT camera_id) FROM dim_cameras) AS total_cameras,
@@ -177,3 +184,17 @@ SELECT 'latest_flow',
        camera_id, vehicle_type_name, vehicle_count
 FROM fact_traffic_flow JOIN {VEHICLE_TYPES} USING (vehicle_type_id) QUALIFY line_no <= 10
 """
+
+# Leaves out the name of each file.
+EXPORTED_PICTURES = f"""
+SELECT camera_id, image_id, s3_uri, total_vehicles,
+       CASE WHEN content IS NULL THEN 'unavailable' WHEN classes IS NULL THEN 'undecodable'
+            ELSE 'saved' END AS status,
+       if(status = 'saved', octet_length(content), NULL) AS file_bytes,
+       if(status = 'saved', sha256(content), NULL) AS file_sha256
+FROM (
+    SELECT camera_id, image_id, sum(vehicle_count)::BIGINT AS total_vehicles FROM fact_traffic_flow
+    WHERE camera_id IN (SELECT camera_id FROM dim_cameras) GROUP BY ALL
+) JOIN {IMAGES} USING (image_id)
+LEFT JOIN {SCORED_LAKE} ON bucket = {uri_part("s3_uri", 1)} AND s3_key = {uri_part("s3_uri", 2)}
+"""

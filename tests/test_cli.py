@@ -1,10 +1,20 @@
 """The commands, run in the order in which an installation would use them."""
 
+from collections import Counter
+
 import pytest
 
-from roadflow import cli
+from roadflow import cli, schemas
+from roadflow.jobs.setup import import_star
+from roadflow.operators.dimensions import current_cameras
+from roadflow.plans import alerts_sql, quality_sql
+from roadflow.plans import maintenance_sql as sql
+from roadflow.plans.common_sql import FRAMES
+from roadflow.sources.lake import Lake
 from roadflow.sources.warehouse import Warehouse
-from tests.support import data_folder
+from tests.awkward_tables import TYPE_NAMES, write_rows
+from tests.samples import lake_of, message, picture, result, small_star
+from tests.support import assert_rows, connect, data_folder
 
 
 @pytest.fixture
@@ -47,22 +57,51 @@ def test_from_an_empty_warehouse_to_a_report(spark, tmp_path, roadflow):
     assert "Pedestrian" in roadflow(f"show-image --warehouse ~w --lake ~lake --image-id {image_id}")
 
 
-def test_looking_after_an_imported_warehouse(roadflow):
-    now = "--now 2025-04-10"
-    for line in (
-        "import-tables --tables @",
-        "upsert-cameras --updates @camera_updates --batch monday",
-        "compact-images",
-        "compact-files",
-        "dedupe-facts",
-        "build-rollups",
-        "update-rollup --results @detector_results --batch monday",
-        "validate-uploads --requests @upload_requests",
-        f"validate-facts {now}",
-        "refresh-alerts",
-        f"train {now}",
-    ):
+def test_looking_after_an_imported_warehouse(spark, tmp_path, roadflow):
+    now, folder = "--now 2025-04-10", data_folder("sf0.001")
+    given = connect(folder)
+
+    def after(line: str, table: str):
         roadflow(f"{line} --warehouse ~w")
+        return Warehouse(spark, str(tmp_path / "w")).table(table).read()
+
+    def rows_of(statement: str, columns: str = "*") -> list[tuple]:
+        return given.sql(f"SELECT {columns} FROM ({statement})").fetchall()
+
+    facts = after("import-tables --tables @", "fact_traffic_flow").select(*schemas.FACTS.names)
+    assert_rows(facts, rows_of("FROM fact_traffic_flow", ", ".join(facts.columns)))
+    checked = after("validate-uploads --requests @upload_requests", "checked_uploads")
+    broken = checked.selectExpr("request_id", "explode(broken_rules)", "camera_id")
+    assert_rows(broken, rows_of(quality_sql.VALIDATE_UPLOADS))
+    per_rule = Counter(name for (name,) in rows_of(quality_sql.VALIDATE_FACTS, "rule_name"))
+    assert_rows(after(f"validate-facts {now}", "failing_frames_per_rule"), per_rule.items())
+    assert_rows(after("refresh-alerts", "stuck_zero_alerts"), rows_of(alerts_sql.STUCK_ZERO_ALERTS))
+    assert_rows(after("build-rollups", "hourly_camera_rollup"), rows_of(sql.HOURLY_CAMERA_ROLLUP))
+    rollup = after(
+        "update-rollup --results @detector_results --batch monday", "hourly_camera_rollup"
+    )
+    changed = rows_of(sql.UPDATE_HOURLY_ROLLUP, "* EXCLUDE (frames_before, vehicles_before)")
+    assert changed and set(changed) < {row[:4] for row in rollup.collect()}
+    clusters = after(f"train {now}", "models/camera_clusters").select("camera_id", "frames")
+    assert set() < set(clusters.collect()) <= set(
+        rows_of(f"SELECT camera_id, count(*) FROM {FRAMES} GROUP BY 1")
+    )
+    causes = after("record-failures --tables @ --model stand-in", "failure_causes")
+    assert_rows(causes, rows_of(quality_sql.RECORD_FAILURE_CAUSES))
+    rules = after("fit-calibration --lake @lake_objects --model stand-in", "calibration_rules")
+    assert {row.vehicle_type_name for row in rules.collect()} == set(TYPE_NAMES[1:])
+    cameras = after("upsert-cameras --updates @camera_updates --batch monday", "dim_cameras")
+    assert_rows(
+        current_cameras(cameras, "location"), rows_of(sql.UPSERT_CAMERAS, "camera_id, location")
+    )
+    compacted = after("compact-files --max-writes 1", "dim_cameras")
+    assert_rows(compacted, cameras.collect())
+    assert len({file.rpartition("/")[0] for file in compacted.inputFiles()}) == 1
+    images = after("compact-images", "dim_images")
+    assert_rows(images, rows_of(sql.COMPACT_IMAGE_DIMENSION, ", ".join(images.columns)))
+    facts = after("dedupe-facts", "fact_traffic_flow").select(*schemas.FACTS.names)
+    assert_rows(facts, rows_of(sql.DEDUPE_FACTS, ", ".join(facts.columns)))
+
     assert "202503" in roadflow(f"expire-facts --warehouse ~w --retention-days 12 {now}")
     assert "image_catalog" in roadflow("refresh-dashboard --warehouse ~w")
     assert "peak_ratio" in roadflow("query --name daily_peak_hour --tables ~w")
@@ -81,3 +120,79 @@ def test_a_named_query_writes_only_to_a_new_folder(spark, tmp_path, roadflow):
     with pytest.raises(Exception, match="already exists"):
         roadflow(line)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_a_query_prints_every_row_and_takes_a_camera_and_a_moment(
+    spark, warehouse, roadflow, monkeypatch
+):
+    monkeypatch.setattr(cli, "PAGE_ROWS", 7)
+    import_star(warehouse, small_star(spark))
+    query = "query --tables ~warehouse --name"
+    assert roadflow(f"{query} star_join").count(" road") == 25
+    assert roadflow(f"{query} star_join --rows 3").count(" road") == 3
+    assert roadflow("query --tables @ --name star_join").count("Pedestrian") > 100
+    assert roadflow(f"{query} camera_dashboard --camera-id south") != roadflow(
+        f"{query} camera_dashboard"
+    )
+    assert "| e1 " in roadflow(f"{query} camera_status_board --now 2026-01-05T09:00")
+    with pytest.raises(SystemExit, match="takes no camera_id"):
+        roadflow(f"{query} star_join --camera-id south")
+
+
+def test_files_that_are_added_between_runs_are_found(spark, tmp_path, warehouse, roadflow):
+    warehouse.facts.create()
+    (tmp_path / "buckets" / "b").mkdir(parents=True)
+    for number, key in enumerate(["first", "second 2%"], 1):
+        (tmp_path / "buckets" / "b" / key).write_bytes(picture(*[2] * number))
+        write_rows(
+            tmp_path / "queue" / key / "0.parquet", schemas.QUEUE_MESSAGES, [message(number, key)]
+        )
+        places = "--queue ~queue --buckets ~buckets --warehouse ~warehouse"
+        roadflow(f"process-queue {places} --model stand-in --checkpoint ~progress")
+        assert "1 new" in roadflow("import-images --files ~buckets/b --bucket b --lake ~lake")
+
+    cars = warehouse.facts.read().where("vehicle_type_id = 1").select("event_id", "vehicle_count")
+    assert_rows(cars, [("first", 1), ("second 2%", 2)])
+    packed = Lake(spark, str(tmp_path / "lake")).read().select("s3_key", "content")
+    assert_rows(packed, [("first", picture(2)), ("second 2%", picture(2, 2))])
+
+
+def test_a_picture_is_saved_and_later_expires(spark, tmp_path, warehouse, roadflow):
+    import_star(warehouse, small_star(spark))
+    lake, places = Lake(spark, str(tmp_path / "lake")), "--warehouse ~warehouse --lake ~lake"
+    lake.table.append(lake_of(spark, e1=picture(2), e4=picture(3)))
+    roadflow(f"show-image {places} --image-id i-e1 --pictures ~out")
+    assert [path.read_bytes() for path in tmp_path.rglob("*.jpg")] == [picture(2)]
+    assert "unavailable | 1" in roadflow(
+        f"export-pictures {places} --camera-id south --pictures ~out"
+    )
+
+    write_rows(tmp_path / "queue" / "a" / "0.parquet", schemas.QUEUE_MESSAGES, [message(1, "e4")])
+    roadflow(f"expire-images {places} --queue ~queue --retention-days 1 --now 2026-02-01")
+    assert_rows(lake.read().select("s3_key"), [("e4",)])
+    assert "day=undated" in roadflow(f"superseded {places}")
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "row"),
+    [
+        ("first-deliveries", schemas.QUEUE_MESSAGES, lambda number: message(number, "e")),
+        ("stuck-zeros", schemas.DETECTOR_RESULTS, lambda number: result(number, 0)),
+    ],
+)
+def test_a_live_job_that_needs_order_refuses_files_out_of_order(
+    tmp_path, roadflow, job, schema, row
+):
+    line = f"live --job {job} --sources ~source --warehouse ~w --checkpoint ~progress"
+    write_rows(tmp_path / "source" / "0.parquet", schema, [row(9)])
+    roadflow(line)
+    write_rows(tmp_path / "source" / "1.parquet", schema, [row(1)])
+    with pytest.raises(Exception, match="_seq 1 of .* arrived after 9"):
+        roadflow(line)
+
+
+def test_a_live_job_refuses_a_table_that_gets_rewritten(spark, warehouse, roadflow):
+    import_star(warehouse, small_star(spark))
+    places = "--sources ~warehouse/fact_traffic_flow --warehouse ~warehouse --checkpoint ~progress"
+    with pytest.raises(ValueError, match="append-only"):
+        roadflow(f"live --job hourly-counts {places}")

@@ -15,6 +15,8 @@ STATEMENTS = {
     "upload_receipts": ("UPLOAD_RECEIPT_STATUSES", "message"),
     "detect_objects": ("DETECTED_CLASSES", "inference_time_ms"),
     "process_queue": ("LOADED_FACTS", "inference_time_ms"),
+    "requeue_stored_uploads": ("REQUEUED_EVENTS", "event_id"),
+    "export_frame_pictures": ("EXPORTED_PICTURES", "file_name"),
     "approx_inference_percentiles": ("INFERENCE_PERCENTILES",),
 }
 # SQL cannot state these; other modules test them by brute force or on held-out rows.

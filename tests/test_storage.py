@@ -71,11 +71,13 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, open_table)
     assert [Path(folder).name for folder in table.superseded()] == ["tens=1"]
 
 
-def test_compaction_joins_only_scattered_partitions_and_remembers_batches(spark, open_table):
+@pytest.mark.parametrize("declared", [True, False])
+def test_compaction_joins_only_scattered_partitions_and_keeps_batches(spark, open_table, declared):
     table = open_table()
     for number, value in enumerate((1, 2, 3, 10)):
         table.append(spark.range(value, value + 1), Batch("stream", number))
-    table.compact(max_writes=2)
+    (table if declared else Table(spark, table.path)).compact(max_writes=2)
+    assert ids(table.read(["0"])) == [1, 2, 3]
     assert ids(table.read()) == [1, 2, 3, 10] and len(table.read().inputFiles()) == 2
     assert len(table.superseded()) == 3 and table.has(Batch("stream", 3))
 
