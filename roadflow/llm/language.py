@@ -24,7 +24,8 @@ from roadflow.llm.words import NOT_ALPHABETIC, Words, split_words
 from roadflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+# The usual bar in web corpora. Below it, a text is too mixed or too short to have one language.
+MIN_SCORE = 0.65
 # A language takes 1 MiB of the model, so this bounds what is collected and broadcast.
 MAX_LANGUAGES = 256
 

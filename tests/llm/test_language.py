@@ -67,8 +67,8 @@ def test_filtering_drops_only_what_is_rejected(spark, model):
     rng = random.Random(2)
     texts = [
         speak(rng, aa=30),
-        speak(rng, bb=70, aa=30),
-        speak(rng, aa=40, bb=40, cc=40),
+        speak(rng, cc=70, aa=30),
+        speak(rng, cc=60, aa=40),
         "?",
         None,
     ]
