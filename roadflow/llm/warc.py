@@ -37,6 +37,8 @@ _CHUNK_TYPES = {
     "running_sha1": "string",
 }
 _MAX_HEAD_BYTES = 1 << 20
+# The parts of field names that the standard spells in capitals.
+_ACRONYMS = ("WARC", "ID", "IP", "URI")
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _HEX_DIGEST_LENGTH = len("sha1:") + 40
@@ -137,20 +139,19 @@ def _read_headers(stream: BinaryIO) -> dict[str, str] | None:
             headers[name] += f" {line.strip()}"
         elif ":" in line:
             name, value = line.split(":", 1)
-            name = name.title().replace("Warc", "WARC").replace("-Uri", "-URI")
-            name = name.replace("-Ip-", "-IP-").removesuffix("-Id") + "-ID" * name.endswith("-Id")
+            parts = name.title().split("-")
+            name = "-".join(part.upper() if part.upper() in _ACRONYMS else part for part in parts)
             headers[name] = value.strip()
     return headers
 
 
-def _stream_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
-    """The chunk rows of an archive, without its name."""
+def _stream_chunks(uri: str, stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
+    """The chunk rows of an archive. A record without an id is named after its place."""
     for record_no, headers in enumerate(iter(lambda: _read_headers(stream), None)):
         if not headers.get("Content-Length", "").isdigit():
             raise ValueError("a record does not state its length")
-        record_id, left = headers.get("WARC-Record-ID", "").strip("<>"), int(
-            headers["Content-Length"]
-        )
+        record_id = headers.get("WARC-Record-ID", "").strip("<>") or f"{uri}#{record_no}"
+        left = int(headers["Content-Length"])
         is_http = headers.get("Content-Type", "").startswith("application/http")
         http_head = _read_head(stream, min(left, _MAX_HEAD_BYTES)) if is_http else b""
         left -= len(http_head)
@@ -160,7 +161,7 @@ def _stream_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
             if left and not data:
                 raise ValueError("the last record is cut off")
             digest.update(data)
-            yield record_no, record_id, chunk_no, *opening, data, digest.hexdigest()
+            yield uri, record_no, record_id, chunk_no, *opening, data, digest.hexdigest()
             opening, left = (None, None, None), left - len(data)
             if not left:
                 break
@@ -174,8 +175,8 @@ def _read_archive(uri: str, chunk_bytes: int) -> Iterator[Columns]:
             pa.CompressedInputStream(raw, "gzip") if zipped else raw, 1 << 20
         )
         rows, size = [], 0
-        for row in _stream_chunks(stream, chunk_bytes):
-            rows.append((uri, *row))
+        for row in _stream_chunks(uri, stream, chunk_bytes):
+            rows.append(row)
             size += len(row[-2]) + 1024
             if size >= SLICE_BYTES:
                 yield dict(zip(_CHUNK_TYPES, zip(*rows)))

@@ -89,6 +89,12 @@ def test_archives_of_other_writers_are_read_plain_or_gzipped(spark, tmp_path):
     assert sorted(records.collect()) == sorted(expected * 2)
 
 
+def test_records_without_an_id_stay_apart_when_copied(spark, tmp_path):
+    (tmp_path / "bare.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nx\r\n\r\n" * 2)
+    chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path)))
+    assert warc.write_archives(chunks, f"{tmp_path}/copy", archives=1).first().n_records == 2
+
+
 def test_an_oversized_record_is_read_in_little_memory(tmp_path):
     with gzip.open(tmp_path / "large.warc.gz", "wb", compresslevel=1) as archive:
         archive.write(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % (100 << 20))
