@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roadflow.llm import __main__ as command_line
 from roadflow.llm import queries, queries_sql
 from roadflow.llm.corpus import read_table
 from roadflow.llm.encoding import TOKEN_ID
@@ -34,8 +35,10 @@ def checksum(ids: list[int]) -> int:
 @pytest.mark.parametrize(
     "name", ["nearest_vectors", "benchmark_overlap", "archived_pages", "near_duplicate_groups"]
 )
-def test_a_query_matches_its_sql(spark, folder, name):
-    result = getattr(queries, name)(spark, folder)
+def test_a_query_from_the_command_line_matches_its_sql(spark, folder, tmp_path, name):
+    arguments = [name, "--tables", folder, "--output", f"{tmp_path}/result"]
+    command_line.run(spark, command_line.parse_arguments(arguments))
+    result = spark.read.parquet(f"{tmp_path}/result")
     assert_matches_sql(result, getattr(queries_sql, name.upper()), folder)
 
 
