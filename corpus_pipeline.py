@@ -5,11 +5,14 @@ shared folder and read again, so a lost executor costs only the tasks of the run
 stages but the last return the columns that they were given, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import decontamination, jaccard, language, pseudonyms, queries
 from roadflow.llm.corpus import held_out, one_per_id, read_table
-from roadflow.sources.scratch import materialize
+from roadflow.session import build_session
+from roadflow.sources.scratch import materialize, release_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and keep only its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session() as spark:
+        try:
+            run(spark, args.tables).write.parquet(args.output)
+        finally:
+            release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
