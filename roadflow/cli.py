@@ -272,8 +272,9 @@ def expire_images(spark, args):
     """Take the images past their retention out of the lake, unless a message still needs them."""
     warehouse = Warehouse.existing(spark, args.warehouse)
     before = (args.now or load_time()) - timedelta(days=args.retention_days)
-    loaded = warehouse.facts.read().select("delivery_seq").distinct()
-    pending = Queue(spark, args.queue).read().join(loaded, "delivery_seq", "left_anti")
+    skipped = warehouse.deliveries.read().where("outcome != 'loaded'").select("delivery_seq")
+    done = warehouse.facts.read().select("delivery_seq").union(skipped).distinct()
+    pending = Queue(spark, args.queue).read().join(done, "delivery_seq", "left_anti")
     lake, deletions = Lake(spark, args.lake), warehouse.table("deleted_images")
     outcomes = lake_jobs.expire_images(lake, pending, warehouse.images.read(), deletions, before)
     _print("images", outcomes.groupBy("outcome").count().orderBy("outcome"), args.rows)
