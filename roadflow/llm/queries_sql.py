@@ -4,9 +4,9 @@ from string import ascii_lowercase, ascii_uppercase
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS components
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS components
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
         list_inner_product(q.components, c.components)::BIGINT AS score
@@ -33,11 +33,11 @@ WITH texts AS (
     FROM benchmark
 ), windows AS (
     SELECT item_id, size,
-        unnest(list_transform(range(len(words) - size + 1), i -> words[i + 1:i + size])) AS phrase
+        unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS phrase
     FROM items WHERE size > 0
 ), places AS (
     SELECT doc_id, size, unnest(range(len(words) - size + 1)) AS start,
-        unnest(list_transform(range(len(words) - size + 1), i -> words[i + 1:i + size])) AS phrase
+        unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS phrase
     FROM texts JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT position) AS n_hit, count(DISTINCT item_id) AS n_items,
@@ -71,7 +71,7 @@ WITH RECURSIVE texts AS (
 ), sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(greatest(len(words) - 4, least(len(words), 1))),
-        i -> array_to_string(words[i + 1:i + 5], ' ')
+        lambda i: array_to_string(words[i + 1:i + 5], ' ')
     )) AS shingles
     FROM texts
 ), members AS (
