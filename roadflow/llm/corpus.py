@@ -19,6 +19,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def quoted(name: str) -> Column:
+    """The column of that very name, whatever characters it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def filter_ids(
     rows: DataFrame, ids: DataFrame, keep: bool, broadcast_limit: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -35,16 +40,18 @@ def filter_ids(
 def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Only `key`, as a long, and `columns`, with one row for each key.
 
-    Rows without a key are left out. Of rows that share a key, the one with the greatest values
-    stays. Only those rows are shuffled.
+    Rows without a key are left out. Of rows that share a key, the one whose first column is
+    greatest stays, and the other columns break a tie. Only those rows are shuffled.
     """
-    rows = rows.select(F.col(key).cast("long"), *columns).where(F.col(key).isNotNull())
+    values = [quoted(name) for name in columns]
+    rows = rows.select(F.col(key).cast("long"), *values).where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
     repeated = materialize(repeated, "repeated-ids")
-    greatest = filter_ids(rows, repeated, keep=True).groupBy(key).agg(F.max(F.struct(*columns)))
-    chosen = greatest.toDF(key, "row").select(key, "row.*")
+    order = F.struct(values[0], F.struct(*values[1:]).cast("string"))
+    versions = filter_ids(rows, repeated, keep=True).groupBy(key)
+    chosen = versions.agg(F.max_by(F.struct(*values), order).alias("row")).select(key, "row.*")
     return filter_ids(rows, repeated, keep=False).unionByName(chosen)
 
 

@@ -126,6 +126,7 @@ def test_the_pipeline_takes_odd_rows_and_none(spark, tmp_path, rows, kept):
     documents = table(
         spark, [(*row, "xx") for row in rows], "doc_id long, text string, lang string"
     )
+    documents = documents.withColumn("meta.data", F.expr("map('key', 1)"))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     benchmark = table(spark, [(1, "same row"), (2, None)], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
