@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import decontamination, jaccard, language, pseudonyms, queries
-from roadflow.llm.corpus import held_out, one_per_id, read_table
+from roadflow.llm.corpus import held_out, one_per_id, quoted, read_table
 from roadflow.session import build_session
 from roadflow.sources.scratch import materialize, release_scratch
 
@@ -22,7 +22,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows without a `doc_id` go too, and of rows that share one the greatest text stays.
     """
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    docs = one_per_id(docs, "doc_id", "text", *others).select(docs.columns)
+    docs = one_per_id(docs, "doc_id", "text", *others).select(*map(quoted, docs.columns))
     return language.drop_unidentified(docs, language.LanguageModel.fit(docs.where(~held_out())))
 
 
