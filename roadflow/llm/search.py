@@ -20,23 +20,20 @@ POSTINGS_PER_BLOCK = 500_000
 
 # Scores that are accumulated at once: few enough to stay in the processor's cache.
 _SCORE_CELLS = 1 << 17
-# Vectors shorter than this cannot overflow a 64-bit score, by the Cauchy-Schwarz inequality.
-_MAX_NORM = 2.0**31
+_LONG = np.iinfo(np.int64)
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Sparse rows (`vec_id`, `terms`, `weights`) of `floor(scale * x)` over each `embedding`.
 
-    A vector takes no part if it is null, holds a null or non-finite component, or is so long (2^31
-    after scaling) that its scores could overflow. An empty vector is all zeros. Rows without an id
-    are left out, and of rows that share one the greatest vector stays.
+    A vector takes no part if it is null or holds a null or non-finite component. An empty one is
+    all zeros, and a weight beyond 64 bits becomes the nearest long. Rows without an id are left
+    out, and of rows that share one the greatest vector stays.
     """
     vectors = one_per_id(embeddings, "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    dense = vectors.where(squared_norm < _MAX_NORM**2).select(
-        "vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("dense")
-    )
+    finite = vectors.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    dense = finite.select("vec_id", weights.alias("dense"))
     return dense.select(
         "vec_id",
         F.array_compact(F.transform("dense", lambda x, term: F.when(x != 0, term))).alias("terms"),
@@ -79,8 +76,9 @@ def _best_in_tile(queries: pa.RecordBatch, shard: pa.RecordBatch, k: int) -> np.
     """The query id, candidate id and score of each query's `k` best in a shard sorted by id."""
     best = [np.empty((3, 0), np.int64)]
     if queries.num_rows and shard.num_rows:
+        # No sum can exceed the product of the norms. Beyond 64 bits, Python integers stay exact.
         largest = pc.max(queries["norm"]).as_py() * pc.max(shard["norm"]).as_py()
-        dtype = np.int32 if largest < 2**30 else np.int64
+        dtype = np.int32 if largest < 2**30 else np.int64 if largest < 2**62 else object
         postings = _posting_lists(shard, dtype)
         query_ids, vec_ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
         step = max(1, _SCORE_CELLS // shard.num_rows)
@@ -90,6 +88,8 @@ def _best_in_tile(queries: pa.RecordBatch, shard: pa.RecordBatch, k: int) -> np.
             for term, asked in _posting_lists(some, dtype).items():
                 if term in postings:
                     _scatter(scores, *asked, *postings[term])
+            if dtype is object:
+                scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
             rows, columns = _select(scores, k)
             best.append([query_ids[first + rows], vec_ids[columns], scores[rows, columns]])
     return np.concatenate(best, axis=1)
@@ -107,7 +107,8 @@ def top_k(
     Both inputs are sparse rows as `quantise` makes them: a unique `vec_id`, distinct `terms` and
     their integer `weights`. Absent terms weigh 0, so vectors may differ in length, and a candidate
     that shares no term scores 0. Ties go to the smaller id. A query with fewer than `k` candidates
-    gets them all, and no rows if there are none. Other columns are ignored.
+    gets them all, and no rows if there are none. A score beyond 64 bits becomes the nearest long.
+    Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

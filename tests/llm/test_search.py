@@ -45,7 +45,7 @@ def test_many_tiles_give_the_result_of_brute_force(spark, terms, held, largest):
 
 def test_odd_vectors_take_no_part_or_count_as_zeros(spark):
     usable = [(0, [0.5, -0.001]), (1, [0.25]), (2, []), (3, [1.0, 1.0, 1.0]), (3, [0.0]), (3, None)]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [3e38]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     rows = [*usable, *enumerate(unusable, 50), (None, [1.0])]
     vectors = quantise(table(spark, rows, EMBEDDINGS))
     found = top_k(vectors.where("vec_id % 50 = 0"), vectors, 5, skip_own_id=True)
@@ -56,6 +56,13 @@ def test_odd_vectors_take_no_part_or_count_as_zeros(spark):
     ]
 
 
+def test_huge_components_score_exactly_and_never_wrap_around(spark):
+    rows = [(0, [2.0**40, 1.0]), (1, [1.0, 1 / 256]), (2, [3e38, 0.0]), (3, [-(2.0**40), 0.0])]
+    vectors = quantise(table(spark, rows, EMBEDDINGS))
+    found = sorted(top_k(vectors.where("vec_id = 0"), vectors, 5, skip_own_id=True).collect())
+    assert [row[2:] for row in found] == [(2, 2**63 - 1), (1, 2**56 + 256), (3, -(2**63))]
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = table(spark, [(1, [0], [3])], SPARSE), table(spark, [], SPARSE)
     assert top_k(some, none, 3).collect() == top_k(none, some, 3).collect() == []
