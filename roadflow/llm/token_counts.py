@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import text_bytes
+from roadflow.llm.corpus import filter_ids
 from roadflow.llm.encoding import CUT_CONTEXT, Encoder, load_encoder
 from roadflow.llm.tasks import Columns, map_texts
+from roadflow.sources.scratch import materialize
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
@@ -213,6 +215,20 @@ def apply_edits(documents: DataFrame, tokenizer: str, tree: str | None = "tree")
     return map_texts(rows, count_edited, _COUNTED)
 
 
+def logged_edits(counted: DataFrame, log: DataFrame) -> DataFrame:
+    """The counted documents that a log of one revision names, with their `edits`.
+
+    The log has a row per edit: `doc_id`, `start`, `length` and `replacement`. Repeated rows count
+    once, and edits with one start apply shortest first. Documents without an edit keep their stored
+    count, so they are left out.
+    """
+    edit = F.struct("start", "length", "replacement")
+    edits = log.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    edits = materialize(edits, "edits")
+    touched = filter_ids(counted, edits.select("doc_id"), keep=True)
+    return touched.select("doc_id", "text", "tree").join(edits, "doc_id")
+
+
 def pattern_edits(documents: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Each row's `doc_id` and `text`, with `edits` that replace every match of a rule.
 

@@ -6,7 +6,7 @@ import pytest
 
 from roadflow.llm.encoding import tokenizer_path
 from roadflow.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
-from roadflow.llm.token_counts import EDITS, apply_edits, count_tokens, pattern_edits
+from roadflow.llm.token_counts import EDITS, apply_edits, count_tokens, logged_edits, pattern_edits
 from tests.llm.samples import corpus, odd_rows, plain_ids, prose, table
 
 REVISIONS = f"doc_id long, text string, tree binary, edits {EDITS}"
@@ -60,6 +60,15 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark):
     assert row.n_tokens == len(plain_ids(BYTE_VOCABULARY, [row.text])[0])
 
 
+def test_a_log_of_edits_updates_just_the_documents_that_it_names(spark):
+    vocabulary = tokenizer_path(BYTE_VOCABULARY)
+    counted = count_tokens(corpus(spark, [(1, "one two three"), (2, "left alone")]), vocabulary)
+    rows = [(1, 8, 5, "and a half"), *[(1, 0, 0, "only ")] * 2, (9, 0, 1, "x"), (None, 0, 1, "x")]
+    log = table(spark, rows, "doc_id long, start long, length long, replacement string")
+    (row,) = apply_edits(logged_edits(counted, log), vocabulary).collect()
+    assert (row.text, row.n_tokens_before, row.n_tokens) == ("only one two and a half", 3, 6)
+
+
 def test_odd_edits_have_a_defined_result(spark):
     cases = [
         ("abc", None, "abc"),
