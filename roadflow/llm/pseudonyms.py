@@ -203,12 +203,12 @@ _ANY_FORMAT = f"{_BEFORE}(?:{'|'.join(each.pattern for each in FORMATS)}){_AFTER
 
 def _replacement(value: Column, cipher: Cipher) -> Column:
     """The `kind` of a value that was found, and its `pseudonym`."""
-    choice = F
+    choices = []
     for kind, pattern, replace in FORMATS:
         pseudonym = replace(value, cipher.tweaked(F.lit(kind)))
         found = F.struct(F.lit(kind).alias("kind"), pseudonym.alias("pseudonym"))
-        choice = choice.when(value.rlike(f"^(?:{pattern})$"), found)
-    return choice
+        choices.append(F.when(value.rlike(f"^(?:{pattern})$"), found))
+    return F.coalesce(*choices)
 
 
 def _rewrite(text: Column, cipher: Cipher) -> Column:
