@@ -80,16 +80,18 @@ def expire_images(
     picture. Then the days that lose an object are rewritten in one step. Their old files are
     deleted if this run wrote them, and are otherwise left for `Table.superseded` to list.
     """
-    outcomes = materialize(retention_outcomes(lake.table.read(), messages, before), "retention")
     catalog = materialize(current_images(images, "s3_uri"), "catalog")
+    uses = catalog.groupBy("s3_uri").agg(F.count("*").alias("catalog_images"))
+    outcomes = retention_outcomes(lake.table.read(), messages, before).join(uses, "s3_uri", "left")
+    outcomes = materialize(outcomes.fillna(0, ["catalog_images"]), "retention")
     deleted = outcomes.where("outcome = 'deleted'")
     if days := lake.table.partitions_of(deleted):
-        losses = deleted.join(catalog, "s3_uri", "left")
+        unlisted = deleted.where("catalog_images = 0")
+        losses = catalog.join(deleted, "s3_uri").unionByName(unlisted, allowMissingColumns=True)
         losses = losses.select(*ADDRESS, "content_bytes", "image_id")
         deletions.merge(losses, lambda both: both.distinct())
         on_those_days = outcomes.where(lake.table.partitioning.value.isin(days))
         spared = on_those_days.where("outcome != 'deleted'")
         lake.table.replace(read_images(spared, lake.table.read(days)), partitions=days)
     lake.table.purge()
-    uses = catalog.groupBy("s3_uri").agg(F.count("*").alias("catalog_images"))
-    return outcomes.join(uses, "s3_uri", "left").fillna(0, ["catalog_images"]).drop("s3_uri")
+    return outcomes.drop("s3_uri")
