@@ -8,11 +8,13 @@ The ids are exactly those of encoding each text whole, at a fraction of the cost
 import os
 import string
 from functools import lru_cache
-from itertools import chain, islice, product
+from itertools import pairwise, product
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from roadflow.llm.arrays import binary_array, bounds_of, byte_mask, text_bytes
@@ -22,8 +24,9 @@ TOKEN_ID = np.dtype("<u4")
 # Whether a position is cut depends on this many characters to either side of it, and on no others.
 CUT_CONTEXT = 2
 
-_CACHED_FRAGMENTS = 600_000
-_FRAGMENTS_PER_CALL = 1000
+_CACHE_BYTES = 48 << 20
+_NEW_AT_ONCE = 10_000
+_FRAGMENTS_PER_TEXT = 64
 _LETTERS = string.ascii_letters.encode()
 _CLOSERS = b".,;:!?\n"
 # First bytes in UTF-8 of the white space beyond ASCII.
@@ -71,16 +74,13 @@ class Encoder:
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         unsafe = _WIDE_SPACE_LEADS + bytes(token.encode()[0] for token in added)
         self._openers = bytes(code for code in range(33, 256) if code not in unsafe)
-        self._known: dict[bytes, bytes] = {}
-        self.cuts_texts = True
+        nothing = pa.array([], pa.large_binary())
+        self._known = pa.record_batch({"fragment": nothing, "ids": nothing})
         trial = [*map("".join, product(_PROBE_PARTS, repeat=3)), *added]
-        self.cuts_texts = self.encode(pa.array(trial)).ids.tobytes() == b"".join(self._whole(trial))
-
-    def _whole(self, texts: list[str]) -> np.ndarray:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-        return binary_array(flat, bounds_of([*map(len, ids)])).to_numpy(zero_copy_only=False)
+        whole = self.tokenizer.encode_batch_fast(trial, add_special_tokens=False)
+        self.cuts_texts = True
+        if self.encode(pa.array(trial)).ids.tolist() != [n for each in whole for n in each.ids]:
+            self.cuts_texts, self._known = False, self._known[:0]
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Cuts before a word's leading space, after its last letter and after a lone line break."""
@@ -93,29 +93,48 @@ class Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, fragments: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, fragments))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            positions = missing[start : start + _FRAGMENTS_PER_CALL]
-            encoded = self._whole([text.decode(errors="replace") for text in fragments[positions]])
-            for position, ids in zip(positions, encoded):
-                found[position] = ids
-        short = (position for position in missing if len(fragments[position]) <= 32)
-        self._known.update((fragments[position], found[position]) for position in short)
-        if len(self._known) > _CACHED_FRAGMENTS:
-            # Frequent fragments tend to be met first, so the latest ones make way.
-            for fragment in list(islice(reversed(self._known), len(self._known) // 4)):
-                del self._known[fragment]
-        return found
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment.
+
+        A text costs the library as much as another word does. So fragments that can be cut off
+        again are strung together, and the tokens' offsets tell whose they are.
+        """
+        data, bounds = text_bytes(fragments)
+        leads, seconds = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        follows = (leads == ord(" ")) & byte_mask(seconds, self._openers) & self.cuts_texts
+        follows[::_FRAGMENTS_PER_TEXT] = False
+        firsts = np.flatnonzero(~follows).tolist()
+        texts = [raw.decode(errors="replace") for raw in fragments.to_numpy(zero_copy_only=False)]
+        ids, ends, counts = [], [], []
+        for first, last in pairwise([*firsts, len(texts)]):
+            encoding = self.tokenizer.encode("".join(texts[first:last]), add_special_tokens=False)
+            ids += encoding.ids
+            ends += map(itemgetter(1), encoding.offsets)
+            counts.append(len(encoding))
+        characters = bounds_of([*map(len, texts)])
+        ends = np.maximum(ends, 1) + np.repeat(characters[firsts], counts)
+        return binary_array(np.array(ids, TOKEN_ID), np.searchsorted(ends, characters, "right"))
+
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, of which the new ones are remembered."""
+        places = pc.index_in(self._known["fragment"], fragments)
+        rows = np.full(len(fragments), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = fragments.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        parts = (new.slice(start, _NEW_AT_ONCE) for start in range(0, len(new), _NEW_AT_ONCE))
+        added = [pa.record_batch({"fragment": part, "ids": self._tokenize(part)}) for part in parts]
+        known = pa.concat_batches([self._known, *added])
+        # Frequent fragments tend to be met first, so the latest ones make way.
+        self._known = known[: len(known) * 3 // 4] if known.nbytes > _CACHE_BYTES else known
+        return known["ids"].take(rows)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts."""
         data, text_bounds = text_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         fragments = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False))
-        raw, raw_bounds = text_bytes(pa.array(distinct, pa.large_binary()).take(fragments.indices))
+        raw, raw_bounds = text_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
         id_bounds = raw_bounds // TOKEN_ID.itemsize
         return Encoded(raw.view(TOKEN_ID), id_bounds, cuts, np.searchsorted(cuts, text_bounds))
 

@@ -44,7 +44,7 @@ def test_a_vocabulary_that_cutting_would_upset_gets_whole_texts(tmp_path):
 
 
 def test_a_full_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr("roadflow.llm.encoding._CACHED_FRAGMENTS", 20)
+    monkeypatch.setattr("roadflow.llm.encoding._CACHE_BYTES", 1000)
     encoder = Encoder(tokenizer_path(BYTE_VOCABULARY))
     for first in range(0, 200, 25):
         text = " ".join(f"word{number}" for number in range(first, first + 50))
