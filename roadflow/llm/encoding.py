@@ -76,7 +76,8 @@ class Encoder:
         self._openers = bytes(code for code in range(33, 256) if code not in unsafe)
         nothing = pa.array([], pa.large_binary())
         self._known = pa.record_batch({"fragment": nothing, "ids": nothing})
-        trial = [*map("".join, product(_PROBE_PARTS, repeat=3)), *added]
+        trial = [*map("".join, product(_PROBE_PARTS, repeat=3))]
+        trial += [f"a  {token} a" for token in added]
         whole = self.tokenizer.encode_batch_fast(trial, add_special_tokens=False)
         self.cuts_texts = True
         if self.encode(pa.array(trial)).ids.tolist() != [n for each in whole for n in each.ids]:
