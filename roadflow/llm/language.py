@@ -14,14 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import bounds_of, ranges, text_bytes
-from roadflow.llm.corpus import filter_ids
-from roadflow.llm.tasks import Columns, even_slices, map_partitions, sliced
+from roadflow.llm.tasks import SLICE_BYTES, Columns, even_slices, map_partitions, sliced
 from roadflow.llm.words import NOT_ALPHABETIC, Words, split_words
-from roadflow.sources.scratch import materialize
+from roadflow.sources.files import send_library
 
 UNDETERMINED = "und"
 # The usual bar in web corpora. Below it, a text is too mixed or too short to have one language.
@@ -38,7 +37,7 @@ _MAX_EVIDENCE = 8.0
 _PENALTY = 12.0
 _TOLERANCE = 1e-3
 _LIKELIHOODS_AT_ONCE = 1 << 24
-_PREDICTIONS = "doc_id long, lang_pred string, score double, proportions map<string, double>"
+_PREDICTION = {"lang_pred": "string", "score": "double", "proportions": "map<string, double>"}
 
 
 def _words(texts: pa.Array) -> Words:
@@ -172,13 +171,13 @@ class LanguageModel:
         # The orders describe the same letters, so they are averaged rather than added.
         return np.maximum((total - total.max(axis=0)) / len(_ORDERS), -_MAX_EVIDENCE)
 
-    def _identify(self, batch: pa.RecordBatch) -> Columns:
-        lettered = pc.match_substring_regex(batch["text"], r"\pL").fill_null(False)
+    def _identify(self, texts: pa.Array) -> pa.StructArray:
+        lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         known = np.flatnonzero(lettered.to_numpy(zero_copy_only=False) & bool(self.languages))
-        main = np.full(batch.num_rows, len(self.languages))
-        scores, shares = np.zeros(batch.num_rows), np.zeros((batch.num_rows, len(self.languages)))
+        main = np.full(len(texts), len(self.languages))
+        scores, shares = np.zeros(len(texts)), np.zeros((len(texts), len(self.languages)))
         if len(known):
-            words = _words(batch["text"].take(known))
+            words = _words(texts.take(known))
             evidence = self._evidence(words.vocabulary).take(words.codes, axis=1)
             proportions, alone = _select_languages(evidence, np.diff(words.bounds), self.log_priors)
             main[known], shares[known] = proportions.argmax(axis=0), proportions.T
@@ -188,14 +187,21 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         rows, present = np.nonzero(shares)
         bounds = bounds_of(np.count_nonzero(shares, axis=1))
-        return {
-            "doc_id": batch["doc_id"],
-            "lang_pred": names.take(main),
-            "score": scores,
-            "proportions": pa.MapArray.from_arrays(
-                bounds, names.take(present), shares[rows, present]
-            ),
-        }
+        mixtures = pa.MapArray.from_arrays(bounds, names.take(present), shares[rows, present])
+        return pa.StructArray.from_arrays([names.take(main), scores, mixtures], list(_PREDICTION))
+
+    def _prediction(self, spark: SparkSession) -> Column:
+        """The prediction for each row's `text`, as one struct."""
+        send_library(spark)
+        shared = spark.sparkContext.broadcast(self)
+        slice_bytes = min(SLICE_BYTES, _LIKELIHOODS_AT_ONCE // (len(self.languages) + 1))
+
+        @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items()))
+        def identify(texts: pa.Array) -> pa.Array:
+            parts = even_slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
+            return pa.concat_arrays([shared.value._identify(texts[part]) for part in parts])
+
+        return identify(F.make_valid_utf8("text"))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Each row's `doc_id`, main language `lang_pred`, `score` and `proportions` by language.
@@ -205,19 +211,8 @@ class LanguageModel:
         that is null or has no letter is `und` with score 0 and no proportions, and so is every text
         if nothing was learned. Only `text` is looked at, and every row is judged on its own.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self)
-
-        def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            model = shared.value
-            for batch in sliced(batches):
-                sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-                for part in even_slices(sizes, _LIKELIHOODS_AT_ONCE // (len(model.languages) + 1)):
-                    yield model._identify(batch[part])
-
-        texts = documents.select(
-            F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")
-        )
-        return map_partitions(texts, identify, _PREDICTIONS)
+        prediction = self._prediction(documents.sparkSession).alias("prediction")
+        return documents.select("doc_id", prediction).select("doc_id", "prediction.*")
 
 
 def drop_unidentified(
@@ -226,11 +221,11 @@ def drop_unidentified(
     min_score: float = MIN_SCORE,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows of `documents`, with all their columns, but for the ids that the model rejects.
+    """The rows of `documents`, with all their columns, that the model accepts. None is shuffled.
 
     It rejects a text that scores below `min_score`, or whose main language is not among
     `languages`, by default those that it has learned.
     """
-    wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    rejected = model.predict(documents).where(~wanted | (F.col("score") < min_score))
-    return filter_ids(documents, materialize(rejected.select("doc_id"), "rejected"), keep=False)
+    prediction = model._prediction(documents.sparkSession)
+    wanted = prediction.lang_pred.isin(list(model.languages if languages is None else languages))
+    return documents.where(wanted & (prediction.score >= min_score))

@@ -73,7 +73,10 @@ def test_filtering_drops_only_what_is_rejected(spark, model):
         None,
     ]
     documents = corpus(spark, list(enumerate(texts)))
-    assert drop_unidentified(documents, model).collect() == documents.take(2)
+    kept = drop_unidentified(documents, model)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("identify(") == 1 and "Exchange" not in plan
+    assert kept.collect() == documents.take(2)
     assert drop_unidentified(documents, model, languages=["aa"]).collect() == documents.take(1)
 
 
