@@ -1,4 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
+All of them take every text whole, however long: only batches of texts are ever cut.
+They read only the columns that they name, so other columns never clash with their own, and a table
+without rows gives a result without rows. Each says what becomes of nulls, ties and repeated rows.
+
 Nothing else in the library depends on this package.
 """
