@@ -84,7 +84,7 @@ def _rush_hour_split(profiles: DataFrame) -> Column:
 
 
 def _seeds(profiles: DataFrame) -> list:
-    """Starting centres that k-means|| draws from all profiles."""
+    """Starting centres that k-means|| draws from all profiles, of which several must differ."""
     features = profiles.select(array_to_vector(F.array(*BLOCKS)).alias("features"))
     return KMeans(k=CLUSTERS, seed=0, maxIter=3).fit(features).clusterCenters()
 
@@ -122,10 +122,11 @@ def cluster_camera_profiles(facts: DataFrame, max_passes: int = 1000) -> Cluster
     Raises rather than return clusters that have not settled within `max_passes`.
     """
     profiles = cut_lineage(camera_profiles(facts))
-    if not profiles.isEmpty():
-        seeds = _seeds(profiles)
-        distant = _with_empty_clusters_refilled(profiles, seeds[:1])
-        starts = [_nearest(seeds), _nearest(distant), _rush_hour_split(profiles)]
+    if first := profiles.select(*BLOCKS).orderBy(*BLOCKS).first():
+        distant = _with_empty_clusters_refilled(profiles, [first])
+        starts = [_nearest(distant), _rush_hour_split(profiles)]
+        if len(distant) == CLUSTERS:
+            starts.append(_nearest(_seeds(profiles)))
         cluster, centres = _lloyd(profiles, starts, max_passes)
     else:
         cluster, centres = F.lit(0), [[0.0] * len(BLOCKS)]
