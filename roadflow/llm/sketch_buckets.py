@@ -117,7 +117,7 @@ def bucket_members(
 
     If a partner must have `overlap` of a set's keys, then the rarest key that both have is not
     among the set's `overlap - 1` commonest, so those are left out. Each row also carries the text's
-    `n_bytes` and its `novelty`, the share of its cells that no other text has.
+    `n_bytes` and its `novelty`: the mean over its cells of one by the number of their holders.
     """
     copies = profiles.where("doc_id != representative").select("doc_id")
     bands = profiles.where("doc_id = representative").select("doc_id", "n_bytes", F.inline("bands"))
@@ -130,7 +130,7 @@ def bucket_members(
         "doc_id",
         "band",
         "n_bytes",
-        (1 - F.size("buckets") / F.col("cells")).cast("float").alias("novelty"),
+        "cells",
         (F.size("buckets") - F.col("overlap") + 1).cast("int").alias("entries"),
         "buckets",
     )
@@ -139,11 +139,13 @@ def bucket_members(
     cells = hopeful.select("doc_id", "band", F.explode("buckets").alias("bucket"))
     counted = lookup(cells, cells.groupBy("bucket").count(), "bucket")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket
-    ordered = counted.groupBy("doc_id", "band").agg(rarest_first.alias("buckets"))
+    ordered = counted.groupBy("doc_id", "band").agg(
+        rarest_first.alias("buckets"), F.sum(1 - 1 / F.col("count")).alias("familiarity")
+    )
     members = ordered.join(hopeful.drop("buckets"), ["doc_id", "band"]).select(
         F.explode(F.slice("buckets", 1, F.col("entries"))).alias("bucket"),
         "doc_id",
         "n_bytes",
-        "novelty",
+        F.expr("float(1 - familiarity / cells) AS novelty"),
     )
     return materialize(members, "bucket-members")

@@ -90,6 +90,16 @@ def test_a_passage_that_is_half_of_every_document_leaves_nearly_all_out_of_the_b
     assert members.select("doc_id").distinct().count() <= 6
 
 
+def test_a_crowd_of_variants_is_settled_by_their_original_alone(spark):
+    # Each variant is close to the original, which comes last, but to hardly any other variant.
+    rng = random.Random(5)
+    original = prose(rng, 300).split()
+    gaps = [set(rng.sample(range(300), 6)) for _ in range(1500)]
+    texts = [" ".join(w for at, w in enumerate(original) if at not in gap) for gap in [*gaps, ()]]
+    join = JaccardJoin(corpus(spark, list(enumerate(texts))), tile_bytes=200_000)
+    assert join._try_leaders().count() == len(gaps)
+
+
 def test_no_documents_give_no_groups(spark):
     assert JaccardJoin(corpus(spark, [])).groups().collect() == []
 
