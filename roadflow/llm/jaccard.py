@@ -132,8 +132,9 @@ class JaccardJoin:
         self._width, self._percent, self._tile_bytes = width, percent, tile_bytes
         texts = one_per_id(documents, "doc_id", "text")
         self._profiles = profile_sets(texts, width, percent)
-        self._members = bucket_members(texts, self._profiles, width, percent, tile_bytes // 2)
-        self._texts = texts
+        self._members = bucket_members(texts, self._profiles, width, percent)
+        candidates = materialize(self._members.select("doc_id").distinct(), "candidates")
+        self._texts = materialize(filter_ids(texts, candidates, keep=True), "candidate-texts")
 
     def representatives(self) -> DataFrame:
         """Every `doc_id` with `n_shingles` and its `representative`: the first with that set."""

@@ -106,13 +106,7 @@ def _shared_cells(texts: DataFrame, width: int, percent: int, shards: int) -> Da
     return map_groups(dealt, ["shard"], keep_shared, "doc_id long, bucket long")
 
 
-def bucket_members(
-    texts: DataFrame,
-    profiles: DataFrame,
-    width: int,
-    percent: int,
-    cells_per_shard: int = CELLS_PER_SHARD,
-) -> DataFrame:
+def bucket_members(texts: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
     """A stored table of `bucket` and `doc_id` in which any two similar representatives meet.
 
     If a partner must have `overlap` of a set's keys, then the rarest key that both have is not
@@ -121,7 +115,7 @@ def bucket_members(
     """
     copies = profiles.where("doc_id != representative").select("doc_id")
     bands = profiles.where("doc_id = representative").select("doc_id", "n_bytes", F.inline("bands"))
-    shards = group_count(bands, F.col("cells"), cells_per_shard)
+    shards = group_count(bands, F.col("cells"), CELLS_PER_SHARD)
     shared = _shared_cells(filter_ids(texts, copies, keep=False), width, percent, shards)
 
     held = shared.groupBy("doc_id", F.col("bucket").bitwiseAND(BAND_MASK).alias("band"))

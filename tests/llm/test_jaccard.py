@@ -62,7 +62,10 @@ def tangled_rows(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("width, percent, tile_bytes", [(5, 80, 20_000), (2, 55, 1 << 20)])
-def test_groups_and_pairs_equal_those_of_brute_force(spark, width, percent, tile_bytes):
+def test_groups_and_pairs_equal_those_of_brute_force(
+    spark, monkeypatch, width, percent, tile_bytes
+):
+    monkeypatch.setattr("roadflow.llm.sketch_buckets.CELLS_PER_SHARD", 3000)
     rows = tangled_rows(seed=width)
     join = JaccardJoin(corpus(spark, rows), width, percent, tile_bytes)
     groups, links = brute_force(rows, width, percent)
