@@ -100,6 +100,11 @@ def _outsiders(members: DataFrame) -> DataFrame:
     return lookup(members, leaders, "bucket").where("component != leading")
 
 
+def _shares(rows: DataFrame, key: str, share_bytes: int) -> DataFrame:
+    """Into how many `shares` of that size each key's texts must be split."""
+    return rows.groupBy(key).agg(F.ceil(F.sum("n_bytes") / share_bytes).alias("shares"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """For every linked `doc_id`, the smallest one that it is connected to, as `component`."""
     found = materialize(connected_components(links.select("a", "b")), "components")
@@ -154,17 +159,14 @@ class JaccardJoin:
         labelled = _with_component(self.representatives(), components, "representative")
         return labelled.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
 
-    def _shares(self, rows: DataFrame, key: str) -> DataFrame:
-        """Into how many `shares` each key's texts must be split to fit in tiles."""
-        return rows.groupBy(key).agg(F.ceil(F.sum("n_bytes") / self._tile_bytes).alias("shares"))
-
     def _hosts(self, outsiders: DataFrame) -> DataFrame:
         """Deal outsiders into even blocks, keeping together those with the same best leader."""
         hosts = outsiders.groupBy("doc_id", "n_bytes", "component")
         hosts = materialize(hosts.agg(F.min("leader").doc_id.alias("anchor")), "hosts")
         blocks = group_count(hosts, F.col("n_bytes"), self._tile_bytes)
         block = random_group(blocks, "anchor") + random_group(F.col("shares"), "doc_id")
-        hosts = lookup(hosts, self._shares(hosts, "anchor"), "anchor")
+        # A crowd comes in shares well below a block, so that no block is much fuller than another.
+        hosts = lookup(hosts, _shares(hosts, "anchor", self._tile_bytes // 8), "anchor")
         return hosts.select("doc_id", "component", "anchor", (block % blocks).alias("block"))
 
     def _try_leaders(self) -> DataFrame:
@@ -183,7 +185,7 @@ class JaccardJoin:
         wanted = outsiders.join(hosts, "doc_id").select("bucket", "block").distinct()
         guests = members.join(wanted, "bucket").select("block", "doc_id", "n_bytes", "component")
         guests = materialize(guests.distinct(), "guests")
-        shares = self._shares(guests, "block")
+        shares = _shares(guests, "block", self._tile_bytes)
         guests = lookup(guests, shares, "block").withColumns(
             {"share": random_group(F.col("shares"), "doc_id", "block"), "is_host": F.lit(False)}
         )
