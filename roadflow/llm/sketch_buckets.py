@@ -102,7 +102,9 @@ def _shared_cells(texts: DataFrame, width: int, percent: int, shards: int) -> Da
         shared = _repeats(keys)[1] | (keys != flagged)
         return {"doc_id": doc_ids[order[shared]], "bucket": keys[shared]}
 
-    dealt = map_texts(texts, deal_cells, "shard long, keys binary, doc_ids binary")
+    # A fixed order gives a repeated task the same slices, so it sends every cell the same way.
+    ordered = texts.sortWithinPartitions("doc_id")
+    dealt = map_texts(ordered, deal_cells, "shard long, keys binary, doc_ids binary")
     return map_groups(dealt, ["shard"], keep_shared, "doc_id long, bucket long")
 
 
