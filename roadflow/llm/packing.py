@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadflow.llm.arrays import binary_array, ranges
 from roadflow.llm.corpus import group_count, one_per_id, random_group, text_size
 from roadflow.llm.encoding import TOKEN_ID, load_encoder
-from roadflow.llm.tasks import Columns, map_groups
+from roadflow.llm.tasks import Columns, map_numbered_groups
 
 GROUP_BYTES = 4 << 20
 
@@ -87,7 +87,7 @@ def pack(
         }
 
     dealt = texts.withColumn("group", random_group(groups, "doc_id", F.lit(seed)))
-    return map_groups(dealt, ["group"], pack_group, _PIECES)
+    return map_numbered_groups(dealt, groups, pack_group, _PIECES)
 
 
 def assemble(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

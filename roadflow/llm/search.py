@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import run_starts
 from roadflow.llm.corpus import every_group, group_count, one_per_id, random_group
-from roadflow.llm.tasks import Columns, map_groups
+from roadflow.llm.tasks import Columns, map_numbered_groups
 
 POSTINGS_PER_BLOCK = 500_000
 
@@ -129,9 +129,9 @@ def top_k(
         return dict(zip(("query_id", "vec_id", "score"), best))
 
     tiles = side(queries, True).unionByName(side(candidates, False))
-    found = map_groups(
-        tiles, ["block", "shard"], search_tile, "query_id long, vec_id long, score long"
-    )
+    tiles = tiles.withColumn("group", F.col("block") * shards + F.col("shard"))
+    schema = "query_id long, vec_id long, score long"
+    found = map_numbered_groups(tiles, blocks * shards, search_tile, schema)
     if skip_own_id:
         found = found.where("query_id != vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.llm.arrays import binary_array, bounds_of, run_starts, text_bytes
 from roadflow.llm.corpus import filter_ids, group_count, text_size
 from roadflow.llm.parity_sketch import BAND_MASK, SPARE_BIT, band_sketches, shingle_sets
-from roadflow.llm.tasks import Columns, map_groups, map_texts
+from roadflow.llm.tasks import Columns, map_numbered_groups, map_texts
 from roadflow.operators.keys import lookup
 from roadflow.sources.scratch import materialize
 
@@ -87,7 +87,7 @@ def _shared_cells(texts: DataFrame, width: int, percent: int, shards: int) -> Da
         starts = np.flatnonzero(run_starts(targets[order]))
         bounds = np.append(starts, len(order))
         return {
-            "shard": targets[order[starts]],
+            "group": targets[order[starts]],
             "keys": binary_array((keys | repeated * SPARE_BIT)[order], bounds),
             "doc_ids": binary_array(doc_ids[order], bounds),
         }
@@ -104,8 +104,8 @@ def _shared_cells(texts: DataFrame, width: int, percent: int, shards: int) -> Da
 
     # A fixed order gives a repeated task the same slices, so it sends every cell the same way.
     ordered = texts.sortWithinPartitions("doc_id")
-    dealt = map_texts(ordered, deal_cells, "shard long, keys binary, doc_ids binary")
-    return map_groups(dealt, ["shard"], keep_shared, "doc_id long, bucket long")
+    dealt = map_texts(ordered, deal_cells, "group long, keys binary, doc_ids binary")
+    return map_numbered_groups(dealt, shards, keep_shared, "doc_id long, bucket long")
 
 
 def bucket_members(texts: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from roadflow.sources.files import send_library
 
 SLICE_BYTES = 4 << 20
 
+_GROUPS_PER_TASK = 64
+
 Columns = Mapping[str, object]
 
 
@@ -82,3 +85,17 @@ def map_groups(
 
     apply.__name__ = work.__name__
     return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def map_numbered_groups(
+    rows: DataFrame, groups: int, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """`map_groups` over a `group` from 0 to below `groups`.
+
+    The groups are dealt to the tasks in turn, where hashing would leave some tasks with several
+    times their share. There are more tasks than shuffle partitions if the groups call for it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(groups, partitions), groups // _GROUPS_PER_TASK)
+    dealt = rows.withColumn("task", (F.col("group") % tasks).cast("int"))
+    return map_groups(dealt.repartitionById(tasks, "task"), ["task", "group"], work, schema)
