@@ -55,7 +55,7 @@ def _index_segment(documents: pa.RecordBatch) -> Columns:
 
 
 class _Phrases(NamedTuple):
-    """The windows of some items. A row of `terms` holds codes of words, filled up with -1."""
+    """Each item's distinct windows. A row of `terms` holds codes of words, filled up with -1."""
 
     vocabulary: pa.Array
     terms: np.ndarray
@@ -69,7 +69,8 @@ class _Phrases(NamedTuple):
         places = ranges(words.bounds[:-1], windows)[:, None] + np.arange(window)
         beyond = places >= words.bounds[items + 1, None]
         codes = np.append(words.codes, np.int32(-1))
-        return cls(words.vocabulary, codes[np.where(beyond, -1, places)], items)
+        rows = np.unique(np.column_stack([items, codes[np.where(beyond, -1, places)]]), axis=0)
+        return cls(words.vocabulary, rows[:, 1:].astype(np.int32), rows[:, 0])
 
 
 class _Segment:

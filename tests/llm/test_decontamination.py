@@ -70,6 +70,12 @@ def test_a_stored_index_answers_items_block_by_block(spark, tmp_path):
     assert sorted(matches.collect()) == [*in_first, (2, "1", 0, 3)]
 
 
+def test_a_repetitive_item_is_looked_for_once_in_a_repetitive_text(spark):
+    index = index_corpus(corpus(spark, [(1, "0 " * 500_000)]))
+    report = contamination(index, table(spark, [(7, "0 " * 5000)], ITEMS))
+    assert report.collect() == [(1, 500_000, 500_000, ["7"], True)]
+
+
 def test_empty_tables_and_corpora_without_words(spark):
     items, no_items = table(spark, [(1, TEN)], ITEMS), table(spark, [], ITEMS)
     assert contamination(index_corpus(corpus(spark, [])), items).collect() == []
