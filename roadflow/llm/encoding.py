@@ -91,6 +91,8 @@ class Encoder:
             cut[:-2] = (data[:-1] == ord(" ")) & byte_mask(data[1:], self._openers)
             cut[1:-1] |= letter[:-1] & byte_mask(data[1:], _CLOSERS)
             cut[2:-1] |= (data[:-2] == ord(".")) & breaks[1:-1] & letter[2:]
+        # A space at the end of a text does not lead the first word of the next.
+        cut[text_bounds - 1] = False
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from roadflow.llm.corpus import filter_ids, one_per_id
 from roadflow.llm.encoding import Encoder, load_encoder, tokenizer_path
@@ -43,6 +43,16 @@ def test_a_vocabulary_that_cutting_would_upset_gets_whole_texts(tmp_path):
     assert encoded_texts(encoder, [text]) == [tokenizer.encode(text).ids]
 
 
+def test_trailing_spaces_stay_together_whatever_text_comes_next(tmp_path):
+    # A made-up vocabulary with a token for two spaces.
+    tokenizer = Tokenizer(models.BPE({"a": 0, "Ġ": 1, "ĠĠ": 2}, [("Ġ", "Ġ")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "spaces.json"))
+    encoder = Encoder(str(tmp_path / "spaces.json"))
+    assert encoder.cuts_texts
+    assert encoded_texts(encoder, ["a  ", "a"]) == [[0, 2], [0]]
+
+
 def test_a_full_cache_changes_no_ids(monkeypatch):
     monkeypatch.setattr("roadflow.llm.encoding._CACHE_BYTES", 1000)
     encoder = Encoder(tokenizer_path(BYTE_VOCABULARY))
