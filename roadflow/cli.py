@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.detectors import DetectorFactory
@@ -132,12 +133,11 @@ def _detector(model: str) -> DetectorFactory:
 def _print(title: str, rows: DataFrame, limit: int | None) -> None:
     """Print a result page by page, fetching one partition at a time."""
     print(f"\n{title}")
-    texts = rows.select([rows[position].cast("string") for position in range(len(rows.columns))])
+    cells = (rows[position].cast("string") for position in range(len(rows.columns)))
+    texts = rows.select([F.coalesce(cell, F.lit("NULL")) for cell in cells])
     pending, empty = (texts if limit is None else texts.limit(limit)).toLocalIterator(), True
     while page := list(islice(pending, PAGE_ROWS)):
-        lines = [
-            rows.columns, *[["NULL" if cell is None else cell for cell in row] for row in page]
-        ]
+        lines = [rows.columns, *page]
         widths, empty = [max(map(len, column)) for column in zip(*lines)], False
         for line in lines:
             print(" | ".join(map(str.ljust, line, widths)).rstrip())
@@ -419,12 +419,9 @@ def query(spark, args):
     """Run a named query over a warehouse or exported tables, for a given camera or moment."""
     function = named_queries()[args.name]
     parameters = inspect.signature(function).parameters
-    moment = next(
-        (name for name in parameters if parameters[name].annotation is datetime), "moment"
-    )
-    given = {
-        name: value for name, value in (("camera_id", args.camera_id), (moment, args.now)) if value
-    }
+    moments = [name for name in parameters if parameters[name].annotation is datetime]
+    options = {"camera_id": args.camera_id, moments[0] if moments else "moment": args.now}
+    given = {name: value for name, value in options.items() if value is not None}
     if unknown := sorted(given.keys() - parameters.keys()):
         raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
     result = function(spark, args.tables, **given)
