@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import bounds_of, ranges, text_bytes
-from roadflow.llm.tasks import SLICE_BYTES, Columns, even_slices, map_partitions, sliced
+from roadflow.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    even_slices,
+    map_partitions,
+    release_memory,
+    sliced,
+)
 from roadflow.llm.words import NOT_ALPHABETIC, Words, split_words
 from roadflow.sources.files import send_library
 
@@ -199,7 +206,9 @@ class LanguageModel:
         @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items()))
         def identify(texts: pa.Array) -> pa.Array:
             parts = even_slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
-            return pa.concat_arrays([shared.value._identify(texts[part]) for part in parts])
+            predictions = [shared.value._identify(texts[part]) for part in parts]
+            release_memory()
+            return pa.concat_arrays(predictions)
 
         return identify(F.make_valid_utf8("text"))
 

@@ -27,6 +27,11 @@ def partition_file(suffix: str) -> str:
     return f"part-{TaskContext.get().partitionId():08d}{suffix}"
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker would otherwise hold on to it, even while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     send_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -58,7 +63,9 @@ def map_partitions(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
+            release_memory()
             yield pa.record_batch(dict(columns), schema=arrow_schema)
+        release_memory()
 
     apply.__name__ = work.__name__
     return rows.mapInArrow(apply, schema)
@@ -81,7 +88,9 @@ def map_groups(
     arrow_schema = _prepare(rows, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.table(dict(work(_as_batch(group))), schema=arrow_schema)
+        columns = work(_as_batch(group))
+        release_memory()
+        return pa.table(dict(columns), schema=arrow_schema)
 
     apply.__name__ = work.__name__
     return rows.groupBy(*keys).applyInArrow(apply, schema)
