@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators.keys import MAX_BROADCAST_KEYS
+from roadflow.llm.id_filter import filter_ids
 from roadflow.sources.scratch import materialize
 
 
@@ -24,19 +24,6 @@ def quoted(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def filter_ids(
-    rows: DataFrame, ids: DataFrame, keep: bool, broadcast_limit: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Keep or drop the rows whose id is in `ids`, a stored table of one column.
-
-    Up to `broadcast_limit` ids travel to the rows, so that no text is shuffled for this. More ids
-    meet the rows in a shuffled join, with the same result.
-    """
-    if ids.count() <= broadcast_limit:
-        ids = F.broadcast(ids)
-    return rows.join(ids, ids.columns, "left_semi" if keep else "left_anti").select(rows["*"])
-
-
 def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Only `key`, as a long, and `columns`, with one row for each key.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.corpus import filter_ids
+from roadflow.llm.id_filter import filter_ids
 from roadflow.llm.phrase_index import PhraseIndex
 from roadflow.sources.scratch import scratch_path
 

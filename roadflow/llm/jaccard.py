@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.corpus import every_group, filter_ids, group_count, one_per_id, random_group
+from roadflow.llm.corpus import every_group, group_count, one_per_id, random_group
+from roadflow.llm.id_filter import filter_ids
 from roadflow.llm.parity_sketch import ShingleSets, band_of, bit_sketches, shingle_sets
 from roadflow.llm.sketch_buckets import bucket_members, profile_sets
 from roadflow.llm.tasks import Columns, map_groups

@@ -5,7 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.corpus import filter_ids, one_per_id
+from roadflow.llm.corpus import one_per_id
+from roadflow.llm.id_filter import filter_ids
 from roadflow.llm.warc import CHUNK_BYTES
 from roadflow.operators.keys import lookup
 from roadflow.sources.scratch import materialize

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import binary_array, bounds_of, run_starts, text_bytes
-from roadflow.llm.corpus import filter_ids, group_count, text_size
+from roadflow.llm.corpus import group_count, text_size
+from roadflow.llm.id_filter import filter_ids
 from roadflow.llm.parity_sketch import BAND_MASK, SPARE_BIT, band_sketches, shingle_sets
 from roadflow.llm.tasks import Columns, map_numbered_groups, map_texts
 from roadflow.operators.keys import lookup

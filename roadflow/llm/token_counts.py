@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import text_bytes
-from roadflow.llm.corpus import filter_ids
 from roadflow.llm.encoding import CUT_CONTEXT, Encoder, load_encoder
+from roadflow.llm.id_filter import filter_ids
 from roadflow.llm.tasks import Columns, map_texts
 from roadflow.sources.scratch import materialize
 
