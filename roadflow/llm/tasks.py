@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,15 +96,21 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def task_count(spark: SparkSession, groups: int) -> int:
+    """The tasks for so many groups of a few megabytes: one each up to the number of shuffle
+    partitions, and more than those where a task would otherwise grow with the data."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(groups, partitions), groups // _GROUPS_PER_TASK)
+
+
 def map_numbered_groups(
     rows: DataFrame, groups: int, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """`map_groups` over a `group` from 0 to below `groups`.
 
     The groups are dealt to the tasks in turn, where hashing would leave some tasks with several
-    times their share. There are more tasks than shuffle partitions if the groups call for it.
+    times their share.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(groups, partitions), groups // _GROUPS_PER_TASK)
+    tasks = task_count(rows.sparkSession, groups)
     dealt = rows.withColumn("task", (F.col("group") % tasks).cast("int"))
     return map_groups(dealt.repartitionById(tasks, "task"), ["task", "group"], work, schema)

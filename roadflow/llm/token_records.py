@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import binary_array, bounds_of
-from roadflow.llm.corpus import one_per_id
+from roadflow.llm.corpus import group_count, one_per_id, text_size
 from roadflow.llm.crc32c import masked_crc32c
 from roadflow.llm.encoding import TOKEN_ID, load_encoder
 from roadflow.llm.tasks import (
@@ -29,6 +29,7 @@ from roadflow.llm.tasks import (
     map_partitions,
     partition_file,
     sliced,
+    task_count,
 )
 from roadflow.sources.files import new_folder, open_file, publishing
 from roadflow.sources.folder import Folder
@@ -111,11 +112,13 @@ class TokenRecords:
     ) -> "TokenRecords":
         """Encode each `text` with the vocabulary file `tokenizer`, add `end_id`, and store it.
 
-        The new folder `path` gets one file per shuffle partition, or up to `files` of them. A null
-        or empty text is the end id alone. Rows without a `doc_id` are left out, of rows that share
-        one the greatest text stays, and other columns are ignored. No rows give an empty index.
+        The new folder `path` gets up to `files` files; by default so many that each holds at most
+        about 256 MB of text. A null or empty text is the end id alone. Rows without a `doc_id` are
+        left out, of rows that share one the greatest text stays, and other columns are ignored. No
+        rows give an empty index.
         """
-        folder = new_folder(documents.sparkSession, path)
+        spark = documents.sparkSession
+        folder = new_folder(spark, path)
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if (first := next(batches, None)) is None:
@@ -138,16 +141,16 @@ class TokenRecords:
                     offset, start = offset + sizes.sum(), start + counts.sum()
 
         texts = one_per_id(documents, "doc_id", "text")
-        texts = texts.repartitionByRange(*([files] if files else []), "doc_id")
-        entries = map_partitions(texts.sortWithinPartitions("doc_id"), write_file, _INDEX)
-        entries = materialize(entries, "record-offsets")
+        files = files or task_count(spark, group_count(texts, text_size(), SLICE_BYTES))
+        ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+        entries = materialize(map_partitions(ordered, write_file, _INDEX), "record-offsets")
         # The running total is taken over one row per file.
         earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
         bases = entries.groupBy("file").agg(F.sum(F.sum("n_tokens")).over(earlier).alias("base"))
         index = entries.join(bases, "file").withColumn("start", F.expr("start + nvl(base, 0)"))
         index = index.select(*entries.columns).sortWithinPartitions("doc_id")
         index.write.parquet(f"{folder}/index")
-        return cls(documents.sparkSession, folder)
+        return cls(spark, folder)
 
     def index(self) -> DataFrame:
         """Per `doc_id`: the `file`, `offset` and `n_bytes` of its frame, its `n_tokens`, and as

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm.tasks import SLICE_BYTES, Columns, map_partitions, partition_file, sliced
+from roadflow.llm.corpus import group_count
+from roadflow.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    map_partitions,
+    partition_file,
+    sliced,
+    task_count,
+)
 from roadflow.operators.keys import lookup
 from roadflow.sources.files import new_folder, open_file, publishing
 from roadflow.sources.scratch import materialize
@@ -37,6 +45,8 @@ _CHUNK_TYPES = {
     "running_sha1": "string",
 }
 _MAX_HEAD_BYTES = 1 << 20
+# What a chunk is taken to weigh beyond its data, so that empty records also fill a file or a batch.
+_CHUNK_ALLOWANCE = 1024
 # The parts of field names that the standard spells in capitals.
 _ACRONYMS = ("WARC", "ID", "IP", "URI")
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -83,12 +93,14 @@ def write_archives(
 ) -> DataFrame:
     """Write chunks into the new folder `path`, and return each `archive` with its `n_records`.
 
-    There is one file per shuffle partition, or up to `archives` files, gzipped at `level`. A chunk
-    that is repeated is written once, null `data` is empty, null header values are left out, and so
-    are rows without a `record_id`. A record with a chunk missing fails the job. No rows give no
-    archives. The returned list is also stored, in `_manifest`.
+    There are up to `archives` files, gzipped at `level`. By default the chunks are measured first,
+    so that a file holds at most about 256 MB of them unless one record is larger. A chunk that is
+    repeated is written once, null `data` is empty, null header values are left out, and so are rows
+    without a `record_id`. A record with a chunk missing fails the job. No rows give no archives.
+    The returned list is also stored, in `_manifest`.
     """
-    folder = new_folder(chunks.sparkSession, path)
+    spark = chunks.sparkSession
+    folder = new_folder(spark, path)
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in sliced(batches, "data") for row in batch.to_pylist())
@@ -102,11 +114,12 @@ def write_archives(
 
     rows = chunks.select("record_id", "chunk_no", "headers", "http_head", "payload_bytes", "data")
     rows = rows.where("record_id IS NOT NULL")
-    rows = rows.repartition(archives, "record_id") if archives else rows.repartition("record_id")
-    ordered = rows.sortWithinPartitions("record_id", "chunk_no")
+    size = F.coalesce(F.octet_length("data"), F.lit(0)) + _CHUNK_ALLOWANCE
+    archives = archives or task_count(spark, group_count(rows, size, SLICE_BYTES))
+    ordered = rows.repartition(archives, "record_id").sortWithinPartitions("record_id", "chunk_no")
     manifest = map_partitions(ordered, write_archive, "archive string, n_records long")
     manifest.write.parquet(f"{folder}/_manifest/archives")
-    return chunks.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/_manifest/archives")
+    return spark.read.schema(manifest.schema).parquet(f"{folder}/_manifest/archives")
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -177,7 +190,7 @@ def _read_archive(uri: str, chunk_bytes: int) -> Iterator[Columns]:
         rows, size = [], 0
         for row in _stream_chunks(uri, stream, chunk_bytes):
             rows.append(row)
-            size += len(row[-2]) + 1024
+            size += len(row[-2]) + _CHUNK_ALLOWANCE
             if size >= SLICE_BYTES:
                 yield dict(zip(_CHUNK_TYPES, zip(*rows)))
                 rows, size = [], 0

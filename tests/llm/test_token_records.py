@@ -91,3 +91,10 @@ def test_a_flipped_bit_is_noticed(spark, tmp_path, position):
 
 def test_no_documents_give_no_records(spark, tmp_path):
     assert written(spark, [], tmp_path).read().collect() == []
+
+
+def test_a_large_corpus_gets_more_files_than_shuffle_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadflow.llm.token_records.SLICE_BYTES", 100)
+    documents = corpus(spark, [(doc_id, "x" * 36) for doc_id in range(64 * 12)])
+    records = TokenRecords.write(documents, f"{tmp_path}/out", tokenizer_path(WORD_VOCABULARY), 2)
+    assert records.index().selectExpr("count(DISTINCT file)", "count(*)").first() == (12, 64 * 12)

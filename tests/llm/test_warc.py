@@ -123,3 +123,10 @@ def test_damage_fails_the_job_instead_of_losing_data(spark, tmp_path):
 def test_no_pages_give_no_archives(spark, tmp_path):
     archives = warc.write_archives(page_chunks(table(spark, [], PAGES)), f"{tmp_path}/out")
     assert warc.summarise_records(warc.read_chunks(archives)).collect() == []
+
+
+def test_many_records_get_more_archives_than_shuffle_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SLICE_BYTES", 1024)
+    pages = table(spark, [(page_id, None, None) for page_id in range(64 * 12)], PAGES)
+    archives = warc.write_archives(page_chunks(pages), f"{tmp_path}/out")
+    assert archives.selectExpr("count(*)", "sum(n_records)").first() == (12, 64 * 12)
