@@ -3,10 +3,14 @@
 The corpus is cut into segments of a few megabytes, each indexed where it is read. A posting list
 belongs to one word in one segment, so even the commonest word has lists of bounded length. A search
 takes only the lists of its own words, and intersects them segment by segment from the rarest word
-of each phrase on.
+of each phrase on. A segment's lists are stored side by side, so the task that reads them searches
+them; only a segment that lies at the edge of a split is put together by a shuffle.
 """
 
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +21,17 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import binary_array, bounds_of, owners_of, ranges, run_starts, text_bytes
 from roadflow.llm.corpus import group_count, one_per_id, random_group, text_size
-from roadflow.llm.tasks import Columns, even_slices, map_groups, map_texts
+from roadflow.llm.tasks import Columns, even_slices, map_groups, map_partitions, map_texts
 from roadflow.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from roadflow.sources.scratch import materialize
 
 ITEM_BLOCK_BYTES = 4 << 20
 
 # A row is either a `term` with the 32-bit `gaps` between its positions in the segment, or the
-# segment's directory: its documents in order, with their numbers of words.
+# segment's directory, which comes last: its documents in order, with their numbers of words.
 _INDEX = "segment long, term binary, gaps binary, doc_ids array<long>, n_words array<long>"
+# Where a row was read. A split is named by its first byte.
+_PLACE = ("file", "split", "segment")
 _MATCHES = "doc_id long, item_id string, start long, end long"
 _GAP = np.dtype("<u4")
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -146,6 +152,44 @@ def _merge_overlaps(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return np.stack([starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
 
 
+def _stored_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """The consecutive rows of each segment in each split, and whether they are surely all its rows.
+
+    They are if they end with the directory, and either open a file or follow another segment.
+    """
+
+    def pieces() -> Iterator[tuple[tuple[int, int], int, pa.RecordBatch]]:
+        for batch in batches:
+            files, splits, segments = (batch[name].to_numpy() for name in _PLACE)
+            starts = np.flatnonzero(run_starts(files, splits, segments))
+            for start, end in pairwise([*starts.tolist(), batch.num_rows]):
+                yield (files[start], splits[start]), segments[start], batch[start:end]
+
+    for (_, first_byte), in_split in groupby(pieces(), itemgetter(0)):
+        for number, (_, own) in enumerate(groupby(in_split, itemgetter(1))):
+            rows = pa.concat_batches([piece for *_, piece in own])
+            yield rows, (number > 0 or first_byte == 0) and rows["term"].null_count > 0
+
+
+def _search_segments(scan: DataFrame, search: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    """The stored matches that `search` finds in each segment of an unshuffled scan of the index."""
+
+    def search_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows, whole in _stored_runs(batches):
+            if whole:
+                found = pa.record_batch(dict(search(rows))).to_struct_array()
+                yield {"found": found, "cut": pa.nulls(len(found))}
+            else:
+                cut = rows.drop_columns(["file", "split"]).to_struct_array()
+                yield {"found": pa.nulls(len(cut)), "cut": cut}
+
+    schema = f"found struct<{_MATCHES}>, cut struct<{_INDEX}>"
+    first = materialize(map_partitions(scan, search_in_place, schema), "matches")
+    cut = first.where("cut IS NOT NULL").select("cut.*")
+    rest = materialize(map_groups(cut, ["segment"], search, _MATCHES), "matches")
+    return first.where("found IS NOT NULL").select("found.*").unionByName(rest)
+
+
 class PhraseIndex:
     """The index stored at `path`. Words are runs of ASCII letters, digits and any characters beyond
     ASCII, with A-Z in lower case."""
@@ -162,7 +206,8 @@ class PhraseIndex:
         greatest text stays, and other columns are ignored.
         """
         rows = map_texts(one_per_id(documents, "doc_id", "text"), _index_segment, _INDEX)
-        rows.write.parquet(path, compression="zstd")
+        # A task writes one file, so that no segment reaches into a second.
+        rows.write.option("maxRecordsPerFile", 0).parquet(path, compression="zstd")
         return cls(documents.sparkSession, path)
 
     def documents(self) -> DataFrame:
@@ -197,7 +242,8 @@ class PhraseIndex:
 
     def _search_block(self, items: pa.Table, window: int, slop: int) -> DataFrame:
         words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        shared = self.spark.sparkContext.broadcast((_Phrases.of(words, window), items["item_id"]))
+        block = _Phrases.of(words, window), items["item_id"].combine_chunks()
+        shared = self.spark.sparkContext.broadcast(block)
 
         def search_segment(rows: pa.RecordBatch) -> Columns:
             phrases, item_ids = shared.value
@@ -211,9 +257,13 @@ class PhraseIndex:
                 "end": end - segment.doc_bounds[document],
             }
 
-        terms = pa.table({"term": words.vocabulary.cast(pa.binary())})
-        lists = self._rows.join(F.broadcast(self.spark.createDataFrame(terms)), "term", "left_semi")
-        needed = lists.unionByName(self._rows.where("term IS NULL"))
-        matches = materialize(map_groups(needed, ["segment"], search_segment, _MATCHES), "matches")
+        # The null term selects the directories.
+        terms = pa.concat_arrays([words.vocabulary.cast(pa.binary()), pa.nulls(1, pa.binary())])
+        wanted = F.broadcast(self.spark.createDataFrame(pa.table({"wanted": terms})))
+        placed = self._rows.selectExpr(
+            "*", "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS split"
+        )
+        needed = placed.join(wanted, F.col("term").eqNullSafe(F.col("wanted")), "left_semi")
+        matches = _search_segments(needed, search_segment)
         shared.destroy()
         return matches

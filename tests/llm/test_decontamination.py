@@ -6,6 +6,7 @@ import pytest
 
 from roadflow.llm.decontamination import contamination, drop_contaminated, index_corpus
 from roadflow.llm.phrase_index import PhraseIndex
+from roadflow.llm.tasks import map_groups
 from tests.llm.samples import by_id, corpus, odd_rows, prose, table, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -70,6 +71,30 @@ def test_a_stored_index_answers_items_block_by_block(spark, tmp_path):
     assert sorted(matches.collect()) == [*in_first, (2, "1", 0, 3)]
 
 
+@pytest.mark.parametrize("split_bytes, most_shuffled", [(1500, 1), (30_000, 0.5), (1 << 27, 0)])
+def test_only_segments_at_the_edge_of_a_split_are_shuffled(
+    spark, monkeypatch, split_bytes, most_shuffled
+):
+    session, shuffled = spark.newSession(), []
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    session.conf.set("parquet.block.size", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+
+    def counting_map_groups(rows, *arguments):
+        shuffled.append(rows.select("segment").distinct().count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("roadflow.llm.phrase_index.map_groups", counting_map_groups)
+    rng, segments = random.Random(4), 20
+    rows = [(doc_id, prose(rng, 50, 400)) for doc_id in range(10 * segments)]
+    items = [(doc_id, " ".join(text.split()[20:32])) for doc_id, text in rows[::5]]
+    index = index_corpus(corpus(session, rows).repartition(1))
+    report = contamination(index, table(session, items, ITEMS))
+    assert sorted(report.collect()) == brute_force(rows, items, 10, 0)
+    assert bool(most_shuffled) <= sum(shuffled) <= most_shuffled * segments
+
+
 def test_a_repetitive_item_is_looked_for_once_in_a_repetitive_text(spark):
     index = index_corpus(corpus(spark, [(1, "0 " * 500_000)]))
     report = contamination(index, table(spark, [(7, "0 " * 5000)], ITEMS))
