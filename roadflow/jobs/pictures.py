@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.dimensions import image_join, with_camera
-from roadflow.operators.keys import lookup
-from roadflow.operators.lake import ADDRESS, filter_image, read_images, with_address
+from roadflow.operators.keys import in_shares, lookup
+from roadflow.operators.lake import filter_image, read_images, with_address
 from roadflow.operators.quality import is_whole_jpeg
 from roadflow.operators.reports import filter_camera
 from roadflow.sources.files import publishing, send_library
@@ -19,15 +19,15 @@ from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Table
 
 
-def _index_entries(star: Star) -> DataFrame:
-    """Per registered camera and catalogued image: its counts by type name, total and levels."""
-    by_type = star.facts.groupBy("camera_id", "image_id", "vehicle_type_id").agg(
+def _image_counts(facts: DataFrame, vehicle_types: DataFrame) -> DataFrame:
+    """Per camera and image: its counts by type name, total and levels."""
+    by_type = facts.groupBy("camera_id", "image_id", "vehicle_type_id").agg(
         F.sum("vehicle_count").alias("vehicles"), F.collect_set("congestion_level").alias("levels")
     )
     named = F.when(F.isnotnull("vehicle_type_name"), F.struct("vehicle_type_name", "vehicles"))
     levels = F.array_sort(F.array_distinct(F.flatten(F.collect_list("levels"))))
-    entries = (
-        lookup(by_type, star.vehicle_types.distinct(), "vehicle_type_id", how="left")
+    return (
+        lookup(by_type, vehicle_types.distinct(), "vehicle_type_id", how="left")
         .groupBy("camera_id", "image_id")
         .agg(
             F.sum("vehicles").alias("total_vehicles"),
@@ -35,11 +35,17 @@ def _index_entries(star: Star) -> DataFrame:
             F.array_join(levels, ", ").alias("congestion_level"),
         )
     )
+
+
+def _index_entries(star: Star) -> DataFrame:
+    """The counts of each registered camera's catalogued images, with place, URI and upload time."""
+    count = partial(_image_counts, vehicle_types=star.vehicle_types)
+    entries = in_shares(star.facts, "image_id", count)
     return with_camera(image_join(entries, star.images, "s3_uri", "uploaded_at"), star.cameras)
 
 
-def _save(objects: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
-    """Write a file for each wanted image whose object is whole. Hashed names suit any id."""
+def _save(objects: DataFrame, folder: str) -> DataFrame:
+    """Write a file for each `image_id` whose object is whole. Hashed names suit any id."""
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,8 +61,7 @@ def _save(objects: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
         "file_bytes": F.octet_length("content").cast("long"),
         "file_sha256": F.sha2("content", 256),
     }
-    pictures = objects.where("content IS NOT NULL").join(wanted, ADDRESS)
-    pictures = pictures.select(
+    pictures = objects.where("content IS NOT NULL").select(
         "image_id",
         F.when(is_whole, "saved").otherwise("undecodable").alias("status"),
         *[F.when(is_whole, value).alias(name) for name, value in details.items()],
@@ -82,12 +87,16 @@ def export_pictures(
         facts = filter_image(facts, image_id)
         star = star._replace(images=filter_image(star.images, image_id))
     entries = materialize(_index_entries(star._replace(facts=facts)), "picture-entries")
-    wanted = materialize(with_address(entries.select("image_id", "s3_uri").distinct()), "pictures")
+    wanted = with_address(entries.select("image_id", "s3_uri"))
     send_library(spark)
-    save = partial(_save, wanted=wanted, folder=Folder(spark, path).qualified_path())
-    entries = entries.join(read_images(wanted, lake, save), "image_id", "left")
-    entries = materialize(entries.fillna("unavailable", ["status"]), "picture-index")
+    save = partial(_save, folder=Folder(spark, path).qualified_path())
+    files = read_images(wanted, lake, save, labels=["image_id"])
+    entries = entries.join(files, "image_id", "left").fillna("unavailable", ["status"])
     index = Table(spark, f"{path}/index", entries.schema)
+    if not index.exists():
+        index.replace(entries)
+        return index.read()
+    entries = materialize(entries, "picture-index")
     earlier = index.read().join(entries, ["camera_id", "image_id"], "left_anti")
     index.replace(entries.unionByName(earlier))
     return entries

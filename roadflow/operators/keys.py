@@ -1,12 +1,15 @@
 """Working by key: choosing one row per key, spreading rows, and joins that survive a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys are broadcast as 8-byte hashes, so this many make a lookup table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# Sorting this many fact rows takes about 100 MB.
+ROWS_PER_SHARE = 500_000
 
 
 def _one_per_key(rows: DataFrame, key: str, pick, order: str, *extra: Column) -> DataFrame:
@@ -40,6 +43,28 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.hint("rebalance", key)
 
 
+def in_shares(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`aggregate(rows)` in tasks that do not grow with the input. Each grouping must include `key`.
+
+    For an aggregate of text, structs or lists, Spark sorts all that a task reads, ahead of every
+    shuffle and again after it. That gains little where keys seldom repeat, so the rows are shuffled
+    once, unsorted, into as many shares as their number takes. Only shares that a hot key overfills
+    are still aggregated where they are read. `rows` is evaluated more than once and should be
+    cached or stored.
+    """
+    if rows.isStreaming or (total := rows.count()) <= ROWS_PER_SHARE:
+        return aggregate(rows)
+    shares = max(ceil(total / ROWS_PER_SHARE), rows.sparkSession.sparkContext.defaultParallelism)
+    share = F.pmod(F.hash(key), F.lit(shares))
+    sizes = rows.groupBy(share.alias("share")).count()
+    overfull = [row.share for row in sizes.where(F.col("count") > 2 * total / shares).collect()]
+    if not overfull:
+        return aggregate(rows.repartition(shares, key))
+    is_hot = share.isin(overfull)
+    others = aggregate(rows.where(~is_hot).repartition(shares, key))
+    return others.unionByName(aggregate(rows.where(is_hot)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows among which one key may dominate to a table that has one row per key.
 

@@ -4,7 +4,7 @@ Image bytes are the bulk of all data. Whatever is needed from them is computed w
 and only those small results are joined.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,34 +21,50 @@ ADDRESS = ["bucket", "s3_key"]
 _BUNDLE_ROWS = 1000
 
 
-def image_ranges(wanted: DataFrame, lake: DataFrame) -> Iterator[DataFrame]:
-    """The lake objects that `wanted` addresses, in consecutive ranges of keys, never shuffled.
+def _ranges(addresses: DataFrame, lake: DataFrame, sifted: bool = False) -> Iterator[DataFrame]:
+    """`image_ranges` of addresses and their labels. Once `sifted`, these rows are distinct."""
+    rows, first, last = addresses.selectExpr("count(*)", "min(s3_key)", "max(s3_key)").first()
+    objects = lake.where(F.col("s3_key").between(first, last))
+    has_labels = len(addresses.columns) > len(ADDRESS)
+    if not sifted and (has_labels or rows > MAX_BROADCAST_KEYS):
+        # Catalog rows outlive their images. What the lake lacks need not be cut or joined.
+        stored = narrow_to(addresses, objects, ADDRESS, objects.count(), MAX_BROADCAST_KEYS)
+        stored = materialize(stored.select(*addresses.columns).distinct(), "stored-keys")
+        yield from _ranges(stored, lake, sifted=True)
+    elif rows <= MAX_BROADCAST_KEYS:
+        found = narrow_to(objects, addresses, ADDRESS, rows)
+        yield found.join(addresses.hint("shuffle_hash"), ADDRESS) if has_labels else found
+    else:
+        # The cuts come from a sample, so aim well below the limit. A range above it is cut again.
+        cut = addresses.repartitionByRange(2 * rows // MAX_BROADCAST_KEYS, *addresses.columns)
+        cut = materialize(cut.withColumn("range", F.spark_partition_id()), "key-ranges", "range")
+        for (number,) in sorted(cut.select("range").distinct().collect()):
+            yield from _ranges(cut.where(F.col("range") == number).drop("range"), lake, sifted=True)
+
+
+def image_ranges(
+    wanted: DataFrame, lake: DataFrame, labels: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """The lake objects that `wanted` addresses, in consecutive ranges of keys, found unshuffled.
 
     A range has so few keys that their hashes can be broadcast to the tasks that read the lake. Keys
     start with their upload date, so Parquet skips what lies outside the range unread. `wanted` is
     evaluated more than once and should be cached or stored.
+
+    `labels` are columns of `wanted` to add: an object then comes once for each of their distinct
+    values. That shuffles the objects found, but does not sort them, so their bytes never spill.
     """
-    addresses = wanted.select("s3_key", "bucket").dropna()
-    rows, first, last = addresses.selectExpr("count(*)", "min(s3_key)", "max(s3_key)").first()
-    if rows <= MAX_BROADCAST_KEYS:
-        yield narrow_to(lake.where(F.col("s3_key").between(first, last)), addresses, ADDRESS, rows)
-        return
-    # The cuts come from a sample, so aim well below the limit. A range above it is cut again.
-    cut = addresses.distinct().repartitionByRange(
-        2 * rows // MAX_BROADCAST_KEYS, "s3_key", "bucket"
-    )
-    cut = materialize(cut.withColumn("range", F.spark_partition_id()), "key-ranges", "range")
-    for (number,) in sorted(cut.select("range").distinct().collect()):
-        yield from image_ranges(cut.where(F.col("range") == number), lake)
+    return _ranges(wanted.select("s3_key", "bucket", *labels).dropna(subset=ADDRESS), lake)
 
 
 def read_images(
     wanted: DataFrame,
     lake: DataFrame,
     extract: Callable[[DataFrame], DataFrame] = lambda objects: objects,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """What `extract` makes of the objects in `image_ranges`, which holds each of them once."""
-    return one_after_another(map(extract, image_ranges(wanted, lake)), "images")
+    return one_after_another(map(extract, image_ranges(wanted, lake, labels)), "images")
 
 
 def image_sizes(wanted: DataFrame, lake: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from itertools import product
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -16,13 +17,13 @@ from roadflow.jobs.lake import expire_images
 from roadflow.jobs.maintenance import recount_images
 from roadflow.jobs.pictures import export_pictures
 from roadflow.operators.lake import image_ranges
-from roadflow.plans import loading, loading_sql, quality_sql
+from roadflow.plans import loading, loading_sql, quality_sql, reports, reports_sql
 from roadflow.plans.common_sql import IMAGES, ROAD_USERS, SCORED_LAKE, count_of, uri_part
 from roadflow.sources.inputs import Tables, literal_rows
 from roadflow.sources.lake import Lake, Landing
 from roadflow.sources.table import Table
 from tests.awkward_tables import write_tables
-from tests.samples import DAY, at, lake_of, message, picture, request, result, small_star
+from tests.samples import DAY, at, frame, lake_of, message, picture, request, result, small_star
 from tests.support import assert_matches_sql, assert_rows, connect, failing_write, files_under
 
 
@@ -51,6 +52,16 @@ def test_many_wanted_keys_are_cut_into_ranges_within_the_limit(scattered, monkey
     assert max(map(len, ranges)) <= 20 and sum(ranges, []) == wanted.collect()
 
 
+@pytest.mark.parametrize("unwanted", [0, 30])
+def test_keys_that_the_lake_lacks_take_no_range(scattered, monkeypatch, unwanted):
+    monkeypatch.setattr("roadflow.operators.lake.MAX_BROADCAST_KEYS", 20)
+    wanted = lake_of(scattered, **{f"k{n:02d}": b"" for n in range(60)})
+    stored = wanted.where("s3_key LIKE '%7'")
+    others = lake_of(scattered, **{f"k{n:02d}x": b"" for n in range(unwanted)})
+    (objects,) = image_ranges(wanted, stored.union(others))
+    assert_rows(objects, stored.collect())
+
+
 def test_a_batch_beyond_the_broadcast_limit_shuffles_no_image(
     scattered, folders, monkeypatch, shuffled_columns
 ):
@@ -157,6 +168,38 @@ def test_exports_add_up_without_doubling_and_list_what_cannot_be_saved(spark, tm
     )
 
 
+def test_a_large_export_shuffles_no_partial_lists_and_stores_each_entry_only_twice(
+    spark, folders, tmp_path, monkeypatch, shuffled_columns
+):
+    monkeypatch.setattr("roadflow.operators.keys.ROWS_PER_SHARE", 5000)
+    monkeypatch.setattr("roadflow.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    entries = reports.export_frame_pictures(spark, folders["generated"]).drop("file_name")
+    assert_matches_sql(entries, reports_sql.EXPORTED_PICTURES, folders["generated"])
+    stored_rows = sum(pq.read_metadata(file).num_rows for file in files_under(tmp_path))
+    assert stored_rows == 2 * entries.count()
+    assert "vehicle_count" in shuffled_columns and "buf" not in shuffled_columns
+
+
+def test_an_object_named_by_more_images_than_fit_in_a_range_is_saved_for_each(
+    scattered, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("roadflow.operators.lake.MAX_BROADCAST_KEYS", 20)
+    monkeypatch.setattr("roadflow.operators.keys.ROWS_PER_SHARE", 50)
+    frames = [frame(f"e{n}", "north", DAY, [n]) for n in range(30)]
+    frames += [frame("e1", "south", DAY, [1, 2])] * 200
+    images = [(n, f"i-e{n}", "x.jpg", "s3://b/same", 5, "image/jpeg", DAY) for n in range(30)]
+    star = small_star(scattered)._replace(
+        facts=literal_rows(scattered, sum(frames, []), schemas.FACTS),
+        images=literal_rows(scattered, images, schemas.IMAGES),
+    )
+    entries = export_pictures(star, lake_of(scattered, same=picture(2)), str(tmp_path))
+    assert_rows(
+        entries.select("camera_id", "image_id", "total_vehicles", "status"),
+        [("south", "i-e1", 600, "saved"), *[("north", f"i-e{n}", n, "saved") for n in range(30)]],
+    )
+    assert [file.read_bytes() for file in tmp_path.rglob("*.jpg")] == [picture(2)] * 30
+
+
 def test_a_stranded_upload_is_published_once_and_then_confirmed(spark, tmp_path):
     requests = literal_rows(spark, [request(n, DAY) for n in (1, 2, 3)], schemas.UPLOAD_REQUESTS)
     steps = [(1, "store", True), (1, "publish", False), (2, "store", True), (2, "publish", True)]
