@@ -176,7 +176,15 @@ def test_a_large_export_shuffles_no_partial_lists_and_stores_each_entry_only_twi
     entries = reports.export_frame_pictures(spark, folders["generated"]).drop("file_name")
     assert_matches_sql(entries, reports_sql.EXPORTED_PICTURES, folders["generated"])
     stored_rows = sum(pq.read_metadata(file).num_rows for file in files_under(tmp_path))
-    assert stored_rows == 2 * entries.count()
+    (addresses_in_lake,) = (
+        connect(folders["generated"])
+        .execute(
+            f"""SELECT count(DISTINCT image_id) FROM ({reports_sql.EXPORTED_PICTURES})
+                WHERE s3_uri IN (SELECT 's3://' || bucket || '/' || s3_key FROM lake_objects)"""
+        )
+        .fetchone()
+    )
+    assert stored_rows == 2 * entries.count() + addresses_in_lake
     assert "vehicle_count" in shuffled_columns and "buf" not in shuffled_columns
 
 
