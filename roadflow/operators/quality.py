@@ -14,7 +14,7 @@ from roadflow.functions.times import moment, parse_iso_time, seconds
 from roadflow.functions.traffic import congestion_level
 from roadflow.operators.dimensions import camera_ids, camera_list, current_images, image_join
 from roadflow.operators.frames import FRAME_KEY, PART_COUNTS, frame_parts, sum_of_parts
-from roadflow.operators.keys import lookup
+from roadflow.operators.keys import in_shares, lookup
 from roadflow.operators.uploads import file_size
 from roadflow.sources.inputs import Star
 from roadflow.sources.scratch import materialize, one_after_another
@@ -147,9 +147,9 @@ def dedupe_facts(facts: DataFrame) -> DataFrame:
     ties = ("captured_at", "inference_time_ms", "camera_id", "congestion_level", "image_id")
     rest = [name for name in facts.columns if name not in (*key, *ties)]
     best_first = F.struct((-F.col("vehicle_count").cast("long")).alias("rank"), *ties, *rest)
+    outcome = F.min(best_first).alias("best"), (F.count("*") - 1).alias("removed_rows")
     return (
-        facts.groupBy(*key)
-        .agg(F.min(best_first).alias("best"), (F.count("*") - 1).alias("removed_rows"))
+        in_shares(facts, "event_id", lambda share: share.groupBy(*key).agg(*outcome))
         .select(*key, "best.*", "removed_rows")
         .select(*facts.columns, "removed_rows")
     )

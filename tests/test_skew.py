@@ -14,9 +14,10 @@ from roadflow.operators.dimensions import with_camera
 from roadflow.operators.frames import sliced_frame_totals
 from roadflow.operators.keys import narrow_to
 from roadflow.operators.lake import newest_image_per_camera, open_images, read_images
+from roadflow.operators.quality import dedupe_facts
 from roadflow.operators.ranks import histogram, nearest_rank_percentiles
 from roadflow.operators.slices import SLICE
-from roadflow.plans import reports, spatial_sql, trends
+from roadflow.plans import maintenance_sql, reports, spatial_sql, trends
 from roadflow.plans.catalog import named_queries
 from roadflow.sources.inputs import Tables, literal_rows
 from tests.awkward_tables import write_tables
@@ -61,6 +62,36 @@ def test_an_image_that_was_loaded_very_often_keeps_all_its_rows(spark):
     assert [row[-2:] for row in opened.collect()] == [(2, 2)] * 2001 + [(1, 2)] * 2001
 
 
+def test_facts_are_deduplicated_in_small_shares_and_not_sorted_where_they_are_read(
+    spark, capsys, monkeypatch
+):
+    monkeypatch.setattr("roadflow.operators.keys.ROWS_PER_SHARE", 200)
+    frames = [frame(f"e{n}", "c", DAY, n) for n in range(1000)]
+    cleaned = dedupe_facts(facts_of(spark, *frames, frame("e7", "c", at(1), 0)))
+    before_shuffle = plan_of(cleaned, capsys).split("\n\n")[0].partition("Exchange")[2]
+    assert "Scan" in before_shuffle and "Sort" not in before_shuffle
+    shares = cleaned.groupBy(F.spark_partition_id()).count().collect()
+    assert max(share["count"] for share in shares) <= 400
+    assert_rows(cleaned, [(*row, int(row[0] == "e7")) for rows in frames for row in rows])
+
+
+def test_an_event_that_was_loaded_very_often_shrinks_before_its_shuffle(
+    spark, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr("roadflow.operators.keys.ROWS_PER_SHARE", 200)
+    random = Random(7)
+    events = ["hot"] * 300 + [None, "", *map(str, range(150))] * 2
+    facts = [
+        row
+        for event in events
+        for row in frame(event, random.choice("ab"), at(random.randrange(3)), random.randrange(3))
+    ]
+    folder = write_tables(tmp_path, {"fact_traffic_flow": facts})
+    cleaned = dedupe_facts(Tables(spark, folder).facts)
+    assert re.search(r"Exchange \(\d+\)\n.*SortAggregate", plan_of(cleaned, capsys))
+    assert_matches_sql(cleaned, maintenance_sql.DEDUPE_FACTS, folder)
+
+
 def test_components_of_long_chains_and_hubs_over_many_small_tasks(spark):
     random = Random(2)
     names = [str(n) for n in random.sample(range(10**6), 3000)]
