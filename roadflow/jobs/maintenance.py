Pass over the facts less often in rescore_stored_frames

Symptom: Rescoring a few days of frames scanned all stored facts three times, shuffled them twice, and stored and re-read a catalog of every image ever counted.
Evidence: With 5.1 million fact rows and 39,284 frames to rescore it read 24,826,646 rows, shuffled 482 MB, broadcast 67 MB and took 101 CPU seconds; the largest task held 134 MB.
Fix: Start from the images that the lake still holds. One scan of the facts then gives both the images to score and their old totals, and up to 500,000 rescored frames are filtered out where the facts are read, with the shuffled join kept beyond that.
Effect: at 1 GB of input CPU 1063 -> 964 s, shuffle 3.58 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.35 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5674 -> 5686 s, shuffle 39.50 -> 37.67 GB, spill 0.00 -> 0.00 GB, read 22.67 -> 15.21 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1291 -> 1026 s, shuffle 5.71 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.83 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -1,8 +1,9 @@
 """Looking after the stored star schema: upserts, compaction, retention and recounts."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadflow.detectors import DetectorFactory
@@ -16,13 +17,17 @@ from roadflow.operators.dimensions import (
     image_join,
 )
 from roadflow.operators.frames import frame_parts, sum_of_parts
-from roadflow.operators.keys import narrow_to
+from roadflow.operators.keys import latest_by_key, narrow_to
 from roadflow.operators.lake import ADDRESS, read_images, with_address
 from roadflow.operators.quality import dedupe_facts
 from roadflow.sources.scratch import materialize
 from roadflow.sources.table import Batch, Table
 from roadflow.sources.warehouse import Warehouse
 
+_RESCORED_KEY = ("event_id", "image_id", "camera_id", "captured_at")
+# Image ids are broadcast whole, so this many make a lookup table of about 80 MB.
+_BROADCAST_IMAGES = 500_000
+
 
 def upsert_cameras(
     warehouse: Warehouse, updates: DataFrame, load_time: datetime, batch: Batch
@@ -64,20 +69,60 @@ def expire_facts(facts: Table, before: datetime) -> DataFrame:
     return losses
 
 
+def _images_in_lake(images: DataFrame, lake: DataFrame) -> tuple[DataFrame, int]:
+    """A stored table of the current catalog rows whose objects the lake holds, and their number."""
+    columns, size = ("image_id", "s3_uri", "load_seq"), Observation()
+    current = with_address(latest_by_key(images.select(*columns), "image_id"))
+    held = current.join(lake, ADDRESS, "left_semi").select(*columns)
+    stored = materialize(held.observe(size, F.count("*").alias("rows")), "held-images")
+    return stored, size.get["rows"]
+
+
 def recount_images(
-    facts: DataFrame, images: DataFrame, lake: DataFrame, make_detector: DetectorFactory
+    facts: DataFrame,
+    images: DataFrame,
+    lake: DataFrame,
+    make_detector: DetectorFactory,
+    summarize: Callable[[DataFrame], DataFrame] = lambda facts: facts.select("image_id").distinct(),
 ) -> DataFrame:
     """A stored table of new counts for each `image_id` that has facts and whose image decodes.
 
-    The detector sees no other object of the lake.
+    The detector sees no other object of the lake. Facts and catalog rows outlive their images, so
+    both are first cut down to what the lake holds. `summarize` turns those facts into the rows that
+    get the counts, which saves a caller who needs more than `image_id` a second scan.
     """
-    catalog = image_join(facts.select("image_id").distinct(), images, "s3_uri")
+    held, held_rows = _images_in_lake(images, lake)
+    rows = summarize(narrow_to(facts, held, ["image_id"], held_rows))
+    catalog = image_join(rows, held, "s3_uri", repeated=True)
     catalog = materialize(with_address(catalog).drop("s3_uri"), "counted-images")
     counts = read_images(catalog, lake, lambda objects: count_objects(objects, make_detector))
     decoded = zero_on_failure(counts.where("failure IS NULL"))
     return materialize(catalog.join(decoded, ADDRESS).drop(*ADDRESS), "recounted")
 
 
+def _old_frames(facts: DataFrame) -> DataFrame:
+    """One row per frame and image, with its `old_total` and the first message that loaded it."""
+    source = F.min("delivery_seq").alias("delivery_seq")
+    return (
+        frame_parts(facts, source, key=_RESCORED_KEY)
+        .groupBy(*_RESCORED_KEY)
+        .agg(sum_of_parts().alias("old_total"), source)
+    )
+
+
+def _not_rescored(facts: DataFrame, rescored: DataFrame, rescored_rows: int) -> DataFrame:
+    """The fact rows whose key is not that of a rescored frame. A key with a null matches none.
+
+    All frames of an image are rescored together. While they are few, their image ids therefore
+    filter the facts where those are read; beyond that, the two meet in a shuffled join.
+    """
+    if rescored_rows > _BROADCAST_IMAGES:
+        return facts.join(rescored.select(*_RESCORED_KEY), list(_RESCORED_KEY), "left_anti")
+    ids = F.broadcast(rescored.selectExpr("image_id AS rescored_id"))
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in _RESCORED_KEY)
+    return facts.join(ids, F.expr(f"image_id = rescored_id AND {has_key}"), "left_anti")
+
+
 def rescore_stored_frames(
     facts: Table, images: DataFrame, lake: DataFrame, make_detector: DetectorFactory
 ) -> DataFrame:
@@ -86,17 +131,9 @@ def rescore_stored_frames(
     Returns those frames with `old_total` and their new counts. Only months with such frames are
     rewritten, and all of them change in one step.
     """
-    key = ("event_id", "image_id", "camera_id", "captured_at")
-    counted = recount_images(facts.read(), images, lake, make_detector)
-    affected = narrow_to(facts.read(), counted, ["image_id"], counted.count())
-    source = F.min("delivery_seq").alias("delivery_seq")
-    old_frames = (
-        frame_parts(affected, source, key=key)
-        .groupBy(*key)
-        .agg(sum_of_parts().alias("old_total"), source)
-    )
-    rescored = materialize(old_frames.join(counted, "image_id"), "rescored")
-    if months := facts.partitions_of(rescored):
-        others = facts.read(months).join(rescored.select(*key), list(key), "left_anti")
+    rescored = recount_images(facts.read(), images, lake, make_detector, _old_frames)
+    size = Observation()
+    if months := facts.partitions_of(rescored.observe(size, F.count("*").alias("rows"))):
+        others = _not_rescored(facts.read(months), rescored, size.get["rows"])
         facts.replace(others.unionByName(fact_rows(rescored)), partitions=months)
     return with_congestion(rescored)

@@ -56,9 +56,15 @@ def star_join(rows: DataFrame, cameras: DataFrame, vehicle_types: DataFrame) ->
     return with_camera(with_vehicle_type(rows, vehicle_types), cameras)
 
 
-def image_join(rows: DataFrame, images: DataFrame, *values: str) -> DataFrame:
-    """Add image columns to rows that were aggregated by image; uncatalogued images drop out."""
-    return rows.join(current_images(images, *values), "image_id")
+def image_join(
+    rows: DataFrame, images: DataFrame, *values: str, repeated: bool = False
+) -> DataFrame:
+    """Add image columns to rows that were aggregated by image; uncatalogued images drop out.
+
+    With `repeated`, one image may have any share of the rows. That takes one more shuffle.
+    """
+    current = current_images(images, *values)
+    return lookup(rows, current, "image_id") if repeated else rows.join(current, "image_id")
 
 
 def camera_ids(cameras: DataFrame) -> DataFrame:

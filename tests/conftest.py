@@ -1,6 +1,9 @@
 """Sessions and tables that the tests share."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roadflow.session import build_session
 from roadflow.sources.warehouse import Warehouse
@@ -53,3 +56,17 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def run(tmp_path):
     return StreamRun(str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def written_plans(capsys):
+    """Collects the physical plan of everything that is written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans

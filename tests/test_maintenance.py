@@ -1,5 +1,6 @@
 """Jobs on the stored warehouse: what they change, what they leave alone, and reruns."""
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from roadflow.plans import maintenance as plans
 from roadflow.plans.maintenance_sql import EXACT_DISTINCT_FRAMES
 from roadflow.sources.inputs import Tables, literal_rows
 from roadflow.sources.table import Batch
+from roadflow.sources.warehouse import Warehouse
 from tests.samples import LOAD_TIME, at, facts_of, frame, lake_of, picture, small_star
 from tests.support import assert_rows, connect, failing_write, files_under
 
@@ -119,6 +121,63 @@ def test_rescoring_replaces_just_the_frames_whose_images_decode(spark, warehouse
         )
 
 
+def test_rescoring_reads_the_facts_once_to_find_frames_and_once_to_rewrite(
+    spark, tmp_path, written_plans
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    warehouse, star = Warehouse(session, str(tmp_path)), small_star(session)
+    setup.import_facts(warehouse, star.facts)
+    lake = lake_of(session, e1=picture(5))
+    maintenance.rescore_stored_frames(warehouse.facts, star.images, lake, stand_in_detector)
+    scans = re.findall(r"FileScan .*", "".join(written_plans))
+    assert sum(warehouse.facts.path in scan for scan in scans) == 2
+
+
+@pytest.mark.parametrize(("limit", "broadcasts"), [(3, True), (2, False)])
+def test_rescoring_treats_odd_rows_alike_within_and_beyond_the_broadcast_limit(
+    scattered, tmp_path, monkeypatch, written_plans, limit, broadcasts
+):
+    def of_image(image, *details):
+        return [(*row[:6], image, row[7]) for row in frame(*details)]
+
+    monkeypatch.setattr("roadflow.jobs.maintenance._BROADCAST_IMAGES", limit)
+    twice = of_image("a", "twice", "c", at(), [1, 0, 0, 0, 0, 2]) * 2
+    later = of_image("a", "later", "c", at(999), 4)
+    kept = [
+        of_image("a", None, "c", at(), 5),
+        *[of_image(image, "e", "c", at(), 6) for image in (None, "moved", "no-uri", "lost", "new")],
+    ]
+    uris = [
+        ("a", "s3://b/gone"),
+        ("a", "s3://b/a"),
+        ("moved", "s3://b/a"),
+        ("moved", "s3://b/gone"),
+        ("no-uri", None),
+        ("lost", "s3://b/lost"),
+        (None, "s3://b/a"),
+    ]
+    catalog = [(n, image, "", uri, 1, "", at()) for n, (image, uri) in enumerate(uris)]
+    warehouse = Warehouse(scattered, str(tmp_path))
+    setup.import_facts(warehouse, facts_of(scattered, twice, later, *kept))
+
+    rescored = maintenance.rescore_stored_frames(
+        warehouse.facts,
+        literal_rows(scattered, catalog * 2, schemas.IMAGES),
+        lake_of(scattered, a=picture(2), lost=None),
+        stand_in_detector,
+    )
+    assert ("Broadcast" in written_plans[-1]) == broadcasts
+    assert ("SortMergeJoin" in written_plans[-1]) != broadcasts
+    frames = [("twice", at(), 3), ("later", at(999), 4), (None, at(), 5)]
+    assert_rows(rescored.select("event_id", "captured_at", "old_total"), frames)
+    new = [of_image("a", event, "c", time, 1) for event, time, _ in frames]
+    assert_rows(
+        warehouse.facts.read().select(*schemas.FACTS.names[:-1]),
+        [row[:-1] for rows in kept + new for row in rows],
+    )
+
+
 @pytest.mark.parametrize("rebuild_after_the_crash", [False, True])
 def test_the_merged_rollup_equals_a_rebuild_however_often_frames_are_offered(
     spark, warehouse, rebuild_after_the_crash
